@@ -52,19 +52,15 @@ def running(
     without keys all rows do. With ``inclusive`` a row counts towards its own result. The input is read up
     to four times, so materialize it first if it is more than a scan.
     """
-    cuts = _cut_points(rows, keys, order)
+    chunked = with_chunks(rows, keys, order)
     frame_end = Window.currentRow if inclusive else -1
-    if cuts is None:
+    if chunked is None:
         frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
         return rows.withColumns(
             {name: out.merge(out.aggregate(out.value).over(frame), F.lit(None)) for name, out in outputs.items()}
         )
 
-    table, longest = cuts
-    chunked = _with_key_hash(rows, keys).join(F.broadcast(table), "_key_hash", "left")
-    chunked = with_position(chunked, "_cuts", "", F.struct(*order), longest, "_chunk")
-    carried = _totals_before(chunked.where(F.col("_cuts").isNotNull()), keys, outputs)
-
+    carried = _totals_before(chunked.where("_is_hot"), keys, outputs)
     frame = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     within = chunked.select(
         *rows.columns,
@@ -77,6 +73,32 @@ def running(
     return joined.withColumns(merged).select(*dict.fromkeys([*rows.columns, *outputs]))
 
 
+def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """Add ``_is_hot``, and a ``_chunk`` number that rises along the order of a hot key. None if no key is hot."""
+    spark = rows.sparkSession
+    n_rows = rows.count()
+    size = max(chunk_rows(spark), n_rows / _MAX_CHUNKS)
+    if n_rows <= size:
+        return None
+    samples_per_chunk = min(_SAMPLES_PER_CHUNK, int(size))
+    hashed, position = _with_key_hash(rows, keys), F.struct(*order)
+    cuts = (
+        hashed.select("_key_hash", position.alias("_cut"))
+        .sample(samples_per_chunk / size, seed=0)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_key_hash").orderBy("_cut")))
+        .where(F.col("_rank") % samples_per_chunk == 0)
+        .groupBy("_key_hash")
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    )
+    # Fetching the cuts freezes them: a task that is run again must cut at the same points.
+    frozen = cuts.toArrow()
+    if frozen.num_rows == 0:
+        return None
+    joined = hashed.join(F.broadcast(spark.createDataFrame(frozen, cuts.schema)), "_key_hash", "left")
+    located = with_position(joined, "_cuts", "", position, max(map(len, frozen["_cuts"])), "_chunk")
+    return located.select(*rows.columns, "_chunk", F.col("_cuts").isNotNull().alias("_is_hot"))
+
+
 def with_position(rows: DataFrame, array: str, field: str, value: Column, longest: int, into: str) -> DataFrame:
     """Add the number of elements of a sorted array that are at most ``value``, by binary search.
 
@@ -97,30 +119,6 @@ def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_key_hash", F.xxhash64(*keys) if keys else constant_key(0))
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """The sorted cuts of each hot key and the most that any key has; None if no key is hot."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    size = max(chunk_rows(spark), n_rows / _MAX_CHUNKS)
-    if n_rows <= size:
-        return None
-    samples_per_chunk = min(_SAMPLES_PER_CHUNK, int(size))
-    sample = _with_key_hash(rows, keys).select("_key_hash", F.struct(*order).alias("_cut"))
-    rank = F.row_number().over(Window.partitionBy("_key_hash").orderBy("_cut"))
-    cuts = (
-        sample.sample(samples_per_chunk / size, seed=0)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") % samples_per_chunk == 0)
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    # Fetching the cuts freezes them: a task that is run again must cut at the same points.
-    frozen = cuts.toArrow()
-    if frozen.num_rows == 0:
-        return None
-    return spark.createDataFrame(frozen, cuts.schema), max(len(points) for points in frozen["_cuts"])
-
-
 def _totals_before(hot_rows: DataFrame, keys: Sequence[str], outputs: dict[str, Running]) -> DataFrame:
     """One row per chunk of a hot key, with the aggregates of that key's earlier chunks."""
     chunks = hot_rows.groupBy(*keys, "_chunk").agg(

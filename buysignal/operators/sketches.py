@@ -75,7 +75,8 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.0075) -> DataFrame:
         F.count("*").alias("n_total"),
         *(F.expr(f"approx_top_k_accumulate(CAST({kind} AS STRING), {_COUNTERS})").alias(kind) for kind in kinds),
     )
-    merged = partials.agg(
+    # Grouped by a constant, because Spark fails to combine no sketches at all in a global aggregate.
+    merged = partials.groupBy(F.lit("all")).agg(
         F.sum("n_total").alias("n_total"),
         *(F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}, {_COUNTERS}), {n_top})").alias(kind) for kind in kinds),
     )

@@ -48,6 +48,13 @@ def upsert_into(aggregate: DataFrame, table: KeyedTable, trigger: str) -> Stream
     return for_each_batch(aggregate, upsert, f"{table.path}/_checkpoint", trigger, "update")
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all of a job's queries have ended. If one fails, stop the others and raise its error."""
+    with _running(queries):
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+
+
 def run_replay(
     start: Callable[[], Sequence[StreamingQuery]],
     *replays: Replay,
