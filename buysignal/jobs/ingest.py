@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buysignal.operators.validation import check_posts
 from buysignal.operators.wire import decode_events, event_message
 from buysignal.schemas import ACTIONS
-from buysignal.sources.commit_table import CommitTable
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
 from buysignal.sources.scratch import cached
 from buysignal.sources.topic import publish_messages
 
@@ -33,8 +33,8 @@ class Ingest:
         purchase_needs_amount: bool = False,
     ):
         self.output = output
-        self.log = CommitTable(spark, f"{output}/events", _EVENT_LOG)
-        self.quarantine = CommitTable(spark, f"{output}/quarantine", _QUARANTINE)
+        self.log = CommitTable(spark, f"{output}/events", _EVENT_LOG, COMPACT_EVERY)
+        self.quarantine = CommitTable(spark, f"{output}/quarantine", _QUARANTINE, COMPACT_EVERY)
         self._topic = topic
         self._rules = {"actions": actions, "purchase_needs_amount": purchase_needs_amount}
 

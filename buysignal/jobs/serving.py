@@ -8,7 +8,7 @@ from buysignal.operators.scoring import answer, score_features, with_current_mod
 from buysignal.operators.snapshots import current_model
 from buysignal.operators.validation import check_requests, request_reason
 from buysignal.schemas import LIVE_MODEL, SESSION_FEATURES
-from buysignal.sources.commit_table import CommitTable
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.scratch import cached, scratch_scope
 
@@ -26,8 +26,8 @@ class Serving:
 
     def __init__(self, spark: SparkSession, store: ModelStore, output: str, point_in_time: bool = False):
         self.output = output
-        self.answers = CommitTable(spark, f"{output}/answers", _ANSWERS)
-        self.invalid = CommitTable(spark, f"{output}/invalid", _INVALID)
+        self.answers = CommitTable(spark, f"{output}/answers", _ANSWERS, COMPACT_EVERY)
+        self.invalid = CommitTable(spark, f"{output}/invalid", _INVALID, COMPACT_EVERY)
         self._store = store
         self._with_model = with_model_in_force if point_in_time else with_current_model
 

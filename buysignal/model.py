@@ -26,7 +26,7 @@ class Model(NamedTuple):
 
     def penalty(self, l2: float) -> float:
         """The L2 term of the objective. The intercept is not penalised."""
-        return l2 / 2 * (self.w_clicks**2 + self.w_time**2)
+        return l2 / 2 * (self.w_clicks * self.w_clicks + self.w_time * self.w_time)
 
 
 class Gradient(NamedTuple):

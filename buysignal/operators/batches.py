@@ -7,7 +7,7 @@ from buysignal.functions.clock import WINDOW_SECONDS, event_second, window_start
 from buysignal.functions.events import event_label
 from buysignal.functions.numbers import sum_or_zero
 from buysignal.model import Learning
-from buysignal.operators.features import SESSION_WINDOW, feature_points, session_aggregates, session_features
+from buysignal.operators.features import session_aggregates, session_features
 from buysignal.operators.sampling import sample_per_group
 from buysignal.schemas import FEATURES
 
@@ -15,46 +15,37 @@ _EVENT_COUNTS = ("n_events", "n_purchase", "n_other")
 
 
 def batch_points(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The feature points of each batch, together with the counts of the events behind them.
+    """The feature points of each batch of an archive, with the counts and ``first_arrival`` of their events.
 
     One pass over the events thus serves both the gates and the learning. Events without a time form a point
-    with ``n_rows`` 0, which counts towards the size of the batch and weighs nothing in any mean. Archived
-    events also give each point its ``first_arrival``.
+    with ``n_rows`` 0, which counts towards the size of the batch and weighs nothing in any mean.
     """
-    second = event_second(events)
-    arrival = F.col("arrived_at") if "arrived_at" in events.columns else F.lit(None).cast("timestamp")
-    groups = events.groupBy("batch_id", window_start(second, window_seconds), "session_id").agg(
-        *session_aggregates(F.coalesce(second, F.lit(0))),
-        F.count("*").alias("n_events"),
-        F.count_if(event_label() == 1).alias("n_purchase"),
-        F.count_if(event_label() == 0).alias("n_other"),
-        F.min(arrival).alias("first_arrival"),
-    )
-    return groups.groupBy("batch_id", *FEATURES, "label").agg(
-        F.count("window_start").alias("n_rows"),
-        *(F.sum(name).alias(name) for name in _EVENT_COUNTS),
-        F.min("first_arrival").alias("first_arrival"),
-    )
+    rows = _counted_rows(events, window_seconds, F.min("arrived_at").alias("first_arrival"))
+    return _as_points(rows, F.min("first_arrival").alias("first_arrival"))
 
 
-def training_sample(events: DataFrame, size: int, seed: int = 0, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """A uniform sample of at most ``size`` feature rows from every batch."""
-    features = session_features(events, ["batch_id"], window_seconds).dropna(subset=SESSION_WINDOW[0])
-    return sample_per_group(features, "batch_id", size, seed)
+def learning_rows(events: DataFrame, learning: Learning) -> DataFrame:
+    """The feature rows of each batch with their event counts, and with ``n_used``, their weight in a step.
 
-
-def learning_points(events: DataFrame, learning: Learning) -> DataFrame:
-    """``batch_points`` with ``n_used``, the weight of each point in a gradient step.
-
-    That is ``n_rows`` unless steps are sampled. Then the sample's points are added as rows of their own,
-    which have only that weight.
+    That weight is ``n_rows`` unless steps are sampled. Then the sample is added as further rows, which have
+    no other weight or count.
     """
-    points = batch_points(events, learning.window_seconds).drop("first_arrival")
+    rows = _counted_rows(events, learning.window_seconds)
     if learning.sample_size is None:
-        return points.withColumn("n_used", F.col("n_rows"))
+        return rows.withColumn("n_used", F.col("n_rows"))
     sample = training_sample(events, learning.sample_size, learning.seed, learning.window_seconds)
-    sampled = feature_points(sample, ["batch_id"]).withColumnRenamed("n_rows", "n_used")
-    return points.unionByName(sampled, allowMissingColumns=True).fillna(0)
+    used = sample.select("batch_id", *FEATURES, "label", F.lit(1).alias("n_used"))
+    return rows.unionByName(used, allowMissingColumns=True).fillna(0)
+
+
+def learning_points(events: DataFrame, learning: Learning) -> DataFrame:
+    """``learning_rows`` reduced to points, for learning that will read them again."""
+    return _as_points(learning_rows(events, learning), F.sum("n_used").alias("n_used"))
+
+
+def training_sample(events: DataFrame, size: int, seed: int = 0, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """A uniform sample of at most ``size`` feature rows from every batch."""
+    return sample_per_group(session_features(events, ["batch_id"], window_seconds), "batch_id", size, seed)
 
 
 def profile_aggregates() -> list[Column]:
@@ -76,15 +67,14 @@ def profile_aggregates() -> list[Column]:
         n_purchase.alias("n_purchase"),
         n_other.alias("n_other"),
         n_rows.alias("n_feature_rows"),
-        n_positive.alias("n_positive"),
         skip_reason.alias("skip_reason"),
         ((n_positive > 0) & (n_positive < n_rows)).alias("both_labels"),
     ]
 
 
-def batch_profiles(points: DataFrame) -> DataFrame:
-    """One profile per batch."""
-    return points.groupBy("batch_id").agg(*profile_aggregates())
+def batch_profiles(points: DataFrame, *extra: Column) -> DataFrame:
+    """One profile per batch, with any extra aggregates."""
+    return points.groupBy("batch_id").agg(*profile_aggregates(), *extra)
 
 
 def can_cold_start() -> Column:
@@ -98,16 +88,34 @@ def batch_log(events: DataFrame, triggers: DataFrame, window_seconds: int = WIND
     ``status`` is a skip reason, ``deferred``, ``cold_start`` or ``step``. ``triggers`` lists batch ids, which
     brings in the empty batches. The running count is taken over one row per batch, whatever the traffic.
     """
-    points = batch_points(events, window_seconds).unionByName(triggers.select("batch_id"), allowMissingColumns=True)
-    in_order = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cold_start = F.min(F.when(can_cold_start(), F.col("batch_id"))).over(in_order)
+    rows = _counted_rows(events, window_seconds).unionByName(triggers.select("batch_id"), allowMissingColumns=True)
+    so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cold_start = F.min(F.when(can_cold_start(), F.col("batch_id"))).over(so_far)
     status = F.coalesce(
         "skip_reason",
         F.when(cold_start.isNull(), "deferred").when(cold_start == F.col("batch_id"), "cold_start"),
         F.lit("step"),
     )
     return (
-        batch_profiles(points)
+        batch_profiles(rows)
         .select("batch_id", *_EVENT_COUNTS, "n_feature_rows", status.alias("status"))
-        .withColumn("update_count", F.count_if(F.col("status").isin("cold_start", "step")).over(in_order))
+        .withColumn("update_count", F.count_if(F.col("status").isin("cold_start", "step")).over(so_far))
+    )
+
+
+def _counted_rows(events: DataFrame, window_seconds: int, *extra: Column) -> DataFrame:
+    second, label = event_second(events), event_label()
+    groups = events.groupBy("batch_id", window_start(second, window_seconds), "session_id").agg(
+        *session_aggregates(F.coalesce(second, F.lit(0))),
+        F.count("*").alias("n_events"),
+        F.count_if(label == 1).alias("n_purchase"),
+        F.count_if(label == 0).alias("n_other"),
+        *extra,
     )
+    is_timed = F.col("window_start").isNotNull()
+    return groups.withColumn("n_rows", is_timed.cast("bigint")).drop("window_start", "session_id")
+
+
+def _as_points(rows: DataFrame, extra: Column) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_rows", *_EVENT_COUNTS))
+    return rows.groupBy("batch_id", *FEATURES, "label").agg(*sums, extra)

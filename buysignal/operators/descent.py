@@ -4,24 +4,23 @@ Steps depend on each other, so they run in sequence. The events are reduced to f
 step is then one Spark aggregate over the points of its batch.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from buysignal.model import L2, Learning, Model, Standardisation
-from buysignal.operators.batches import learning_points, profile_aggregates
-from buysignal.operators.features import feature_points
+from buysignal.operators.batches import batch_profiles, learning_points
 from buysignal.operators.gradients import gradient_of, measure, moment_aggregates, standardisation_of
 from buysignal.sources.scratch import materialize, scratch_scope, split_by
+from buysignal.sources.tables import local_table
 
 _MODEL = "w_clicks DOUBLE, w_time DOUBLE, intercept DOUBLE"
 
+# Losses that agree to this many decimals differ only by the order in which they were summed.
+_LOSS_DECIMALS = 12
+
 
 def online_descent(events: DataFrame, learning: Learning = Learning()) -> DataFrame:
     """Step once per batch that may train, from a zero model.
@@ -35,7 +34,7 @@ def online_descent(events: DataFrame, learning: Learning = Learning()) -> DataFr
             if measured.skip_reason is None:
                 model = learning.step(model, gradient_of(measured))
                 steps.append((batch_id, measured.n_feature_rows, measured.n_used, *model))
-    return _table(events.sparkSession, steps, f"batch_id BIGINT, n_rows BIGINT, n_sampled BIGINT, {_MODEL}")
+    return local_table(events.sparkSession, f"batch_id BIGINT, n_rows BIGINT, n_sampled BIGINT, {_MODEL}", steps)
 
 
 def standardised_online_descent(events: DataFrame, learning: Learning = Learning()) -> DataFrame:
@@ -48,14 +47,14 @@ def standardised_online_descent(events: DataFrame, learning: Learning = Learning
     model, scaling, steps = Model(), Standardisation(), []
     with scratch_scope():
         all_points = materialize(learning_points(events, learning))
-        profiles = _trained_batches(all_points)
-        for (batch_id, points), profile in zip(split_by(all_points, "batch_id"), profiles):
+        profiles = batch_profiles(all_points, *moment_aggregates()).orderBy("batch_id").toLocalIterator()
+        for (batch_id, points), profile in zip(split_by(all_points, "batch_id"), profiles, strict=True):
             if profile.skip_reason is None:
                 scaling += standardisation_of(profile)
                 (measured,) = measure(points, [scaling.raw_model(model)])
                 model = learning.step(model, scaling.standard_gradient(gradient_of(measured)))
                 steps.append((batch_id, measured.log_loss, *model))
-    return _table(events.sparkSession, steps, f"batch_id BIGINT, log_loss DOUBLE, {_MODEL}")
+    return local_table(events.sparkSession, f"batch_id BIGINT, log_loss DOUBLE, {_MODEL}", steps)
 
 
 def search_learning(
@@ -66,47 +65,39 @@ def search_learning(
     One row per setting: its final model, and its ``log_loss`` over all trained batches, each scored before
     it was learned. ``best`` marks the lowest loss; ties go to the lower rate, then the lower strength.
     """
-    grid = [replace(learning, learning_rate=float(rate), l2=float(l2)) for rate, l2 in product(rates, strengths)]
-    models, losses, n_rows = [Model()] * len(grid), [0.0] * len(grid), 0
+    grid = [replace(learning, learning_rate=rate, l2=l2) for rate in sorted(rates) for l2 in sorted(strengths)]
+    models, loss_sums, n_rows = [Model()] * len(grid), [0.0] * len(grid), 0
     with scratch_scope():
         for _, points in split_by(learning_points(events, learning), "batch_id"):
-            measured = measure(points, models)
-            if measured[0].skip_reason is None:
-                n_rows += measured[0].n_feature_rows
-                losses = [loss + row.log_loss * row.n_feature_rows for loss, row in zip(losses, measured)]
-                models = [each.step(model, gradient_of(row)) for each, model, row in zip(grid, models, measured)]
-    ranked = sorted(zip(losses, ((each.learning_rate, each.l2) for each in grid), models)) if n_rows else []
-    results = [(*setting, *model, loss / n_rows, place == 0) for place, (loss, setting, model) in enumerate(ranked)]
+            measurements = measure(points, models)
+            if measurements[0].skip_reason is not None:
+                continue
+            n_rows += measurements[0].n_feature_rows
+            for index, measured in enumerate(measurements):
+                loss_sums[index] += measured.log_loss * measured.n_feature_rows
+                models[index] = grid[index].step(models[index], gradient_of(measured))
+
+    results = []
+    if n_rows:
+        best = min(range(len(grid)), key=lambda index: round(loss_sums[index] / n_rows, _LOSS_DECIMALS))
+        for index, setting in enumerate(grid):
+            results.append((setting.learning_rate, setting.l2, *models[index], loss_sums[index] / n_rows, index == best))
     schema = f"learning_rate DOUBLE, l2 DOUBLE, {_MODEL}, log_loss DOUBLE, best BOOLEAN"
-    return _table(events.sparkSession, results, schema)
+    return local_table(events.sparkSession, schema, results)
 
 
-def full_descent(features: DataFrame, steps: int = 25, learning: Learning = Learning(1.0, L2)) -> DataFrame:
-    """Repeat the gradient step over all feature rows, standardised, from a zero model.
+def full_descent(events: DataFrame, steps: int = 25, learning: Learning = Learning(1.0, L2)) -> DataFrame:
+    """Repeat the gradient step over all session windows as one batch, standardised, from a zero model.
 
     One row per ``step_no`` from 0: the model in standardised units and its penalised ``objective``.
     """
+    one_batch = events.dropna(subset="event_time").withColumn("batch_id", F.lit(0))
     curve = []
     with scratch_scope():
-        points = materialize(feature_points(features))
-        moments = points.agg(*moment_aggregates()).first()
-        if moments.n_summed:
-            model, scaling = Model(), standardisation_of(moments)
-            no_events = dict.fromkeys(("n_events", "n_purchase", "n_other"), F.lit(0))
-            points = points.withColumns({"n_used": F.col("n_rows"), **no_events})
+        for _, points in split_by(learning_points(one_batch, learning), "batch_id"):
+            model, scaling = Model(), standardisation_of(points.agg(*moment_aggregates()).first())
             for step_no in range(steps + 1):
                 (measured,) = measure(points, [scaling.raw_model(model)])
                 curve.append((step_no, *model, measured.log_loss + model.penalty(learning.l2)))
                 model = learning.step(model, scaling.standard_gradient(gradient_of(measured)))
-    return _table(features.sparkSession, curve, f"step_no INT, {_MODEL}, objective DOUBLE")
-
-
-def _trained_batches(points: DataFrame) -> Iterator[Row]:
-    profiles = points.groupBy("batch_id").agg(*profile_aggregates(), *moment_aggregates())
-    return profiles.orderBy("batch_id").toLocalIterator()
-
-
-def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return local_table(events.sparkSession, f"step_no INT, {_MODEL}, objective DOUBLE", curve)

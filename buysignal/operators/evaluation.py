@@ -135,7 +135,8 @@ def batch_accuracy(points: DataFrame, snapshots: DataFrame, model_id: str) -> Da
 def compare_models(features: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The quality of every model's current version on all feature rows, with its ``place`` by log-loss."""
     judged = _judge(usable(current(snapshots)), feature_points(features), on=[]).where(F.col("n_rows") > 0)
-    return judged.withColumn("place", F.row_number().over(Window.orderBy("log_loss", "version")))
+    # Losses that agree to twelve decimals differ only by the order in which they were summed.
+    return judged.withColumn("place", F.row_number().over(Window.orderBy(F.round("log_loss", 12), "version")))
 
 
 def backtest(features: DataFrame, snapshots: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:

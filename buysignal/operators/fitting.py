@@ -31,17 +31,26 @@ _GROUP_FIT = """
 cloudpickle.register_pickle_by_value(newton)
 
 
-def fit_model(points: DataFrame, l2: float = 0.0, weight: str = "n_rows", max_iterations: int = MAX_ITERATIONS) -> Model:
-    """Logistic regression on weighted feature points, which must hold both labels.
+def fit_model(
+    rows: DataFrame, l2: float = 0.0, weight: str = "n_rows", max_iterations: int = MAX_ITERATIONS
+) -> Model:
+    """Logistic regression on weighted feature rows or points, which must hold both labels.
 
     The objective is the weighted mean log-loss plus ``l2 / 2`` times the squared weights of the unscaled
-    features, the same one that the online steps descend.
+    features, the same one that the online steps descend. Equal rows are merged first, so the iterations run
+    over points however many rows there are.
     """
+    points = rows.where(F.col(weight) > 0).groupBy(*FEATURES, "label").agg(F.sum(weight).alias("weight"))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = LogisticRegression(
-        family="binomial", weightCol=weight, regParam=l2, standardization=False, maxIter=max_iterations, tol=_TOLERANCE
+        family="binomial",
+        weightCol="weight",
+        regParam=l2,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=_TOLERANCE,
     )
-    fitted = regression.fit(assembler.transform(points.where(F.col(weight) > 0)))
+    fitted = regression.fit(assembler.transform(points))
     return Model(*map(float, fitted.coefficients), fitted.intercept)
 
 

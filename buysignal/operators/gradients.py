@@ -1,5 +1,6 @@
 """Loss, accuracy and gradient of a model as Spark aggregates over feature points."""
 
+import json
 from collections.abc import Sequence
 from functools import cache
 
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from buysignal.functions.logistic import is_correct, log_loss, margin, sigmoid
 from buysignal.functions.numbers import exact
 from buysignal.model import Gradient, Learning, Model, Moments, Standardisation
-from buysignal.operators.batches import profile_aggregates
+from buysignal.operators.batches import batch_profiles, profile_aggregates
 from buysignal.schemas import FEATURES
 
+_NUMBERED_MODELS = "ARRAY<STRUCT<number: INT, w_clicks: DOUBLE, w_time: DOUBLE, intercept: DOUBLE>>"
+
 
 def weighted_mean(value: Column, weight: str = "n_rows") -> Column:
     """The mean over the feature rows that the points stand for; null if there are none."""
@@ -38,8 +41,8 @@ def quality_aggregates(weight: str = "n_rows") -> list[Column]:
 
 def batch_gradients(points: DataFrame, model: Model) -> DataFrame:
     """The profile and the gradient of every batch that has a feature row, all at the same model."""
-    gradients = points.withColumn("z", margin(model)).groupBy("batch_id")
-    return gradients.agg(*profile_aggregates(), *gradient_aggregates()).where(F.col("n_feature_rows") > 0)
+    gradients = batch_profiles(points.withColumn("z", margin(model)), *gradient_aggregates())
+    return gradients.where(F.col("n_feature_rows") > 0)
 
 
 def batch_steps(points: DataFrame, model: Model, learning: Learning) -> DataFrame:
@@ -54,18 +57,15 @@ def batch_steps(points: DataFrame, model: Model, learning: Learning) -> DataFram
 
 
 def measure(points: DataFrame, models: Sequence[Model]) -> list[Row]:
-    """One row per model with the profile of the learning points and its quality and gradient on them.
+    """One row per model with the profile of the learning rows or points, and its quality and gradient on them.
 
     This is the one job behind a step of learning, however many models take it together. Without any points
     the list is empty.
     """
-    # As generated rows, unlike as literals, the models stay out of the compiled code, so all steps share it.
-    numbered = (
-        F.struct(F.lit(number).alias("number"), *(F.lit(value).alias(name) for name, value in model._asdict().items()))
-        for number, model in enumerate(models)
-    )
+    # As generated rows, unlike as plain literals, the models stay out of the compiled code, so steps share it.
+    numbered = json.dumps([{"number": number, **model._asdict()} for number, model in enumerate(models)])
     z, aggregates = _measurement()
-    scored = points.withColumn("model", F.explode(F.array(*numbered))).withColumn("z", z)
+    scored = points.withColumn("model", F.explode(F.from_json(F.lit(numbered), _NUMBERED_MODELS))).withColumn("z", z)
     return sorted(scored.groupBy("model.number").agg(*aggregates).collect(), key=lambda row: row.number)
 
 

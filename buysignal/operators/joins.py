@@ -9,13 +9,16 @@ from buysignal.operators.ordered import highest, running, with_position
 from buysignal.session import broadcast_rows
 from buysignal.sources.scratch import materialize
 
+# Ids are chosen by clients and can be very long, so a table's text is limited as well as its rows.
+_BROADCAST_TEXT_BYTES = 32 * 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], into: str) -> DataFrame:
     """Add the matching row of a table with unique keys, as a struct; null without a match or with a null key."""
-    value = F.struct(*(name for name in table.columns if name not in on))
+    entries = table.select(*on, F.struct(*table.drop(*on).columns).alias(into)).dropna(subset=on)
     if _size_if_small(table) is None:
-        return _carry_forward(rows, table.select(*on, F.lit(0).alias("_time"), value.alias(into)), on, F.lit(0), into)
-    return rows.join(F.broadcast(table.select(*on, value.alias(into))), list(on), "left").select(*rows.columns, into)
+        return _carry_forward(rows, entries.withColumn("_time", F.lit(0)), on, F.lit(0), into)
+    return rows.join(F.broadcast(entries), list(on), "left").select(*rows.columns, into)
 
 
 def as_of(
@@ -33,27 +36,29 @@ def as_of(
         return _carry_forward(rows, entries, on, at, into)
 
     so_far = F.max(into).over(Window.partitionBy(*on).orderBy("_time"))
+    timeline = F.sort_array(F.collect_list("_entry"))
     timelines = (
         entries.select(*on, F.struct("_time", so_far.alias("best")).alias("_entry"))
         .groupBy(*on)
-        .agg(F.sort_array(F.collect_list("_entry")).alias("_timeline"))
+        .agg(timeline["_time"].alias("_times"), timeline["best"].alias("_best"))
     )
-    joined = rows.join(F.broadcast(timelines), list(on), "left")
-    located = with_position(joined, "_timeline", "_time", at, n_entries, "_passed")
-    return located.select(*rows.columns, F.get("_timeline", F.col("_passed") - 1)["best"].alias(into))
+    located = with_position(rows.join(F.broadcast(timelines), list(on), "left"), "_times", at, n_entries, "_passed")
+    return located.select(*rows.columns, F.get("_best", F.col("_passed") - 1).alias(into))
 
 
 def _size_if_small(table: DataFrame) -> int | None:
-    """The table's number of rows, or None if there are too many to broadcast."""
+    """The table's number of rows, or None if it is too large to broadcast."""
     limit = broadcast_rows(table.sparkSession)
-    n_rows = table.limit(limit + 1).count()
-    return n_rows if n_rows <= limit else None
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
+    sizes = table.select(sum(lengths, F.lit(0)).alias("bytes")).limit(limit + 1)
+    n_rows, n_bytes = sizes.agg(F.count("*"), F.sum("bytes")).first()
+    return n_rows if n_rows <= limit and (n_bytes or 0) <= _BROADCAST_TEXT_BYTES else None
 
 
 def _carry_forward(rows: DataFrame, entries: DataFrame, on: Sequence[str], at: Column, into: str) -> DataFrame:
     """Sort both sides into one timeline per key and carry the greatest value along it."""
     # At equal times an entry, whose tie-break is null, sorts first. The hash lets equal times be split.
     asking = rows.withColumns({"_time": at, "_tie_break": F.xxhash64(*rows.columns)})
-    timeline = materialize(asking.unionByName(entries.dropna(subset=on), allowMissingColumns=True))
+    timeline = materialize(asking.unionByName(entries, allowMissingColumns=True))
     carried = running(timeline, on, ["_time", "_tie_break"], inclusive=True, **{into: highest(F.col(into))})
     return carried.where(F.col("_tie_break").isNotNull()).select(*rows.columns, into)

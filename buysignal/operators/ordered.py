@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from buysignal.functions.barriers import computed_once, constant_key
 from buysignal.session import chunk_rows
+from buysignal.sources.scratch import cached
 
 # Chunks grow once there would be more than this many, which bounds both tables that are broadcast here.
 _MAX_CHUNKS = 65_536
@@ -50,67 +51,47 @@ def running(
 
     Rows ascend by ``order``, nulls first; rows that tie in it cannot be split. Null keys form a group, and
     without keys all rows do. With ``inclusive`` a row counts towards its own result. The input is read up
-    to four times, so materialize it first if it is more than a scan.
+    to three times, so materialize it first if it is more than a scan.
     """
     chunked = with_chunks(rows, keys, order)
     frame_end = Window.currentRow if inclusive else -1
-    if chunked is None:
-        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-        return rows.withColumns(
-            {name: out.merge(out.aggregate(out.value).over(frame), F.lit(None)) for name, out in outputs.items()}
-        )
 
-    carried = _totals_before(chunked.where("_is_hot"), keys, outputs)
-    frame = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    within = chunked.select(
-        *rows.columns,
-        "_chunk",
-        *(out.aggregate(out.value).over(frame).alias(f"_within_{name}") for name, out in outputs.items()),
-    )
-    same_chunk = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (*keys, "_chunk")]
-    joined = within.join(F.broadcast(carried), same_chunk, "left")
-    merged = {name: out.merge(F.col(f"_within_{name}"), F.col(f"_before_{name}")) for name, out in outputs.items()}
-    return joined.withColumns(merged).select(*dict.fromkeys([*rows.columns, *outputs]))
+    def so_far(*partition: str) -> dict[str, Column]:
+        frame = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+        return {name: output.aggregate(output.value).over(frame) for name, output in outputs.items()}
+
+    if chunked is None:
+        placed, before = rows.withColumns(so_far(*keys)), dict.fromkeys(outputs, F.lit(None))
+    else:
+        carried = F.broadcast(_totals_before(chunked.where("_is_hot"), keys, outputs))
+        same_chunk = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (*keys, "_chunk")]
+        placed = chunked.withColumns(so_far(*keys, "_chunk")).join(carried, same_chunk, "left")
+        before = {name: F.col(f"_before_{name}") for name in outputs}
+    merged = placed.withColumns({name: output.merge(F.col(name), before[name]) for name, output in outputs.items()})
+    return merged.select(*dict.fromkeys([*rows.columns, *outputs]))
 
 
 def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Add ``_is_hot``, and a ``_chunk`` number that rises along the order of a hot key. None if no key is hot."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    size = max(chunk_rows(spark), n_rows / _MAX_CHUNKS)
-    if n_rows <= size:
-        return None
-    samples_per_chunk = min(_SAMPLES_PER_CHUNK, int(size))
     hashed, position = _with_key_hash(rows, keys), F.struct(*order)
-    cuts = (
-        hashed.select("_key_hash", position.alias("_cut"))
-        .sample(samples_per_chunk / size, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("_key_hash").orderBy("_cut")))
-        .where(F.col("_rank") % samples_per_chunk == 0)
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    # Fetching the cuts freezes them: a task that is run again must cut at the same points.
-    frozen = cuts.toArrow()
-    if frozen.num_rows == 0:
+    cuts = _cut_points(hashed.select("_key_hash", position.alias("_cut")))
+    if cuts is None:
         return None
-    joined = hashed.join(F.broadcast(spark.createDataFrame(frozen, cuts.schema)), "_key_hash", "left")
-    located = with_position(joined, "_cuts", "", position, max(map(len, frozen["_cuts"])), "_chunk")
+    table, longest = cuts
+    located = with_position(hashed.join(F.broadcast(table), "_key_hash", "left"), "_cuts", position, longest, "_chunk")
     return located.select(*rows.columns, "_chunk", F.col("_cuts").isNotNull().alias("_is_hot"))
 
 
-def with_position(rows: DataFrame, array: str, field: str, value: Column, longest: int, into: str) -> DataFrame:
+def with_position(rows: DataFrame, array: str, value: Column, longest: int, into: str) -> DataFrame:
     """Add the number of elements of a sorted array that are at most ``value``, by binary search.
 
-    ``field`` names the struct field to compare, or is empty for the whole element. No array may have more
-    than ``longest`` elements. The search unrolls into one projection per bit, so it compiles with the join
-    that supplied the array and the array is never copied.
+    No array may have more than ``longest`` elements. The search unrolls into one projection per bit, so it
+    compiles together with the join that supplied the array, and the array is never copied.
     """
     rows = rows.withColumns({"_sought": value, into: F.lit(0)})
     for bit in reversed(range(longest.bit_length())):
         step = 1 << bit
-        probe = f"get({array}, {into} + {step - 1})" + (f".{field}" if field else "")
-        rows = rows.withColumn(into, F.expr(f"{into} + IF({probe} <= _sought, {step}, 0)"))
+        rows = rows.withColumn(into, F.expr(f"{into} + IF(get({array}, {into} + {step - 1}) <= _sought, {step}, 0)"))
     return rows.withColumn(into, computed_once(F.col(into))).drop("_sought")
 
 
@@ -119,13 +100,37 @@ def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_key_hash", F.xxhash64(*keys) if keys else constant_key(0))
 
 
+def _cut_points(positions: DataFrame) -> tuple[DataFrame, int] | None:
+    """The sorted ``_cuts`` of each hot key, and the most that any key has; None if no key is hot."""
+    spark = positions.sparkSession
+    size = chunk_rows(spark)
+    per_chunk = min(_SAMPLES_PER_CHUNK, size)
+    with cached(positions.sample(per_chunk / size, seed=0)) as sample:
+        n_sampled = sample.count()
+        if n_sampled < per_chunk:
+            return None
+        rank = F.row_number().over(Window.partitionBy("_key_hash").orderBy("_cut"))
+        cuts = (
+            sample.sample(min(1.0, _MAX_CHUNKS * per_chunk / n_sampled), seed=1)
+            .withColumn("_rank", rank)
+            .where(F.col("_rank") % per_chunk == 0)
+            .groupBy("_key_hash")
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        )
+        # Fetching the cuts freezes them: a task that is run again must cut at the same points.
+        frozen = cuts.toArrow()
+    if frozen.num_rows == 0:
+        return None
+    return spark.createDataFrame(frozen, cuts.schema), max(map(len, frozen["_cuts"]))
+
+
 def _totals_before(hot_rows: DataFrame, keys: Sequence[str], outputs: dict[str, Running]) -> DataFrame:
     """One row per chunk of a hot key, with the aggregates of that key's earlier chunks."""
-    chunks = hot_rows.groupBy(*keys, "_chunk").agg(
-        *(out.aggregate(out.value).alias(f"_in_{name}") for name, out in outputs.items())
-    )
+    own = (output.aggregate(output.value).alias(f"_in_{name}") for name, output in outputs.items())
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return chunks.select(
-        *(F.col(key).alias(f"_of_{key}") for key in (*keys, "_chunk")),
-        *(out.aggregate(F.col(f"_in_{name}")).over(earlier).alias(f"_before_{name}") for name, out in outputs.items()),
+    before = (
+        output.aggregate(F.col(f"_in_{name}")).over(earlier).alias(f"_before_{name}")
+        for name, output in outputs.items()
     )
+    chunks = hot_rows.groupBy(*keys, "_chunk").agg(*own)
+    return chunks.select(*(F.col(key).alias(f"_of_{key}") for key in (*keys, "_chunk")), *before)

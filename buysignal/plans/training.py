@@ -97,7 +97,7 @@ def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_batch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss curve of 25 gradient steps over all session windows, standardised."""
-    return descent.full_descent(window_features(spark, data_dir))
+    return descent.full_descent(web_events(spark, data_dir))
 
 
 def full_refit(spark: SparkSession, data_dir: str) -> DataFrame:

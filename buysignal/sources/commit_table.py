@@ -6,20 +6,22 @@ own streaming checkpoints, this needs a file system with atomic renames.
 """
 
 import io
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from buysignal.sources.filesystem import FileSystem
+from buysignal.sources.tables import arrow_table, local_table
+
+# At the default trigger, a stream makes this many commits in about half an hour.
+COMPACT_EVERY = 200
 
 # A batch that touches more windows than this reads the whole table rather than a list of them.
-_MAX_LISTED_VALUES = 2000
+_MAX_LISTED_WINDOWS = 2000
 
 
 class ConcurrentWrite(RuntimeError):
@@ -27,12 +29,17 @@ class ConcurrentWrite(RuntimeError):
 
 
 class CommitTable:
-    """An append-only table. A missing folder is an empty table."""
+    """An append-only table. A missing folder is an empty table.
+
+    A table that a stream writes should set ``compact_every``, so that reading it does not take ever more files.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_every: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
+        self._compact_every = compact_every
+        self._compacted = f"{self.path}/_compacted"
         self._fs = FileSystem(spark, self.path)
 
     def commits(self) -> list[int]:
@@ -46,10 +53,12 @@ class CommitTable:
 
     def read(self) -> DataFrame:
         """The rows committed so far, each with the number of its ``commit``."""
-        schema = StructType([*self.schema, StructField("commit", LongType())])
-        if not self._fs.exists(self.path):
-            return self._no_rows(schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        ranges = self._fs.partition_values(self._compacted, "through")
+        if not ranges:
+            return self._scan([self.path] if self._fs.exists(self.path) else [])
+        compacted = [f"{self._compacted}/through={commit}" for commit in ranges]
+        later = self._scan([self._folder(commit) for commit in self.commits() if commit > ranges[-1]])
+        return self.spark.read.schema(later.schema).parquet(*compacted).unionByName(later)
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows of one commit."""
@@ -62,23 +71,18 @@ class CommitTable:
             for commit in self.commits()
             for value in self._fs.partition_values(self._folder(commit), column)
         }
-        if not newest:
-            return self._no_rows(self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*newest.values()).select(*self.schema.names)
+        return self._scan(list(newest.values())).select(*self.schema.names)
 
     def write(self, rows: DataFrame, commit: int, partition_by: Sequence[str] = ()) -> bool:
         """Add the rows as the given commit. Return False, and change nothing, if it already exists."""
-        writer = self._arranged(rows).write.partitionBy(*partition_by)
-        return self._fs.create_once(self._folder(commit), writer.parquet)
+        conformed = self._in_file_order(rows.select(*self.schema.names).to(self.schema))
+        return self._commit(commit, conformed.write.partitionBy(*partition_by).parquet)
 
     def write_record(self, record: dict[str, Any], commit: int) -> bool:
         """Like ``write``, for a single row that is at hand and not worth a job on the cluster."""
         content = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist([record], schema=to_arrow_schema(self.schema)), content)
-        return self._fs.create_once(
-            self._folder(commit), lambda folder: self._fs.write_bytes(f"{folder}/row.parquet", content.getvalue())
-        )
+        pq.write_table(arrow_table(self.schema, [record]), content)
+        return self._commit(commit, lambda folder: self._fs.write_bytes(f"{folder}/row.parquet", content.getvalue()))
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Add the rows as the next commit and return its number."""
@@ -101,14 +105,35 @@ class CommitTable:
         stored = self.read().where(F.col(id_column).between(low, high)).select(id_column)
         return rows.join(stored, id_column, "left_anti")
 
+    def compact(self) -> None:
+        """Copy the commits since the last compaction into one folder, which ``read`` then uses in their place."""
+        done = max(self._fs.partition_values(self._compacted, "through"), default=None)
+        commits = [commit for commit in self.commits() if done is None or commit > done]
+        if commits:
+            rows = self._in_file_order(self._condensed(self._scan([self._folder(commit) for commit in commits])))
+            self._fs.create_once(f"{self._compacted}/through={commits[-1]}", rows.write.parquet)
+
+    def _commit(self, commit: int, write: Callable[[str], None]) -> bool:
+        created = self._fs.create_once(self._folder(commit), write)
+        if created and self._compact_every and (commit + 1) % self._compact_every == 0:
+            self.compact()
+        return created
+
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit={commit}"
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("commit", LongType())])
+        if not folders:
+            return local_table(self.spark, schema, [])
+        reader = self.spark.read.schema(schema)
+        return (reader if folders == [self.path] else reader.option("basePath", self.path)).parquet(*folders)
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class KeyedTable(CommitTable):
@@ -116,38 +141,40 @@ class KeyedTable(CommitTable):
 
     Writing only changed rows matters here: a few late events per batch touch nearly every hour, so
     rewriting whole partitions would rewrite nearly everything each time. Files are sorted by key, which
-    lets a filter on the first key column skip most of them.
+    lets a filter on the first key column skip most of their content.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+    ):
+        super().__init__(spark, path, schema, compact_every)
         self.keys = list(keys)
 
-    def current(self, where: Column | None = None) -> DataFrame:
-        """The newest row of every key. ``where`` may test only columns that never change for a key."""
-        versions = self.read()
-        return self._newest(versions if where is None else versions.where(where))
+    def current(self) -> DataFrame:
+        """The newest row of every key."""
+        return self._condensed(self.read()).drop("commit")
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``rows``. Null keys match each other."""
+        """The current rows whose keys occur in ``rows``, which should be distinct. Null keys match each other."""
         if not self.commits():
-            return self._no_rows(self.schema)
-        versions = self.read().where(self._windows_of(rows)).alias("stored")
+            return local_table(self.spark, self.schema, [])
+        stored, wanted = self.read().where(self._windows_of(rows)), rows.select(*self.keys)
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in self.keys]
-        return self._newest(versions.join(rows.select(*self.keys).alias("wanted"), same_key, "left_semi"))
+        versions = stored.alias("stored").join(wanted.alias("wanted"), same_key, "left_semi")
+        return self._condensed(versions).drop("commit")
 
     def _windows_of(self, rows: DataFrame) -> Column:
+        """A filter for the Parquet scan that keeps at least the windows of the rows."""
         if "window_start" not in self.keys:
             return F.lit(True)
-        windows = rows.select("window_start").distinct().limit(_MAX_LISTED_VALUES + 1).collect()
-        if not 0 < len(windows) <= _MAX_LISTED_VALUES:
-            return F.lit(bool(windows))
+        windows = rows.select("window_start").distinct().limit(_MAX_LISTED_WINDOWS + 1).collect()
+        if not 0 < len(windows) <= _MAX_LISTED_WINDOWS or (None,) in windows:
+            return F.lit(True)
         return F.expr(f"window_start IN ({', '.join(str(row.window_start) for row in windows)})")
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.keys]
-        newest = versions.groupBy(*self.keys).agg(*(F.max_by(name, "commit").alias(name) for name in values))
-        return newest.select(*self.schema.names)
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        newest = (F.max_by(name, "commit").alias(name) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*newest).select(*self.schema.names, "commit")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return super()._arranged(rows).sortWithinPartitions(*self.keys)
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.keys)

@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -10,7 +11,8 @@ class FileSystem:
     """The file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -23,8 +25,10 @@ class FileSystem:
         """The numbers ``n`` of the subfolders ``<column>=<n>``, ascending; none if the folder is missing."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{column}="))
+        # The listing comes over as one string, as a call into the JVM per entry is slow for long ones.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{column}=(-?\d+)(?=,|}}$)", listing)))
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new, small file."""

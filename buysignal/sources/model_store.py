@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from buysignal.model import Model
 from buysignal.schemas import MODEL_SNAPSHOTS
-from buysignal.sources.commit_table import CommitTable, ConcurrentWrite
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, ConcurrentWrite
 
 # Beside each snapshot stands what caused it: a batch of a named source, or an operator's command.
 _SCHEMA = f"{MODEL_SNAPSHOTS}, source STRING, batch_id BIGINT, command_id BIGINT"
@@ -39,7 +39,7 @@ class ModelStore:
     """The store in the folder ``path``. A missing folder holds no models."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = CommitTable(spark, path, _SCHEMA)
+        self.table = CommitTable(spark, path, _SCHEMA, COMPACT_EVERY)
 
     def snapshots(self) -> DataFrame:
         """Every snapshot published so far. Call it again to see later ones."""

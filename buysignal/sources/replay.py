@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buysignal.sources.filesystem import FileSystem
+from buysignal.sources.tables import follow_parquet
 
 # The number of micro-batches in a replay of a table that does not record its own.
 SLICES = 4
@@ -26,8 +27,7 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The rows as they are delivered."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self._arrived)
+        return follow_parquet(self._spark, self._arrived, self._schema)
 
     def waiting(self) -> list[int]:
         return self._fs.partition_values(self._waiting, "delivery")

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from buysignal.sources.filesystem import FileSystem, TemporaryFolder
+from buysignal.sources.tables import read_parquet
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -56,20 +57,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a temporary table, which cuts their lineage and survives lost executors."""
     path = f"{new_temporary_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def split_by(rows: DataFrame, column: str) -> Iterator[tuple[int, DataFrame]]:
     """Compute the rows once, and yield the part for each value of an integer column in ascending order.
 
-    Each part has a folder of its own, so a loop over the parts reads every row only once.
+    Each part has a folder of its own, so a loop over the parts reads every row only once. It has one partition
+    per file, and Spark sizes those files, so a small part is aggregated without a shuffle.
     """
     spark = rows.sparkSession
     path = f"{new_temporary_folder(spark)}/rows"
     rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
     schema = rows.drop(column).schema
     for value in FileSystem(spark, path).partition_values(path, column):
-        yield value, spark.read.schema(schema).parquet(f"{path}/{column}={value}")
+        part = read_parquet(spark, f"{path}/{column}={value}", schema)
+        yield value, part.coalesce(len(part.inputFiles()))
 
 
 @contextmanager

@@ -1,20 +1,39 @@
-"""Reading the input tables with their declared schemas."""
+"""Reading tables with their declared schemas."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from buysignal.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, stored as the Parquet file or folder ``<data_dir>/<name>.parquet``."""
+    """The input table ``name``, stored as the Parquet file or folder ``<data_dir>/<name>.parquet``."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet file or folder at ``path``."""
     return spark.read.schema(schema).parquet(path)
 
 
-def follow_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def follow_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under the folder ``path``."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def local_table(spark: SparkSession, schema: str | StructType, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A few rows that are at hand, as tuples or as dictionaries that may leave out null columns.
+
+    They go to Spark as Arrow data, so reading them later takes no Python worker.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(fields, rows), fields)
+
+
+def arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))

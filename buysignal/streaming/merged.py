@@ -26,7 +26,7 @@ from buysignal.operators.scoring import score_features
 from buysignal.operators.snapshots import last_usable_model
 from buysignal.operators.wire import FEATURE_KEYS, decode_events
 from buysignal.schemas import FEATURES, LIVE_MODEL, SESSION_FEATURES
-from buysignal.sources.commit_table import CommitTable, KeyedTable
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, KeyedTable
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.scratch import cached, materialize
 from buysignal.streaming.control import DEFAULT_TRIGGER, for_each_batch
@@ -35,6 +35,7 @@ _SPAN = "first_second BIGINT, last_second BIGINT"
 _USER_ACTIVITY = f"window_start BIGINT, user_id BIGINT, n_events BIGINT, mean_gap_seconds DOUBLE, {_SPAN}"
 _SESSION_SCORES = f"{SESSION_FEATURES}, {_SPAN}, model_ready BOOLEAN, purchase_probability DOUBLE"
 _ALERT = "record_id BIGINT, clicks_in_session BIGINT, time_on_page BIGINT, purchase_probability DOUBLE"
+_ALERTS = f"window_start BIGINT, session_id STRING, {_ALERT}"
 _INTENT_STATE = f"""
     window_start BIGINT, session_id STRING, clicks BIGINT, {_SPAN}, settled BOOLEAN, alert STRUCT<{_ALERT}>"""
 
@@ -117,7 +118,7 @@ class IntentAlerts(MergedTable):
 
     def __init__(self, spark: SparkSession, store: ModelStore, output: str, model_id: str = LIVE_MODEL):
         self.table = KeyedTable(spark, f"{output}/state", _INTENT_STATE, SESSION_WINDOW)
-        self.alerts = CommitTable(spark, f"{output}/alerts", f"window_start BIGINT, session_id STRING, {_ALERT}")
+        self.alerts = CommitTable(spark, f"{output}/alerts", _ALERTS, COMPACT_EVERY)
         self._store, self._model_id = store, model_id
 
     def prepare(self, stream: DataFrame) -> DataFrame:

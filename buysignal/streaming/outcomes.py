@@ -13,7 +13,7 @@ from buysignal.functions.clock import MICROS_PER_SECOND
 from buysignal.operators.joins import lookup
 from buysignal.operators.outcomes import HORIZON_SECONDS, session_purchases, with_next_purchase
 from buysignal.operators.validation import check_requests
-from buysignal.sources.commit_table import CommitTable, KeyedTable
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, KeyedTable
 from buysignal.sources.scratch import cached
 from buysignal.streaming.control import DEFAULT_TRIGGER, for_each_batch
 
@@ -29,7 +29,7 @@ class RequestOutcomes:
 
     def __init__(self, spark: SparkSession, output: str, horizon: int = HORIZON_SECONDS):
         self.table = KeyedTable(spark, f"{output}/outcomes", _OUTCOMES, ["request_id"])
-        self.purchases = CommitTable(spark, f"{output}/purchases", _PURCHASES)
+        self.purchases = CommitTable(spark, f"{output}/purchases", _PURCHASES, COMPACT_EVERY)
         self._checkpoint, self._horizon = f"{output}/_checkpoint", horizon
 
     def start(self, requests: DataFrame, events: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:

@@ -10,11 +10,11 @@ from buysignal.functions.barriers import constant_key
 from buysignal.functions.clock import event_second
 from buysignal.jobs.training import OnlineTrainer, training_history
 from buysignal.model import Learning
-from buysignal.operators.batches import learning_points
+from buysignal.operators.batches import learning_rows
 from buysignal.operators.joins import as_of
 from buysignal.operators.wire import FEATURE_KEYS, decode_events
 from buysignal.schemas import LIVE_MODEL
-from buysignal.sources.commit_table import CommitTable
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.replay import Replay
 from buysignal.streaming.control import DEFAULT_TRIGGER, IMMEDIATELY, for_each_batch, run_replay
@@ -46,8 +46,8 @@ def start_training(
         # A query keeps its id across restarts. A new checkpoint gets a new one and numbers its batches from 0.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         trainer = trainer or OnlineTrainer(store, f"stream {query_id}", model_id, learning)
-        points = learning_points(batch.withColumn("batch_id", constant_key(0)), learning)
-        outcomes.write_record(trainer.learn(points, number)._asdict(), number)
+        rows = learning_rows(batch.withColumn("batch_id", constant_key(number)), learning)
+        outcomes.write_record(trainer.learn(rows, number)._asdict(), number)
 
     return [for_each_batch(events, learn, checkpoint, trigger)]
 
@@ -95,4 +95,4 @@ def batches_after_resets(events: DataFrame, snapshots: DataFrame, model_id: str
 
 
 def _outcome_table(spark: SparkSession, checkpoint: str) -> CommitTable:
-    return CommitTable(spark, f"{checkpoint}/batch_outcomes", _BATCH_LOG)
+    return CommitTable(spark, f"{checkpoint}/batch_outcomes", _BATCH_LOG, COMPACT_EVERY)

@@ -9,12 +9,11 @@ import json
 import random
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buysignal.schemas import TABLES
+from buysignal.sources.tables import arrow_table
 from tests.support import T0, at
 
 _SPAN = 9000
@@ -50,8 +49,7 @@ def write_empty_shop(folder: Path) -> str:
 
 def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(StructType.fromDDL(TABLES[name]), rows), folder / f"{name}.parquet")
     return str(folder)
 
 

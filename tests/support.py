@@ -9,10 +9,9 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from buysignal.schemas import MODEL_SNAPSHOTS, PREDICTION_REQUESTS, TABLES, WEB_EVENTS
+from buysignal.sources.tables import local_table
 
 # An epoch second at which both an hour and a window begin.
 T0 = 1_721_001_600
@@ -25,13 +24,6 @@ def at(seconds: float | None, origin: int = T0) -> datetime | None:
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=origin) + timedelta(seconds=seconds)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
-    """A DataFrame of tuples, or of dictionaries that may leave out null columns."""
-    fields = StructType.fromDDL(schema)
-    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
 def event(session: str | None, action: str | None, second: float | None, batch: int = 0, **others) -> dict:
     """An archived event that, unless told otherwise, arrives the moment it happens."""
     timing = {"event_time": at(second), "arrived_at": at(second or 0)}
@@ -39,7 +31,7 @@ def event(session: str | None, action: str | None, second: float | None, batch:
 
 
 def events_frame(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
-    return frame(spark, WEB_EVENTS, ({"record_id": number, **row} for number, row in enumerate(events)))
+    return local_table(spark, WEB_EVENTS, ({"record_id": number, **row} for number, row in enumerate(events)))
 
 
 def session(name: str, clicks: int, seconds: int, bought: bool, batch: int = 0) -> list[dict]:
@@ -53,7 +45,7 @@ def snapshot(version: int, weights: list | None, intercept: float | None, saved:
 
 
 def snapshots_frame(spark: SparkSession, snapshots: Iterable[dict]) -> DataFrame:
-    return frame(spark, MODEL_SNAPSHOTS, snapshots)
+    return local_table(spark, MODEL_SNAPSHOTS, snapshots)
 
 
 def request(number: int, clicks: str | None = "1", seconds: str | None = "2", second: float = 0, **others) -> dict:
@@ -62,7 +54,7 @@ def request(number: int, clicks: str | None = "1", seconds: str | None = "2", se
 
 
 def requests_frame(spark: SparkSession, requests: Iterable[dict]) -> DataFrame:
-    return frame(spark, PREDICTION_REQUESTS, requests)
+    return local_table(spark, PREDICTION_REQUESTS, requests)
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:

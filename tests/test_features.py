@@ -5,7 +5,8 @@ from buysignal.operators.features import pre_purchase_features, session_features
 from buysignal.operators.journeys import visits
 from buysignal.schemas import MICRO_BATCHES, WEB_EVENTS
 from buysignal.sources.tables import read_parquet
-from tests.support import T0, event, events_frame, frame, physical_plan, rows_of
+from buysignal.sources.tables import local_table
+from tests.support import T0, event, events_frame, physical_plan, rows_of
 
 
 def test_session_features(any_spark):
@@ -78,7 +79,7 @@ def test_batch_log_follows_the_gates(spark):
         6: [("a", "click", None), ("b", "purchase", None)],
     }
     events = events_frame(spark, (event(*step, batch=batch) for batch, steps in batches.items() for step in steps))
-    log = batch_log(events, frame(spark, MICRO_BATCHES, [{"batch_id": 0}, {"batch_id": 4}]))
+    log = batch_log(events, local_table(spark, MICRO_BATCHES, [{"batch_id": 0}, {"batch_id": 4}]))
     assert rows_of(log, "batch_id", "n_events", "status", "update_count") == [
         (0, 0, "empty", 0),
         (1, 3, "one_class", 0),

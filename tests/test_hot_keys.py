@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from buysignal.operators.joins import as_of, lookup
 from buysignal.operators.ordered import highest, lowest, running, total, with_chunks
 from buysignal.operators.sampling import sample_per_group
-from tests.support import frame, physical_plan, rows_of
+from buysignal.sources.tables import local_table
+from tests.support import physical_plan, rows_of
 
 
 def skewed_rows(n_rows: int = 600) -> list[tuple]:
@@ -39,12 +40,12 @@ def test_running_aggregates_equal_a_loop(any_spark, keys, inclusive):
 
     value = F.col("value")
     outputs = {"sum": total(value), "min": lowest(value), "max": highest(value)}
-    result = running(frame(any_spark, _ROWS, rows), keys, ["time", "id"], inclusive=inclusive, **outputs)
+    result = running(local_table(any_spark, _ROWS, rows), keys, ["time", "id"], inclusive=inclusive, **outputs)
     assert rows_of(result, "id", *outputs) == sorted(expected)
 
 
 def test_no_chunk_is_large_even_when_times_tie(strained_spark):
-    chunked = with_chunks(frame(strained_spark, _ROWS, skewed_rows(3000)), ["key"], ["time", "id"])
+    chunked = with_chunks(local_table(strained_spark, _ROWS, skewed_rows(3000)), ["key"], ["time", "id"])
     sizes = Counter(rows_of(chunked, "key", "_chunk"))
     assert max(sizes.values()) < 50 and sum(key == "hot" for key, _ in sizes) > 30
 
@@ -60,8 +61,8 @@ def test_as_of_equals_a_scan_of_the_history(any_spark):
         return max(values, default=None)
 
     joined = as_of(
-        frame(any_spark, _ROWS, rows),
-        frame(any_spark, "key STRING, since BIGINT, worth BIGINT", history),
+        local_table(any_spark, _ROWS, rows),
+        local_table(any_spark, "key STRING, since BIGINT, worth BIGINT", history),
         on=["key"],
         at=F.col("time"),
         since=F.col("since"),
@@ -73,15 +74,15 @@ def test_as_of_equals_a_scan_of_the_history(any_spark):
 
 def test_lookup_keeps_every_row(any_spark):
     rows, prices = skewed_rows(200), {"hot": 1, "a": 2, "b": None, "unused": 4, None: 5}
-    table = frame(any_spark, "key STRING, price INT", prices.items())
-    joined = lookup(frame(any_spark, _ROWS, rows), table, ["key"], "match")
+    table = local_table(any_spark, "key STRING, price INT", prices.items())
+    joined = lookup(local_table(any_spark, _ROWS, rows), table, ["key"], "match")
     found = [(number, {"price": prices[key]} if key and key in prices else None) for key, _, number, _ in rows]
     assert rows_of(joined, "id", "match") == sorted(found)
 
 
 def test_a_small_history_is_searched_without_shuffling_the_rows(spark):
     rows = spark.range(100).select((F.col("id") % 3).alias("key"), "id")
-    history = frame(spark, "key BIGINT, since BIGINT", [(1, 10), (1, 20)])
+    history = local_table(spark, "key BIGINT, since BIGINT", [(1, 10), (1, 20)])
     joined = as_of(rows, history, on=["key"], at=F.col("id"), since=F.col("since"), value=F.col("since"), into="found")
     rows_side, _, _ = physical_plan(joined.where("found > 10")).partition("BroadcastExchange")
     assert "BroadcastHashJoin" in rows_side and "Exchange" not in rows_side

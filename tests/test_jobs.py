@@ -14,7 +14,8 @@ from buysignal.model import Model
 from buysignal.operators.features import session_features, session_partials
 from buysignal.schemas import INGEST_REQUESTS, MODEL_COMMANDS
 from buysignal.sources.model_store import ModelStore
-from tests.support import T0, at, event, events_frame, frame, request, requests_frame, rows_of
+from buysignal.sources.tables import local_table
+from tests.support import T0, at, event, events_frame, request, requests_frame, rows_of
 
 _BODY = '{"timestamp": "5", "user_id": 7.0, "url": "/", "action": "view", "session_id": "s", "extra": 1}'
 _MESSAGE = '{"user_id":7,"url":"/","action":"view","session_id":"s","timestamp":5,"amount":null}'
@@ -23,8 +24,8 @@ _MESSAGE = '{"user_id":7,"url":"/","action":"view","session_id":"s","timestamp":
 def test_ingest_routes_each_request_once(spark, tmp_path):
     ingest = Ingest(spark, str(tmp_path / "out"), topic=str(tmp_path / "topic"))
     posts = [(1, at(0), _BODY), (1, at(0), _BODY), (2, at(1), _BODY), (3, at(2), "{bad"), (4, at(3), None)]
-    ingest.append(frame(spark, INGEST_REQUESTS, posts))
-    ingest.append(frame(spark, INGEST_REQUESTS, [*posts, (0, at(4), _BODY)]))
+    ingest.append(local_table(spark, INGEST_REQUESTS, posts))
+    ingest.append(local_table(spark, INGEST_REQUESTS, [*posts, (0, at(4), _BODY)]))
     assert rows_of(ingest.log.read(), "request_id", "value") == [(0, _MESSAGE), (1, _MESSAGE), (2, _MESSAGE)]
     assert rows_of(ingest.quarantine.read(), "request_id", "body", "reason") == [(3, "{bad", "body"), (4, None, "body")]
     assert rows_of(spark.read.text(str(tmp_path / "topic"))) == [(_MESSAGE,)] * 3
@@ -56,7 +57,7 @@ def test_commands_apply_once_and_never_undo_later_training(spark, tmp_path):
         (5, at(0), "live", "ping", None, None, None),
         (6, at(0), "live", "load", None, None, None),
     ]
-    commands = frame(spark, MODEL_COMMANDS, rows)
+    commands = local_table(spark, MODEL_COMMANDS, rows)
     apply_commands(commands, store, output)
     assert rows_of(existing_models(store)) == [("live", 2, [0.5, 2.0], -1.0, 3, None, None)]
     ((_, document),) = rows_of(export_models(store, f"{output}/export"))

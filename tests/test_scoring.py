@@ -9,13 +9,14 @@ from buysignal.model import Model
 from buysignal.operators.scoring import answer, score_features, with_current_model, with_model_in_force
 from buysignal.operators.snapshots import export_documents, model_metrics, named_weights
 from buysignal.operators.validation import check_requests
-from tests.support import frame, request, requests_frame, rows_of, snapshot, snapshots_frame
+from buysignal.sources.tables import local_table
+from tests.support import request, requests_frame, rows_of, snapshot, snapshots_frame
 
 _FEATURES = "number INT, clicks_in_session BIGINT, time_on_page BIGINT"
 
 
 def probabilities(spark, model: Model | None, points: list[tuple]) -> list[float | None]:
-    features = frame(spark, _FEATURES, ((number, *point) for number, point in enumerate(points)))
+    features = local_table(spark, _FEATURES, ((number, *point) for number, point in enumerate(points)))
     return [p for _, p in rows_of(score_features(features, model), "number", "purchase_probability")]
 
 
@@ -59,7 +60,7 @@ def test_a_request_meets_the_highest_version_saved_by_then(any_spark):
 
 
 def test_weights_are_named_by_position(spark):
-    lists = frame(spark, "number INT, weights ARRAY<DOUBLE>", enumerate([None, [], [1.0], [1.0, None, 3.0]]))
+    lists = local_table(spark, "number INT, weights ARRAY<DOUBLE>", enumerate([None, [], [1.0], [1.0, None, 3.0]]))
     named = [row[0] for row in lists.orderBy("number").select(named_weights(F.col("weights"))).collect()]
     assert named == [None, {}, {"clicks_in_session": 1.0}, {"clicks_in_session": 1.0, "time_on_page": None}]
 

@@ -27,13 +27,13 @@ from buysignal.streaming.outcomes import RequestOutcomes
 from buysignal.streaming.requests import start_ingest, start_serving
 from buysignal.streaming.training import batch_outcomes, start_training
 from buysignal.streaming.watermarked import LiveSessionFeatures
+from buysignal.sources.tables import local_table
 from tests.support import (
     T0,
     assert_same_rows,
     at,
     event,
     events_frame,
-    frame,
     request,
     requests_frame,
     rows_of,
@@ -108,7 +108,7 @@ def test_a_new_checkpoint_goes_on_from_the_stored_model(spark, tmp_path, store,
 def test_ingest_drops_a_copy_in_a_later_batch_and_finishes_a_half_written_one(spark, tmp_path, replay, survive_crash):
     body = json.dumps({"user_id": 1, "url": "/", "action": "view", "session_id": "s", "timestamp": 5})
     rows = [(1, at(9), body, 0), (2, at(9), "{", 0), (1, at(9), body, 1), (2, at(9), "{", 1), (0, at(-99999), body, 1)]
-    posts, ingest = replay(frame(spark, f"{INGEST_REQUESTS}, batch_id INT", rows)), Ingest(spark, str(tmp_path / "out"))
+    posts, ingest = replay(local_table(spark, f"{INGEST_REQUESTS}, batch_id INT", rows)), Ingest(spark, str(tmp_path / "out"))
     survive_crash("events/commit=0", lambda: start_ingest(posts.stream(), ingest, IMMEDIATELY), posts)
     assert rows_of(ingest.outcomes(), "request_id", "accepted") == [(0, True), (1, True), (2, False)]
 
@@ -128,7 +128,7 @@ def test_serving_sees_a_new_model_and_a_reset_without_a_restart(spark, tmp_path,
 
 def test_the_archive_splits_by_utc_hour_and_keeps_dead_letters_unchanged(strained_spark, tmp_path, replay):
     rows = [(0, 0, 0, at(0), b'{"action": "view"}'), (1, 0, 0, at(1), b"\xff\x00"), (2, 0, 1, at(-1), b"{}")]
-    messages, archive = replay(frame(strained_spark, TOPIC_MESSAGES, rows)), EventArchive(strained_spark, str(tmp_path))
+    messages, archive = replay(local_table(strained_spark, TOPIC_MESSAGES, rows)), EventArchive(strained_spark, str(tmp_path))
     run_replay(lambda: archive.start(messages.stream(), IMMEDIATELY), messages)
     assert rows_of(archive.dead_letters(), "msg_offset", "value") == [(1, b"\xff\x00")]
     hours = sorted(str(folder.relative_to(tmp_path / "events")) for folder in tmp_path.glob("events/*/arrival_hour=*"))

@@ -4,7 +4,8 @@ import json
 
 from buysignal.operators.validation import check_commands, check_posts, check_requests, request_reason
 from buysignal.schemas import MODEL_COMMANDS
-from tests.support import frame, physical_plan, request, requests_frame, rows_of
+from buysignal.sources.tables import local_table
+from tests.support import physical_plan, request, requests_frame, rows_of
 
 _CLICK = {"user_id": 42, "url": "/start", "action": "click", "session_id": "s", "timestamp": 1721000000}
 
@@ -14,7 +15,7 @@ def post(**changes) -> str:
 
 
 def checked(spark, bodies: list[str | None], column: str = "errors", **rules) -> list:
-    posts = frame(spark, "request_id BIGINT, body STRING", enumerate(bodies))
+    posts = local_table(spark, "request_id BIGINT, body STRING", enumerate(bodies))
     return [value for _, value in rows_of(check_posts(posts, **rules), "request_id", column)]
 
 
@@ -68,7 +69,7 @@ def test_the_amount_rule_and_the_action_list_are_options(spark):
 
 
 def test_a_filter_on_the_outcome_does_not_parse_the_body_again(spark, tmp_path):
-    frame(spark, "body STRING", [(post(),)]).write.parquet(str(tmp_path / "posts"))
+    local_table(spark, "body STRING", [(post(),)]).write.parquet(str(tmp_path / "posts"))
     accepted = check_posts(spark.read.parquet(str(tmp_path / "posts"))).where("accepted")
     assert physical_plan(accepted).count("from_json") == 1
 
@@ -100,5 +101,5 @@ def test_commands_name_their_bad_arguments(spark):
         ("ping", None, None, None): "",
         ("Reset", None, None, None): "unknown_command",
     }
-    commands = frame(spark, MODEL_COMMANDS, ((number, None, "m", *case) for number, case in enumerate(cases)))
+    commands = local_table(spark, MODEL_COMMANDS, ((number, None, "m", *case) for number, case in enumerate(cases)))
     assert [errors for _, errors in rows_of(check_commands(commands), "command_id", "errors")] == list(cases.values())
