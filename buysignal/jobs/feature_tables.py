@@ -73,7 +73,8 @@ class HourlyFeatures:
             *(F.col(key).alias(f"old_{key}") for key in SESSION_WINDOW),
             *(F.col(name).alias(old) for name, old in _OLD_NAMES.items()),
         )
-        compared = corrected.join(stored, [F.col(key).eqNullSafe(F.col(f"old_{key}")) for key in SESSION_WINDOW], "left")
+        same_key = [F.col(key).eqNullSafe(F.col(f"old_{key}")) for key in SESSION_WINDOW]
+        compared = corrected.join(stored, same_key, "left")
         changes = materialize(compared.where(~F.struct(*_OLD_NAMES).eqNullSafe(F.struct(*_OLD_NAMES.values()))))
         if not changes.isEmpty():
             self.write(_in_hours(corrected, _hours_of(changes)))

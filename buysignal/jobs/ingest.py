@@ -9,7 +9,7 @@ from buysignal.operators.validation import check_posts
 from buysignal.operators.wire import decode_events, event_message
 from buysignal.schemas import ACTIONS
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
-from buysignal.sources.scratch import cached
+from buysignal.sources.scratch import materialize, scratch_scope
 from buysignal.sources.topic import publish_messages
 
 _EVENT_LOG = "request_id BIGINT, appended_at TIMESTAMP, value STRING"
@@ -42,7 +42,8 @@ class Ingest:
         """Route the posts whose ``request_id`` has not been seen, now or in any earlier call."""
         checked = check_posts(posts.select("request_id", "received_at", "body").distinct(), **self._rules)
         text = F.when(F.col("accepted"), event_message(checked)).otherwise(F.col("body"))
-        with cached(checked.select("request_id", "received_at", "errors", text.alias("text"))) as routed:
+        with scratch_scope():
+            routed = materialize(checked.select("request_id", "received_at", "errors", text.alias("text")))
             accepted, rejected = routed.where(F.col("errors") == ""), routed.where(F.col("errors") != "")
             messages = self.log.unseen(accepted, "request_id")
             messages = messages.withColumnsRenamed({"received_at": "appended_at", "text": "value"})

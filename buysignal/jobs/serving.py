@@ -10,7 +10,7 @@ from buysignal.operators.validation import check_requests, request_reason
 from buysignal.schemas import LIVE_MODEL, SESSION_FEATURES
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
 from buysignal.sources.model_store import ModelStore
-from buysignal.sources.scratch import cached, scratch_scope
+from buysignal.sources.scratch import materialize, scratch_scope
 
 _ANSWERS = "request_id BIGINT, model_ready BOOLEAN, version BIGINT, purchase_probability DOUBLE"
 _INVALID = "request_id BIGINT, model_id STRING, clicks_in_session STRING, time_on_page STRING, reason STRING"
@@ -33,7 +33,8 @@ class Serving:
 
     def append(self, requests: DataFrame) -> None:
         """Answer the requests whose ``request_id`` has not been seen, with the store as it is now."""
-        with scratch_scope(), cached(check_requests(requests.drop("session_id").distinct())) as checked:
+        with scratch_scope():
+            checked = materialize(check_requests(requests.drop("session_id").distinct()))
             valid = checked.where("valid").select("request_id", "requested_at", "model_id", "clicks", "seconds")
             fresh = self.answers.unseen(valid, "request_id")
             self.answers.append(answer(self._with_model(fresh, self._store.snapshots())))

@@ -43,7 +43,7 @@ class OnlineTrainer:
         self._head = store.head(model_id, source)
 
     def learn(self, points: DataFrame, batch_id: int) -> BatchOutcome:
-        """Learn from the ``learning_rows`` or ``learning_points`` of one batch, and publish the new model if there is one."""
+        """Learn from one batch's ``learning_rows`` or ``learning_points``, and publish the new model if any."""
         while True:
             self._head = self._store.refresh(self._head)
             try:

@@ -77,11 +77,12 @@ def search_learning(
                 loss_sums[index] += measured.log_loss * measured.n_feature_rows
                 models[index] = grid[index].step(models[index], gradient_of(measured))
 
-    results = []
-    if n_rows:
-        best = min(range(len(grid)), key=lambda index: round(loss_sums[index] / n_rows, _LOSS_DECIMALS))
-        for index, setting in enumerate(grid):
-            results.append((setting.learning_rate, setting.l2, *models[index], loss_sums[index] / n_rows, index == best))
+    losses = [loss_sum / n_rows for loss_sum in loss_sums] if n_rows else []
+    best = min(range(len(losses)), key=lambda index: round(losses[index], _LOSS_DECIMALS), default=None)
+    results = [
+        (grid[index].learning_rate, grid[index].l2, *models[index], loss, index == best)
+        for index, loss in enumerate(losses)
+    ]
     schema = f"learning_rate DOUBLE, l2 DOUBLE, {_MODEL}, log_loss DOUBLE, best BOOLEAN"
     return local_table(events.sparkSession, schema, results)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buysignal.functions.clock import HOUR_SECONDS, hour_start
 from buysignal.functions.numbers import band_floor, exact, floor_divide, sum_or_zero
 from buysignal.model import Gradient, Model
-from buysignal.operators.features import feature_points
+from buysignal.operators.features import feature_points, feature_values
 from buysignal.operators.gradients import batch_gradients
 from buysignal.operators.validation import valid_requests
 from buysignal.schemas import FEATURES
@@ -18,11 +18,6 @@ STABILITY_BINS = (0, 1, 2, 4, 8, 16, 32, 64, 128, 256)
 CLICK_BANDS = (0, 2, 6, 12, 21)
 
 
-def feature_values(clicks: str = FEATURES[0], seconds: str = FEATURES[1]) -> Column:
-    """Turn a row into two, one per ``feature`` with its ``value``."""
-    return F.explode(F.map_from_arrays(F.lit(list(FEATURES)), F.array(clicks, seconds))).alias("feature", "value")
-
-
 def gradient_alerts(points: DataFrame, model: Model, history: int = 5, limit: float = 3.0) -> DataFrame:
     """Per trainable batch and coefficient, how far its gradient is from those of the ``history`` batches before.
 
@@ -55,7 +50,8 @@ def population_stability(features: DataFrame, requests: DataFrame, bins: Sequenc
     Every bin appears, and one is added to each count so that an empty bin has a finite term.
     """
     trained = features.select(feature_values(), F.lit(1).alias("n_train"))
-    served = valid_requests(requests, "clicks", "seconds").select(feature_values("clicks", "seconds"), F.lit(1).alias("n_serve"))
+    asked = valid_requests(requests, "clicks", "seconds")
+    served = asked.select(feature_values("clicks", "seconds"), F.lit(1).alias("n_serve"))
     all_bins = features.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(bins))).alias("low"))
     values = trained.unionByName(served, allowMissingColumns=True).unionByName(
         all_bins.select(feature_values("low", "low")), allowMissingColumns=True

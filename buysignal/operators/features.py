@@ -63,6 +63,11 @@ def feature_points(features: DataFrame, by: Sequence[Column | str] = ()) -> Data
     return features.groupBy(*by, *FEATURES, "label").agg(F.count("*").alias("n_rows"))
 
 
+def feature_values(clicks: str = FEATURES[0], seconds: str = FEATURES[1]) -> Column:
+    """In a ``select``, turns a row into two: one per ``feature``, with its ``value``."""
+    return F.explode(F.map_from_arrays(F.lit(list(FEATURES)), F.array(clicks, seconds))).alias("feature", "value")
+
+
 def session_partials(events: DataFrame, by: Sequence[str] = (), window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Session features in a form that merges: the span is kept as ``first_second`` and ``last_second``."""
     return (

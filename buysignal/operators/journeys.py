@@ -61,27 +61,16 @@ def transitions(events: DataFrame) -> DataFrame:
     )
 
     # An action ends its session as often as it is reached and not left, so each pair makes three entries.
-    def entry(source: str, target, sign: int, gap):
-        return F.struct(
-            F.col(source).alias("from_action"),
-            target.alias("to_action"),
-            (F.col("n") * sign).alias("n"),
-            gap.alias("gap"),
-        )
-
-    end, no_gap = F.lit("end"), F.lit(None).cast("double")
-    entries = F.array(
-        entry("source", F.col("target"), 1, F.col("gap")), entry("target", end, 1, no_gap), entry("source", end, -1, no_gap)
-    )
+    entries = F.expr("stack(3, source, target, n, gap,  target, 'end', n, NULL,  source, 'end', -n, NULL)")
     counts = (
-        pairs.select(F.inline(entries))
+        pairs.select(entries.alias("from_action", "to_action", "n", "gap"))
         .dropna(subset="from_action")
         .groupBy("from_action", "to_action")
         .agg(F.sum("n").alias("n_transitions"), F.max("gap").alias("mean_gap_seconds"))
         .where(F.col("n_transitions") > 0)
     )
-    probability = F.col("n_transitions") / F.sum("n_transitions").over(Window.partitionBy("from_action"))
-    return counts.select("from_action", "to_action", "n_transitions", probability.alias("probability"), "mean_gap_seconds")
+    share = F.col("n_transitions") / F.sum("n_transitions").over(Window.partitionBy("from_action"))
+    return counts.select("from_action", "to_action", "n_transitions", share.alias("probability"), "mean_gap_seconds")
 
 
 def visits(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:

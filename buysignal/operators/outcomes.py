@@ -56,7 +56,8 @@ def served_outcomes(
 
     Only requests count that were valid, named a session and met a usable model.
     """
-    asked = valid_requests(requests.dropna(subset="session_id"), "requested_at", "model_id", "session_id", "clicks", "seconds")
+    with_session = requests.dropna(subset="session_id")
+    asked = valid_requests(with_session, "requested_at", "model_id", "session_id", "clicks", "seconds")
     served = answer(with_model_in_force(asked, snapshots)).where("model_ready")
     served = served.select(
         "model_id",
@@ -74,6 +75,24 @@ def served_outcomes(
     )
 
 
+def fallback_report(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per model asked for and UTC hour, how many valid requests got the no-model fallback, and why.
+
+    The fallback's 0.0 looks like a confident "will not buy" to a caller who ignores ``model_ready``, so a
+    misspelt id, a reset or a broken snapshot can go unnoticed without this count.
+    """
+    asked = with_model_in_force(valid_requests(requests, "requested_at", "model_id"), snapshots)
+    model = F.col("model")
+    is_fallback = ~model.model_ready.eqNullSafe(True)
+    return asked.groupBy("model_id", hour_start(F.unix_seconds("requested_at"))).agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(model.isNull()).alias("n_never_saved"),
+        F.count_if(model.is_reset).alias("n_reset"),
+        F.count_if(is_fallback & ~model.is_reset).alias("n_broken"),
+        F.avg(is_fallback.cast("int")).alias("fallback_share"),
+    )
+
+
 def version_traffic(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per snapshot, unused ones included: the valid requests and sessions it was in force for, and its top age."""
     asked = with_model_in_force(valid_requests(requests, "requested_at", "model_id", "session_id"), snapshots)

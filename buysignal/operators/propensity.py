@@ -95,8 +95,9 @@ def _session_inputs(events: DataFrame) -> DataFrame:
     marked = running(steps, ["session_id"], EVENT_ORDER, inclusive=True, purchases_so_far=purchases)
     is_input = F.col("purchases_so_far") == 0
     second = F.when(is_input, F.unix_seconds("event_time"))
-    action = F.when(F.col("action").isin(*ACTIONS), F.col("action")).otherwise("other")
-    step = F.concat_ws(" ", action, "section")
+    # One number per pair of action and section. All unknown actions share position 0.
+    step = F.coalesce(F.array_position(F.lit(list(ACTIONS)), F.col("action")), F.lit(0)) * _SECTION_CODES
+    step += F.col("section")
     browsing = [name for name in ACTIONS if name != "purchase"]
     sessions = marked.groupBy("session_id").agg(
         F.max(is_action("purchase").cast("int")).alias("label"),
@@ -110,9 +111,9 @@ def _session_inputs(events: DataFrame) -> DataFrame:
     hour = utc_hour(F.col("first_second"))
     # What marks a buyer drifts, so the size of a session also gets a weight of its own in each hour.
     context = F.array(
-        F.concat_ws(" ", F.lit("last"), "last_step"),
-        F.concat_ws(" ", F.lit("hour"), hour),
-        F.concat_ws(" ", F.lit("size"), hour, F.floor(F.col("log_clicks"))),
+        F.xxhash64(F.lit("last"), "last_step"),
+        F.xxhash64(F.lit("hour"), hour),
+        F.xxhash64(F.lit("size"), hour, F.floor("log_clicks")),
     )
     return (
         sessions.dropna(subset="first_second")

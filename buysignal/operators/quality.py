@@ -17,9 +17,12 @@ _EVENT_IDENTITY = ("user_id", "url", "action", "session_id", "event_time", "amou
 def rejection_report(posts: DataFrame) -> DataFrame:
     """Per UTC hour and ``outcome``, which is ``accepted`` or the first error: requests, share and an example."""
     outcome = F.when(F.col("accepted"), "accepted").otherwise(F.substring_index("errors", ",", 1))
-    outcomes = check_posts(posts).select("request_id", hour_start(F.unix_seconds("received_at")), outcome.alias("outcome"))
-    counts = outcomes.distinct().groupBy("hour_start", "outcome").agg(
-        F.count("*").alias("n_requests"), F.min("request_id").alias("example_request_id")
+    counts = (
+        check_posts(posts)
+        .select("request_id", hour_start(F.unix_seconds("received_at")), outcome.alias("outcome"))
+        .distinct()
+        .groupBy("hour_start", "outcome")
+        .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("example_request_id"))
     )
     share = F.col("n_requests") / F.sum("n_requests").over(Window.partitionBy("hour_start"))
     return counts.select("hour_start", "outcome", "n_requests", share.alias("share"), "example_request_id")

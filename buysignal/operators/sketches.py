@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buysignal.functions.clock import WINDOW_SECONDS, hour_start
-from buysignal.operators.drift import feature_values
-from buysignal.operators.features import windowed
+from buysignal.operators.features import feature_values, windowed
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8% in at most 16 kB.
 _REGISTER_BITS = 14
@@ -71,15 +70,13 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.0075) -> DataFrame:
     kinds = ("session_id", "user_id", "url")
     # One more than the items that can reach the share, as null takes a place too.
     n_top = int(1 / min_share) + 2
-    partials = events.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")).agg(
-        F.count("*").alias("n_total"),
-        *(F.expr(f"approx_top_k_accumulate(CAST({kind} AS STRING), {_COUNTERS})").alias(kind) for kind in kinds),
+    sketches = (F.expr(f"approx_top_k_accumulate(STRING({kind}), {_COUNTERS}) AS {kind}") for kind in kinds)
+    estimates = (
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}, {_COUNTERS}), {n_top}) AS {kind}") for kind in kinds
     )
+    partials = events.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(F.count("*").alias("n_total"), *sketches)
     # Grouped by a constant, because Spark fails to combine no sketches at all in a global aggregate.
-    merged = partials.groupBy(F.lit("all")).agg(
-        F.sum("n_total").alias("n_total"),
-        *(F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}, {_COUNTERS}), {n_top})").alias(kind) for kind in kinds),
-    )
+    merged = partials.groupBy(F.lit("all")).agg(F.sum("n_total").alias("n_total"), *estimates)
     tops = merged.unpivot("n_total", list(kinds), "kind", "top").select("kind", F.inline("top"), "n_total")
     reported = tops.where(F.col("item").isNotNull() & (F.col("count") >= F.col("n_total") * min_share))
     return reported.select("kind", "item", F.col("count").alias("approx_events"), "n_total")

@@ -26,6 +26,7 @@ def coefficients(snapshots: DataFrame) -> DataFrame:
         "model_id",
         "saved_at",
         (is_finite(w_clicks) & is_finite(w_time) & is_finite(intercept)).alias("model_ready"),
+        F.col("weights").isNull().alias("is_reset"),
         w_clicks.alias("w_clicks"),
         w_time.alias("w_time"),
         intercept,
@@ -89,10 +90,8 @@ def export_documents(snapshots: DataFrame) -> DataFrame:
 
 def weight_drift(snapshots: DataFrame) -> DataFrame:
     """Each usable snapshot, and how far it moved from the usable one before it, even across a reset."""
-    state = highest(F.struct("version", *Model._fields))
-    paired = running(usable(snapshots), ["model_id"], ["version"], inclusive=False, previous=state)
     deltas = zip(Model._fields, ("d_clicks", "d_time", "d_intercept"))
-    return paired.select(
+    return _with_previous(usable(snapshots)).select(
         "model_id",
         "version",
         *Model._fields,
@@ -103,14 +102,30 @@ def weight_drift(snapshots: DataFrame) -> DataFrame:
 
 def probe_responses(snapshots: DataFrame, probes: Sequence[tuple[int, int]] = PROBE_POINTS) -> DataFrame:
     """What every snapshot would answer for each probe; 0.0 where it cannot score."""
-    points = (
-        F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in zip(FEATURES, probe))) for probe in probes
-    )
-    probed = coefficients(snapshots).select("*", F.inline(F.array(*points)))
+    probed = coefficients(snapshots).select("*", _each_probe(probes))
     probability = F.when(F.col("model_ready"), sigmoid(margin(F.struct(*Model._fields)))).otherwise(0.0)
     return probed.select("model_id", "version", *FEATURES, "model_ready", probability.alias("purchase_probability"))
 
 
+def response_curves(snapshots: DataFrame, probes: Sequence[tuple[int, int]] = PROBE_POINTS) -> DataFrame:
+    """For the snapshots of a model store: each probe's answer after every batch, and its ``change`` by that batch."""
+    steps = _with_previous(usable(snapshots)).join(snapshots.select("version", "batch_id"), "version")
+    after, before = (sigmoid(margin(model)) for model in (F.struct(*Model._fields), F.col("previous")))
+    return steps.select("*", _each_probe(probes)).select(
+        "batch_id", *FEATURES, after.alias("purchase_probability"), (after - before).alias("change")
+    )
+
+
+def _with_previous(models: DataFrame) -> DataFrame:
+    state = highest(F.struct("version", *Model._fields))
+    return running(models, ["model_id"], ["version"], inclusive=False, previous=state)
+
+
+def _each_probe(probes: Sequence[tuple[int, int]]) -> Column:
+    points = (F.struct(*(F.lit(x).cast("bigint").alias(name) for name, x in zip(FEATURES, probe))) for probe in probes)
+    return F.inline(F.array(*points))
+
+
 def _newest_model(models: DataFrame, model_id: str) -> Model | None:
     newest = models.where(F.col("model_id") == model_id).orderBy(F.desc("version")).first()
     return Model(*(newest[name] for name in Model._fields)) if newest and newest.model_ready else None

@@ -106,6 +106,11 @@ def model_version_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.version_traffic(prediction_requests(spark, data_dir), model_snapshots(spark, data_dir))
 
 
+def serving_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and hour, the valid requests that met no usable model: never saved, reset or broken."""
+    return outcomes.fallback_report(prediction_requests(spark, data_dir), model_snapshots(spark, data_dir))
+
+
 def served_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and hour, the served probabilities against the purchases of the next half hour."""
     return outcomes.served_outcomes(

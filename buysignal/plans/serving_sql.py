@@ -89,6 +89,15 @@ SELECT m.model_id, version, m.model_ready, count(request_id) AS n_requests, coun
        max((epoch_us(requested_at) - epoch_us(m.saved_at)) // 1000) AS max_age_ms
 FROM models m LEFT JOIN in_force USING (version) GROUP BY 1, 2, 3"""
 
+FALLBACK_REPORT_SQL = f"""
+WITH {IN_FORCE}
+SELECT r.model_id, {hour_of("requested_at")} AS hour_start, count(*) AS n_requests,
+       {count_if("version IS NULL")} AS n_never_saved,
+       {count_if("version IS NOT NULL AND weights IS NULL")} AS n_reset,
+       {count_if("weights IS NOT NULL AND NOT model_ready")} AS n_broken,
+       avg((NOT model_ready)::INT) AS fallback_share
+FROM in_force r LEFT JOIN model_snapshots USING (version) GROUP BY 1, 2"""
+
 SERVED_OUTCOMES_SQL = f"""
 WITH {IN_FORCE},
 judged AS (

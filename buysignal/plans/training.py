@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from buysignal.jobs.training import cold_start, ensure_model, refit, replay_training, training_history
 from buysignal.model import SAMPLE_SIZE, Learning, Model
-from buysignal.operators import batches, descent, fitting, propensity
+from buysignal.operators import batches, descent, fitting, propensity, snapshots
 from buysignal.operators.gradients import batch_steps
 from buysignal.plans.inputs import copy_of_store, model_snapshots, web_events, window_features, with_live_model
 from buysignal.schemas import LIVE_MODEL
@@ -58,6 +58,13 @@ def replay_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_history(store)
 
 
+def online_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the archive, and show after each batch the answers to seven probes and how far each one moved."""
+    store = ModelStore(spark, new_run_folder(spark, "response-curves"))
+    replay_training(web_events(spark, data_dir), store)
+    return snapshots.response_curves(store.snapshots())
+
+
 def batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every micro-batch its size, class counts, gate outcome and update counter, without training."""
     return batches.batch_log(web_events(spark, data_dir), read_table(spark, data_dir, "micro_batches"))

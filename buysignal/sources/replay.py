@@ -9,6 +9,10 @@ from buysignal.sources.tables import follow_parquet
 # The number of micro-batches in a replay of a table that does not record its own.
 SLICES = 4
 
+# A file is read by one task, so a table is written as about this many files per core, unless they would be tiny.
+_FILES_PER_CORE = 32
+_MIN_FILE_ROWS = 10_000
+
 
 class Replay:
     """A table cut by its integer column ``delivery`` into parts that each become exactly one micro-batch.
@@ -22,7 +26,7 @@ class Replay:
         self._spark, self._schema = rows.sparkSession, rows.drop("delivery").schema
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
         self._fs = FileSystem(self._spark, folder)
-        self._fs.create_once(self._waiting, rows.write.partitionBy("delivery").parquet)
+        self._fs.create_once(self._waiting, lambda path: _write_deliveries(rows, path))
         self._fs.make_folder(self._arrived)
 
     def stream(self) -> DataFrame:
@@ -61,3 +65,9 @@ def replay_in_time_order(rows: DataFrame, time: str, folder: str, cuts: list[int
 def time_slice(time: str, cuts: list[int]) -> Column:
     """The number of cuts that lie before a timestamp."""
     return sum(((F.unix_micros(time) > cut).cast("int") for cut in cuts), F.lit(0))
+
+
+def _write_deliveries(rows: DataFrame, path: str) -> None:
+    n_files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    file_rows = max(_MIN_FILE_ROWS, rows.count() // n_files)
+    rows.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(path)

@@ -28,16 +28,29 @@ def follow_messages(
     """A stream of messages, with the bytes of each in ``value``.
 
     A folder holds Parquet files with a ``value`` column, or with ``lines`` text files of one message per
-    line. Kafka and Parquet also give ``msg_partition``, ``msg_offset`` and ``appended_at``.
-    ``starting_offsets`` applies to Kafka, and only until the job has a checkpoint.
+    line. ``msg_partition``, ``msg_offset`` and ``appended_at`` are null where the files lack them, except that
+    a line counts as appended when its file was written. ``starting_offsets`` applies to Kafka, and only until
+    the job has a checkpoint.
     """
     if address := kafka_address(location):
         brokers, topic = address
-        options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": starting_offsets}
+        options = {
+            "kafka.bootstrap.servers": brokers,
+            "subscribe": topic,
+            "startingOffsets": starting_offsets,
+            # A topic may have far fewer partitions than the cluster has cores, and decoding is the main cost.
+            "minPartitions": spark.sparkContext.defaultParallelism,
+        }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
     if lines:
         text = spark.readStream.option("recursiveFileLookup", "true").text(location)
-        return text.select(F.col("value").cast("binary"))
+        unknown = F.lit(None).cast("bigint")
+        return text.select(
+            unknown.alias("msg_offset"),
+            unknown.alias("msg_partition"),
+            F.col("_metadata.file_modification_time").alias("appended_at"),
+            F.col("value").cast("binary"),
+        )
     return follow_parquet(spark, location, TOPIC_MESSAGES).drop("batch_id")
 
 

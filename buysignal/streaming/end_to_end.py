@@ -20,16 +20,26 @@ def ingest_train_serve(
     """Ingest the posts, stream the event log through training, and answer the requests with the last model.
 
     The log is cut into micro-batches at the ``triggered_at`` times of ``triggers``. All stages write under
-    ``output`` and skip what they have done, so an interrupted run is finished by starting it again.
-    Returns every request with ``valid`` and its answer.
+    ``output`` and skip what they have done, so starting again finishes an interrupted run and takes in any
+    new posts and requests. Returns every request with ``valid`` and its answer.
     """
     spark = posts.sparkSession
-    ingest = Ingest(spark, f"{output}/ingest")
+    ingest, store = Ingest(spark, f"{output}/ingest"), ModelStore(spark, f"{output}/models")
     ingest.append(posts)
+    for commit in ingest.log.commits():
+        messages = _with_batch_opening(ingest.log.read_commit(commit), triggers)
+        batch = F.coalesce("opened", F.lit(_BEFORE_ANY_TRIGGER))
+        train_on_replay(messages, batch, store, f"{output}/training/{commit}", learning=learning)
+    serving = Serving(spark, store, f"{output}/serving")
+    serving.append(requests)
+    return serving.outcomes()
+
 
+def _with_batch_opening(messages: DataFrame, triggers: DataFrame) -> DataFrame:
+    """Add ``opened``, the time of the last trigger up to each message, which names the batch that it joins."""
     triggered = F.unix_micros("triggered_at")
-    messages = as_of(
-        ingest.log.read().withColumn("clock", constant_key(0)),
+    return as_of(
+        messages.withColumn("clock", constant_key(0)),
         triggers.withColumn("clock", constant_key(0)),
         on=["clock"],
         at=F.unix_micros("appended_at"),
@@ -37,10 +47,3 @@ def ingest_train_serve(
         value=triggered,
         into="opened",
     )
-    store = ModelStore(spark, f"{output}/models")
-    batch = F.coalesce("opened", F.lit(_BEFORE_ANY_TRIGGER))
-    train_on_replay(messages, batch, store, f"{output}/training", learning=learning)
-
-    serving = Serving(spark, store, f"{output}/serving")
-    serving.append(requests)
-    return serving.outcomes()

@@ -28,7 +28,7 @@ from buysignal.operators.wire import FEATURE_KEYS, decode_events
 from buysignal.schemas import FEATURES, LIVE_MODEL, SESSION_FEATURES
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, KeyedTable
 from buysignal.sources.model_store import ModelStore
-from buysignal.sources.scratch import cached, materialize
+from buysignal.sources.scratch import materialize
 from buysignal.streaming.control import DEFAULT_TRIGGER, for_each_batch
 
 _SPAN = "first_second BIGINT, last_second BIGINT"
@@ -72,8 +72,8 @@ class LiveUserActivity(MergedTable):
         return decode_events(stream, ("user_id", "timestamp")).select("user_id", "event_seconds").dropna()
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        with cached(user_activity(batch)) as pieces:
-            self.table.write(merge_user_activity(pieces.unionByName(self.table.matching(pieces))), number)
+        pieces = materialize(user_activity(batch))
+        self.table.write(merge_user_activity(pieces.unionByName(self.table.matching(pieces))), number)
 
     def read(self) -> DataFrame:
         return self.table.current().drop("first_second", "last_second")
@@ -95,12 +95,11 @@ class LiveSessionScores(MergedTable):
 
     def merge(self, batch: DataFrame, number: int) -> None:
         model = last_usable_model(self._store.snapshots(), self._model_id)
-        with cached(_latest_window(session_partials(batch))) as incoming:
-            pieces = incoming.withColumn("changed", F.lit(True)).unionByName(
-                self.table.matching(incoming), allowMissingColumns=True
-            )
-            latest = _latest_window(merge_session_partials(pieces, F.max("changed").alias("changed")))
-            self.table.write(score_features(latest.where("changed"), model), number)
+        incoming = materialize(_latest_window(session_partials(batch)))
+        stored = self.table.matching(incoming)
+        pieces = incoming.withColumn("changed", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        latest = _latest_window(merge_session_partials(pieces, F.max("changed").alias("changed")))
+        self.table.write(score_features(latest.where("changed"), model), number)
 
     def read(self) -> DataFrame:
         """The sessions that a model has scored."""
@@ -140,11 +139,12 @@ class IntentAlerts(MergedTable):
 
     def merge(self, batch: DataFrame, number: int) -> None:
         model = last_usable_model(self._store.snapshots(), self._model_id)
+        stored = self.table.matching(materialize(batch.select(*SESSION_WINDOW).distinct())).drop("alert")
+        timeline = materialize(batch.unionByName(stored, allowMissingColumns=True))
         # A stored row has no arrival time, so it sorts before the batch's events and stands for all earlier ones.
-        stored = self.table.matching(batch.select(*SESSION_WINDOW).distinct()).drop("alert")
         order = ["arrived_at", "record_id"]
         so_far = running(
-            materialize(batch.unionByName(stored, allowMissingColumns=True)),
+            timeline,
             SESSION_WINDOW,
             order,
             inclusive=True,

@@ -86,7 +86,8 @@ def _events(chance: random.Random) -> list[dict]:
 def _document(row: dict) -> dict:
     amount = row["amount"] if row["amount"] is not None and abs(row["amount"]) < 1000 else None
     second = row["event_time"] and int(row["event_time"].timestamp())
-    return {key: row[key] for key in ("user_id", "url", "action", "session_id")} | {"timestamp": second, "amount": amount}
+    unchanged = {key: row[key] for key in ("user_id", "url", "action", "session_id")}
+    return unchanged | {"timestamp": second, "amount": amount}
 
 
 def _spoiled(chance: random.Random, row: dict) -> str | None:

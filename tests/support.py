@@ -41,7 +41,8 @@ def session(name: str, clicks: int, seconds: int, bought: bool, batch: int = 0)
 
 
 def snapshot(version: int, weights: list | None, intercept: float | None, saved: float = 0, **others) -> dict:
-    return {"version": version, "model_id": "live", "saved_at": at(saved), "weights": weights, "intercept": intercept} | others
+    model = {"weights": weights, "intercept": intercept}
+    return {"version": version, "model_id": "live", "saved_at": at(saved), **model, **others}
 
 
 def snapshots_frame(spark: SparkSession, snapshots: Iterable[dict]) -> DataFrame:

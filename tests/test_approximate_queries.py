@@ -61,7 +61,8 @@ def test_quantiles_occur_near_their_rank(run):
 
 @runs(ingest.encode_events, shops=("sample", "awkward", "empty"))
 def test_another_json_reader_gets_every_event_back(run):
-    events = run.sql(f"WITH {ARCHIVED} SELECT record_id, user_id, url, action, session_id, second, amount FROM archived")
+    columns = "record_id, user_id, url, action, session_id, second, amount"
+    events = run.sql(f"WITH {ARCHIVED} SELECT {columns} FROM archived")
     messages = dict(rows_of(run.result))
     assert len(messages) == events.num_rows
     for record_id, *fields, amount in rows_of(events):

@@ -72,8 +72,8 @@ def test_commands_apply_once_and_never_undo_later_training(spark, tmp_path):
 
 
 def test_merging_resumes_and_never_counts_a_batch_twice(spark, tmp_path):
-    rows = [event(None, "click", 10, 1), event("s", "click", 0, 1), event(None, "purchase", 4, 3), event(None, "click", 9, 8)]
-    events, table = events_frame(spark, rows), MergedFeatures(spark, str(tmp_path))
+    rows = [(None, "click", 10, 1), ("s", "click", 0, 1), (None, "purchase", 4, 3), (None, "click", 9, 8)]
+    events, table = events_frame(spark, (event(*row) for row in rows)), MergedFeatures(spark, str(tmp_path))
     table.merge_archive(events.where("batch_id < 8"))
     table.merge_archive(events)
     table.merge_archive(events)

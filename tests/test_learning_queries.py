@@ -12,6 +12,7 @@ _WITHOUT_SQL = (
     training.stream_online_training,
     training.stream_training_reset,
     training.replay_online_training,
+    training.online_response_curves,
     training.training_sample,
     training.cold_start_fit,
     training.sampled_online_training,
@@ -66,6 +67,19 @@ def test_replay_measures_each_batch_before_learning_it(run):
         assert (record["last_batch_size"], record["last_accuracy"]) == (rows.n_events.iloc[0], accuracy)
 
 
+@runs(training.online_response_curves)
+def test_response_curves_follow_the_fit_and_the_steps(run):
+    curves = run.result.to_pandas().sort_values("clicks_in_session").groupby("batch_id")
+    batches, model, before = trainable_batches(run), None, np.full(7, np.nan)
+    for batch_id, curve in curves:
+        model = best_model(batches[batch_id]) if model is None else stepped(batches[batch_id], model)
+        after = curve.purchase_probability.to_numpy()
+        assert after == pytest.approx((1 + np.tanh(inputs(curve) @ model / 2)) / 2, abs=1e-4)
+        assert curve.change.to_numpy() == pytest.approx(after - before, nan_ok=True)
+        before = after
+    assert len(curves) > 1
+
+
 @runs(training.stream_training_reset)
 def test_a_reset_leads_to_a_new_cold_start(run):
     first_batches = run.sql(

@@ -21,8 +21,9 @@ def probabilities(spark, model: Model | None, points: list[tuple]) -> list[float
 
 
 def test_probabilities_by_hand(spark):
-    cases = {(1, 2): 0.2959, (20, 22): 0.648648, (5, 180): 0.000549, (1, 100000): 0.0, (100000, 0): 1.0, (None, 1): None}
-    assert probabilities(spark, Model(0.12, -0.04, -0.9069), list(cases)) == pytest.approx(list(cases.values()), abs=1e-6)
+    points = [(1, 2), (20, 22), (5, 180), (1, 100000), (100000, 0), (None, 1)]
+    expected = [0.2959, 0.648648, 0.000549, 0.0, 1.0, None]
+    assert probabilities(spark, Model(0.12, -0.04, -0.9069), points) == pytest.approx(expected, abs=1e-6)
 
 
 def test_no_model_scores_zero(spark):
@@ -48,15 +49,16 @@ def test_a_request_meets_the_highest_version_saved_by_then(any_spark):
     )
     seconds = [9.999, 10, 20, 35, 40, 55, 60]
     asked = [request(number, second=second) for number, second in enumerate(seconds)]
-    requests = check_requests(requests_frame(any_spark, [*asked, request(7, model_id="Live"), request(8, model_id=None)]))
+    asked += [request(7, model_id="Live"), request(8, model_id=None)]
+    requests = check_requests(requests_frame(any_spark, asked))
 
-    def answers(with_model) -> list[tuple]:
+    def versions(with_model) -> list[int | None]:
         rows = rows_of(answer(with_model(requests, history)), "request_id", "version", "purchase_probability")
-        return [row[1:] for row in rows]
+        assert all(probability == (0.5 if version else 0.0) for _, version, probability in rows)
+        return [version for _, version, _ in rows]
 
-    fallback = (None, 0.0)
-    assert answers(with_model_in_force) == [fallback, (1, 0.5), (3, 0.5), (3, 0.5), *[fallback] * 2, (6, 0.5), *[fallback] * 2]
-    assert answers(with_current_model) == [(6, 0.5)] * 7 + [fallback] * 2
+    assert versions(with_model_in_force) == [None, 1, 3, 3, None, None, 6, None, None]
+    assert versions(with_current_model) == [6] * 7 + [None] * 2
 
 
 def test_weights_are_named_by_position(spark):

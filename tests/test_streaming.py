@@ -5,6 +5,7 @@ The messages here, readable or not, are made up for the test.
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,25 +21,16 @@ from buysignal.schemas import INGEST_REQUESTS, TOPIC_MESSAGES
 from buysignal.sources.filesystem import FileSystem
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.replay import Replay
+from buysignal.sources.tables import local_table
+from buysignal.sources.topic import follow_messages
 from buysignal.streaming.archive import EventArchive
-from buysignal.streaming.control import IMMEDIATELY, run_replay
+from buysignal.streaming.control import AVAILABLE_NOW, IMMEDIATELY, await_all, run_replay
 from buysignal.streaming.merged import IntentAlerts, LiveSessionScores, LiveUserActivity
 from buysignal.streaming.outcomes import RequestOutcomes
 from buysignal.streaming.requests import start_ingest, start_serving
 from buysignal.streaming.training import batch_outcomes, start_training
 from buysignal.streaming.watermarked import LiveSessionFeatures
-from buysignal.sources.tables import local_table
-from tests.support import (
-    T0,
-    assert_same_rows,
-    at,
-    event,
-    events_frame,
-    request,
-    requests_frame,
-    rows_of,
-    session,
-)
+from tests.support import T0, assert_same_rows, at, event, events_frame, request, requests_frame, rows_of, session
 
 
 @pytest.fixture
@@ -49,7 +41,11 @@ def store(spark, tmp_path) -> ModelStore:
 @pytest.fixture
 def replay(tmp_path) -> Callable:
     """Replay rows with one micro-batch per value of a SQL expression."""
-    return lambda rows, by="batch_id", name="replay": Replay(rows.withColumn("delivery", F.expr(by)), str(tmp_path / name))
+
+    def make(rows, by: str = "batch_id", name: str = "replay") -> Replay:
+        return Replay(rows.withColumn("delivery", F.expr(by)), str(tmp_path / name))
+
+    return make
 
 
 @pytest.fixture
@@ -84,7 +80,8 @@ def test_training_learns_a_redelivered_batch_once(spark, tmp_path, store, replay
     events = [row for batch in range(3) for n, shape in enumerate(shapes) for row in session(f"s{n}", *shape, batch)]
     events.append(event("s", "click", 0, batch=3))
     messages, checkpoint = replay(as_messages(spark, events)), str(tmp_path / "checkpoint")
-    survive_crash("models/commit=1", lambda: start_training(messages.stream(), store, checkpoint, trigger=IMMEDIATELY), messages)
+    start = partial(start_training, messages.stream(), store, checkpoint, trigger=IMMEDIATELY)
+    survive_crash("models/commit=1", start, messages)
 
     unbroken = ModelStore(spark, str(tmp_path / "unbroken"))
     replay_training(events_frame(spark, events), unbroken)
@@ -97,18 +94,28 @@ def test_training_learns_a_redelivered_batch_once(spark, tmp_path, store, replay
     ]
 
 
+def test_an_empty_batch_is_logged_and_publishes_nothing(spark, tmp_path, store):
+    as_messages(spark, []).write.parquet(str(tmp_path / "topic"))
+    messages, checkpoint = follow_messages(spark, str(tmp_path / "topic")), str(tmp_path / "checkpoint")
+    await_all(start_training(messages, store, checkpoint, trigger=AVAILABLE_NOW))
+    assert rows_of(batch_outcomes(spark, checkpoint)) == [(0, "empty", "no_events", 0, 0)]
+    assert store.snapshots().isEmpty()
+
+
 def test_a_new_checkpoint_goes_on_from_the_stored_model(spark, tmp_path, store, replay):
     store.save("live", Model(), update_count=17)
     for name in ("first", "second"):
-        events, checkpoint = replay(events_frame(spark, session("s", 1, 5, True)), name=name), str(tmp_path / name / "job")
-        run_replay(lambda: start_training(events.stream(), store, checkpoint, trigger=IMMEDIATELY), events)
+        events = replay(events_frame(spark, session("s", 1, 5, True)), name=name)
+        checkpoint = str(tmp_path / name / "checkpoint")
+        run_replay(partial(start_training, events.stream(), store, checkpoint, trigger=IMMEDIATELY), events)
     assert rows_of(training_history(store), "batch_id", "update_count") == [(0, 18), (0, 19)]
 
 
 def test_ingest_drops_a_copy_in_a_later_batch_and_finishes_a_half_written_one(spark, tmp_path, replay, survive_crash):
     body = json.dumps({"user_id": 1, "url": "/", "action": "view", "session_id": "s", "timestamp": 5})
     rows = [(1, at(9), body, 0), (2, at(9), "{", 0), (1, at(9), body, 1), (2, at(9), "{", 1), (0, at(-99999), body, 1)]
-    posts, ingest = replay(local_table(spark, f"{INGEST_REQUESTS}, batch_id INT", rows)), Ingest(spark, str(tmp_path / "out"))
+    posts = replay(local_table(spark, f"{INGEST_REQUESTS}, batch_id INT", rows))
+    ingest = Ingest(spark, str(tmp_path / "out"))
     survive_crash("events/commit=0", lambda: start_ingest(posts.stream(), ingest, IMMEDIATELY), posts)
     assert rows_of(ingest.outcomes(), "request_id", "accepted") == [(0, True), (1, True), (2, False)]
 
@@ -128,7 +135,8 @@ def test_serving_sees_a_new_model_and_a_reset_without_a_restart(spark, tmp_path,
 
 def test_the_archive_splits_by_utc_hour_and_keeps_dead_letters_unchanged(strained_spark, tmp_path, replay):
     rows = [(0, 0, 0, at(0), b'{"action": "view"}'), (1, 0, 0, at(1), b"\xff\x00"), (2, 0, 1, at(-1), b"{}")]
-    messages, archive = replay(local_table(strained_spark, TOPIC_MESSAGES, rows)), EventArchive(strained_spark, str(tmp_path))
+    messages = replay(local_table(strained_spark, TOPIC_MESSAGES, rows))
+    archive = EventArchive(strained_spark, str(tmp_path))
     run_replay(lambda: archive.start(messages.stream(), IMMEDIATELY), messages)
     assert rows_of(archive.dead_letters(), "msg_offset", "value") == [(1, b"\xff\x00")]
     hours = sorted(str(folder.relative_to(tmp_path / "events")) for folder in tmp_path.glob("events/*/arrival_hour=*"))
@@ -161,14 +169,15 @@ def test_user_activity_adds_a_redelivered_batch_once(spark, tmp_path, replay, su
 
 def test_a_late_event_of_an_older_window_leaves_a_score_alone(spark, tmp_path, store, replay):
     store.save("live", Model())
-    events = [event("s", "click", 0, 0), event("s", "click", 310, 1), event("s", "purchase", 5, 2), event("s", "view", 300, 3)]
+    steps = [("click", 0), ("click", 310), ("purchase", 5), ("view", 300)]
+    events = [event("s", action, second, batch) for batch, (action, second) in enumerate(steps)]
     messages, scores = replay(as_messages(spark, events)), LiveSessionScores(spark, store, str(tmp_path / "out"))
     run_replay(lambda: scores.start(messages.stream(), IMMEDIATELY), messages)
     assert rows_of(scores.read()) == [("s", T0 + 300, 1, 10, False, 0.5)]
     assert scores.table.read_commit(2).isEmpty()
 
 
-def test_an_alert_is_raised_once_even_if_the_job_fails_before_appending_it(spark, tmp_path, store, replay, survive_crash):
+def test_an_alert_is_raised_once_despite_a_crash_before_its_append(spark, tmp_path, store, replay, survive_crash):
     store.save("live", Model(1.0, 0.0, -1.5))
     events = [event("keen", "click", second, batch=second) for second in range(3)]
     events += [event("bought", action, second, second) for second, action in enumerate(["purchase", "click", "click"])]
@@ -185,4 +194,9 @@ def test_outcomes_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path, repl
     events = replay(events_frame(spark, bought), event_batch, "events")
     matcher = RequestOutcomes(spark, str(tmp_path / "out"))
     run_replay(lambda: matcher.start(requests.stream(), events.stream(), IMMEDIATELY), requests, events)
-    assert rows_of(matcher.read()) == [(0, False, None, None), (1, True, 0, 1800000), (2, True, 1, 10000), (3, False, None, None)]
+    assert rows_of(matcher.read()) == [
+        (0, False, None, None),
+        (1, True, 0, 1_800_000),
+        (2, True, 1, 10_000),
+        (3, False, None, None),
+    ]

@@ -85,7 +85,7 @@ def test_requests_say_per_parameter_why_they_fail(spark):
         ("9223372036854775808", "2."): (None, None, "clicks_in_session:not_integer,time_on_page:not_integer"),
     }
     requests = check_requests(requests_frame(spark, (request(number, *case) for number, case in enumerate(cases))))
-    rows = rows_of(requests.withColumn("reason", request_reason()), "request_id", "clicks", "seconds", "reason", "valid")
+    rows = rows_of(requests.select("request_id", "clicks", "seconds", request_reason(), "valid"))
     assert [row[1:] for row in rows] == [(*expected, expected[2] == "") for expected in cases.values()]
 
 
