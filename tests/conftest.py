@@ -49,6 +49,7 @@ def shops(tmp_path_factory) -> dict[str, str]:
     """The folders of input tables that whole queries run on."""
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
         "awkward": write_awkward_shop(tmp_path_factory.mktemp("awkward")),
         "empty": write_empty_shop(tmp_path_factory.mktemp("empty")),
     }

@@ -4,8 +4,17 @@ import numpy as np
 import pytest
 
 from buysignal.plans import serving, training
-from buysignal.plans.inputs_sql import ARCHIVED, REQUESTS
-from tests.brute_force import best_model, inputs, model_in, objective, stepped, trainable_batches, window_rows
+from buysignal.plans.inputs_sql import ARCHIVED, BATCH_FEATURES, REQUESTS
+from tests.brute_force import (
+    best_model,
+    gradient_terms,
+    inputs,
+    model_in,
+    objective,
+    stepped,
+    trainable_batches,
+    window_rows,
+)
 from tests.support import rows_of, runs
 
 _WITHOUT_SQL = (
@@ -116,6 +125,30 @@ def test_sampled_training_steps_exactly_on_small_batches(run):
         model = model_in(record)
 
 
+@runs(training.training_sample, shops=["large"])
+def test_large_batches_are_cut_to_the_cap_without_favouring_any_rows(run):
+    everything = run.sql(f"WITH {BATCH_FEATURES} SELECT * FROM batch_features")
+    drawn = rows_of(run.result)
+    assert len(set(drawn)) == len(drawn) and set(drawn) < set(rows_of(everything))
+    samples = dict(iter(run.result.to_pandas().groupby("batch_id")))
+    for batch_id, rows in everything.to_pandas().groupby("batch_id"):
+        assert len(samples[batch_id]) == min(len(rows), 5000)
+        for column in ("label", "window_start", "clicks_in_session"):
+            shares = [part[column].value_counts(normalize=True) for part in (rows, samples[batch_id])]
+            assert shares[0].sub(shares[1], fill_value=0).abs().max() < 0.02
+
+
+@runs(training.sampled_online_training, shops=["large"])
+def test_sampled_steps_stay_close_to_the_whole_batch(run):
+    model = np.zeros(3)
+    for record, rows in zip(run.records, trainable_batches(run).values(), strict=True):
+        assert (record["n_rows"], record["n_sampled"]) == (len(rows), min(len(rows), 5000))
+        standard_error = gradient_terms(rows, model).std(axis=0) / np.sqrt(record["n_sampled"])
+        assert (abs(model_in(record) - stepped(rows, model)) <= 0.05 * 3 * standard_error).all()
+        model = model_in(record)
+    assert any(record["n_sampled"] < record["n_rows"] for record in run.records)
+
+
 @runs(training.full_refit)
 def test_refit_reaches_the_penalised_optimum(run):
     rows, (record,) = window_rows(run), run.records
