@@ -1,6 +1,7 @@
 """Training that publishes models: online, batch by batch, or by one fit over a whole archive."""
 
 import logging
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from buysignal.operators.fitting import fit_model, fit_report, label_counts
 from buysignal.operators.gradients import gradient_of, measure
 from buysignal.schemas import LIVE_MODEL
 from buysignal.sources.commit_table import ConcurrentWrite
-from buysignal.sources.model_store import ModelStore
+from buysignal.sources.model_store import Meta, ModelStore
 from buysignal.sources.scratch import materialize, scratch_scope, split_by
 
 log = logging.getLogger(__name__)
@@ -42,42 +43,42 @@ class OnlineTrainer:
         self._store, self._learning = store, learning
         self._head = store.head(model_id, source)
 
-    def learn(self, points: DataFrame, batch_id: int) -> BatchOutcome:
+    def learn(self, rows: DataFrame, batch_id: int, saved_at: datetime | None = None) -> BatchOutcome:
         """Learn from one batch's ``learning_rows`` or ``learning_points``, and publish the new model if any."""
         while True:
             self._head = self._store.refresh(self._head)
             try:
-                outcome, detail, n_events = self._attempt(points, batch_id)
+                outcome, detail, n_events = self._attempt(rows, batch_id, saved_at)
             except ConcurrentWrite:
                 log.info("batch %d: the store changed meanwhile, so it is learned again", batch_id)
                 continue
-            update_count = self._head.update_count if self._head.model else 0
+            update_count = 0 if self._head.model is None else self._head.update_count
             log.info("batch %d: %s (%s), %s events, update %d", batch_id, outcome, detail, n_events, update_count)
             return BatchOutcome(batch_id, outcome, detail, n_events, update_count)
 
-    def _attempt(self, points: DataFrame, batch_id: int) -> tuple[str, str, int | None]:
+    def _attempt(self, rows: DataFrame, batch_id: int, saved_at: datetime | None) -> tuple[str, str, int | None]:
         head = self._head
         if head.has_learned(batch_id):
             return "skipped", "already_learned", None
-        measurements = measure(points, [head.model or Model()])
+        measurements = measure(rows, [head.model or Model()])
         if not measurements:
             return "empty", "no_events", 0
         (measured,) = measurements
+        n_events = measured.n_events
         if measured.skip_reason is not None:
-            return "skipped", measured.skip_reason, measured.n_events
+            return "skipped", measured.skip_reason, n_events
 
         if head.model is not None:
-            model = self._learning.step(head.model, gradient_of(measured))
-            detail, update_count, accuracy = "step", head.update_count + 1, measured.accuracy
+            detail, model = "step", self._learning.step(head.model, gradient_of(measured))
+            meta = Meta(head.update_count + 1, n_events, measured.accuracy)
         elif measured.both_labels:
-            model = fit_model(points)
-            detail, update_count, accuracy = "cold_start", 1, None
+            detail, model, meta = "cold_start", fit_model(rows), Meta(1, n_events)
         else:
-            return "skipped", "deferred", measured.n_events
+            return "skipped", "deferred", n_events
         if not model.is_finite:
-            return "skipped", "not_finite", measured.n_events
-        self._head = self._store.publish(head, model, update_count, measured.n_events, accuracy, batch_id)
-        return "trained", detail, measured.n_events
+            return "skipped", "not_finite", n_events
+        self._head = self._store.publish(head, model, meta, batch_id, saved_at)
+        return "trained", detail, n_events
 
 
 def replay_training(
@@ -101,7 +102,7 @@ def ensure_model(store: ModelStore, model_id: str = LIVE_MODEL) -> None:
     """Publish a zero model unless there is a usable one, so that training steps at once instead of fitting."""
     head = store.head(model_id)
     if head.model is None:
-        store.publish(head, Model(), head.update_count)
+        store.publish(head, Model(), Meta(head.update_count))
 
 
 def training_history(store: ModelStore, model_id: str = LIVE_MODEL) -> DataFrame:
@@ -146,7 +147,7 @@ def cold_start(events: DataFrame, store: ModelStore, model_id: str = LIVE_MODEL)
         return fit_report(points, Model()).withColumn("batch_id", F.lit(None).cast("bigint")).limit(0)
     points = points.where(F.col("batch_id") == first.batch_id)
     model = fit_model(points)
-    store.save(model_id, model, update_count=1, last_batch_size=first.n_events)
+    store.save(model_id, model, Meta(update_count=1, last_batch_size=first.n_events))
     return fit_report(points, model).withColumn("batch_id", F.lit(first.batch_id).cast("bigint"))
 
 
@@ -160,5 +161,5 @@ def refit(events: DataFrame, store: ModelStore, model_id: str = LIVE_MODEL, l2:
     if not 0 < n_positive < n_rows:
         return fit_report(points, Model()).limit(0)
     model = fit_model(points, l2)
-    store.save(model_id, model, update_count=1)
+    store.save(model_id, model, Meta(update_count=1))
     return fit_report(points, model, l2)

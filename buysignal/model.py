@@ -50,6 +50,12 @@ class Learning:
     sample_size: int | None = None
     seed: int = 0
 
+    def __post_init__(self):
+        if not (self.learning_rate > 0 and self.l2 >= 0):
+            raise ValueError("the learning rate must be positive and the L2 strength not negative")
+        if self.window_seconds < 1 or (self.sample_size is not None and self.sample_size < 1):
+            raise ValueError("the window and the sample size must be at least 1")
+
     def step(self, model: Model, gradient: Gradient) -> Model:
         """Descend once. The gradient may hold numbers or Spark columns, and so will the result."""
         rate, l2 = self.learning_rate, self.l2

@@ -17,7 +17,7 @@ from buysignal.operators.features import feature_points
 from buysignal.operators.gradients import quality_aggregates, weighted_mean
 from buysignal.operators.joins import lookup
 from buysignal.schemas import FEATURES
-from buysignal.sources.scratch import materialize
+from buysignal.sources.scratch import materialize, scratch_scope
 
 # Ordinary data converges within ten iterations. The rest of the budget is for separable or skewed batches.
 MAX_ITERATIONS = 200
@@ -50,7 +50,9 @@ def fit_model(
         maxIter=max_iterations,
         tol=_TOLERANCE,
     )
-    fitted = regression.fit(assembler.transform(points))
+    # MLlib runs its input's plan several times, and that plan may start at undecoded messages.
+    with scratch_scope():
+        fitted = regression.fit(assembler.transform(materialize(points)))
     return Model(*map(float, fitted.coefficients), fitted.intercept)
 
 

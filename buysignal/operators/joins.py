@@ -57,8 +57,10 @@ def _size_if_small(table: DataFrame) -> int | None:
 
 def _carry_forward(rows: DataFrame, entries: DataFrame, on: Sequence[str], at: Column, into: str) -> DataFrame:
     """Sort both sides into one timeline per key and carry the greatest value along it."""
-    # At equal times an entry, whose tie-break is null, sorts first. The hash lets equal times be split.
-    asking = rows.withColumns({"_time": at, "_tie_break": F.xxhash64(*rows.columns)})
-    timeline = materialize(asking.unionByName(entries, allowMissingColumns=True))
-    carried = running(timeline, on, ["_time", "_tie_break"], inclusive=True, **{into: highest(F.col(into))})
-    return carried.where(F.col("_tie_break").isNotNull()).select(*rows.columns, into)
+    # At equal times the entries come first. The hashes only serve to let a crowd of equal times be split.
+    asking = rows.withColumns({"_time": at, "_is_row": F.lit(True), "_tie_break": F.xxhash64(*rows.columns)})
+    known = entries.withColumns({"_is_row": F.lit(False), "_tie_break": F.xxhash64(into)})
+    timeline = materialize(asking.unionByName(known, allowMissingColumns=True))
+    order = ["_time", "_is_row", "_tie_break"]
+    carried = running(timeline, on, order, inclusive=True, **{into: highest(F.col(into))})
+    return carried.where("_is_row").select(*rows.columns, into)

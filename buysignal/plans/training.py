@@ -24,8 +24,7 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through a cold start and one step per batch, across a restart; return each model."""
     folder = new_run_folder(spark, "stream-training")
     store = ModelStore(spark, f"{folder}/models")
-    history = train_on_replay(read_table(spark, data_dir, "topic_messages"), F.col("batch_id"), store, folder)
-    return history.drop("last_accuracy")
+    return train_on_replay(read_table(spark, data_dir, "topic_messages"), store, folder).drop("last_accuracy")
 
 
 def stream_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +32,7 @@ def stream_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "stream-resume")
     store = copy_of_store(spark, data_dir, f"{folder}/models")
     ensure_model(store)
-    history = train_on_replay(read_table(spark, data_dir, "topic_messages"), F.col("batch_id"), store, folder)
-    return history.drop("last_accuracy")
+    return train_on_replay(read_table(spark, data_dir, "topic_messages"), store, folder).drop("last_accuracy")
 
 
 def stream_training_reset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +45,7 @@ def stream_training_reset(spark: SparkSession, data_dir: str) -> DataFrame:
         if batch_id in reset_before:
             store.reset(LIVE_MODEL)
 
-    history = train_on_replay(events, F.col("batch_id"), store, folder, before_batch=reset_if_due)
+    history = train_on_replay(events, store, folder, before_batch=reset_if_due)
     return history.select("batch_id", (F.col("update_count") == 1).alias("cold_start"), "update_count", *Model._fields)
 
 

@@ -6,6 +6,7 @@ own streaming checkpoints, this needs a file system with atomic renames.
 """
 
 import io
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -17,6 +18,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from buysignal.sources.filesystem import FileSystem
 from buysignal.sources.tables import arrow_table, local_table
 
+log = logging.getLogger(__name__)
+
 # At the default trigger, a stream makes this many commits in about half an hour.
 COMPACT_EVERY = 200
 
@@ -42,6 +45,9 @@ class CommitTable:
         self._compacted = f"{self.path}/_compacted"
         self._fs = FileSystem(spark, self.path)
 
+    def exists(self) -> bool:
+        return self._fs.exists(self.path)
+
     def commits(self) -> list[int]:
         return self._fs.partition_values(self.path, "commit")
 
@@ -55,7 +61,7 @@ class CommitTable:
         """The rows committed so far, each with the number of its ``commit``."""
         ranges = self._fs.partition_values(self._compacted, "through")
         if not ranges:
-            return self._scan([self.path] if self._fs.exists(self.path) else [])
+            return self._scan([self.path] if self.exists() else [])
         compacted = [f"{self._compacted}/through={commit}" for commit in ranges]
         later = self._scan([self._folder(commit) for commit in self.commits() if commit > ranges[-1]])
         return self.spark.read.schema(later.schema).parquet(*compacted).unionByName(later)
@@ -115,8 +121,10 @@ class CommitTable:
 
     def _commit(self, commit: int, write: Callable[[str], None]) -> bool:
         created = self._fs.create_once(self._folder(commit), write)
-        if created and self._compact_every and (commit + 1) % self._compact_every == 0:
-            self.compact()
+        if created:
+            log.info("wrote %s", self._folder(commit))
+            if self._compact_every and (commit + 1) % self._compact_every == 0:
+                self.compact()
         return created
 
     def _folder(self, commit: int) -> str:

@@ -7,6 +7,7 @@ has: a trainer that restarts, or finds a reset, goes on from whatever the table
 
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, Concurren
 _SCHEMA = f"{MODEL_SNAPSHOTS}, source STRING, batch_id BIGINT, command_id BIGINT"
 
 
+class Meta(NamedTuple):
+    """The counters of a snapshot: batches learned since the last fit, and the size of and accuracy on the last."""
+
+    update_count: int = 0
+    last_batch_size: int | None = None
+    last_accuracy: float | None = None
+
+
 @dataclass(frozen=True)
 class Head:
     """What one writer has to know of the store: its end, one model, and that model's progress in a source."""
@@ -36,7 +45,10 @@ class Head:
 
 
 class ModelStore:
-    """The store in the folder ``path``. A missing folder holds no models."""
+    """The store in the folder ``path``. A missing folder holds no models.
+
+    A plain Parquet table of snapshots can be read as a store too. To change it, ``add`` it to a new one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = CommitTable(spark, path, _SCHEMA, COMPACT_EVERY)
@@ -53,19 +65,21 @@ class ModelStore:
         """
         missing = [field for field in self.table.schema if field.name not in snapshots.columns]
         rows = snapshots.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
-        if not self.table.write(rows, self.table.next_commit() if commit is None else commit):
+        commit = self.table.next_commit() if commit is None else commit
+        self._refuse_plain_table(commit)
+        if not self.table.write(rows, commit):
             raise ConcurrentWrite(f"{self.table.path} changed while snapshots were being added")
 
     def head(self, model_id: str, source: str | None = None) -> Head:
         """Read the current state of a model. It is None unless the snapshot has three finite numbers."""
         head = Head(model_id, source, self.table.next_commit())
-        if head.next_commit == 0:
+        if not self.table.exists():
             return head
         is_own = F.col("model_id") == model_id
         state = F.struct("weights", "intercept", "meta.update_count")
         version, latest, last_batch_id = (
             self.table.read()
-            .where(F.col("commit") < head.next_commit)
+            .where(F.col("commit").isNull() | (F.col("commit") < head.next_commit))
             .agg(
                 F.max("version"),
                 F.max_by(state, F.when(is_own, F.col("version"))),
@@ -76,7 +90,7 @@ class ModelStore:
         head = replace(head, highest_version=version or 0, last_batch_id=last_batch_id)
         if latest is None:
             return head
-        return replace(head, model=_model_of(latest.weights, latest.intercept), update_count=latest[2] or 0)
+        return replace(head, model=_model_of(latest.weights, latest.intercept), update_count=latest.update_count or 0)
 
     def refresh(self, head: Head) -> Head:
         """The same head if nobody has written since, which takes no Spark job; else a new one."""
@@ -86,29 +100,28 @@ class ModelStore:
         self,
         head: Head,
         model: Model | None,
-        update_count: int = 0,
-        last_batch_size: int | None = None,
-        last_accuracy: float | None = None,
+        meta: Meta = Meta(),
         batch_id: int | None = None,
+        saved_at: datetime | None = None,
     ) -> Head:
-        """Write the version that follows ``head`` and return the new head. No model means a reset.
+        """Write the version that follows ``head``, dated now by default, and return the new head.
 
-        Raises ``ConcurrentWrite`` if the store has changed since ``head`` was read, so a model that was
-        computed from a state that has since been reset or replaced never gets in.
+        No model means a reset. Raises ``ConcurrentWrite`` if the store has changed since ``head`` was read,
+        so a model that was computed from a state that has since been reset or replaced never gets in.
         """
         if model is not None and not model.is_finite:
             raise ValueError(f"refusing to publish a model that is not finite: {model}")
+        self._refuse_plain_table(head.next_commit)
         version = head.highest_version + 1
         record = {
             "version": version,
             "model_id": head.model_id,
-            "saved_at": datetime.now(timezone.utc),
+            "saved_at": saved_at or datetime.now(timezone.utc),
             "source": head.source,
             "batch_id": batch_id,
         }
         if model is not None:
-            meta = dict(update_count=update_count, last_batch_size=last_batch_size, last_accuracy=last_accuracy)
-            record.update(weights=[model.w_clicks, model.w_time], intercept=model.intercept, meta=meta)
+            record.update(weights=[model.w_clicks, model.w_time], intercept=model.intercept, meta=meta._asdict())
         if not self.table.write_record(record, head.next_commit):
             raise ConcurrentWrite(f"{self.table.path} changed while {head.model_id} was being updated")
         return replace(
@@ -116,18 +129,23 @@ class ModelStore:
             next_commit=head.next_commit + 1,
             highest_version=version,
             model=model,
-            update_count=update_count,
+            update_count=meta.update_count,
             last_batch_id=head.last_batch_id if batch_id is None else batch_id,
         )
 
-    def save(self, model_id: str, model: Model, update_count: int = 0, last_batch_size: int | None = None) -> None:
+    def save(self, model_id: str, model: Model, meta: Meta = Meta()) -> None:
         """Replace a model, or create it."""
-        self.publish(self.head(model_id), model, update_count, last_batch_size)
+        self.publish(self.head(model_id), model, meta)
 
     def reset(self, model_id: str) -> None:
         """Remove a model. Readers see none, and its trainer starts cold with the next batch that allows it."""
         self.publish(self.head(model_id), None)
 
+    def _refuse_plain_table(self, commit: int) -> None:
+        # Spark reads either a folder's own files or its partitions, so a first commit would hide the table.
+        if commit == 0 and self.table.exists() and not self.table.read().where("commit IS NULL").isEmpty():
+            raise ValueError(f"{self.table.path} is a plain table of snapshots; import it into a new store")
+
 
 def _model_of(weights: list[float | None] | None, intercept: float | None) -> Model | None:
     numbers = [*(weights or [])[:2], intercept]

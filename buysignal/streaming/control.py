@@ -58,7 +58,7 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 def run_replay(
     start: Callable[[], Sequence[StreamingQuery]],
     *replays: Replay,
-    before_delivery: Callable[[int], None] = lambda delivery: None,
+    before_delivery: Callable[[int], None] | None = None,
     restart_midway: bool = True,
 ) -> None:
     """Feed all waiting deliveries to a job, one micro-batch each, and stop it.
@@ -72,7 +72,8 @@ def run_replay(
         with _running(start()) as catch_up:
             catch_up()
             for delivery in stretch:
-                before_delivery(delivery)
+                if before_delivery:
+                    before_delivery(delivery)
                 for replay in replays:
                     replay.deliver(delivery)
                 catch_up()

@@ -1,5 +1,7 @@
 """The whole system in one run, from posted bodies to answered scoring requests."""
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,41 +11,58 @@ from buysignal.jobs.serving import Serving
 from buysignal.model import Learning
 from buysignal.operators.joins import as_of
 from buysignal.sources.model_store import ModelStore
-from buysignal.streaming.training import train_on_replay
+from buysignal.sources.replay import Replay
+from buysignal.streaming.control import IMMEDIATELY, run_replay
+from buysignal.streaming.training import start_training
 
-_BEFORE_ANY_TRIGGER = -(2**62)
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def ingest_train_serve(
     posts: DataFrame, triggers: DataFrame, requests: DataFrame, output: str, learning: Learning = Learning()
 ) -> DataFrame:
-    """Ingest the posts, stream the event log through training, and answer the requests with the last model.
+    """Ingest the posts, stream the event log through training, and answer the requests as they were made.
+
+    The log is cut into micro-batches at the ``triggered_at`` times of ``triggers``, and each model is dated by
+    the trigger that closed its batch. A request thus meets only what had been learned by then, and no model at
+    all before the cold start. All stages write under ``output`` and skip what they have done, so starting again
+    finishes an interrupted run and takes in any new posts and requests.
 
-    The log is cut into micro-batches at the ``triggered_at`` times of ``triggers``. All stages write under
-    ``output`` and skip what they have done, so starting again finishes an interrupted run and takes in any
-    new posts and requests. Returns every request with ``valid`` and its answer.
+    Returns every request with ``valid`` and its answer.
     """
     spark = posts.sparkSession
     ingest, store = Ingest(spark, f"{output}/ingest"), ModelStore(spark, f"{output}/models")
     ingest.append(posts)
     for commit in ingest.log.commits():
-        messages = _with_batch_opening(ingest.log.read_commit(commit), triggers)
-        batch = F.coalesce("opened", F.lit(_BEFORE_ANY_TRIGGER))
-        train_on_replay(messages, batch, store, f"{output}/training/{commit}", learning=learning)
-    serving = Serving(spark, store, f"{output}/serving")
+        messages = ingest.log.read_commit(commit)
+        _train(_with_closing_time(messages, triggers), store, f"{output}/training/{commit}", learning)
+    serving = Serving(spark, store, f"{output}/serving", point_in_time=True)
     serving.append(requests)
     return serving.outcomes()
 
 
-def _with_batch_opening(messages: DataFrame, triggers: DataFrame) -> DataFrame:
-    """Add ``opened``, the time of the last trigger up to each message, which names the batch that it joins."""
-    triggered = F.unix_micros("triggered_at")
-    return as_of(
+def _with_closing_time(messages: DataFrame, triggers: DataFrame) -> DataFrame:
+    """Add ``closed``: the epoch microsecond of the first trigger after each message, or else just after the last."""
+    last_arrival = messages.agg(F.max(F.unix_micros("appended_at"))).first()[0]
+    # With time running backwards, the next trigger is the latest one so far.
+    reversed_trigger = -F.unix_micros("triggered_at")
+    placed = as_of(
         messages.withColumn("clock", constant_key(0)),
         triggers.withColumn("clock", constant_key(0)),
         on=["clock"],
-        at=F.unix_micros("appended_at"),
-        since=triggered,
-        value=triggered,
-        into="opened",
+        at=-F.unix_micros("appended_at") - 1,
+        since=reversed_trigger,
+        value=reversed_trigger,
+        into="reversed_trigger",
     )
+    return placed.withColumn("closed", F.coalesce(-F.col("reversed_trigger"), F.lit((last_arrival or 0) + 1)))
+
+
+def _train(messages: DataFrame, store: ModelStore, folder: str, learning: Learning) -> None:
+    replay = Replay(messages.select("value", F.col("closed").alias("delivery")), f"{folder}/replay")
+
+    def closing_time(number: int) -> datetime:
+        return _EPOCH + timedelta(microseconds=replay.delivered()[number])
+
+    options = {"learning": learning, "trigger": IMMEDIATELY, "clock": closing_time}
+    run_replay(lambda: start_training(replay.stream(), store, f"{folder}/checkpoint", **options), replay)

@@ -1,8 +1,11 @@
 """The main job: online learning from the event stream."""
 
+import json
 from collections.abc import Callable
+from datetime import datetime
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,25 +32,29 @@ def start_training(
     model_id: str = LIVE_MODEL,
     learning: Learning = Learning(),
     trigger: str = DEFAULT_TRIGGER,
+    clock: Callable[[int], datetime] | None = None,
 ) -> list[StreamingQuery]:
     """Learn from each micro-batch of a stream of messages, or of decoded events, and publish every model.
 
     The model is loaded from the store at every start and whenever someone else writes to it. A micro-batch
-    costs one Spark job, and adds one row to the table that ``batch_outcomes`` reads.
+    is read once, and adds one row to the table that ``batch_outcomes`` reads. ``clock`` dates the snapshot of
+    a micro-batch, given its number, where the present time would be wrong.
     """
     events = decode_events(stream, FEATURE_KEYS) if "value" in stream.columns else stream
     # Catalyst cannot prune columns across foreachBatch, so the three that learning needs are picked here.
     events = events.select("action", "session_id", event_second(events).alias("event_seconds"))
     outcomes = _outcome_table(stream.sparkSession, checkpoint)
-    trainer = None
+
+    @cache
+    def trainer_for(query_id: str) -> OnlineTrainer:
+        return OnlineTrainer(store, f"stream {query_id}", model_id, learning)
 
     def learn(batch: DataFrame, number: int) -> None:
-        nonlocal trainer
         # A query keeps its id across restarts. A new checkpoint gets a new one and numbers its batches from 0.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        trainer = trainer or OnlineTrainer(store, f"stream {query_id}", model_id, learning)
+        trainer = trainer_for(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
         rows = learning_rows(batch.withColumn("batch_id", constant_key(number)), learning)
-        outcomes.write_record(trainer.learn(rows, number)._asdict(), number)
+        outcome = trainer.learn(rows, number, clock(number) if clock else None)
+        outcomes.write_record(outcome._asdict(), number)
 
     return [for_each_batch(events, learn, checkpoint, trigger)]
 
@@ -59,25 +66,21 @@ def batch_outcomes(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def train_on_replay(
     rows: DataFrame,
-    batch: Column,
     store: ModelStore,
     folder: str,
     model_id: str = LIVE_MODEL,
     learning: Learning = Learning(),
-    before_batch: Callable[[int], None] = lambda batch_id: None,
+    before_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
-    """Stream stored messages or events through the job, one micro-batch per value of ``batch``.
+    """Stream stored messages or events through the job, one micro-batch per ``batch_id``.
 
-    Returns the model's ``training_history``, with those values as ``batch_id``.
+    Returns the model's ``training_history`` under those ids.
     """
     needed = ["value"] if "value" in rows.columns else ["action", "session_id", "event_time"]
-    replay = Replay(rows.select(*needed, batch.alias("delivery")), f"{folder}/replay")
-
-    def start() -> list[StreamingQuery]:
-        return start_training(replay.stream(), store, f"{folder}/checkpoint", model_id, learning, IMMEDIATELY)
-
+    replay = Replay(rows.select(*needed, F.col("batch_id").alias("delivery")), f"{folder}/replay")
+    start = partial(start_training, replay.stream(), store, f"{folder}/checkpoint", model_id, learning, IMMEDIATELY)
     run_replay(start, replay, before_delivery=before_batch)
-    original_ids = F.lit(replay.delivered()).cast("array<bigint>")
+    original_ids = F.from_json(F.lit(json.dumps(replay.delivered())), "ARRAY<BIGINT>")
     return training_history(store, model_id).withColumn("batch_id", F.get(original_ids, F.col("batch_id").cast("int")))
 
 

@@ -13,7 +13,7 @@ from buysignal.jobs.training import train_then_serve
 from buysignal.model import Model
 from buysignal.operators.features import session_features, session_partials
 from buysignal.schemas import INGEST_REQUESTS, MODEL_COMMANDS
-from buysignal.sources.model_store import ModelStore
+from buysignal.sources.model_store import Meta, ModelStore
 from buysignal.sources.tables import local_table
 from tests.support import T0, at, event, events_frame, request, requests_frame, rows_of
 
@@ -47,7 +47,7 @@ def test_without_a_model_or_a_trainable_batch_the_zero_model_answers(spark, tmp_
 
 def test_commands_apply_once_and_never_undo_later_training(spark, tmp_path):
     store, output = ModelStore(spark, str(tmp_path / "models")), str(tmp_path / "out")
-    store.save("live", Model(1.0, 1.0, 1.0), update_count=9, last_batch_size=9)
+    store.save("live", Model(1.0, 1.0, 1.0), Meta(update_count=9, last_batch_size=9))
     store.save("old", Model())
     rows = [
         (1, at(0), "live", "save_state", "[5]", "5", "{}"),

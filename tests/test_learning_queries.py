@@ -1,10 +1,20 @@
 """The queries that fit or sample, against learning spelled out row by row."""
 
+from bisect import bisect_right
+from itertools import dropwhile
+from operator import itemgetter
+
 import numpy as np
 import pytest
 
+from buysignal.jobs.training import training_history
 from buysignal.plans import serving, training
-from buysignal.plans.inputs_sql import ARCHIVED, BATCH_FEATURES, REQUESTS
+from buysignal.plans.ingest_sql import ACCEPTED_EVENTS_SQL
+from buysignal.plans.inputs_sql import ARCHIVED, BATCH_FEATURES, REQUESTS, batch_features, floor_to
+from buysignal.sources.model_store import ModelStore
+from buysignal.sources.scratch import new_run_folder
+from buysignal.sources.tables import read_table
+from buysignal.streaming.end_to_end import ingest_train_serve
 from tests.brute_force import (
     best_model,
     gradient_terms,
@@ -236,11 +246,43 @@ def test_next_action_beats_plain_transition_counts_on_held_out_events(run):
         assert -np.log(learned).mean() < -np.log(plain).mean()
 
 
-@runs(serving.ingest_train_serve)
-def test_the_whole_system_answers_every_request_from_one_trained_model(run):
-    requests = run.sql(f"WITH {REQUESTS} SELECT request_id, valid, model_id = 'live' AS is_live FROM requests")
-    expected = [(number, valid, bool(is_live) if valid else None) for number, valid, is_live in rows_of(requests)]
-    assert sorted(rows_of(run.result, "request_id", "valid", "model_ready")) == sorted(expected)
-    (version,) = {record["version"] for record in run.records if record["model_ready"]}
-    assert version > 1
-    assert all(0 <= record["purchase_probability"] <= 1 for record in run.records if record["valid"])
+def answers_and_models(spark, data_dir):
+    """The whole system's answers, followed by the models that it published."""
+    folder = new_run_folder(spark, "whole-system")
+    tables = (read_table(spark, data_dir, name) for name in ("ingest_requests", "micro_batches", "prediction_requests"))
+    answers = ingest_train_serve(*tables, folder)
+    return answers.unionByName(training_history(ModelStore(spark, f"{folder}/models")), allowMissingColumns=True)
+
+
+@runs(answers_and_models)
+def test_the_whole_system_answers_each_request_with_what_was_learned_by_then(run):
+    batches = run.sql(
+        f"""WITH accepted AS ({ACCEPTED_EVENTS_SQL}),
+            logged AS (
+                SELECT *, event_seconds AS second, {floor_to("event_seconds", 300)} AS window_start, coalesce(
+                    (SELECT min(epoch_us(triggered_at)) FROM micro_batches WHERE triggered_at > received_at),
+                    max(epoch_us(received_at)) OVER () + 1
+                ) AS batch_id
+                FROM accepted JOIN (SELECT DISTINCT request_id, received_at FROM ingest_requests) USING (request_id)
+            ), {batch_features("logged")}
+            SELECT * FROM batch_features JOIN trainable USING (batch_id)"""
+    )
+    trainable = dict(iter(batches.to_pandas().groupby("batch_id")))
+    closing_times = list(dropwhile(lambda closed: trainable[closed].label.nunique() < 2, trainable))
+    history = sorted((record for record in run.records if record["update_count"]), key=itemgetter("update_count"))
+    models = [model_in(record) for record in history]
+    first, *later = (trainable[closed] for closed in closing_times)
+    assert objective(first, models[0]) <= objective(first, best_model(first)) + 1e-6
+    for rows, before, after in zip(later, models[:-1], models[1:], strict=True):
+        assert after == pytest.approx(stepped(rows, before), rel=1e-9, abs=1e-12)
+
+    answers = {record["request_id"]: record for record in run.records}
+    columns = "request_id, valid, model_id, requested_at, clicks, seconds"
+    requests = run.sql(f"WITH {REQUESTS} SELECT {columns} FROM requests")
+    assert len(run.records) == requests.num_rows + len(models) and len(models) > 1
+    for request_id, valid, model_id, requested_at, *features in rows_of(requests):
+        version = bisect_right(closing_times, requested_at) if valid and model_id == "live" else 0
+        expected = (1 + np.tanh(models[version - 1] @ [*features, 1] / 2)) / 2 if version else 0.0 if valid else None
+        answer = answers[request_id]
+        assert (answer["valid"], answer["version"]) == (valid, version or None)
+        assert answer["purchase_probability"] == pytest.approx(expected, abs=1e-9)

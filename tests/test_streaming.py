@@ -19,7 +19,7 @@ from buysignal.operators.features import session_features
 from buysignal.operators.wire import event_message
 from buysignal.schemas import INGEST_REQUESTS, TOPIC_MESSAGES
 from buysignal.sources.filesystem import FileSystem
-from buysignal.sources.model_store import ModelStore
+from buysignal.sources.model_store import Meta, ModelStore
 from buysignal.sources.replay import Replay
 from buysignal.sources.tables import local_table
 from buysignal.sources.topic import follow_messages
@@ -103,7 +103,7 @@ def test_an_empty_batch_is_logged_and_publishes_nothing(spark, tmp_path, store):
 
 
 def test_a_new_checkpoint_goes_on_from_the_stored_model(spark, tmp_path, store, replay):
-    store.save("live", Model(), update_count=17)
+    store.save("live", Model(), Meta(update_count=17))
     for name in ("first", "second"):
         events = replay(events_frame(spark, session("s", 1, 5, True)), name=name)
         checkpoint = str(tmp_path / name / "checkpoint")
