@@ -1,5 +1,8 @@
 """Expressions over the columns of an event. Actions and urls always compare exactly."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +13,11 @@ from buysignal.functions.numbers import finite
 LATENESS_SECONDS = 600
 
 
+def has(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def is_action(name: str) -> Column:
     """Whether the event's action is ``name``. A missing action is no action, so this is never null."""
     return F.col("action").eqNullSafe(name)

@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buysignal.functions.events import has
 from buysignal.model import L2, Learning, Model, Standardisation
 from buysignal.operators.batches import batch_profiles, learning_points
 from buysignal.operators.gradients import gradient_of, measure, moment_aggregates, standardisation_of
@@ -92,7 +93,7 @@ def full_descent(events: DataFrame, steps: int = 25, learning: Learning = Learni
 
     One row per ``step_no`` from 0: the model in standardised units and its penalised ``objective``.
     """
-    one_batch = events.dropna(subset="event_time").withColumn("batch_id", F.lit(0))
+    one_batch = events.where(has("event_time")).withColumn("batch_id", F.lit(0))
     curve = []
     with scratch_scope():
         for _, points in split_by(learning_points(one_batch, learning), "batch_id"):

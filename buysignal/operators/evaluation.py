@@ -153,6 +153,8 @@ def _judge(models: DataFrame, points: DataFrame, on: list[str]) -> DataFrame:
     broadcast, however many models there are.
     """
     visits = models.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))))
+    # The work is in the pairs and not in the bytes, by which Spark would merge these few rows into one task.
+    visits = visits.repartition(models.sparkSession.sparkContext.defaultParallelism, *on, "block")
     dealt = points.withColumn("block", F.pmod(F.hash(*FEATURES), F.lit(_BLOCKS)))
     scored = visits.join(dealt, [*on, "block"], "left").withColumn("z", margin(F.struct(*Model._fields)))
     return scored.groupBy("model_id", "version", *on).agg(sum_or_zero("n_rows").alias("n_rows"), *quality_aggregates())

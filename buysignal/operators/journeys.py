@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buysignal.functions.clock import MICROS_PER_SECOND, hour_start, micros_between, period_start
-from buysignal.functions.events import is_action
+from buysignal.functions.events import has, is_action
 from buysignal.operators.features import EVENT_ORDER
 from buysignal.operators.ordered import highest, lowest, running
 from buysignal.schemas import ACTIONS
@@ -16,7 +16,7 @@ ATTRIBUTION_SECONDS = 1800
 
 def session_events(events: DataFrame, *columns: str) -> DataFrame:
     """The events that can be placed in a session's order, with their action and the given columns."""
-    return events.dropna(subset=["session_id", "event_time"]).select("session_id", *EVENT_ORDER, "action", *columns)
+    return events.where(has("session_id", "event_time")).select("session_id", *EVENT_ORDER, "action", *columns)
 
 
 def funnel(events: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def visits(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame
     """
     second = F.unix_seconds("event_time")
     session_slots = (
-        events.dropna(subset=["user_id", "event_time"])
+        events.where(has("user_id", "event_time"))
         .groupBy("user_id", "session_id", period_start(second, gap_seconds).alias("slot"))
         .agg(
             F.min(second).alias("first"),
@@ -137,5 +137,5 @@ def last_click_attribution(events: DataFrame, within_seconds: int = ATTRIBUTION_
         click["url"].alias("url"),
         (F.unix_seconds("event_time") - F.unix_seconds(click["event_time"])).alias("seconds_before"),
     )
-    unplaced = events.where(is_action("purchase") & (F.col("session_id").isNull() | F.col("event_time").isNull()))
+    unplaced = events.where(is_action("purchase") & ~has("session_id", "event_time"))
     return credited.unionByName(unplaced.select("record_id", "amount"), allowMissingColumns=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buysignal.functions.clock import MICROS_PER_SECOND, hour_start, micros_between
-from buysignal.functions.events import is_action
+from buysignal.functions.events import has, is_action
 from buysignal.functions.numbers import floor_divide
 from buysignal.operators.joins import as_of
 from buysignal.operators.scoring import answer, with_model_in_force
@@ -17,7 +17,7 @@ HORIZON_SECONDS = 1800
 
 def session_purchases(events: DataFrame) -> DataFrame:
     """The purchases that have a session, as ``session_id``, ``record_id`` and ``arrived_micros``."""
-    purchases = events.where(is_action("purchase") & F.col("session_id").isNotNull())
+    purchases = events.where(is_action("purchase") & has("session_id"))
     return purchases.select("session_id", "record_id", F.unix_micros("arrived_at").alias("arrived_micros"))
 
 
@@ -56,7 +56,7 @@ def served_outcomes(
 
     Only requests count that were valid, named a session and met a usable model.
     """
-    with_session = requests.dropna(subset="session_id")
+    with_session = requests.where(has("session_id"))
     asked = valid_requests(with_session, "requested_at", "model_id", "session_id", "clicks", "seconds")
     served = answer(with_model_in_force(asked, snapshots)).where("model_ready")
     served = served.select(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buysignal.functions.clock import WINDOW_SECONDS, hour_start, window_start
-from buysignal.functions.events import LATENESS_SECONDS, is_action, revenue
+from buysignal.functions.events import LATENESS_SECONDS, has, is_action, revenue
 from buysignal.functions.numbers import sum_or_zero
 from buysignal.operators.features import SESSION_WINDOW, session_features
 from buysignal.operators.ranking import with_percentiles
@@ -57,7 +57,7 @@ def repeat_report(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Da
     Copies are counted by aggregation alone, so any number of them shrinks to one row per task and batch.
     """
     per_batch = (
-        events.dropna(subset="event_time")
+        events.where(has("event_time"))
         .groupBy(*_EVENT_IDENTITY, "batch_id")
         .agg(F.count("*").alias("n"), F.min("record_id").alias("first_record"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buysignal.functions.clock import WINDOW_SECONDS, hour_start
-from buysignal.functions.events import is_action, page, revenue
+from buysignal.functions.events import has, is_action, page, revenue
 from buysignal.functions.numbers import sum_or_zero
 from buysignal.operators.features import windowed
 from buysignal.operators.ranking import top_per_group
@@ -36,7 +36,7 @@ def window_traffic(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> D
 def top_pages(events: DataFrame, n: int = 10) -> DataFrame:
     """Per UTC hour, the ``n`` most viewed pages with their clicks and exact sessions."""
     pages = (
-        events.dropna(subset=["url", "event_time"])
+        events.where(has("url", "event_time"))
         .groupBy(hour_start(F.unix_seconds("event_time")), page(F.col("url")).alias("page"))
         .agg(
             F.count_if(is_action("view")).alias("n_views"),
