@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from buysignal.functions.barriers import computed_once, constant_key
 from buysignal.session import chunk_rows
-from buysignal.sources.scratch import cached
+from buysignal.sources.scratch import cached, materialize
 
-# Chunks grow once there would be more than this many, which bounds both tables that are broadcast here.
+# Chunks grow once there would be more than this many, which bounds the table of cuts that is broadcast.
 _MAX_CHUNKS = 65_536
 _SAMPLES_PER_CHUNK = 16
 
@@ -63,7 +63,8 @@ def running(
     if chunked is None:
         placed, before = rows.withColumns(so_far(*keys)), dict.fromkeys(outputs, F.lit(None))
     else:
-        carried = F.broadcast(_totals_before(chunked.where("_is_hot"), keys, outputs))
+        # Written out, the totals have a known size: Spark broadcasts them if small, and else joins per chunk.
+        carried = materialize(_totals_before(chunked.where("_is_hot"), keys, outputs))
         same_chunk = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (*keys, "_chunk")]
         placed = chunked.withColumns(so_far(*keys, "_chunk")).join(carried, same_chunk, "left")
         before = {name: F.col(f"_before_{name}") for name in outputs}

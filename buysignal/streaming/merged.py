@@ -2,6 +2,7 @@
 
 No watermark can close anything here, so Spark's state store would grow for ever. The output table is the
 state instead: each micro-batch is aggregated on its own and merged with the stored rows that it touches.
+Every table is keyed by window first, so a merge reads only the windows that occur in its batch.
 """
 
 from abc import ABC, abstractmethod
@@ -10,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buysignal.functions.events import is_action
-from buysignal.functions.logistic import margin, sigmoid
+from buysignal.functions.events import has
 from buysignal.operators.features import (
     SESSION_WINDOW,
     USER_WINDOW,
@@ -19,9 +19,8 @@ from buysignal.operators.features import (
     merge_user_activity,
     session_partials,
     user_activity,
-    windowed,
 )
-from buysignal.operators.ordered import highest, lowest, running, total
+from buysignal.operators.intent import ALERT, INTENT_STATE, advance_intent, intent_steps
 from buysignal.operators.scoring import score_features
 from buysignal.operators.snapshots import last_usable_model
 from buysignal.operators.wire import FEATURE_KEYS, decode_events
@@ -34,10 +33,7 @@ from buysignal.streaming.control import DEFAULT_TRIGGER, for_each_batch
 _SPAN = "first_second BIGINT, last_second BIGINT"
 _USER_ACTIVITY = f"window_start BIGINT, user_id BIGINT, n_events BIGINT, mean_gap_seconds DOUBLE, {_SPAN}"
 _SESSION_SCORES = f"{SESSION_FEATURES}, {_SPAN}, model_ready BOOLEAN, purchase_probability DOUBLE"
-_ALERT = "record_id BIGINT, clicks_in_session BIGINT, time_on_page BIGINT, purchase_probability DOUBLE"
-_ALERTS = f"window_start BIGINT, session_id STRING, {_ALERT}"
-_INTENT_STATE = f"""
-    window_start BIGINT, session_id STRING, clicks BIGINT, {_SPAN}, settled BOOLEAN, alert STRUCT<{_ALERT}>"""
+_ALERTS = f"window_start BIGINT, session_id STRING, {ALERT}"
 
 
 class MergedTable(ABC):
@@ -51,15 +47,15 @@ class MergedTable(ABC):
     def apply(self, batch: DataFrame, number: int) -> None:
         """Merge a prepared micro-batch, unless it has been merged before."""
         if not self.table.has(number):
-            self.merge(batch, number)
+            self.table.write(self.changed_rows(batch), number)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The rows and columns of the stream that matter."""
 
     @abstractmethod
-    def merge(self, batch: DataFrame, number: int) -> None:
-        """Write the rows that the batch changes as commit ``number``."""
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        """The new state of every key that the batch touches."""
 
 
 class LiveUserActivity(MergedTable):
@@ -71,105 +67,66 @@ class LiveUserActivity(MergedTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_events(stream, ("user_id", "timestamp")).select("user_id", "event_seconds").dropna()
 
-    def merge(self, batch: DataFrame, number: int) -> None:
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
         pieces = materialize(user_activity(batch))
-        self.table.write(merge_user_activity(pieces.unionByName(self.table.matching(pieces))), number)
+        return merge_user_activity(pieces.unionByName(self.table.matching(pieces)))
 
     def read(self) -> DataFrame:
         return self.table.current().drop("first_second", "last_second")
 
 
 class LiveSessionScores(MergedTable):
-    """Each session's purchase probability in its latest window, from a stream of messages.
+    """Each session's current purchase probability, which is that of its latest window, from a stream of messages.
 
-    A session is scored whenever that window changes, with the model's last usable version at that time.
+    A window is scored whenever it changes, with the model's last usable version at that time.
     """
 
     def __init__(self, spark: SparkSession, store: ModelStore, output: str, model_id: str = LIVE_MODEL):
-        self.table = KeyedTable(spark, output, _SESSION_SCORES, ["session_id"])
+        self.table = KeyedTable(spark, output, _SESSION_SCORES, SESSION_WINDOW)
         self._store, self._model_id = store, model_id
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = decode_events(stream, FEATURE_KEYS).select("action", "session_id", "event_seconds")
-        return events.dropna(subset=["session_id", "event_seconds"])
+        return events.where(has("session_id", "event_seconds"))
 
-    def merge(self, batch: DataFrame, number: int) -> None:
-        model = last_usable_model(self._store.snapshots(), self._model_id)
-        incoming = materialize(_latest_window(session_partials(batch)))
-        stored = self.table.matching(incoming)
-        pieces = incoming.withColumn("changed", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        latest = _latest_window(merge_session_partials(pieces, F.max("changed").alias("changed")))
-        self.table.write(score_features(latest.where("changed"), model), number)
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        pieces = materialize(session_partials(batch))
+        windows = merge_session_partials(pieces.unionByName(self.table.matching(pieces), allowMissingColumns=True))
+        return score_features(windows, last_usable_model(self._store.snapshots(), self._model_id))
 
     def read(self) -> DataFrame:
-        """The sessions that a model has scored."""
-        scored = self.table.current().where("model_ready")
+        """One row per session whose latest window a model has scored."""
         purchased = (F.col("label") == 1).alias("purchased")
-        return scored.select("session_id", "window_start", *FEATURES, purchased, "purchase_probability")
+        score = F.struct("window_start", *FEATURES, purchased, "purchase_probability", "model_ready")
+        latest = F.max_by(score, F.struct("window_start", "commit")).alias("score")
+        scores = self.table.read().groupBy("session_id").agg(latest).select("session_id", "score.*")
+        return scores.where("model_ready").drop("model_ready")
 
 
 class IntentAlerts(MergedTable):
     """One alert per session window, at the first event that makes a purchase more likely than not.
 
-    Events must come in order of arrival. A window is ``settled``, and raises nothing more, once it has bought
-    or alerted. Alerts are appended to ``<output>/alerts``; the running totals are kept in ``<output>/state``.
+    Events must come in order of arrival. Alerts are appended to ``<output>/alerts``, and the running totals
+    are kept in ``<output>/state``.
     """
 
     def __init__(self, spark: SparkSession, store: ModelStore, output: str, model_id: str = LIVE_MODEL):
-        self.table = KeyedTable(spark, f"{output}/state", _INTENT_STATE, SESSION_WINDOW)
+        self.table = KeyedTable(spark, f"{output}/state", INTENT_STATE, SESSION_WINDOW)
         self.alerts = CommitTable(spark, f"{output}/alerts", _ALERTS, COMPACT_EVERY)
         self._store, self._model_id = store, model_id
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return windowed(stream.dropna(subset="session_id")).select(
-            *SESSION_WINDOW,
-            "arrived_at",
-            "record_id",
-            is_action("click").cast("bigint").alias("clicks"),
-            F.col("second").alias("first_second"),
-            F.col("second").alias("last_second"),
-            is_action("purchase").alias("settled"),
-        )
+        return intent_steps(stream)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         # Alerts are decided in the same commit as the state, so a failure between the two writes loses none.
         super().apply(batch, number)
-        raised = self.table.read_commit(number).where(F.col("alert").isNotNull())
+        raised = self.table.read_commit(number).where(has("alert"))
         self.alerts.write(raised.select(*SESSION_WINDOW, "alert.*"), number)
 
-    def merge(self, batch: DataFrame, number: int) -> None:
-        model = last_usable_model(self._store.snapshots(), self._model_id)
-        stored = self.table.matching(materialize(batch.select(*SESSION_WINDOW).distinct())).drop("alert")
-        timeline = materialize(batch.unionByName(stored, allowMissingColumns=True))
-        # A stored row has no arrival time, so it sorts before the batch's events and stands for all earlier ones.
-        order = ["arrived_at", "record_id"]
-        so_far = running(
-            timeline,
-            SESSION_WINDOW,
-            order,
-            inclusive=True,
-            clicks_in_session=total(F.col("clicks")),
-            earliest=lowest(F.col("first_second")),
-            latest=highest(F.col("last_second")),
-            is_settled=highest(F.col("settled")),
-        ).withColumn("time_on_page", F.col("latest") - F.col("earliest"))
-
-        z = margin(model) if model else F.lit(None).cast("double")
-        is_due = (z > 0) & ~F.col("is_settled") & F.col("record_id").isNotNull()
-        alert = F.struct("record_id", *FEATURES, sigmoid(z).alias("purchase_probability"))
-        state = so_far.groupBy(*SESSION_WINDOW).agg(
-            F.sum("clicks").alias("clicks"),
-            F.min("first_second").alias("first_second"),
-            F.max("last_second").alias("last_second"),
-            F.bool_or(F.col("settled") | is_due.eqNullSafe(True)).alias("settled"),
-            F.min_by(alert, F.when(is_due, F.struct(*order))).alias("alert"),
-        )
-        self.table.write(state, number)
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        earlier = self.table.matching(materialize(batch.select(*SESSION_WINDOW).distinct()))
+        return advance_intent(batch, earlier, last_usable_model(self._store.snapshots(), self._model_id))
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("commit")
-
-
-def _latest_window(partials: DataFrame) -> DataFrame:
-    values = (F.max_by(name, "window_start").alias(name) for name in partials.columns if name != "session_id")
-    return partials.groupBy("session_id").agg(*values)

@@ -172,9 +172,11 @@ def test_a_late_event_of_an_older_window_leaves_a_score_alone(spark, tmp_path, s
     steps = [("click", 0), ("click", 310), ("purchase", 5), ("view", 300)]
     events = [event("s", action, second, batch) for batch, (action, second) in enumerate(steps)]
     messages, scores = replay(as_messages(spark, events)), LiveSessionScores(spark, store, str(tmp_path / "out"))
-    run_replay(lambda: scores.start(messages.stream(), IMMEDIATELY), messages)
+    seen = []
+    start = partial(scores.start, messages.stream(), IMMEDIATELY)
+    run_replay(start, messages, before_delivery=lambda _: seen.append(rows_of(scores.read())))
+    assert seen[2] == seen[3] == [("s", T0 + 300, 1, 0, False, 0.5)]
     assert rows_of(scores.read()) == [("s", T0 + 300, 1, 10, False, 0.5)]
-    assert scores.table.read_commit(2).isEmpty()
 
 
 def test_an_alert_is_raised_once_despite_a_crash_before_its_append(spark, tmp_path, store, replay, survive_crash):
