@@ -7,7 +7,7 @@ from buysignal.operators.ordered import running, total
 from buysignal.operators.snapshots import current, export_documents
 from buysignal.operators.validation import check_commands
 from buysignal.schemas import MODEL_COMMANDS
-from buysignal.sources.commit_table import CommitTable
+from buysignal.sources.commit_table import CommitTable, unseen
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.scratch import materialize, scratch_scope
 
@@ -26,7 +26,7 @@ def apply_commands(commands: DataFrame, store: ModelStore, output: str) -> None:
     with scratch_scope():
         checked = materialize(check_commands(commands))
         rejected = CommitTable(spark, f"{output}/rejected", _REJECTED)
-        new_rejects = rejected.unseen(checked.where(F.col("errors") != ""), "command_id")
+        new_rejects = unseen(checked.where(F.col("errors") != ""), "command_id", rejected)
         if not new_rejects.isEmpty():
             rejected.append(new_rejects.withColumnRenamed("errors", "reason"))
         _write_last_commands(checked.where((F.col("errors") == "") & (F.col("command") != "ping")), store)

@@ -44,6 +44,7 @@ class MergedFeatures:
         self.table.write(merged, batch_id)
 
     def read(self) -> DataFrame:
+        """The current feature rows, each with the first and last batch that held one of its events."""
         return self.table.current().drop("first_second", "last_second")
 
 
@@ -59,6 +60,7 @@ class HourlyFeatures:
         self.table.append(hourly.hint("rebalance", "hour_start"), partition_by=["hour_start"])
 
     def read(self) -> DataFrame:
+        """The current feature rows, each with its ``hour_start``."""
         return self.table.read_newest_partitions("hour_start")
 
     def correct(self, events: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:

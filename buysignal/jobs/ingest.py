@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from buysignal.operators.validation import check_posts
 from buysignal.operators.wire import decode_events, event_message
 from buysignal.schemas import ACTIONS
-from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, unseen
 from buysignal.sources.scratch import materialize, scratch_scope
 from buysignal.sources.topic import publish_messages
 
@@ -40,18 +40,16 @@ class Ingest:
 
     def append(self, posts: DataFrame) -> None:
         """Route the posts whose ``request_id`` has not been seen, now or in any earlier call."""
-        checked = check_posts(posts.select("request_id", "received_at", "body").distinct(), **self._rules)
+        checked = check_posts(unseen(posts, "request_id", self.log, self.quarantine), **self._rules)
         text = F.when(F.col("accepted"), event_message(checked)).otherwise(F.col("body"))
         with scratch_scope():
-            routed = materialize(checked.select("request_id", "received_at", "errors", text.alias("text")))
-            accepted, rejected = routed.where(F.col("errors") == ""), routed.where(F.col("errors") != "")
-            messages = self.log.unseen(accepted, "request_id")
-            messages = messages.withColumnsRenamed({"received_at": "appended_at", "text": "value"})
+            routed = materialize(checked.select("request_id", "received_at", "accepted", "errors", text.alias("text")))
+            messages = routed.where("accepted").withColumnsRenamed({"received_at": "appended_at", "text": "value"})
             if self._topic:
                 publish_messages(messages, self._topic)
             self.log.append(messages)
-            rejects = self.quarantine.unseen(rejected, "request_id")
-            self.quarantine.append(rejects.withColumnsRenamed({"text": "body", "errors": "reason"}))
+            rejects = routed.where("NOT accepted").withColumnsRenamed({"text": "body", "errors": "reason"})
+            self.quarantine.append(rejects)
 
     def events(self) -> DataFrame:
         """The log read back: ``request_id`` and the decoded fields of each accepted request."""

@@ -8,7 +8,7 @@ from buysignal.operators.scoring import answer, score_features, with_current_mod
 from buysignal.operators.snapshots import current_model
 from buysignal.operators.validation import check_requests, request_reason
 from buysignal.schemas import LIVE_MODEL, SESSION_FEATURES
-from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, unseen
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.scratch import materialize, scratch_scope
 
@@ -33,13 +33,12 @@ class Serving:
 
     def append(self, requests: DataFrame) -> None:
         """Answer the requests whose ``request_id`` has not been seen, with the store as it is now."""
+        fresh = unseen(requests.drop("session_id"), "request_id", self.answers, self.invalid)
         with scratch_scope():
-            checked = materialize(check_requests(requests.drop("session_id").distinct()))
+            checked = materialize(check_requests(fresh))
             valid = checked.where("valid").select("request_id", "requested_at", "model_id", "clicks", "seconds")
-            fresh = self.answers.unseen(valid, "request_id")
-            self.answers.append(answer(self._with_model(fresh, self._store.snapshots())))
-            invalid = checked.where(~F.col("valid")).withColumn("reason", request_reason())
-            self.invalid.append(self.invalid.unseen(invalid, "request_id"))
+            self.answers.append(answer(self._with_model(valid, self._store.snapshots())))
+            self.invalid.append(checked.where("NOT valid").withColumn("reason", request_reason()))
 
     def outcomes(self) -> DataFrame:
         """Every request from both folders, with ``valid`` and, if it was, its answer."""

@@ -107,8 +107,8 @@ def _cut_points(positions: DataFrame) -> tuple[DataFrame, int] | None:
     size = chunk_rows(spark)
     per_chunk = min(_SAMPLES_PER_CHUNK, size)
     with cached(positions.sample(per_chunk / size, seed=0)) as sample:
-        n_sampled = sample.count()
-        if n_sampled < per_chunk:
+        n_sampled, most = sample.groupBy("_key_hash").count().agg(F.sum("count"), F.max("count")).first()
+        if not n_sampled or most < per_chunk:
             return None
         rank = F.row_number().over(Window.partitionBy("_key_hash").orderBy("_cut"))
         cuts = (

@@ -13,14 +13,17 @@ from buysignal.sources.tables import read_table
 
 
 def web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of decoded events."""
     return read_table(spark, data_dir, "web_events")
 
 
 def model_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of all models."""
     return read_table(spark, data_dir, "model_snapshots")
 
 
 def prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of scoring requests, unchecked."""
     return read_table(spark, data_dir, "prediction_requests")
 
 

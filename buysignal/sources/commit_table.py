@@ -8,6 +8,7 @@ own streaming checkpoints, this needs a file system with atomic renames.
 import io
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
 import pyarrow.parquet as pq
@@ -46,15 +47,19 @@ class CommitTable:
         self._fs = FileSystem(spark, self.path)
 
     def exists(self) -> bool:
+        """Whether the folder is there, with or without commits."""
         return self._fs.exists(self.path)
 
     def commits(self) -> list[int]:
+        """The numbers of all commits, ascending."""
         return self._fs.partition_values(self.path, "commit")
 
     def next_commit(self) -> int:
+        """The number after the highest commit; 0 for a new table."""
         return max(self.commits(), default=-1) + 1
 
     def has(self, commit: int) -> bool:
+        """Whether the commit has been made."""
         return self._fs.exists(self._folder(commit))
 
     def read(self) -> DataFrame:
@@ -97,20 +102,6 @@ class CommitTable:
             raise ConcurrentWrite(f"{self.path} is being written by another job")
         return commit
 
-    def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The rows whose id is not stored yet, however long ago it was written.
-
-        Only the stored ids within the range of the new ones are read. Ids that rise over time therefore
-        keep the cost in proportion to the batch; any others are slower but just as right.
-        """
-        if not self.commits():
-            return rows
-        low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-        if low is None:
-            return rows
-        stored = self.read().where(F.col(id_column).between(low, high)).select(id_column)
-        return rows.join(stored, id_column, "left_anti")
-
     def compact(self) -> None:
         """Copy the commits since the last compaction into one folder, which ``read`` then uses in their place."""
         done = max(self._fs.partition_values(self._compacted, "through"), default=None)
@@ -186,3 +177,18 @@ class KeyedTable(CommitTable):
 
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.keys)
+
+
+def unseen(rows: DataFrame, id_column: str, *tables: CommitTable) -> DataFrame:
+    """One row per id that none of the tables holds yet, however long ago it was written there.
+
+    Only the stored ids within the range of the new ones are read. Ids that rise over time therefore keep the
+    cost in proportion to the batch; any others are slower but just as right.
+    """
+    distinct = rows.dropDuplicates([id_column])
+    stored = [table.read().select(id_column) for table in tables if table.exists()]
+    if not stored:
+        return distinct
+    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
+    in_range = F.col(id_column).between(F.lit(low), F.lit(high))
+    return distinct.join(reduce(DataFrame.union, stored).where(in_range), id_column, "left_anti")

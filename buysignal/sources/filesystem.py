@@ -16,9 +16,11 @@ class FileSystem:
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
     def make_folder(self, path: str) -> None:
+        """Create the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path(path))
 
     def partition_values(self, folder: str, column: str) -> list[int]:
@@ -39,6 +41,7 @@ class FileSystem:
             stream.close()
 
     def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
@@ -72,5 +75,6 @@ class TemporaryFolder:
         self._fs.deleteOnExit(self._folder)
 
     def discard(self) -> None:
+        """Remove the folder with all that it holds."""
         self._fs.delete(self._folder, True)
         self._fs.cancelDeleteOnExit(self._folder)

@@ -41,6 +41,7 @@ class Head:
     last_batch_id: int | None = None
 
     def has_learned(self, batch_id: int) -> bool:
+        """Whether this batch of the source, or a later one, has already changed the model."""
         return self.last_batch_id is not None and batch_id <= self.last_batch_id
 
 

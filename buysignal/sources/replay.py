@@ -34,6 +34,7 @@ class Replay:
         return follow_parquet(self._spark, self._arrived, self._schema)
 
     def waiting(self) -> list[int]:
+        """The deliveries that have not been made, ascending."""
         return self._fs.partition_values(self._waiting, "delivery")
 
     def delivered(self) -> list[int]:

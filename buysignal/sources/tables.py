@@ -35,5 +35,6 @@ def local_table(spark: SparkSession, schema: str | StructType, rows: Iterable[di
 
 
 def arrow_table(schema: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
+    """The rows of a ``local_table`` as an Arrow table."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -42,6 +42,7 @@ class MergedTable(ABC):
     table: KeyedTable
 
     def start(self, stream: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+        """Follow the stream and keep the table up to date."""
         return [for_each_batch(self.prepare(stream), self.apply, f"{self.table.path}/_checkpoint", trigger)]
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -72,6 +73,7 @@ class LiveUserActivity(MergedTable):
         return merge_user_activity(pieces.unionByName(self.table.matching(pieces)))
 
     def read(self) -> DataFrame:
+        """One row per user and window."""
         return self.table.current().drop("first_second", "last_second")
 
 
@@ -129,4 +131,5 @@ class IntentAlerts(MergedTable):
         return advance_intent(batch, earlier, last_usable_model(self._store.snapshots(), self._model_id))
 
     def read(self) -> DataFrame:
+        """The alerts so far, each with the event that raised it and the features at that moment."""
         return self.alerts.read().drop("commit")

@@ -40,6 +40,7 @@ class RequestOutcomes:
         return [for_each_batch(both, self._apply, self._checkpoint, trigger)]
 
     def read(self) -> DataFrame:
+        """One row per request: whether it has ``converted`` so far, by which purchase, and after how long."""
         return self.table.current().drop("session_id", "requested_micros")
 
     def _apply(self, batch: DataFrame, number: int) -> None:

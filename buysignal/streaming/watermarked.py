@@ -34,6 +34,7 @@ class LiveSessionFeatures:
         self._set_aside, self._lateness, self._window_seconds = f"{output}/set_aside", lateness, window_seconds
 
     def start(self, events: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+        """Follow a stream of decoded events, and send each one to the features or aside."""
         window = F.window("event_time", f"{self._window_seconds} seconds")
         features = (
             _timely(events, self._lateness)
@@ -47,9 +48,11 @@ class LiveSessionFeatures:
         ]
 
     def read(self) -> DataFrame:
+        """The current feature rows."""
         return self.table.current()
 
     def set_aside(self) -> DataFrame:
+        """The events without a time, or with one that is too far from their arrival."""
         return read_parquet(self.table.spark, self._set_aside, WEB_EVENTS)
 
 
@@ -61,9 +64,11 @@ class LiveConversion:
         self._lateness = lateness
 
     def start(self, events: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+        """Follow a stream of decoded events and keep the table up to date."""
         return [upsert_into(sliding_conversion(_timely(events, self._lateness)), self.table, trigger)]
 
     def read(self) -> DataFrame:
+        """One row per window that has events."""
         return self.table.current()
 
 

@@ -49,7 +49,7 @@ def replay(tmp_path) -> Callable:
 
 
 @pytest.fixture
-def survive_crash(monkeypatch) -> Callable:
+def survive_crash(monkeypatch, tmp_path) -> Callable:
     """Run a replay, fail once just after the given folder is committed, and run what is left of it."""
 
     def survive(after: str, start: Callable, *replays: Replay) -> None:
@@ -57,7 +57,7 @@ def survive_crash(monkeypatch) -> Callable:
 
         def create_and_fail(filesystem, folder, write):
             created = create_once(filesystem, folder, write)
-            if folder.endswith(after):
+            if folder.startswith(str(tmp_path)) and folder.endswith(after):
                 monkeypatch.undo()
                 raise OSError("lost the machine")
             return created
