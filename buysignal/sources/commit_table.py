@@ -64,7 +64,7 @@ class CommitTable:
 
     def read(self) -> DataFrame:
         """The rows committed so far, each with the number of its ``commit``."""
-        ranges = self._fs.partition_values(self._compacted, "through")
+        ranges = self._fs.partition_values(self._compacted, "through") if self._fs.is_folder(self.path) else []
         if not ranges:
             return self._scan([self.path] if self.exists() else [])
         compacted = [f"{self._compacted}/through={commit}" for commit in ranges]

@@ -19,6 +19,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path. HDFS refuses even to look for a path below a file."""
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isDirectory()
+
     def make_folder(self, path: str) -> None:
         """Create the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path(path))

@@ -28,9 +28,9 @@ def follow_messages(
     """A stream of messages, with the bytes of each in ``value``.
 
     A folder holds Parquet files with a ``value`` column, or with ``lines`` text files of one message per
-    line. ``msg_partition``, ``msg_offset`` and ``appended_at`` are null where the files lack them, except that
-    a line counts as appended when its file was written. ``starting_offsets`` applies to Kafka, and only until
-    the job has a checkpoint.
+    line. In an event log the ``request_id`` serves as ``msg_offset``. Lines have no offset, and count as
+    appended when their file was written. ``starting_offsets`` applies to Kafka, and only until the job has a
+    checkpoint.
     """
     if address := kafka_address(location):
         brokers, topic = address
@@ -51,7 +51,12 @@ def follow_messages(
             F.col("_metadata.file_modification_time").alias("appended_at"),
             F.col("value").cast("binary"),
         )
-    return follow_parquet(spark, location, TOPIC_MESSAGES).drop("batch_id")
+    return follow_parquet(spark, location, f"{TOPIC_MESSAGES}, request_id BIGINT").select(
+        F.coalesce("msg_offset", "request_id").alias("msg_offset"),
+        F.coalesce("msg_partition", F.lit(0)).alias("msg_partition"),
+        "appended_at",
+        "value",
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
