@@ -23,7 +23,9 @@ class MergedFeatures:
         self.table = KeyedTable(spark, path, _MERGED, SESSION_WINDOW)
 
     def merge_archive(self, events: DataFrame) -> None:
-        """Merge, in order, every batch of the events that is not in the table yet."""
+        """Merge, in order, the batches of the events that come after the last one in the table."""
+        if merged := self.table.commits():
+            events = events.where(F.col("batch_id") > merged[-1])
         with scratch_scope():
             for batch_id, partials in split_by(session_partials(events, ["batch_id"]), "batch_id"):
                 self.merge(partials, batch_id)

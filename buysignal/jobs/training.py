@@ -43,6 +43,11 @@ class OnlineTrainer:
         self._store, self._learning = store, learning
         self._head = store.head(model_id, source)
 
+    @property
+    def last_batch_id(self) -> int | None:
+        """The last batch of the source that changed the model, if any has."""
+        return self._head.last_batch_id
+
     def learn(self, rows: DataFrame, batch_id: int, saved_at: datetime | None = None) -> BatchOutcome:
         """Learn from one batch's ``learning_rows`` or ``learning_points``, and publish the new model if any."""
         while True:
@@ -90,9 +95,11 @@ def replay_training(
 ) -> list[BatchOutcome]:
     """Learn from archived events in the order of their ``batch_id``, as the streaming job would have.
 
-    Running it again with the same ``source`` learns only the batches that have been added since.
+    Running it again with the same ``source`` reads only the batches after the last one that was learned.
     """
     trainer = OnlineTrainer(store, source, model_id, learning)
+    if trainer.last_batch_id is not None:
+        events = events.where(F.col("batch_id") > trainer.last_batch_id)
     with scratch_scope():
         batches = split_by(learning_points(events, learning), "batch_id")
         return [trainer.learn(points, batch_id) for batch_id, points in batches]

@@ -23,7 +23,7 @@ from buysignal.operators.snapshots import current, usable
 from buysignal.schemas import FEATURES
 from buysignal.sources.scratch import materialize
 
-# The points that one model is judged on are spread over this many join keys.
+# The points that one model is evaluated on are spread over this many join keys.
 _BLOCKS = 32
 
 
@@ -115,7 +115,7 @@ def top_open_sessions(features: DataFrame, model: Model, n: int = 10) -> DataFra
 
 
 def batch_accuracy(points: DataFrame, snapshots: DataFrame, model_id: str) -> DataFrame:
-    """Judge each batch's ``batch_points`` by the version of a model that was in force when the batch began.
+    """Score the ``batch_points`` of each batch with the version of a model that was in force when it began.
 
     All but ``n_rows`` is null where that version cannot score, or there is none.
     """
@@ -128,25 +128,25 @@ def batch_accuracy(points: DataFrame, snapshots: DataFrame, model_id: str) -> Da
     )
     outcomes = {name: F.col(name) for name in ("true_pos", "false_pos", "true_neg", "false_neg")}
     outcomes["accuracy"] = (F.col("true_pos") + F.col("true_neg")) / F.col("n_rows")
-    judged = (F.when(F.col("version").isNotNull(), value).alias(name) for name, value in outcomes.items())
-    return counts.where(F.col("n_rows") > 0).select("batch_id", "n_rows", "version", *judged)
+    evaluated = (F.when(F.col("version").isNotNull(), value).alias(name) for name, value in outcomes.items())
+    return counts.where(F.col("n_rows") > 0).select("batch_id", "n_rows", "version", *evaluated)
 
 
 def compare_models(features: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The quality of every model's current version on all feature rows, with its ``place`` by log-loss."""
-    judged = _judge(usable(current(snapshots)), feature_points(features), on=[]).where(F.col("n_rows") > 0)
+    evaluated = _evaluate(usable(current(snapshots)), feature_points(features), on=[]).where(F.col("n_rows") > 0)
     # Losses that agree to twelve decimals differ only by the order in which they were summed.
-    return judged.withColumn("place", F.row_number().over(Window.orderBy(F.round("log_loss", 12), "version")))
+    return evaluated.withColumn("place", F.row_number().over(Window.orderBy(F.round("log_loss", 12), "version")))
 
 
 def backtest(features: DataFrame, snapshots: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The quality of every usable snapshot on the window after the one in which it was saved."""
     next_window = window_start(F.unix_seconds("saved_at"), window_seconds) + window_seconds
     models = usable(snapshots).withColumn("window_start", next_window)
-    return _judge(models, feature_points(features, ["window_start"]), on=["window_start"])
+    return _evaluate(models, feature_points(features, ["window_start"]), on=["window_start"])
 
 
-def _judge(models: DataFrame, points: DataFrame, on: list[str]) -> DataFrame:
+def _evaluate(models: DataFrame, points: DataFrame, on: list[str]) -> DataFrame:
     """Each model's quality on the points that share its ``on`` columns.
 
     Points are dealt into blocks and each model visits every block, so the join has no hot key and needs no

@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def measure(points: DataFrame, models: Sequence[Model]) -> list[Row]:
     """
     # As generated rows, unlike as plain literals, the models stay out of the compiled code, so steps share it.
     numbered = json.dumps([{"number": number, **model._asdict()} for number, model in enumerate(models)])
-    z, aggregates = _measurement()
+    z, aggregates = _measurement(points.sparkSession.sparkContext)
     scored = points.withColumn("model", F.explode(F.from_json(F.lit(numbered), _NUMBERED_MODELS))).withColumn("z", z)
     return sorted(scored.groupBy("model.number").agg(*aggregates).collect(), key=lambda row: row.number)
 
@@ -89,8 +90,8 @@ def standardisation_of(row: Row) -> Standardisation:
     )
 
 
-@cache
-def _measurement() -> tuple[Column, list[Column]]:
-    """Built once, because assembling these expressions takes longer than running them on a small batch."""
+@lru_cache(maxsize=1)
+def _measurement(context: SparkContext) -> tuple[Column, list[Column]]:
+    """Built once per context, as assembling these expressions takes longer than running them on a small batch."""
     used = F.sum("n_used").alias("n_used")
     return margin(F.col("model")), [*profile_aggregates(), *quality_aggregates(), *gradient_aggregates("n_used"), used]

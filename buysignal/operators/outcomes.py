@@ -66,8 +66,8 @@ def served_outcomes(
         hour_start(F.unix_seconds("requested_at")),
         F.col("purchase_probability").alias("p"),
     )
-    judged = with_next_purchase(served, session_purchases(events), horizon)
-    return judged.groupBy("model_id", "hour_start").agg(
+    evaluated = with_next_purchase(served, session_purchases(events), horizon)
+    return evaluated.groupBy("model_id", "hour_start").agg(
         F.count("*").alias("n_requests"),
         F.count_if("converted").alias("n_converted"),
         F.avg("p").alias("mean_probability"),

@@ -1,4 +1,4 @@
-"""Judging stored models on the archive, and watching for drift."""
+"""Evaluating stored models on the archive, and watching for drift."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable version, judged on the five minutes of traffic that followed it."""
+    """Every usable version, evaluated on the five minutes of traffic that followed it."""
     return evaluation.backtest(window_features(spark, data_dir), model_snapshots(spark, data_dir)).drop("brier")
 
 

@@ -33,20 +33,21 @@ batches AS (
     SELECT batch_id, (SELECT max(version) FROM models WHERE model_id = 'live' AND saved_at <= began) AS version
     FROM (SELECT batch_id, min(arrived_at) AS began FROM web_events GROUP BY 1)
 ),
-judged AS (
+evaluated AS (
     SELECT batch_id, version, {_confusion(f"{MARGIN} > 0")}, {_ACCURACY} AS accuracy
     FROM batch_features JOIN batches USING (batch_id) JOIN models USING (version) WHERE model_ready GROUP BY 1, 2
 )
-SELECT * FROM (SELECT batch_id, count(*) AS n_rows FROM batch_features GROUP BY 1) LEFT JOIN judged USING (batch_id)"""
+SELECT * FROM (SELECT batch_id, count(*) AS n_rows FROM batch_features GROUP BY 1)
+LEFT JOIN evaluated USING (batch_id)"""
 
 MODEL_COMPARISON_SQL = f"""
 WITH {FEATURES}, {MODELS},
-judged AS (
+evaluated AS (
     SELECT model_id, version, count(*) AS n_rows, {_ACCURACY} AS accuracy, avg({log_loss(MARGIN)}) AS log_loss,
            avg({_ERROR} * {_ERROR}) AS brier
     FROM current_models, features WHERE model_ready GROUP BY 1, 2
 )
-SELECT *, row_number() OVER (ORDER BY round(log_loss, 12), version)::INT AS place FROM judged"""
+SELECT *, row_number() OVER (ORDER BY round(log_loss, 12), version)::INT AS place FROM evaluated"""
 
 BACKTEST_SQL = f"""
 WITH {FEATURES}, {MODELS},

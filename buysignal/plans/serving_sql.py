@@ -100,14 +100,14 @@ FROM in_force r LEFT JOIN model_snapshots USING (version) GROUP BY 1, 2"""
 
 SERVED_OUTCOMES_SQL = f"""
 WITH {IN_FORCE},
-judged AS (
+evaluated AS (
     SELECT model_id, {hour_of("requested_at")} AS hour_start, {REQUEST_PROBABILITY} AS p,
            (EXISTS (SELECT 1 FROM web_events e WHERE {_PURCHASE_FOLLOWS}))::INT AS outcome
     FROM in_force r WHERE model_ready AND session_id IS NOT NULL
 )
 SELECT model_id, hour_start, count(*) AS n_requests, {count_if("outcome = 1")} AS n_converted,
        avg(p) AS mean_probability, avg((p - outcome) * (p - outcome)) AS brier
-FROM judged GROUP BY 1, 2"""
+FROM evaluated GROUP BY 1, 2"""
 
 REQUEST_OUTCOMES_SQL = f"""
 WITH {REQUESTS}

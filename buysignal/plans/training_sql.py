@@ -39,7 +39,7 @@ counted AS (
            (SELECT count(DISTINCT label) FROM batch_features WHERE batch_id = ids.batch_id) AS n_labels
     FROM (SELECT batch_id FROM web_events UNION SELECT batch_id FROM micro_batches) ids
 ),
-judged AS (
+evaluated AS (
     SELECT batch_id, n_events, n_purchase, n_other, n_feature_rows, CASE
         WHEN n_events = 0 THEN 'empty'
         WHEN n_purchase = 0 OR n_other = 0 THEN 'one_class'
@@ -50,7 +50,7 @@ judged AS (
         ELSE 'deferred' END AS status
     FROM counted
 )
-SELECT *, {count_if("status IN ('cold_start', 'step')")} OVER (ORDER BY batch_id) AS update_count FROM judged"""
+SELECT *, {count_if("status IN ('cold_start', 'step')")} OVER (ORDER BY batch_id) AS update_count FROM evaluated"""
 
 GRADIENT_STEP_SQL = f"""
 WITH {BATCH_FEATURES}, {MODELS},

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buysignal.functions.clock import MICROS_PER_SECOND
+from buysignal.functions.events import has
 from buysignal.operators.joins import lookup
 from buysignal.operators.outcomes import HORIZON_SECONDS, session_purchases, with_next_purchase
 from buysignal.operators.validation import check_requests
@@ -34,7 +35,7 @@ class RequestOutcomes:
 
     def start(self, requests: DataFrame, events: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
         """Follow the valid requests that name a session, and the purchases."""
-        asked = check_requests(requests).where(F.col("valid") & F.col("session_id").isNotNull())
+        asked = check_requests(requests).where(F.col("valid") & has("session_id"))
         asked = asked.withColumn("requested_micros", F.unix_micros("requested_at")).select(*_REQUEST)
         both = asked.unionByName(session_purchases(events), allowMissingColumns=True)
         return [for_each_batch(both, self._apply, self._checkpoint, trigger)]
@@ -48,7 +49,7 @@ class RequestOutcomes:
             return
         reach = self._horizon * MICROS_PER_SECOND
         with cached(batch):
-            self.purchases.write(batch.dropna(subset="record_id"), number)
+            self.purchases.write(batch.where(has("record_id")), number)
             time = F.coalesce("requested_micros", "arrived_micros")
             first, last = batch.agg(F.min(time), F.max(time)).first()
             if first is None:
@@ -56,8 +57,20 @@ class RequestOutcomes:
             # Only rows within the horizon of this batch can matter, and those filters reach the Parquet scans.
             recent = self.table.read().where(F.col("requested_micros").between(first - reach, last))
             nearby = self.purchases.read().where(F.col("arrived_micros").between(first - reach, last + reach))
-
-            buyers = self.purchases.read_commit(number).groupBy("session_id").count()
-            reopened = lookup(recent.select(*_REQUEST), buyers, ["session_id"], "buyer").where("buyer IS NOT NULL")
-            due = batch.dropna(subset="request_id").select(*_REQUEST).union(reopened.select(*_REQUEST)).distinct()
+            reopened = _still_open(recent, self.purchases.read_commit(number))
+            due = batch.where(has("request_id")).select(*_REQUEST).union(reopened).distinct()
             self.table.write(with_next_purchase(due, nearby, self._horizon), number)
+
+
+def _still_open(outcomes: DataFrame, new_purchases: DataFrame) -> DataFrame:
+    """The stored requests whose session has bought again, unless they are matched with an earlier purchase."""
+    buyers = new_purchases.groupBy("session_id").agg(F.min("arrived_micros").alias("arrived_micros"))
+    # A match only ever gives way to an earlier one, so the least wait of a request's rows is its current one.
+    requests = (
+        lookup(outcomes, buyers, ["session_id"], "buyer")
+        .where(has("buyer"))
+        .groupBy(*_REQUEST, "buyer.arrived_micros")
+        .agg(F.min("ms_to_purchase").alias("wait_ms"))
+    )
+    matched_before = F.col("requested_micros") + (F.col("wait_ms") + 1) * 1000 <= F.col("arrived_micros")
+    return requests.where(~matched_before.eqNullSafe(True)).select(*_REQUEST)

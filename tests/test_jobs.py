@@ -77,6 +77,7 @@ def test_merging_resumes_and_never_counts_a_batch_twice(spark, tmp_path):
     table.merge_archive(events.where("batch_id < 8"))
     table.merge_archive(events)
     table.merge_archive(events)
+    table.merge(session_partials(events.where("batch_id = 3")), 3)
     assert rows_of(table.read()) == [(T0, None, 2, 6, 1, 1, 8), (T0, "s", 1, 0, 0, 1, 1)]
     with pytest.raises(ValueError, match="already merged"):
         table.merge(session_partials(events), 2)

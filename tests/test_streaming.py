@@ -188,6 +188,15 @@ def test_an_alert_is_raised_once_despite_a_crash_before_its_append(spark, tmp_pa
     assert rows_of(alerts.read(), "session_id", "record_id", "clicks_in_session") == [("keen", 1, 2)]
 
 
+def test_a_later_purchase_does_not_rewrite_a_matched_request(spark, tmp_path, replay):
+    asked = [request(number, second=second, session_id="s") for number, second in enumerate([0, 15])]
+    requests = replay(requests_frame(spark, asked), "0", "requests")
+    events = replay(events_frame(spark, [event("s", "purchase", 10, 1), event("s", "purchase", 20, 2)]), name="events")
+    matcher = RequestOutcomes(spark, str(tmp_path / "out"))
+    run_replay(lambda: matcher.start(requests.stream(), events.stream(), IMMEDIATELY), requests, events)
+    assert rows_of(matcher.table.read_commit(2), "request_id", "ms_to_purchase") == [(1, 5000)]
+
+
 @pytest.mark.parametrize("request_batch, event_batch", [("0", "3 - record_id"), ("1 + request_id % 2", "0")])
 def test_outcomes_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path, replay, request_batch, event_batch):
     asked = [request(number, second=second, session_id="s") for number, second in enumerate([-1800.001, -1800, 0, 10])]
