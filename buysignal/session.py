@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 CHUNK_ROWS = "spark.buysignal.chunkRows"
 BROADCAST_ROWS = "spark.buysignal.broadcastRows"
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     name: str = "buysignal", master: str | None = None, options: dict[str, str] | None = None
@@ -21,6 +23,9 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Unlike the INT96 default, this type has the statistics that let time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Keeps the open windows of a busy stream off the heap, and saves only their changes after each batch.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Recording the Python call site of every column expression slows down each micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

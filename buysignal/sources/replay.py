@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from buysignal.sources.filesystem import FileSystem
 from buysignal.sources.tables import follow_parquet
 
-# The number of micro-batches in a replay of a table that does not record its own.
-SLICES = 4
+# A table that does not record its own micro-batches is replayed in slices of about this many rows, within limits.
+_SLICE_ROWS = 100_000_000
+_MIN_SLICES, _MAX_SLICES = 4, 128
 
 # A file is read by one task, so a table is written as about this many files per core, unless they would be tiny.
 _FILES_PER_CORE = 32
@@ -48,13 +49,14 @@ class Replay:
             self._fs.move(f"{self._waiting}/{name}", f"{self._arrived}/{name}")
 
 
-def time_cuts(rows: DataFrame, time: str, slices: int = SLICES) -> list[int]:
+def time_cuts(rows: DataFrame, time: str, slice_rows: int = _SLICE_ROWS) -> list[int]:
     """The instants, in epoch microseconds, that cut the rows into slices of about equal size."""
-    fractions = [cut / slices for cut in range(1, slices)]
-    if not fractions:
+    fractions = [step / _MAX_SLICES for step in range(_MAX_SLICES)]
+    n_rows, grid = rows.agg(F.count("*"), F.percentile_approx(F.unix_micros(time), fractions, 500)).first()
+    if not n_rows:
         return []
-    cuts = rows.agg(F.percentile_approx(F.unix_micros(time), fractions, 100)).first()[0]
-    return sorted(set(cuts or []))
+    slices = min(max(n_rows // slice_rows, _MIN_SLICES), _MAX_SLICES)
+    return sorted({grid[cut * _MAX_SLICES // slices] for cut in range(1, slices)})
 
 
 def replay_in_time_order(rows: DataFrame, time: str, folder: str, cuts: list[int] | None = None) -> Replay:

@@ -20,7 +20,7 @@ from buysignal.operators.wire import event_message
 from buysignal.schemas import INGEST_REQUESTS, TOPIC_MESSAGES
 from buysignal.sources.filesystem import FileSystem
 from buysignal.sources.model_store import Meta, ModelStore
-from buysignal.sources.replay import Replay
+from buysignal.sources.replay import Replay, time_cuts, time_slice
 from buysignal.sources.tables import local_table
 from buysignal.sources.topic import follow_messages
 from buysignal.streaming.archive import EventArchive
@@ -75,6 +75,14 @@ def as_messages(spark, events: list[dict]):
     return rows.select("batch_id", event_message(rows).cast("binary").alias("value"))
 
 
+@pytest.mark.parametrize("slice_rows, n_slices", [(10**6, 4), (1000, 12), (1, 128)])
+def test_a_larger_table_is_replayed_in_more_slices(spark, slice_rows, n_slices):
+    rows = spark.range(12_800).select(F.timestamp_seconds(F.col("id") * F.col("id")).alias("time"))
+    sizes = rows.groupBy(time_slice("time", time_cuts(rows, "time", slice_rows))).count()
+    assert [number for number, _ in rows_of(sizes)] == list(range(n_slices))
+    assert all(size < 2 * 12_800 / n_slices for _, size in rows_of(sizes))
+
+
 def test_training_learns_a_redelivered_batch_once(spark, tmp_path, store, replay, survive_crash):
     shapes = [(4, 9, True), (4, 9, False), (1, 2, False), (1, 2, True), (1, 2, False), (2, 50, True), (2, 50, False)]
     events = [row for batch in range(3) for n, shape in enumerate(shapes) for row in session(f"s{n}", *shape, batch)]
