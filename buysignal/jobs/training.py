@@ -1,6 +1,7 @@
 """Training that publishes models: online, batch by batch, or by one fit over a whole archive."""
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
 
@@ -148,14 +149,14 @@ def train_then_serve(
 
 def cold_start(events: DataFrame, store: ModelStore, model_id: str = LIVE_MODEL) -> DataFrame:
     """Fit and publish a first model on the first batch that allows it. One ``fit_report`` row, or none."""
-    points = materialize(batch_points(events))
-    first = batch_profiles(points).where(can_cold_start()).orderBy("batch_id").first()
-    if first is None:
-        return fit_report(points, Model()).withColumn("batch_id", F.lit(None).cast("bigint")).limit(0)
-    points = points.where(F.col("batch_id") == first.batch_id)
-    model = fit_model(points)
-    store.save(model_id, model, Meta(update_count=1, last_batch_size=first.n_events))
-    return fit_report(points, model).withColumn("batch_id", F.lit(first.batch_id).cast("bigint"))
+    for stretch in _growing_stretches(events):
+        points = materialize(batch_points(stretch))
+        if first := batch_profiles(points).where(can_cold_start()).orderBy("batch_id").first():
+            points = points.where(F.col("batch_id") == first.batch_id)
+            model = fit_model(points)
+            store.save(model_id, model, Meta(update_count=1, last_batch_size=first.n_events))
+            return fit_report(points, model).withColumn("batch_id", F.lit(first.batch_id).cast("bigint"))
+    return fit_report(batch_points(events), Model()).withColumn("batch_id", F.lit(None).cast("bigint")).limit(0)
 
 
 def refit(events: DataFrame, store: ModelStore, model_id: str = LIVE_MODEL, l2: float = L2) -> DataFrame:
@@ -170,3 +171,13 @@ def refit(events: DataFrame, store: ModelStore, model_id: str = LIVE_MODEL, l2:
     model = fit_model(points, l2)
     store.save(model_id, model, Meta(update_count=1))
     return fit_report(points, model, l2)
+
+
+def _growing_stretches(events: DataFrame, growth: int = 4) -> Iterator[DataFrame]:
+    """The events of the first few batches, then of ever more, so that a search can stop early and never lasts long."""
+    batch_ids = sorted(row.batch_id for row in events.select("batch_id").distinct().collect())
+    length = growth
+    while batch_ids:
+        stretch, batch_ids = batch_ids[:length], batch_ids[length:]
+        yield events.where(F.col("batch_id").between(stretch[0], stretch[-1]))
+        length *= growth

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buysignal.functions.clock import WINDOW_SECONDS, event_second, window_start
-from buysignal.functions.events import event_label
+from buysignal.functions.events import event_label, has
 from buysignal.functions.numbers import sum_or_zero
 from buysignal.model import Learning
-from buysignal.operators.features import session_aggregates, session_features
+from buysignal.operators.features import SESSION_WINDOW, session_aggregates, session_features
 from buysignal.operators.sampling import sample_per_group
 from buysignal.schemas import FEATURES
+from buysignal.sources.scratch import materialize
 
 _EVENT_COUNTS = ("n_events", "n_purchase", "n_other")
 
@@ -33,9 +34,10 @@ def learning_rows(events: DataFrame, learning: Learning) -> DataFrame:
     rows = _counted_rows(events, learning.window_seconds)
     if learning.sample_size is None:
         return rows.withColumn("n_used", F.col("n_rows"))
-    sample = training_sample(events, learning.sample_size, learning.seed, learning.window_seconds)
-    used = sample.select("batch_id", *FEATURES, "label", F.lit(1).alias("n_used"))
-    return rows.unionByName(used, allowMissingColumns=True).fillna(0)
+    rows = materialize(rows)
+    features = rows.where(F.col("n_rows") > 0).select("batch_id", *SESSION_WINDOW, *FEATURES, "label")
+    sample = sample_per_group(features, "batch_id", learning.sample_size, learning.seed)
+    return rows.unionByName(sample.withColumn("n_used", F.lit(1)), allowMissingColumns=True).fillna(0)
 
 
 def learning_points(events: DataFrame, learning: Learning) -> DataFrame:
@@ -44,8 +46,9 @@ def learning_points(events: DataFrame, learning: Learning) -> DataFrame:
 
 
 def training_sample(events: DataFrame, size: int, seed: int = 0, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """A uniform sample of at most ``size`` feature rows from every batch."""
-    return sample_per_group(session_features(events, ["batch_id"], window_seconds), "batch_id", size, seed)
+    """A uniform sample of at most ``size`` feature rows from every batch: the rows that a sampled step uses."""
+    features = materialize(session_features(events, ["batch_id"], window_seconds))
+    return sample_per_group(features, "batch_id", size, seed)
 
 
 def profile_aggregates() -> list[Column]:
@@ -112,8 +115,7 @@ def _counted_rows(events: DataFrame, window_seconds: int, *extra: Column) -> Dat
         F.count_if(label == 0).alias("n_other"),
         *extra,
     )
-    is_timed = F.col("window_start").isNotNull()
-    return groups.withColumn("n_rows", is_timed.cast("bigint")).drop("window_start", "session_id")
+    return groups.withColumn("n_rows", has("window_start").cast("bigint"))
 
 
 def _as_points(rows: DataFrame, extra: Column) -> DataFrame:

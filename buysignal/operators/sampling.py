@@ -15,13 +15,13 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int = 0) -> Dat
 
     No group is sorted whole. Tickets fall into tiers that double in width, and counting the tiers tells
     which one completes the sample. Only the rows up to that tier, about twice ``size`` at most, are ranked.
+    The input is read twice, so materialize it first if it is more than a scan.
     """
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1)
-    tier = F.floor(F.log2(F.col("_ticket") + 1.0))
-    drawn = materialize(rows.withColumn("_ticket", ticket)).withColumn("_tier", tier)
+    drawn = rows.withColumns({"_ticket": ticket, "_tier": F.floor(F.log2(ticket + 1.0))})
 
     lower_tiers = Window.partitionBy(key).orderBy("_tier").rowsBetween(Window.unboundedPreceding, -1)
-    last_tiers = (
+    last_tiers = materialize(
         drawn.groupBy(key, "_tier")
         .count()
         .withColumn("_taken", F.coalesce(F.sum("count").over(lower_tiers), F.lit(0)))
