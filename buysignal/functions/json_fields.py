@@ -3,6 +3,9 @@
 Spark's parsers stop after the first value and ignore whatever follows it. To accept only texts that are
 one whole value, a text is parsed as the first element of an array whose second element holds the text's
 own hash. The hash is found in second place only if the text ended exactly where its value did.
+
+The parser has limits of its own: a text with a number of over 1,000 digits, or nested about 1,000 levels deep,
+counts as no JSON value, even if that is under a key which nobody asks for.
 """
 
 from collections.abc import Sequence
@@ -39,6 +42,14 @@ def is_absent(field: Column) -> Column:
     return field.isNull() | F.is_variant_null(field)
 
 
+def is_unreadable(field: Column, text: Column, key: str) -> Column:
+    """Whether the object ``text`` has the key, but with a value that no variant can hold.
+
+    That is a value with a nested object that repeats a key. It leaves the same null as a missing key does.
+    """
+    return F.when(field.isNull() & text.like("%{%{%"), F.array_contains(F.json_object_keys(text), key)).eqNullSafe(True)
+
+
 def json_string(field: Column) -> Column:
     """The text of a JSON string; null for any other type."""
     return F.when(F.schema_of_variant(field) == "STRING", _value(field, "string"))
@@ -56,14 +67,14 @@ def json_number(field: Column) -> Column:
 
 
 def lenient_integer(field: Column) -> Column:
-    """A 64-bit integer as clients write it: ``7``, ``7.0``, ``7e0`` or ``"7"``, but not ``7.5`` or ``true``."""
-    type_name, double = F.schema_of_variant(field), _value(field, "double")
-    is_whole = (F.abs(double) < 2.0**63) & (double == F.rint(double))
-    return (
-        F.when(type_name == "BIGINT", _value(field, "bigint"))
-        .when(type_name == "DOUBLE", F.when(is_whole, double.try_cast("bigint")))
-        .otherwise(parse_integer(_value(field, "string")))
-    )
+    """A 64-bit integer as clients write it: ``7``, ``7.0`` or ``"7"``, but not ``7.5`` or ``true``.
+
+    A number with an exponent or over 38 digits is refused too. The parser has rounded it to a double, from which
+    its exact value cannot be told.
+    """
+    type_name = F.schema_of_variant(field)
+    exact = F.when(type_name == "BIGINT", _value(field, "bigint"))
+    return exact.when(type_name != "DOUBLE", parse_integer(_value(field, "string")))
 
 
 def lenient_number(field: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from buysignal.functions.events import is_action
 from buysignal.functions.json_fields import (
     is_absent,
+    is_unreadable,
     json_integer,
     json_number,
     json_string,
@@ -44,7 +45,8 @@ def check_posts(posts: DataFrame, actions: Sequence[str] = ACTIONS, purchase_nee
             "amount": lenient_number(body["amount"]),
         }
     )
-    amount_is_due = ~is_absent(body["amount"]) | (F.lit(purchase_needs_amount) & is_action("purchase"))
+    has_amount = ~is_absent(body["amount"]) | is_unreadable(body["amount"], F.col("body"), "amount")
+    amount_is_due = has_amount | (F.lit(purchase_needs_amount) & is_action("purchase"))
     failures = {
         "user_id": F.col("user_id").isNull(),
         "url": F.col("url").isNull(),

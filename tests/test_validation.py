@@ -30,6 +30,11 @@ def test_posts_name_every_failing_field(spark):
         post(timestamp="soon", amount="1,5"): "timestamp,amount",
         post(amount=True): "amount",
         post(amount="NaN"): "amount",
+        post().replace("}", ', "amount": {"a": 1, "a": 2}}'): "amount",
+        post().replace("}", ', "amount": [{"a": 1, "a": 2}]}'): "amount",
+        post().replace("}", ', "device": {"amount": 1, "amount": 2}}'): "",
+        post(amount=None, device={}): "",
+        post(user_id="@").replace('"@"', "1e-400"): "user_id",
         post().replace("}", ', "amount": 1e999}'): "amount",
         post().replace("user_id", "User_id"): "user_id",
         "{}": "user_id,url,action,session_id,timestamp",
@@ -45,7 +50,11 @@ def test_integers_may_be_quoted_or_end_in_zeros(spark):
         "7": 7,
         '"7"': 7,
         "7.0": 7,
-        "700e-2": 7,
+        "700e-2": None,
+        "1e-400": None,
+        "7." + "0" * 40 + "1": None,
+        "9007199254740993e0": None,
+        "9007199254740993.0": 9007199254740993,
         '"-7"': -7,
         "3000000000": 3000000000,
         "9223372036854775807.0": 2**63 - 1,
@@ -62,6 +71,11 @@ def test_integers_may_be_quoted_or_end_in_zeros(spark):
     assert checked(spark, bodies, "user_id") == list(cases.values())
 
 
+def test_the_parser_limits_apply_to_ignored_keys_too(spark):
+    extras = ["1" * 900, "[" * 900 + "]" * 900, "1" * 1200, "[" * 1100 + "]" * 1100]
+    assert checked(spark, [post(extra="@").replace('"@"', extra) for extra in extras]) == ["", "", "body", "body"]
+
+
 def test_the_amount_rule_and_the_action_list_are_options(spark):
     bodies = [post(action="purchase"), post(action="purchase", amount=None), post(action="purchase", amount=0), post()]
     assert checked(spark, bodies, purchase_needs_amount=True) == ["amount", "amount", "", ""]
