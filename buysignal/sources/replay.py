@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from buysignal.sources.filesystem import FileSystem
 from buysignal.sources.tables import follow_parquet
 
-# A table that does not record its own micro-batches is replayed in slices of about this many rows, within limits.
+# A table that does not record its own micro-batches is replayed in slices of about this many rows.
 _SLICE_ROWS = 100_000_000
-_MIN_SLICES, _MAX_SLICES = 4, 128
+_MIN_SLICES = 4
 
 # A file is read by one task, so a table is written as about this many files per core, unless they would be tiny.
 _FILES_PER_CORE = 32
@@ -51,12 +51,9 @@ class Replay:
 
 def time_cuts(rows: DataFrame, time: str, slice_rows: int = _SLICE_ROWS) -> list[int]:
     """The instants, in epoch microseconds, that cut the rows into slices of about equal size."""
-    fractions = [step / _MAX_SLICES for step in range(_MAX_SLICES)]
-    n_rows, grid = rows.agg(F.count("*"), F.percentile_approx(F.unix_micros(time), fractions, 500)).first()
-    if not n_rows:
-        return []
-    slices = min(max(n_rows // slice_rows, _MIN_SLICES), _MAX_SLICES)
-    return sorted({grid[cut * _MAX_SLICES // slices] for cut in range(1, slices)})
+    slices = max(rows.count() // slice_rows, _MIN_SLICES)
+    cuts = F.percentile_approx(F.unix_micros(time), F.lit([cut / slices for cut in range(1, slices)]), 100 * slices)
+    return sorted(set(rows.agg(cuts).first()[0] or []))
 
 
 def replay_in_time_order(rows: DataFrame, time: str, folder: str, cuts: list[int] | None = None) -> Replay:
@@ -66,8 +63,15 @@ def replay_in_time_order(rows: DataFrame, time: str, folder: str, cuts: list[int
 
 
 def time_slice(time: str, cuts: list[int]) -> Column:
-    """The number of cuts that lie before a timestamp."""
-    return sum(((F.unix_micros(time) > cut).cast("int") for cut in cuts), F.lit(0))
+    """The number of ascending cuts that lie before a timestamp, found by bisection."""
+
+    def among(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.unix_micros(time) > cuts[middle], among(middle + 1, high)).otherwise(among(low, middle))
+
+    return among(0, len(cuts))
 
 
 def _write_deliveries(rows: DataFrame, path: str) -> None:

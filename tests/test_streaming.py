@@ -75,7 +75,7 @@ def as_messages(spark, events: list[dict]):
     return rows.select("batch_id", event_message(rows).cast("binary").alias("value"))
 
 
-@pytest.mark.parametrize("slice_rows, n_slices", [(10**6, 4), (1000, 12), (1, 128)])
+@pytest.mark.parametrize("slice_rows, n_slices", [(10**6, 4), (1000, 12), (25, 512)])
 def test_a_larger_table_is_replayed_in_more_slices(spark, slice_rows, n_slices):
     rows = spark.range(12_800).select(F.timestamp_seconds(F.col("id") * F.col("id")).alias("time"))
     sizes = rows.groupBy(time_slice("time", time_cuts(rows, "time", slice_rows))).count()
