@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buysignal.functions.clock import hour_start
+from buysignal.functions.clock import HOUR_SECONDS, hour_start
 from buysignal.functions.events import LATENESS_SECONDS, is_late
+from buysignal.functions.ranges import covering_ranges, within
 from buysignal.operators.features import SESSION_WINDOW, merge_session_partials, session_features, session_partials
-from buysignal.operators.joins import lookup
 from buysignal.operators.sketches import REACH_SUMMARY, reach, reach_summaries
 from buysignal.schemas import SESSION_FEATURES
-from buysignal.sources.commit_table import CommitTable, KeyedTable
+from buysignal.sources.commit_table import CommitTable
+from buysignal.sources.keyed_table import KeyedTable
 from buysignal.sources.scratch import materialize, scratch_scope, split_by
 
 _MERGED = f"{SESSION_FEATURES}, first_second BIGINT, last_second BIGINT, first_batch_id BIGINT, last_batch_id BIGINT"
@@ -68,20 +69,21 @@ class HourlyFeatures:
     def correct(self, events: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
         """Recompute the hours that late events touch, replace those that differ, and return the changed rows.
 
-        ``change_kind`` is ``insert`` or ``update``, and an update comes with its old values.
+        ``change_kind`` is ``insert`` or ``update``, and an update comes with its old values. After one pass over
+        the two time columns, only the touched hours are read, of the events and of the stored table.
         """
         events = events.withColumn("hour_start", hour_start(F.unix_seconds("event_time")))
         touched = _hours_of(events.where(is_late(lateness)))
-        corrected = materialize(session_features(_in_hours(events, touched), ["hour_start"]))
-        stored = _in_hours(self.read(), touched).select(
+        corrected = materialize(session_features(_events_in(events, touched), ["hour_start"]))
+        stored = self.table.read_newest_partitions("hour_start", touched).select(
             *(F.col(key).alias(f"old_{key}") for key in SESSION_WINDOW),
             *(F.col(name).alias(old) for name, old in _OLD_NAMES.items()),
         )
         same_key = [F.col(key).eqNullSafe(F.col(f"old_{key}")) for key in SESSION_WINDOW]
         compared = corrected.join(stored, same_key, "left")
         changes = materialize(compared.where(~F.struct(*_OLD_NAMES).eqNullSafe(F.struct(*_OLD_NAMES.values()))))
-        if not changes.isEmpty():
-            self.write(_in_hours(corrected, _hours_of(changes)))
+        if changed_hours := _hours_of(changes):
+            self.write(corrected.where(F.col("hour_start").isin(*changed_hours)))
         kind = F.when(F.col("old_label").isNull(), "insert").otherwise("update")
         return changes.select(*SESSION_WINDOW, kind.alias("change_kind"), *_OLD_NAMES.values(), *_OLD_NAMES)
 
@@ -96,9 +98,13 @@ def store_reach(events: DataFrame, path: str) -> DataFrame:
     return reach(table.read())
 
 
-def _hours_of(rows: DataFrame) -> DataFrame:
-    return materialize(rows.groupBy("hour_start").count())
+def _hours_of(rows: DataFrame) -> set[int]:
+    """The hours are as many as the stored table's folders, which are listed anyway."""
+    return {row.hour_start for row in rows.select("hour_start").distinct().collect()}
 
 
-def _in_hours(rows: DataFrame, hours: DataFrame) -> DataFrame:
-    return lookup(rows, hours, ["hour_start"], "_hour").where(F.col("_hour").isNotNull()).drop("_hour")
+def _events_in(events: DataFrame, hours: set[int]) -> DataFrame:
+    """The events of these hours, behind a filter on ``event_time`` that reaches the scan."""
+    spans = covering_ranges((hour, hour + HOUR_SECONDS - 1) for hour in hours)
+    instants = [(F.timestamp_seconds(F.lit(low)), F.timestamp_seconds(F.lit(high + 1))) for low, high in spans]
+    return events.where(within(F.col("event_time"), instants) & F.col("hour_start").isin(*hours))

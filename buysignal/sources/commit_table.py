@@ -7,12 +7,12 @@ own streaming checkpoints, this needs a file system with atomic renames.
 
 import io
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from functools import reduce
 from typing import Any
 
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,9 +24,6 @@ log = logging.getLogger(__name__)
 # At the default trigger, a stream makes this many commits in about half an hour.
 COMPACT_EVERY = 200
 
-# A batch that touches more windows than this reads the whole table rather than a list of them.
-_MAX_LISTED_WINDOWS = 2000
-
 
 class ConcurrentWrite(RuntimeError):
     """Another writer took the commit number that this one was about to use."""
@@ -42,6 +39,7 @@ class CommitTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
+        self._stored_schema = StructType([*self.schema, StructField("commit", LongType())])
         self._compact_every = compact_every
         self._compacted = f"{self.path}/_compacted"
         self._fs = FileSystem(spark, self.path)
@@ -64,23 +62,23 @@ class CommitTable:
 
     def read(self) -> DataFrame:
         """The rows committed so far, each with the number of its ``commit``."""
-        ranges = self._fs.partition_values(self._compacted, "through") if self._fs.is_folder(self.path) else []
+        ranges = self._compactions()
         if not ranges:
-            return self._scan([self.path] if self.exists() else [])
-        compacted = [f"{self._compacted}/through={commit}" for commit in ranges]
-        later = self._scan([self._folder(commit) for commit in self.commits() if commit > ranges[-1]])
-        return self.spark.read.schema(later.schema).parquet(*compacted).unionByName(later)
+            return self._commits_after(None)
+        compacted = self._read_compacted([f"through={commit}" for commit in ranges])
+        return compacted.unionByName(self._commits_after(ranges[-1]))
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows of one commit."""
         return self.spark.read.schema(self.schema).parquet(self._folder(commit))
 
-    def read_newest_partitions(self, column: str) -> DataFrame:
-        """For commits that were partitioned by an integer column: each partition as it was last written."""
+    def read_newest_partitions(self, column: str, only: Container[int] | None = None) -> DataFrame:
+        """For commits partitioned by an integer column: each partition, or each of ``only``, as last written."""
         newest = {
             value: f"{self._folder(commit)}/{column}={value}"
             for commit in self.commits()
             for value in self._fs.partition_values(self._folder(commit), column)
+            if only is None or value in only
         }
         return self._scan(list(newest.values())).select(*self.schema.names)
 
@@ -104,79 +102,47 @@ class CommitTable:
 
     def compact(self) -> None:
         """Copy the commits since the last compaction into one folder, which ``read`` then uses in their place."""
-        done = max(self._fs.partition_values(self._compacted, "through"), default=None)
-        commits = [commit for commit in self.commits() if done is None or commit > done]
-        if commits:
-            rows = self._in_file_order(self._condensed(self._scan([self._folder(commit) for commit in commits])))
+        if commits := self._numbers_after(self._compacted_through()):
+            rows = self._scan([self._folder(commit) for commit in commits])
             self._fs.create_once(f"{self._compacted}/through={commits[-1]}", rows.write.parquet)
 
     def _commit(self, commit: int, write: Callable[[str], None]) -> bool:
         created = self._fs.create_once(self._folder(commit), write)
         if created:
             log.info("wrote %s", self._folder(commit))
-            if self._compact_every and (commit + 1) % self._compact_every == 0:
+            # Commit numbers may have gaps, so it is the commits that are counted.
+            if self._compact_every and len(self._numbers_after(self._compacted_through())) >= self._compact_every:
                 self.compact()
         return created
 
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit={commit}"
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("commit", LongType())])
-        if not folders:
-            return local_table(self.spark, schema, [])
-        reader = self.spark.read.schema(schema)
-        return (reader if folders == [self.path] else reader.option("basePath", self.path)).parquet(*folders)
+    def _compactions(self) -> list[int]:
+        return self._fs.partition_values(self._compacted, "through") if self._fs.is_folder(self.path) else []
 
-    def _condensed(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _compacted_through(self) -> int | None:
+        return max(self._compactions(), default=None)
 
-    def _in_file_order(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _numbers_after(self, through: int | None) -> list[int]:
+        return [commit for commit in self.commits() if through is None or commit > through]
 
+    def _commits_after(self, through: int | None) -> DataFrame:
+        if through is None:
+            return self._scan([self.path] if self.exists() else [])
+        return self._scan([self._folder(commit) for commit in self._numbers_after(through)])
 
-class KeyedTable(CommitTable):
-    """A table with one current row per key. A commit holds the rows that it inserts or replaces.
-
-    Writing only changed rows matters here: a few late events per batch touch nearly every hour, so
-    rewriting whole partitions would rewrite nearly everything each time. Files are sorted by key, which
-    lets a filter on the first key column skip most of their content.
-    """
+    def _read_compacted(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self._compacted}/{name}" for name in folders))
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
-    ):
-        super().__init__(spark, path, schema, compact_every)
-        self.keys = list(keys)
-
-    def current(self) -> DataFrame:
-        """The newest row of every key."""
-        return self._condensed(self.read()).drop("commit")
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``rows``, which should be distinct. Null keys match each other."""
-        if not self.commits():
-            return local_table(self.spark, self.schema, [])
-        stored, wanted = self.read().where(self._windows_of(rows)), rows.select(*self.keys)
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in self.keys]
-        versions = stored.alias("stored").join(wanted.alias("wanted"), same_key, "left_semi")
-        return self._condensed(versions).drop("commit")
-
-    def _windows_of(self, rows: DataFrame) -> Column:
-        """A filter for the Parquet scan that keeps at least the windows of the rows."""
-        if "window_start" not in self.keys:
-            return F.lit(True)
-        windows = rows.select("window_start").distinct().limit(_MAX_LISTED_WINDOWS + 1).collect()
-        if not 0 < len(windows) <= _MAX_LISTED_WINDOWS or (None,) in windows:
-            return F.lit(True)
-        return F.expr(f"window_start IN ({', '.join(str(row.window_start) for row in windows)})")
-
-    def _condensed(self, rows: DataFrame) -> DataFrame:
-        newest = (F.max_by(name, "commit").alias(name) for name in rows.columns if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*newest).select(*self.schema.names, "commit")
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, self._stored_schema, [])
+        reader = self.spark.read.schema(self._stored_schema)
+        return (reader if folders == [self.path] else reader.option("basePath", self.path)).parquet(*folders)
 
     def _in_file_order(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.keys)
+        return rows
 
 
 def unseen(rows: DataFrame, id_column: str, *tables: CommitTable) -> DataFrame:

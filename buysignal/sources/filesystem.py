@@ -36,6 +36,14 @@ class FileSystem:
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(map(int, re.findall(rf"/{column}=(-?\d+)(?=,|}}$)", listing)))
 
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new, small file."""
         stream = self._fs.create(self._path(path), False)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from buysignal.sources.commit_table import KeyedTable
+from buysignal.sources.keyed_table import KeyedTable
 from buysignal.sources.replay import Replay
 from buysignal.sources.scratch import scratch_scope
 

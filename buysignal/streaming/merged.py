@@ -2,7 +2,7 @@
 
 No watermark can close anything here, so Spark's state store would grow for ever. The output table is the
 state instead: each micro-batch is aggregated on its own and merged with the stored rows that it touches.
-Every table is keyed by window first, so a merge reads only the windows that occur in its batch.
+Every table is keyed by window first, so a merge reads only the hours that occur in its batch.
 """
 
 from abc import ABC, abstractmethod
@@ -25,7 +25,8 @@ from buysignal.operators.scoring import score_features
 from buysignal.operators.snapshots import last_usable_model
 from buysignal.operators.wire import FEATURE_KEYS, decode_events
 from buysignal.schemas import FEATURES, LIVE_MODEL, SESSION_FEATURES
-from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, KeyedTable
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
+from buysignal.sources.keyed_table import KeyedTable
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.scratch import materialize
 from buysignal.streaming.control import DEFAULT_TRIGGER, for_each_batch
@@ -83,8 +84,15 @@ class LiveSessionScores(MergedTable):
     A window is scored whenever it changes, with the model's last usable version at that time.
     """
 
-    def __init__(self, spark: SparkSession, store: ModelStore, output: str, model_id: str = LIVE_MODEL):
-        self.table = KeyedTable(spark, output, _SESSION_SCORES, SESSION_WINDOW)
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: ModelStore,
+        output: str,
+        model_id: str = LIVE_MODEL,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self.table = KeyedTable(spark, output, _SESSION_SCORES, SESSION_WINDOW, compact_every, summarise=_latest_windows)
         self._store, self._model_id = store, model_id
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -99,10 +107,13 @@ class LiveSessionScores(MergedTable):
     def read(self) -> DataFrame:
         """One row per session whose latest window a model has scored."""
         purchased = (F.col("label") == 1).alias("purchased")
-        score = F.struct("window_start", *FEATURES, purchased, "purchase_probability", "model_ready")
-        latest = F.max_by(score, F.struct("window_start", "commit")).alias("score")
-        scores = self.table.read().groupBy("session_id").agg(latest).select("session_id", "score.*")
-        return scores.where("model_ready").drop("model_ready")
+        scores = self.table.summary().where("model_ready")
+        return scores.select("session_id", "window_start", *FEATURES, purchased, "purchase_probability")
+
+
+def _latest_windows(windows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*windows.columns), F.struct("window_start", "commit"))
+    return windows.groupBy("session_id").agg(latest.alias("latest")).select("latest.*")
 
 
 class IntentAlerts(MergedTable):

@@ -14,7 +14,8 @@ from buysignal.functions.events import has
 from buysignal.operators.joins import lookup
 from buysignal.operators.outcomes import HORIZON_SECONDS, session_purchases, with_next_purchase
 from buysignal.operators.validation import check_requests
-from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, KeyedTable
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
+from buysignal.sources.keyed_table import KeyedTable
 from buysignal.sources.scratch import cached
 from buysignal.streaming.control import DEFAULT_TRIGGER, for_each_batch
 
@@ -29,7 +30,9 @@ class RequestOutcomes:
     """The outcomes in ``<output>/outcomes``, and the purchases seen so far in ``<output>/purchases``."""
 
     def __init__(self, spark: SparkSession, output: str, horizon: int = HORIZON_SECONDS):
-        self.table = KeyedTable(spark, f"{output}/outcomes", _OUTCOMES, ["request_id"])
+        self.table = KeyedTable(
+            spark, f"{output}/outcomes", _OUTCOMES, ["request_id"], time="requested_micros", time_unit=MICROS_PER_SECOND
+        )
         self.purchases = CommitTable(spark, f"{output}/purchases", _PURCHASES, COMPACT_EVERY)
         self._checkpoint, self._horizon = f"{output}/_checkpoint", horizon
 
@@ -55,7 +58,7 @@ class RequestOutcomes:
             if first is None:
                 return
             # Only rows within the horizon of this batch can matter, and those filters reach the Parquet scans.
-            recent = self.table.read().where(F.col("requested_micros").between(first - reach, last))
+            recent = self.table.during(first - reach, last)
             nearby = self.purchases.read().where(F.col("arrived_micros").between(first - reach, last + reach))
             reopened = _still_open(recent, self.purchases.read_commit(number))
             due = batch.where(has("request_id")).select(*_REQUEST).union(reopened).distinct()

@@ -15,7 +15,7 @@ from buysignal.functions.events import LATENESS_SECONDS, is_timely
 from buysignal.operators.features import SESSION_WINDOW, session_aggregates
 from buysignal.operators.traffic import sliding_conversion
 from buysignal.schemas import SESSION_FEATURES, WEB_EVENTS
-from buysignal.sources.commit_table import KeyedTable
+from buysignal.sources.keyed_table import KeyedTable
 from buysignal.sources.tables import read_parquet
 from buysignal.streaming.control import DEFAULT_TRIGGER, append_to_folder, upsert_into
 
