@@ -48,7 +48,8 @@ def existing_models(store: ModelStore) -> DataFrame:
 
 def _write_last_commands(commands: DataFrame, store: ModelStore) -> None:
     commit, history = store.table.next_commit(), store.snapshots()
-    snapshot = F.struct("command_id", F.col("issued_at").alias("saved_at"), "weights", "intercept", "meta")
+    meta_json = F.when(F.col("meta").isNotNull(), F.col("meta_json")).alias("meta_json")
+    snapshot = F.struct("command_id", F.col("issued_at").alias("saved_at"), "weights", "intercept", "meta", meta_json)
     last = commands.groupBy("model_id").agg(F.max_by(snapshot, "command_id").alias("last")).select("model_id", "last.*")
     applied = history.groupBy("model_id").agg(F.max("command_id").alias("applied"))
     is_pending = F.col("applied").isNull() | (F.col("command_id") > F.col("applied"))

@@ -62,8 +62,13 @@ class Ingest:
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def republish(events: DataFrame, topic: str) -> DataFrame:
-    """Send archived events to a topic or a folder of lines, unchecked, and return them with their ``message``."""
-    encoded = events.withColumn("message", event_message(events))
-    publish_messages(encoded.select(F.col("message").alias("value")), topic)
-    return encoded
+def republish(events: DataFrame, topic: str) -> None:
+    """Send archived events to a topic or a folder of lines, unchecked."""
+    publish_messages(events.select(event_message(events).alias("value")), topic)
+
+
+def republish_with_receipts(events: DataFrame, topic: str) -> DataFrame:
+    """Like ``republish``, and return each ``record_id`` with the very ``message`` that was sent for it."""
+    receipts = materialize(events.select("record_id", event_message(events).alias("message")))
+    publish_messages(receipts.select(F.col("message").alias("value")), topic)
+    return receipts

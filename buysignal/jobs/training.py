@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -54,9 +55,10 @@ class OnlineTrainer:
         while True:
             self._head = self._store.refresh(self._head)
             try:
-                outcome, detail, n_events = self._attempt(rows, batch_id, saved_at)
+                with scratch_scope():
+                    outcome, detail, n_events = self._attempt(rows, batch_id, saved_at)
             except ConcurrentWrite:
-                log.info("batch %d: the store changed meanwhile, so it is learned again", batch_id)
+                log.info("batch %d: the model changed meanwhile, so it is learned again", batch_id)
                 continue
             update_count = 0 if self._head.model is None else self._head.update_count
             log.info("batch %d: %s (%s), %s events, update %d", batch_id, outcome, detail, n_events, update_count)
@@ -66,7 +68,11 @@ class OnlineTrainer:
         head = self._head
         if head.has_learned(batch_id):
             return "skipped", "already_learned", None
-        measurements = measure(rows, [head.model or Model()])
+        start = head.model or (Model() if self._learning.from_zeros else None)
+        if start is None:
+            # A fit reads the rows again, and they may come from undecoded messages.
+            rows = materialize(rows)
+        measurements = measure(rows, [start or Model()])
         if not measurements:
             return "empty", "no_events", 0
         (measured,) = measurements
@@ -74,8 +80,8 @@ class OnlineTrainer:
         if measured.skip_reason is not None:
             return "skipped", measured.skip_reason, n_events
 
-        if head.model is not None:
-            detail, model = "step", self._learning.step(head.model, gradient_of(measured))
+        if start is not None:
+            detail, model = "step", self._learning.step(start, gradient_of(measured))
             meta = Meta(head.update_count + 1, n_events, measured.accuracy)
         elif measured.both_labels:
             detail, model, meta = "cold_start", fit_model(rows), Meta(1, n_events)
@@ -107,7 +113,7 @@ def replay_training(
 
 
 def ensure_model(store: ModelStore, model_id: str = LIVE_MODEL) -> None:
-    """Publish a zero model unless there is a usable one, so that training steps at once instead of fitting."""
+    """Publish a zero model unless there is a usable one."""
     head = store.head(model_id)
     if head.model is None:
         store.publish(head, Model(), Meta(head.update_count))
@@ -137,10 +143,11 @@ def train_then_serve(
 ) -> DataFrame:
     """Bring a stored model up to date on archived batches, then answer its requests into ``output``.
 
-    Returns the answers, each with the number of ``batches_trained`` in this run.
+    Without a usable model it starts from zeros, which are stored only if no batch trains. Returns the answers,
+    each with the number of ``batches_trained`` in this run.
     """
+    outcomes = replay_training(events, store, model_id, replace(learning, from_zeros=True))
     ensure_model(store, model_id)
-    outcomes = replay_training(events, store, model_id, learning)
     serving = Serving(events.sparkSession, store, output)
     serving.append(requests.where(F.col("model_id") == model_id))
     batches_trained = F.lit(sum(each.outcome == "trained" for each in outcomes)).cast("bigint")
@@ -175,9 +182,7 @@ def refit(events: DataFrame, store: ModelStore, model_id: str = LIVE_MODEL, l2:
 
 def _growing_stretches(events: DataFrame, growth: int = 4) -> Iterator[DataFrame]:
     """The events of the first few batches, then of ever more, so that a search can stop early and never lasts long."""
-    batch_ids = sorted(row.batch_id for row in events.select("batch_id").distinct().collect())
     length = growth
-    while batch_ids:
-        stretch, batch_ids = batch_ids[:length], batch_ids[length:]
-        yield events.where(F.col("batch_id").between(stretch[0], stretch[-1]))
-        length *= growth
+    while first_ids := events.select("batch_id").dropna().distinct().orderBy("batch_id").take(length):
+        yield events.where(F.col("batch_id") <= first_ids[-1].batch_id)
+        events, length = events.where(F.col("batch_id") > first_ids[-1].batch_id), length * growth

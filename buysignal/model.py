@@ -1,6 +1,7 @@
 """The purchase model and the rule by which it learns: three numbers and one gradient step."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -41,7 +42,8 @@ class Gradient(NamedTuple):
 class Learning:
     """The settings of online learning.
 
-    A step uses all feature rows of its batch, or a uniform sample of them if ``sample_size`` is set.
+    A step uses all feature rows of its batch, or a uniform sample of them if ``sample_size`` is set. Without a
+    model, the first batch is fitted in full; with ``from_zeros`` it is a step from zero weights instead.
     """
 
     learning_rate: float = LEARNING_RATE
@@ -49,6 +51,7 @@ class Learning:
     window_seconds: int = WINDOW_SECONDS
     sample_size: int | None = None
     seed: int = 0
+    from_zeros: bool = False
 
     def __post_init__(self):
         if not (self.learning_rate > 0 and self.l2 >= 0):
@@ -58,12 +61,13 @@ class Learning:
 
     def step(self, model: Model, gradient: Gradient) -> Model:
         """Descend once. The gradient may hold numbers or Spark columns, and so will the result."""
+        weights, intercept = self.descend(model[:-1], model.intercept, gradient[:-1], gradient.g_intercept)
+        return Model(*weights, intercept)
+
+    def descend(self, weights: Sequence, intercept: float, gradient: Sequence, g_intercept: float) -> tuple[list, float]:
+        """The same step for any number of features: the new weights and the new intercept."""
         rate, l2 = self.learning_rate, self.l2
-        return Model(
-            w_clicks=model.w_clicks - rate * (gradient.g_clicks + l2 * model.w_clicks),
-            w_time=model.w_time - rate * (gradient.g_time + l2 * model.w_time),
-            intercept=model.intercept - rate * gradient.g_intercept,
-        )
+        return [w - rate * (g + l2 * w) for w, g in zip(weights, gradient, strict=True)], intercept - rate * g_intercept
 
 
 @dataclass(frozen=True)

@@ -114,18 +114,19 @@ def merge_user_activity(pieces: DataFrame) -> DataFrame:
     return merged.withColumn("mean_gap_seconds", F.try_divide(span, F.col("n_events") - 1))
 
 
-def pre_purchase_features(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+def pre_purchase_features(events: DataFrame, window_seconds: int = WINDOW_SECONDS, by: Sequence[str] = ()) -> DataFrame:
     """Session features over only the ``n_prior`` events before a window's first purchase.
 
-    ``leaked_seconds`` is how much longer the ordinary ``time_on_page`` is.
+    ``leaked_seconds`` is how much longer the ordinary ``time_on_page`` is. Windows are also cut by ``by``.
     """
-    timed = windowed(events, window_seconds).select(*SESSION_WINDOW, *EVENT_ORDER, "second", "action")
+    keys = [*by, *SESSION_WINDOW]
+    timed = windowed(events, window_seconds).select(*keys, *EVENT_ORDER, "second", "action")
     purchases = total(is_action("purchase").cast("int"))
-    marked = running(timed, SESSION_WINDOW, EVENT_ORDER, inclusive=True, purchases_so_far=purchases)
+    marked = running(timed, keys, EVENT_ORDER, inclusive=True, purchases_so_far=purchases)
     is_prior = F.col("purchases_so_far") == 0
     prior_second = F.when(is_prior, F.col("second"))
     prior_span = F.coalesce(F.max(prior_second) - F.min(prior_second), F.lit(0))
-    return marked.groupBy(*SESSION_WINDOW).agg(
+    return marked.groupBy(*keys).agg(
         F.count_if(is_prior).alias("n_prior"),
         F.count_if(is_prior & is_action("click")).alias("clicks_in_session"),
         prior_span.alias("time_on_page"),

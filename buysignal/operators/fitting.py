@@ -31,17 +31,27 @@ _GROUP_FIT = """
 cloudpickle.register_pickle_by_value(newton)
 
 
-def fit_model(
-    rows: DataFrame, l2: float = 0.0, weight: str = "n_rows", max_iterations: int = MAX_ITERATIONS
-) -> Model:
-    """Logistic regression on weighted feature rows or points, which must hold both labels.
+def fit_model(rows: DataFrame, l2: float = 0.0, weight: str = "n_rows", max_iterations: int = MAX_ITERATIONS) -> Model:
+    """``fit_coefficients`` on the two features of the purchase model."""
+    weights, intercept = fit_coefficients(rows, FEATURES, l2, weight, max_iterations)
+    return Model(*weights, intercept)
+
+
+def fit_coefficients(
+    rows: DataFrame,
+    features: Sequence[str],
+    l2: float = 0.0,
+    weight: str = "n_rows",
+    max_iterations: int = MAX_ITERATIONS,
+) -> tuple[list[float], float]:
+    """The weights and intercept of a logistic regression on weighted rows or points, which must hold both labels.
 
     The objective is the weighted mean log-loss plus ``l2 / 2`` times the squared weights of the unscaled
     features, the same one that the online steps descend. Equal rows are merged first, so the iterations run
     over points however many rows there are.
     """
-    points = rows.where(F.col(weight) > 0).groupBy(*FEATURES, "label").agg(F.sum(weight).alias("weight"))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    points = rows.where(F.col(weight) > 0).groupBy(*features, "label").agg(F.sum(weight).alias("weight"))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -53,7 +63,7 @@ def fit_model(
     # MLlib runs its input's plan several times, and that plan may start at undecoded messages.
     with scratch_scope():
         fitted = regression.fit(assembler.transform(materialize(points)))
-    return Model(*map(float, fitted.coefficients), fitted.intercept)
+    return [float(value) for value in fitted.coefficients], fitted.intercept
 
 
 def label_counts(points: DataFrame) -> Row:

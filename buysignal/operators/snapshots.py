@@ -82,9 +82,13 @@ def model_metrics(snapshots: DataFrame, model_ids: DataFrame | None = None) -> D
 
 
 def export_documents(snapshots: DataFrame) -> DataFrame:
-    """Each existing model as a ``document``: one JSON object of its weights, intercept and meta."""
-    meta = F.coalesce("meta", F.from_json(F.lit("{}"), snapshots.schema["meta"].dataType))
-    document = F.to_json(F.struct("weights", "intercept", meta.alias("meta")))
+    """Each existing model as a ``document``: one JSON object of its weights, intercept and meta.
+
+    Where the snapshots have a ``meta_json``, that is the meta, with every key that its writer gave.
+    """
+    given = F.col("meta_json") if "meta_json" in snapshots.columns else F.lit(None)
+    numbers = F.rtrim(F.to_json(F.struct("weights", "intercept")), F.lit("}"))
+    document = F.concat(numbers, F.lit(',"meta":'), F.coalesce(given, F.to_json("meta"), F.lit("{}")), F.lit("}"))
     return current(snapshots).where(F.col("weights").isNotNull()).select("model_id", document.alias("document"))
 
 

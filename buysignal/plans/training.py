@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buysignal.jobs.training import cold_start, ensure_model, refit, replay_training, training_history
+from buysignal.jobs.training import cold_start, refit, replay_training, training_history
 from buysignal.model import SAMPLE_SIZE, Learning, Model
 from buysignal.operators import batches, descent, fitting, propensity, snapshots
+from buysignal.operators.features import pre_purchase_features
 from buysignal.operators.gradients import batch_steps
+from buysignal.operators.online import learn_online
 from buysignal.plans.inputs import copy_of_store, model_snapshots, web_events, window_features, with_live_model
 from buysignal.schemas import LIVE_MODEL
 from buysignal.sources.model_store import ModelStore
@@ -31,8 +33,8 @@ def stream_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go on training the stored live model from the topic, across a restart; return each new model."""
     folder = new_run_folder(spark, "stream-resume")
     store = copy_of_store(spark, data_dir, f"{folder}/models")
-    ensure_model(store)
-    return train_on_replay(read_table(spark, data_dir, "topic_messages"), store, folder).drop("last_accuracy")
+    messages = read_table(spark, data_dir, "topic_messages")
+    return train_on_replay(messages, store, folder, learning=Learning(from_zeros=True)).drop("last_accuracy")
 
 
 def stream_training_reset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,14 @@ def replay_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_history(store)
 
 
+def pre_purchase_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online learning on what sessions did before they bought, whose accuracy no leaked label inflates."""
+    features = ("clicks_in_session", "time_on_page", "n_prior")
+    history = learn_online(pre_purchase_features(web_events(spark, data_dir), by=["batch_id"]), features)
+    weights = (F.get("weights", place).alias(name) for place, name in enumerate(("w_clicks", "w_time", "w_prior")))
+    return history.select("batch_id", "update_count", "n_rows", "accuracy", *weights, "intercept")
+
+
 def online_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the archive, and show after each batch the answers to seven probes and how far each one moved."""
     store = ModelStore(spark, new_run_folder(spark, "response-curves"))

@@ -5,9 +5,12 @@ version is its current state, and null weights mark a reset. The table is the on
 has: a trainer that restarts, or finds a reset, goes on from whatever the table says.
 """
 
+import json
+from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from buysignal.schemas import MODEL_SNAPSHOTS
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, ConcurrentWrite
 
 # Beside each snapshot stands what caused it: a batch of a named source, or an operator's command.
-_SCHEMA = f"{MODEL_SNAPSHOTS}, source STRING, batch_id BIGINT, command_id BIGINT"
+# An operator may give any meta keys, which ``meta_json`` keeps whole.
+_SCHEMA = f"{MODEL_SNAPSHOTS}, source STRING, batch_id BIGINT, command_id BIGINT, meta_json STRING"
 
 
 class Meta(NamedTuple):
@@ -39,6 +43,7 @@ class Head:
     model: Model | None = None
     update_count: int = 0
     last_batch_id: int | None = None
+    own_version: int | None = None
 
     def has_learned(self, batch_id: int) -> bool:
         """Whether this batch of the source, or a later one, has already changed the model."""
@@ -77,7 +82,7 @@ class ModelStore:
         if not self.table.exists():
             return head
         is_own = F.col("model_id") == model_id
-        state = F.struct("weights", "intercept", "meta.update_count")
+        state = F.struct("version", "weights", "intercept", "meta.update_count")
         version, latest, last_batch_id = (
             self.table.read()
             .where(F.col("commit").isNull() | (F.col("commit") < head.next_commit))
@@ -91,7 +96,8 @@ class ModelStore:
         head = replace(head, highest_version=version or 0, last_batch_id=last_batch_id)
         if latest is None:
             return head
-        return replace(head, model=_model_of(latest.weights, latest.intercept), update_count=latest.update_count or 0)
+        model = _model_of(latest.weights, latest.intercept)
+        return replace(head, model=model, update_count=latest.update_count or 0, own_version=latest.version)
 
     def refresh(self, head: Head) -> Head:
         """The same head if nobody has written since, which takes no Spark job; else a new one."""
@@ -104,43 +110,51 @@ class ModelStore:
         meta: Meta = Meta(),
         batch_id: int | None = None,
         saved_at: datetime | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> Head:
         """Write the version that follows ``head``, dated now by default, and return the new head.
 
-        No model means a reset. Raises ``ConcurrentWrite`` if the store has changed since ``head`` was read,
-        so a model that was computed from a state that has since been reset or replaced never gets in.
+        No model means a reset, and ``notes`` are further meta keys. Raises ``ConcurrentWrite`` if this model has
+        changed since ``head`` was read, so a result computed from a state that has since been reset or replaced
+        never gets in. Writers of other models only make this one take a later place.
         """
         if model is not None and not model.is_finite:
             raise ValueError(f"refusing to publish a model that is not finite: {model}")
         self._refuse_plain_table(head.next_commit)
-        version = head.highest_version + 1
-        record = {
-            "version": version,
-            "model_id": head.model_id,
-            "saved_at": saved_at or datetime.now(timezone.utc),
-            "source": head.source,
-            "batch_id": batch_id,
-        }
+        saved_at = saved_at or datetime.now(timezone.utc)
+        record = {"model_id": head.model_id, "saved_at": saved_at, "source": head.source, "batch_id": batch_id}
         if model is not None:
             record.update(weights=[model.w_clicks, model.w_time], intercept=model.intercept, meta=meta._asdict())
-        if not self.table.write_record(record, head.next_commit):
-            raise ConcurrentWrite(f"{self.table.path} changed while {head.model_id} was being updated")
+            if notes:
+                counters = {name: value for name, value in meta._asdict().items() if value is not None}
+                record.update(meta_json=json.dumps({**notes, **counters}))
+        while not self.table.write_record(record | {"version": head.highest_version + 1}, head.next_commit):
+            seen, head = head.own_version, self.head(head.model_id, head.source)
+            if head.own_version != seen:
+                raise ConcurrentWrite(f"{head.model_id} changed in {self.table.path} while it was being updated")
         return replace(
             head,
             next_commit=head.next_commit + 1,
-            highest_version=version,
+            highest_version=head.highest_version + 1,
+            own_version=head.highest_version + 1,
             model=model,
             update_count=meta.update_count,
             last_batch_id=head.last_batch_id if batch_id is None else batch_id,
         )
 
-    def save(self, model_id: str, model: Model, meta: Meta = Meta()) -> None:
-        """Replace a model, or create it."""
-        self.publish(self.head(model_id), model, meta)
+    def save(self, model_id: str, model: Model, meta: Meta = Meta(), notes: Mapping[str, Any] | None = None) -> None:
+        """Replace a model, or create it, whatever its trainer is doing."""
+        self._overwrite(model_id, model, meta, notes)
 
     def reset(self, model_id: str) -> None:
         """Remove a model. Readers see none, and its trainer starts cold with the next batch that allows it."""
-        self.publish(self.head(model_id), None)
+        self._overwrite(model_id, None, Meta(), None)
+
+    def _overwrite(self, model_id: str, model: Model | None, meta: Meta, notes: Mapping[str, Any] | None) -> None:
+        while True:
+            with suppress(ConcurrentWrite):
+                self.publish(self.head(model_id), model, meta, notes=notes)
+                return
 
     def _refuse_plain_table(self, commit: int) -> None:
         # Spark reads either a folder's own files or its partitions, so a first commit would hide the table.

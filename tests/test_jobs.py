@@ -51,7 +51,7 @@ def test_commands_apply_once_and_never_undo_later_training(spark, tmp_path):
     store.save("old", Model())
     rows = [
         (1, at(0), "live", "save_state", "[5]", "5", "{}"),
-        (2, at(0), "live", "save_state", "[0.5, 2]", "-1", '{"update_count": 3}'),
+        (2, at(0), "live", "save_state", "[0.5, 2]", "-1", '{"update_count": 3, "by": "ops"}'),
         (3, at(0), "live", "save_state", "[", "1", "{}"),
         (4, at(0), "old", "reset", None, None, None),
         (5, at(0), "live", "ping", None, None, None),
@@ -61,7 +61,7 @@ def test_commands_apply_once_and_never_undo_later_training(spark, tmp_path):
     apply_commands(commands, store, output)
     assert rows_of(existing_models(store)) == [("live", 2, [0.5, 2.0], -1.0, 3, None, None)]
     ((_, document),) = rows_of(export_models(store, f"{output}/export"))
-    assert json.loads(document) == {"weights": [0.5, 2.0], "intercept": -1.0, "meta": {"update_count": 3}}
+    assert json.loads(document) == {"weights": [0.5, 2.0], "intercept": -1.0, "meta": {"update_count": 3, "by": "ops"}}
 
     store.save("old", Model(2.0, 2.0, 2.0))
     history = rows_of(store.snapshots())
