@@ -40,15 +40,16 @@ def write_awkward_shop(folder: Path, seed: int = 7) -> str:
         "model_snapshots": _snapshots(chance),
         "model_commands": [_command(chance, number) for number in chance.sample(range(-20, 200), 60)],
     }
-    return _write(folder, tables)
+    return write_shop(folder, tables)
 
 
 def write_empty_shop(folder: Path) -> str:
-    return _write(folder, dict.fromkeys(TABLES, []))
+    return write_shop(folder, {})
 
 
-def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
-    for name, rows in tables.items():
+def write_shop(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write all input tables; those that are not given are empty."""
+    for name, rows in (dict.fromkeys(TABLES, []) | tables).items():
         pq.write_table(arrow_table(StructType.fromDDL(TABLES[name]), rows), folder / f"{name}.parquet")
     return str(folder)
 

@@ -1,13 +1,16 @@
 import os
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from buysignal.session import BROADCAST_ROWS, CHUNK_ROWS, build_session
 from tests.awkward_shop import write_awkward_shop, write_empty_shop
-from tests.support import Run
+from tests.support import Run, physical_plan
+
+_GIVEN_SHOPS = {"sample": "sf0.01", "large": "sf0.1"}
 
 
 @pytest.fixture(scope="session")
@@ -46,24 +49,37 @@ def any_spark(request, spark, strained_spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def shops(tmp_path_factory) -> dict[str, str]:
-    """The folders of input tables that whole queries run on."""
+    """The folders of the generated tables that whole queries run on."""
     return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
         "awkward": write_awkward_shop(tmp_path_factory.mktemp("awkward")),
         "empty": write_empty_shop(tmp_path_factory.mktemp("empty")),
     }
 
 
 @pytest.fixture(scope="session")
-def started_runs(request, spark, strained_spark, shops) -> Iterator[dict]:
+def written_operators() -> Iterator[set[str]]:
+    """The operators in the plans of all Parquet writes. A job's own result only reads such a write back."""
+    seen, write = set(), DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        seen.update(re.findall(r"\b[A-Z][A-Za-z]+\b", physical_plan(writer._df)))
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield seen
+
+
+@pytest.fixture(scope="session")
+def started_runs(request, spark, strained_spark, shops, written_operators) -> Iterator[dict]:
     """Start every query that a selected test asks for. They mostly wait on Spark, so several run at once."""
     wanted = (getattr(item, "callspec", None) for item in request.session.items)
     cases = dict.fromkeys(spec.params["run"] for spec in wanted if spec and "run" in spec.params)
 
     def execute(query, shop: str) -> Run:
         session = strained_spark if shop == "awkward" else spark
-        return Run.of(query(session, shops[shop]), shops[shop])
+        folder = shops.get(shop) or os.path.join(os.environ["TEST_DATA_DIR"], _GIVEN_SHOPS[shop])
+        return Run.of(query(session, folder), folder)
 
     pool = ThreadPoolExecutor(min(6, os.cpu_count() or 1))
     yield {case: pool.submit(execute, *case) for case in cases}

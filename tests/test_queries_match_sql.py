@@ -2,6 +2,7 @@
 
 import pytest
 
+from buysignal.sources.scratch import materialize
 from tests.statements import STATEMENTS
 from tests.support import assert_same_rows, rows_of, runs
 
@@ -20,8 +21,13 @@ def test_query_matches_its_statement(run, statement):
 
 
 @runs(*STATEMENTS)
-def test_query_has_rows_and_forms_no_cross_product(run):
+def test_query_has_rows_and_forms_no_cross_product(run, written_operators):
     assert run.result.num_rows > 0
-    assert "CartesianProduct" not in run.plan
-    assert "BroadcastNestedLoopJoin" not in run.plan
-    assert "BatchEvalPython" not in run.plan
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in run.plan and operator not in written_operators
+
+
+def test_the_plans_that_jobs_write_are_seen(spark, written_operators):
+    written_operators.discard("Range")
+    materialize(spark.range(1))
+    assert "Range" in written_operators
