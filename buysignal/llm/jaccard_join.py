@@ -1,8 +1,8 @@
 """Grouping documents whose sets of word shingles are similar, exactly and without listing the pairs in a group.
 
 1. Documents with the same set are represented by one of them.
-2. Similar sets share one of their rarest tokens. Every short inverted list, of such a token, is put into the *block*
-   of its smallest document, so a similar pair has a block in common and a document is in few blocks.
+2. Similar sets share several of their rarest tokens. Every short inverted list, of such a token, is put into the
+   *block* of its smallest document, so a similar pair has a block in common and a document is in few blocks.
 3. Blocks are packed or cut into *tiles* of bounded size. A task indexes a tile and runs DivideSkip on it.
 4. Of a block that was cut, the documents that its largest component has not absorbed meet all its other parts.
 5. The links found are closed into connected components.
@@ -37,7 +37,7 @@ class Similarity:
     words: int = 5
     threshold: float = 0.8
     tile_words: int = 1_000_000
-    tile_documents: int = 1000
+    tile_documents: int = 256
 
     def __post_init__(self):
         if self.words < 1 or not 0 < self.threshold <= 1:
@@ -65,8 +65,8 @@ def similarity_classes(
         sketches = settle(_sketches(texts, similarity))
         filled = sketches.where("id IS NOT NULL AND n_shingles > 0")
         weight = F.greatest(F.max("n_words"), F.lit(similarity.tile_words // similarity.tile_documents))
-        classes = filled.groupBy(*_DIGEST).agg(F.min("id").alias("id"), weight.alias("weight"), F.first("prefix"))
-        classes = settle(classes.toDF(*_DIGEST, "id", "weight", "prefix"))
+        classes = filled.groupBy(*_DIGEST, "need").agg(F.min("id"), weight, F.first("prefix"))
+        classes = settle(classes.toDF(*_DIGEST, "need", "id", "weight", "prefix"))
         copies = filled.select(*_DIGEST, F.col("id").alias("copy")).join(classes.select(*_DIGEST, "id"), _DIGEST)
         links = _links(texts, _members(classes), similarity).union(copies.select("copy", "id"))
         labelled = sketches.select("id", "n_shingles").join(connected_components(links), "id", "left")
@@ -90,7 +90,8 @@ def drop_near_duplicates(
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    counted = texts.select("text").mapInArrow(partial(shingles.count_cells, width=similarity.words), "cell int, count long")
+    count = partial(shingles.count_cells, width=similarity.words)
+    counted = texts.select("text").mapInArrow(count, "cell int, count long")
     cells = counted.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     rarity = shingles.Rarity.from_counts(cells["cell"].to_numpy(), cells["count"].to_numpy())
     sketch = partial(shingles.sketch, width=similarity.words, threshold=similarity.fraction, rarity=rarity)
@@ -98,17 +99,28 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _members(classes: DataFrame) -> DataFrame:
-    """The ``id`` and ``weight`` of the documents in each ``block``. A list of one document makes no block."""
-    postings = classes.select(F.explode("prefix").alias("token"), "id", "weight")
+    """The ``id`` and ``weight`` of the documents in each ``block``.
+
+    A similar pair is on at least ``need`` lists together. So a document on fewer shared lists has no partner, and
+    any other may leave blocks that account for less than half of that number: the pair still meets in a third one.
+    This keeps the texts out of the many blocks that they touch by chance.
+    """
+    postings = classes.select(F.explode("prefix").alias("token"), "id")
     lists = postings.groupBy("token").agg(F.min("id").alias("block"), F.max("id").alias("last"))
     heads = settle(lists.where("block < last").drop("last"))
-    listed = postings.join(heads.hint("shuffle_hash"), "token")
-    return settle(listed.groupBy("block", "id").agg(F.max("weight").alias("weight")))
+    touched = postings.join(heads.hint("shuffle_hash"), "token").groupBy("id", "block").count()
+    documents = classes.groupBy("id").agg(F.min("need").alias("need"), F.sum("weight").alias("weight"))
+    of_document = Window.partitionBy("id")
+    so_far = F.sum("count").over(of_document.orderBy("count", F.desc("block")))
+    stays = (F.sum("count").over(of_document) >= F.col("need")) & (2 * so_far >= F.col("need"))
+    members = touched.join(documents, "id").withColumn("stays", stays).where("stays")
+    return settle(members.select("block", "id", "weight"))
 
 
 def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links to connect all that the links between similar documents connect."""
-    blocks = settle(members.groupBy("block").agg(F.sum("weight").alias("load")))
+    blocks = members.groupBy("block").agg(F.sum("weight").alias("load"), F.count("*").alias("size"))
+    blocks = settle(blocks.where("size > 1").drop("size"))
     members = members.join(blocks, "block").withColumn("parts", F.ceil(F.col("load") / similarity.tile_words))
     total, largest = blocks.agg(F.sum("load"), F.max("load")).first()
     pack_words = max(1, similarity.tile_words // _PACKS_PER_TILE)

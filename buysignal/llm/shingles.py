@@ -7,17 +7,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from buysignal.llm.texts import Texts, Words, chunks, mix, offsets_of, ranges, run_starts, segment_sums, split_words
+from buysignal.llm.texts import (
+    Texts,
+    Words,
+    chunks,
+    expand,
+    mix,
+    offsets_of,
+    ranges,
+    run_starts,
+    segment_sums,
+    split_words,
+)
 
 WORD_CELLS = 1 << 20
 SHINGLE_CELLS = 1 << 22
-SKETCH_SCHEMA = "id long, n_words long, n_shingles long, digest_a long, digest_b long, prefix array<long>"
+SKETCH_SCHEMA = "id long, n_words long, n_shingles long, digest_a long, digest_b long, need long, prefix array<long>"
 
 _SHINGLES_PER_COUNT = 2_000_000
 _LEAST_REPEATS = 3
 _RANK_BITS = 10
 _RANK_OF_ONE = 800
 _RANKS_PER_DOUBLING = 4
+_TOKENS_PER_EXTRA = 32
 
 
 class Sets(NamedTuple):
@@ -85,14 +97,12 @@ def shingle_sets(texts: Texts, width: int) -> Sets:
 def sketch(
     batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction, rarity: Rarity
 ) -> Iterator[pa.RecordBatch]:
-    """Each set's size, a 128-bit digest, and its prefix: so many rarest tokens that a similar set's has one too."""
+    """Each set's size, a 128-bit digest, and a prefix of which every similar set's prefix has ``need`` keys too."""
     for batch in batches:
         done = 0
         for texts in chunks(batch["text"]):
             words = split_words(texts, lower=True)
             sets = _sets(words, words.hashes(), width, rarity)
-            lengths = np.minimum(sets.sizes - required_overlap(sets.sizes, threshold) + 1, sets.sizes)
-            prefixes = sets.tokens[ranges(sets.offsets[:-1], lengths)].view(np.int64)
             yield pa.record_batch(
                 {
                     "id": batch["id"][done : done + texts.size],
@@ -100,7 +110,8 @@ def sketch(
                     "n_shingles": sets.sizes,
                     "digest_a": segment_sums(sets.tokens, sets.offsets, np.uint64).view(np.int64),
                     "digest_b": segment_sums(mix(sets.tokens), sets.offsets, np.uint64).view(np.int64),
-                    "prefix": pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), prefixes),
+                    "need": _extra(required_overlap(sets.sizes, threshold)),
+                    "prefix": _prefixes(sets, threshold),
                 }
             )
             done += texts.size
@@ -111,6 +122,25 @@ def required_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return -(-sizes * threshold.numerator // threshold.denominator)
 
 
+def _extra(sizes: np.ndarray) -> np.ndarray:
+    return 1 + sizes // _TOKENS_PER_EXTRA
+
+
+def _prefixes(sets: Sets, threshold: Fraction) -> pa.ListArray:
+    """The rarest tokens of each set: as many as a similar set may lack, and some extra.
+
+    A token's key includes a class of sizes, so that sets of very different sizes never share one. A set has keys for
+    its own class and for any that a larger partner could be in.
+    """
+    sizes = sets.sizes
+    lengths = np.minimum(sizes - required_overlap(sizes, threshold) + _extra(sizes), sizes)
+    own, top = (np.frexp(size)[1] // 2 for size in (sizes, sizes * threshold.denominator // threshold.numerator))
+    owner, step = expand(top - own + 1)
+    size_class = np.repeat(own[owner] + step, lengths[owner])
+    keys = sets.tokens[ranges(sets.offsets[owner], lengths[owner])].view(np.int64) ^ size_class
+    return pa.ListArray.from_arrays(offsets_of(lengths * (top - own + 1)).astype(np.int32), keys)
+
+
 def _cell(hashes: np.ndarray, cells: int) -> np.ndarray:
     return (hashes & np.uint64(cells - 1)).view(np.int64)
 
