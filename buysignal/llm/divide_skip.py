@@ -88,11 +88,12 @@ class _Index:
         starts, lengths = self.starts[entries], self.earlier[entries]
         n_long = min(required - 1, int(required / (_PROBE_COST * log2(lengths[0]) + 1)))
         short = list(zip(starts[n_long:].tolist(), (starts + lengths)[n_long:].tolist()))
-        candidates, long_keys = merge_skip(self.postings, short, required - n_long, wanted), starts[:n_long] * self.n_sets
+        candidates = merge_skip(self.postings, short, required - n_long, wanted)
+        long_keys = np.sort(starts[:n_long]) * self.n_sets
         # The first batches are small, as one link often settles all the remaining candidates.
         batch_size = 1
         while batch := list(islice(candidates, batch_size)):
             found, counts = np.array(batch).T
-            probes = np.sort(long_keys)[:, None] + found
+            probes = long_keys[:, None] + found
             yield found, counts + (self.keys[np.searchsorted(self.keys, probes)] == probes).sum(axis=0)
             batch_size = min(4 * batch_size, 1 + _PROBES_AT_ONCE // (n_long + 1))

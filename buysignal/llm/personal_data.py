@@ -197,17 +197,18 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> Data
     cues = local_table(graph.sparkSession, "pattern string, kind string, confidence double", cues)
     sizes = settle(graph.groupBy("pattern").count())
     unknown = settle(graph.join(seeds, "value", "left_anti"))
-    trusted, before = seeds, None
+    # Decimals add up exactly, so a pattern at the limit is judged the same in every run.
+    total_trust = F.sum(F.col("trust").cast("decimal(7,6)")).cast("double").alias("support")
+    confidence = (F.col("support") / (F.col("count") + bootstrap.doubt)).alias("confidence")
+    best = F.max(F.struct("confidence", "kind")).alias("best")
+    trusted, before = seeds, (0, None)
     for _ in range(bootstrap.steps):
-        # Decimals add up exactly, so a pattern at the limit is judged the same in every run.
-        support = graph.join(trusted, "value").groupBy("pattern", "kind").agg(F.sum(F.col("trust").cast("decimal(7,6)")))
-        confidence = F.col("support").cast("double") / (F.col("count") + bootstrap.doubt)
-        scored = support.toDF("pattern", "kind", "support").join(sizes, "pattern").withColumn("confidence", confidence)
-        reliable = scored.where(F.col("confidence") >= bootstrap.min_confidence).select(*cues.columns)
-        best = F.max(F.struct("confidence", "kind")).alias("best")
-        extracted = unknown.join(settle(reliable.union(cues)), "pattern").groupBy("value").agg(best)
+        support = graph.join(trusted, "value").groupBy("pattern", "kind").agg(total_trust)
+        scored = support.join(sizes, "pattern").select("pattern", "kind", confidence)
+        reliable = settle(scored.where(F.col("confidence") >= bootstrap.min_confidence).union(cues))
+        extracted = unknown.join(reliable, "pattern").groupBy("value").agg(best)
         learned = settle(extracted.select("value", "best.kind", F.col("best.confidence").alias("trust")))
-        trusted, state = seeds.union(learned), learned.agg(F.count("*"), F.sum(F.col("trust").cast("decimal(7,6)"))).first()
+        trusted, state = seeds.union(learned), learned.agg(F.count("*"), total_trust).first()
         if state == before:
             break
         before = state

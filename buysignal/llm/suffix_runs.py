@@ -233,7 +233,7 @@ def _suffixes(ids: np.ndarray, base: int, texts: Texts, length: int, hot: np.nda
     anchors, right = np.concatenate([anchors[~alone], singles]), right.astype(np.uint8)
 
     padded = np.frombuffer(bytes(reach) + texts.raw + bytes(length), np.uint8)
-    rows = np.hstack([sliding_window_view(padded, length)[anchors + reach], sliding_window_view(padded, reach)[anchors]])
+    rows = np.roll(sliding_window_view(padded, reach + length)[anchors], length, axis=1)
     rows *= _filled(left, right, length)
     routes = np.concatenate([routes[~alone], _row_hashes(rows[len(rows) - len(singles) :])])
     return Suffixes(rows, left, right, ids[owners], anchors - texts.offsets[owners] + base, routes)

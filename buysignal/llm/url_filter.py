@@ -38,9 +38,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default
     Repeated pages and repeated rules change nothing.
     """
     address = F.coalesce(column(url).cast("string"), F.lit(""))
-    located = pages.withColumns(
-        {"host": ascii_lower(F.regexp_extract(address, _URL_PARTS, 1)), "path": F.regexp_extract(address, _URL_PARTS, 2)}
-    )
+    host, path = (F.regexp_extract(address, _URL_PARTS, group) for group in (1, 2))
+    located = pages.withColumns({"host": ascii_lower(host), "path": path})
     with workspace(pages.sparkSession) as keep:
         targets = settle(located.select("host", "path").distinct())
         candidates = _tokens(targets).join(broadcast_if_small(_index(_compile(rules), targets)), "token")
@@ -90,7 +89,7 @@ def _regex(pattern: Column) -> Column:
 def _index(rules: DataFrame, targets: DataFrame) -> DataFrame:
     """Each rule under its rarest token. A rule with a token that no URL has cannot fit, and is left out."""
     options = settle(rules.withColumn("token", F.explode("tokens")).drop("tokens"))
-    wanted = broadcast_if_small(options.select("token").distinct())
+    wanted = broadcast_if_small(settle(options.select("token").distinct()))
     frequencies = settle(_tokens(targets).select("token").join(wanted, "token").groupBy("token").count())
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token"))
     rule_columns = options.drop("token").columns

@@ -19,7 +19,8 @@ CLASHING = (
     *("size", "doc", "copy", "place", "token", "count", "label", "Score", "kept", "spans", "shard", "a.b", "c`d"),
 )
 
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x", "Ünï çödé 😀 字\u00a0nbsp\u2003em", "nul\x00 byte \x00\x00", "a\n\nb\n\nb\n"]
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x"]
+ODD_TEXTS += ["Ünï çödé 😀 字\u00a0nbsp\u2003em", "nul\x00 byte \x00\x00", "a\n\nb\n\nb\n"]
 
 
 def sample_folder() -> str:

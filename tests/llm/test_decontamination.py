@@ -31,11 +31,13 @@ def test_the_search_finds_every_occurrence(texts, item_texts, window):
 def test_odd_rows_match_brute_force_in_one_pass_and_in_several(spark, pass_bytes):
     rng = random.Random(0)
     item = prose(rng, 25).split()
-    items = [(10, " ".join(item)), (9, " ".join(item[5:18])), (9, "Short, ITEM"), (None, "no id here"), (3, None), (4, "!")]
+    items = [(10, " ".join(item)), (9, " ".join(item[5:18])), (9, "Short, ITEM")]
+    items += [(None, "no id here"), (3, None), (4, "!")]
     texts = [*ODD_TEXTS, " ".join(item[:9]), item[9], "-".join(item).upper(), "short item short-item", "no id here"]
     texts += [prose(rng, 250_000) + " " + " ".join(item[-10:]), texts[-1]]
     found = find_contamination(documents(spark, texts), local_table(spark, ITEMS, items * 2), pass_bytes=pass_bytes)
-    for row, (n_words, spans, ids) in zip(found.orderBy("doc_id").collect(), brute_force.contamination(texts, items, 10)):
+    expected = brute_force.contamination(texts, items, 10)
+    for row, (n_words, spans, ids) in zip(found.orderBy("doc_id").collect(), expected, strict=True):
         assert (row.n_words, list(map(tuple, row.hit_spans)), row.item_ids) == (n_words, spans, ids)
         assert (row.n_hit, row.contaminated) == (sum(end - start for start, end in spans), bool(spans))
 

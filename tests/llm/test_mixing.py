@@ -63,7 +63,8 @@ def test_partitioning_and_broadcast_do_not_change_the_mix(strained_spark, mix):
 
 
 def test_blocks_and_documents_hold_the_words_taken(docs, mix):
-    blocks, taken = mixed_blocks(docs, mix).collect(), {r.doc_id: r.taken for r in words_taken(mix).collect() if r.taken}
+    blocks = mixed_blocks(docs, mix).collect()
+    taken = {row.doc_id: row.taken for row in words_taken(mix).collect() if row.taken}
     in_blocks = Counter(token for block in blocks for token in block.tokens)
     assert in_blocks == Counter(word for row in mixed_documents(docs, mix).collect() for word in row.text.split())
     assert Counter(int(token.split(".")[0]) for token in in_blocks.elements()) == taken and max(in_blocks.values()) == 2

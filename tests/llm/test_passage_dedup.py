@@ -21,7 +21,8 @@ NO_HOT_ANCHORS = np.zeros(0, np.uint64)
 
 def exchange(tasks: list[dict], length: int, n_buckets: int, hot: np.ndarray) -> tuple[dict, Counter]:
     """Both ends of the exchange without Spark: the removed spans by document, and the run bytes by bucket."""
-    batches = [pa.record_batch([pa.array(t, pa.int64()), pa.array(t.values(), pa.string())], ["id", "text"]) for t in tasks]
+    schema = pa.schema({"id": pa.int64(), "text": pa.string()})
+    batches = [pa.record_batch([list(task), list(task.values())], schema=schema) for task in tasks]
     written = [run for batch in batches for run in suffix_runs.write_runs([batch], length, n_buckets, hot)]
     places, load = {key: set() for task in tasks for key in task}, Counter()
     for bucket in range(n_buckets):
@@ -75,7 +76,8 @@ def test_hot_anchors_are_spread_without_changing_the_result():
 def test_odd_long_and_copied_texts_match_brute_force(spark):
     rng = random.Random(1)
     long, short = prose(rng, 60_000), prose(rng, 40)
-    texts = [*ODD_TEXTS, long, short * 2, "<" + short[:49] + ">", "[" + short[5:55] + "]", short, "é" * 99, "x" + "é" * 25]
+    texts = [*ODD_TEXTS, long, short * 2, "<" + short[:49] + ">", "[" + short[5:55] + "]", short]
+    texts += ["é" * 99, "x" + "é" * 25]
     texts += [long[2**17 - 30 : 2**17 + 30] + "|" + long[-50:], "a" * 200_000, "b" + "a" * 60]
     ids = [key * 10**15 - 5 for key in range(len(texts))]
     cut = by_id(remove_repeated_passages(documents(spark, texts, ids), bucket_bytes=100_000, probe_share=1.0))

@@ -48,7 +48,8 @@ def test_contexts_of_seeds_find_unseen_identifiers_step_by_step(spark):
 
 
 def test_given_seeds_teach_a_new_kind(spark):
-    seeds = local_table(spark, "value string, kind string", [*((f"P{n}", "passport") for n in range(10000, 10020)), (None, "x")])
+    known = [(f"P{n}", "passport") for n in range(10000, 10020)]
+    seeds = local_table(spark, "value string, kind string", [*known, (None, "x")])
     docs = documents(spark, [f"passport no P{n}" for n in range(10000, 10022)])
     found = spans_in(find_personal_data(docs, seeds=seeds).collect(), learned=True)
     assert list(found.values()) == [[("passport", 12, 18)]] * 22

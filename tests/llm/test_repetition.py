@@ -38,7 +38,8 @@ def test_verdicts_at_and_beyond_each_limit(spark):
         parts = [f"{passage} s{n} {passage}" for n, passage in enumerate(passages)]
         return " ".join([*parts, *(f"f{i}" for i in range(total - 2 * sum(repeats) - len(repeats)))])
 
-    cases = {text(20): (False, True), text(19): (True, False), text(100, 15): (False, True), text(99, 15): (True, False)}
+    cases = {text(20): (False, True), text(19): (True, False)}
+    cases |= {text(100, 15): (False, True), text(99, 15): (True, False)}
     cases |= {text(50, 5, 5): (False, True), text(49, 5, 5): (False, False)}
     cases |= {text(2000, 200): (False, True), text(2000, 201): (False, False)}
     judged = apply_quality_rules(documents(spark, list(cases))).collect()

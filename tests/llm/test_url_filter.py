@@ -7,7 +7,8 @@ from tests.llm import brute_force
 from tests.llm.support import assert_keeps_columns, by_id, sample_folder, sample_rows, with_clashing_columns
 
 URLS = [
-    *(None, "", "example.org/es/", "://", "http://", "http:///es/", "HTTP://WWW.Example.ORG/es/1", "x://example.org/ES/"),
+    *(None, "", "example.org/es/", "://", "http://", "http:///es/"),
+    *("HTTP://WWW.Example.ORG/es/1", "x://example.org/ES/"),
     *("http://example.org", "http://example.org/", "http://example.org?/es/", "http://example.org#/es/"),
     *("http://example.org/en/1", "http://example.org/en/19?x", "http://example.org/en/2", "http://badexample.org/es/"),
     *("http://example.org:80/es/", "http://example.org.evil.com/es/", "http://.org/", "http://org/", "http://xorg/"),
@@ -51,8 +52,9 @@ def test_wildcards_edges_nulls_and_ties(spark):
 
 def test_a_rule_is_filed_under_its_rarest_closed_token(spark):
     targets = local_table(spark, "host string, path string", [("a.org", "/en/1"), ("b.org", "/en/1"), ("c.org", "/1")])
-    rules = local_table(spark, RULE_SCHEMA, [("org", "/en/1", "block", 0), ("a.org", "/", "block", 0), ("z.org", "", "", 0)])
-    assert {row.rule: row.token for row in _index(_compile(rules), targets).collect()} == {"org/en/1": "en", "a.org/": "a"}
+    rules = [(host, path, "block", 0) for host, path in [("org", "/en/1"), ("a.org", "/"), ("z.org", "")]]
+    index = _index(_compile(local_table(spark, RULE_SCHEMA, rules)), targets)
+    assert {row.rule: row.token for row in index.collect()} == {"org/en/1": "en", "a.org/": "a"}
 
 
 @pytest.mark.parametrize("urls, rules", [([], SITE_RULES), (["http://a.org/"], [])])
