@@ -64,10 +64,13 @@ class Learning:
         weights, intercept = self.descend(model[:-1], model.intercept, gradient[:-1], gradient.g_intercept)
         return Model(*weights, intercept)
 
-    def descend(self, weights: Sequence, intercept: float, gradient: Sequence, g_intercept: float) -> tuple[list, float]:
+    def descend(
+        self, weights: Sequence[float], intercept: float, gradient: Sequence[float], g_intercept: float
+    ) -> tuple[list[float], float]:
         """The same step for any number of features: the new weights and the new intercept."""
         rate, l2 = self.learning_rate, self.l2
-        return [w - rate * (g + l2 * w) for w, g in zip(weights, gradient, strict=True)], intercept - rate * g_intercept
+        stepped = [weight - rate * (slope + l2 * weight) for weight, slope in zip(weights, gradient, strict=True)]
+        return stepped, intercept - rate * g_intercept
 
 
 @dataclass(frozen=True)

@@ -92,7 +92,9 @@ class LiveSessionScores(MergedTable):
         model_id: str = LIVE_MODEL,
         compact_every: int = COMPACT_EVERY,
     ):
-        self.table = KeyedTable(spark, output, _SESSION_SCORES, SESSION_WINDOW, compact_every, summarise=_latest_windows)
+        self.table = KeyedTable(
+            spark, output, _SESSION_SCORES, SESSION_WINDOW, compact_every, summarise=_latest_windows
+        )
         self._store, self._model_id = store, model_id
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -135,5 +135,6 @@ def test_online_learning_on_any_features_equals_a_plain_loop(spark, from_zeros):
             assert row.accuracy is None and np.abs(gradient(0, learned)).max() < 1e-5
         else:
             assert row.accuracy == pytest.approx(np.mean(((x @ model > 0) == labels)[batches == row.batch_id]))
-            assert learned == pytest.approx(model - 0.05 * (gradient(row.batch_id, model) + 0.01 * model * [1, 1, 1, 0]))
+            penalty = 0.01 * model * [1, 1, 1, 0]
+            assert learned == pytest.approx(model - 0.05 * (gradient(row.batch_id, model) + penalty))
         model = learned
