@@ -51,7 +51,9 @@ def repeated_spans(
     hot = counts.orderBy(F.desc("count"), "route").limit(most_hot).toArrow()["route"].to_numpy().view(np.uint64)
 
     write = partial(suffix_runs.write_runs, length=length, n_buckets=n_buckets, hot=hot)
-    runs = texts.mapInArrow(write, suffix_runs.RUN_SCHEMA).repartitionById(n_buckets, "bucket")
+    # What a task sends where depends on the order of its rows, and a task that is run again must send the same.
+    ordered = texts.sortWithinPartitions("id", "text")
+    runs = ordered.mapInArrow(write, suffix_runs.RUN_SCHEMA).repartitionById(n_buckets, "bucket")
     return settle(runs.mapInArrow(partial(suffix_runs.read_repeats, length=length), "id long, start long, end long"))
 
 
