@@ -11,6 +11,7 @@ texts to be identified are scored inside the tasks, and all other words by a joi
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +55,12 @@ def train_language_model(
         raise ValueError(f"there are more than {max_languages} languages")
     languages = [row.lang for row in sorted(volumes, key=lambda row: (-row.total, row.lang))]
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
-    words = counts.select("word", number.alias("lang"), F.lit(0).alias("size"), "count")
-    grams = _grams(words.drop("size"), longest_gram).groupBy("gram", "lang", "size").agg(F.sum("count").alias("count"))
-    return LanguageModel(languages, longest_gram, settle(_gains(words).drop("size")), settle(_gains(settle(grams))))
+    words = counts.select("word", number.alias("lang"), "count")
+    gram = F.explode(F.concat(*(_grams(size) for size in range(1, longest_gram + 1))))
+    grams = settle(words.select(gram.alias("gram"), "lang", "count").groupBy("gram", "lang").agg(_total("count")))
+    word_gains = _gains(words.withColumn("size", F.lit(0))).drop("size")
+    gram_gains = _gains(grams.withColumn("size", F.length("gram")))
+    return LanguageModel(languages, longest_gram, settle(word_gains), settle(gram_gains))
 
 
 def identify_languages(
@@ -106,7 +110,11 @@ def _decide(summed: DataFrame, languages: list[str]) -> DataFrame:
 
 def _exact(gain: Column) -> Column:
     """Rounded to a multiple of 2**-16, so that sums are the same in any order."""
-    return F.round(gain * 65536) / 65536
+    return F.rint(gain * 65536) / 65536
+
+
+def _total(name: str) -> Column:
+    return F.sum(name).alias(name)
 
 
 def _gains(counts: DataFrame) -> DataFrame:
@@ -117,41 +125,41 @@ def _gains(counts: DataFrame) -> DataFrame:
     return scaled.withColumn("gain", _exact(F.log(F.col("count") * F.col("scale")))).drop("count", "scale")
 
 
-def _grams(words: DataFrame, longest: int) -> DataFrame:
-    """Each row once for every n-gram of its word, with spaces marking where the word starts and ends."""
-    sized = words.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(longest))))
-    spaced = F.when(F.col("size") == 1, F.col("word")).otherwise(F.concat(F.lit(" "), "word", F.lit(" ")))
+def _grams(size: int) -> Column:
+    """The n-grams of ``word``. Beyond single letters, spaces mark where the word starts and ends."""
+    spaced = F.col("word") if size == 1 else F.concat(F.lit(" "), "word", F.lit(" "))
     # Matching one code point at a time keeps the search from starting inside a surrogate pair.
-    pattern = F.format_string("(?s)(?=(.{%d})).", "size")
-    return sized.withColumn("gram", F.explode(F.regexp_extract_all(spaced, pattern, 1)))
+    return F.regexp_extract_all(spaced, F.lit(f"(?=(.{{{size}}}))."), 1)
 
 
 def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
     """The gains of each word: its own if it is known, else the mean over its longest n-grams that are."""
-    unseen = _grams(words.join(model.words, "word", "left_anti"), model.longest_gram)
-    # A long word would be copied for each of its n-grams, so they travel under its digest.
-    digest = F.unhex(F.md5("word")).alias("digest")
-    n_grams = F.length("word") + F.when(F.col("size") == 1, 0).otherwise(3 - F.col("size"))
-    sums = (
-        unseen.select(digest, "size", "gram")
-        .join(model.grams, ["gram", "size"])
-        .groupBy("digest", "size", "lang")
-        .agg(F.sum("gain").alias("gain"))
-        .withColumn("longest", F.max("size").over(Window.partitionBy("digest")))
-        .where("size = longest")
-    )
-    backed_off = words.select("word", digest).join(sums, "digest").withColumn("gain", _exact(F.col("gain") / n_grams))
-    return words.join(model.words, "word").unionByName(backed_off.select("word", "lang", "gain"))
-
-
-def _frequent_words(vocabulary: DataFrame, gains: DataFrame, most: int, n_languages: int) -> tuple[pa.Array, np.ndarray]:
+    gains = words.join(model.words, "word")
+    # A long word would be copied for each of its n-grams, so they travel under a number.
+    unscored = words.join(model.words, "word", "left_anti").withColumn("number", F.monotonically_increasing_id())
+    for size in range(model.longest_gram, 0, -1):
+        unscored = settle(unscored)
+        if unscored.isEmpty():
+            break
+        grams = unscored.select("number", F.explode(_grams(size)).alias("gram"))
+        known = grams.join(model.grams.where(F.col("size") == size), "gram")
+        sums = settle(known.groupBy("number", "lang").agg(_total("gain")))
+        mean = _exact(F.col("gain") / F.size(_grams(size))).alias("gain")
+        gains = gains.unionByName(unscored.join(sums, "number").select("word", "lang", mean))
+        unscored = unscored.join(sums, "number", "left_anti")
+    return gains
+
+
+def _frequent_words(words: DataFrame, gains: DataFrame, most: int, n_languages: int) -> tuple[pa.Array, np.ndarray]:
     """Up to ``most`` short and frequent words, and their gains by language and word."""
-    top = vocabulary.where(F.length("word") <= _LONGEST_FREQUENT_WORD).orderBy(F.desc("count"), "word").limit(most)
-    entries = gains.join(F.broadcast(top.select("word")), "word").toArrow()
-    words = entries["word"].combine_chunks().dictionary_encode()
-    table = np.zeros((n_languages, len(words.dictionary)))
-    table[entries["lang"].to_numpy(), words.indices.to_numpy()] = entries["gain"].to_numpy()
-    return words.dictionary, table
+    short = words.where(F.length("word") <= _LONGEST_FREQUENT_WORD).withColumn("band", F.floor(8 * F.log2("count")))
+    bands = sorted(short.groupBy("band").count().collect(), reverse=True)
+    fitting = [band for (band, _), total in zip(bands, accumulate(size for _, size in bands)) if total <= most]
+    entries = gains.join(F.broadcast(short.where(F.col("band").isin(fitting)).select("word")), "word").toArrow()
+    frequent = entries["word"].combine_chunks().dictionary_encode()
+    table = np.zeros((n_languages, len(frequent.dictionary)))
+    table[entries["lang"].to_numpy(), frequent.indices.to_numpy()] = entries["gain"].to_numpy()
+    return frequent.dictionary, table
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -159,7 +167,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     counted = docs.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
         _count_words, "lang string, word string, count long"
     )
-    return counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    return counted.groupBy("lang", "word").agg(_total("count"))
 
 
 def _letter_words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
