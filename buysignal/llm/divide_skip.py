@@ -23,21 +23,26 @@ def link_similar(sets: Sets, labels: np.ndarray, sides: np.ndarray, threshold: F
     Sets are compared if their ``sides`` add up to zero: all with all for 0, and 1 only with -1. Each set searches
     the smaller ones and skips those that have its label already, so a group of near copies takes linear work.
     """
-    order = np.argsort(sets.sizes, kind="stable")
-    sizes, labels, sides = sets.sizes[order], labels[order], sides[order]
-    index = _Index(sets.tokens[ranges(sets.offsets[order], sizes)], sizes)
-    required = required_overlap(sizes, threshold)
-    for query in np.flatnonzero((segment_sums(index.earlier > 0, index.offsets) >= required) & (sizes > 0)):
-        eligible = (sizes[:query] >= required[query]) & (sides[:query] == -sides[query])
+    index = _Index(sets, sides, threshold)
+    labels = labels[index.order]
+    for query, eligible in index.queries():
         wanted = bytearray(eligible & (labels[:query] != labels[query]))
-        for found, overlaps in index.search(query, int(required[query]), wanted):
-            unions = sizes[query] + sizes[found] - overlaps
-            linked = found[overlaps * threshold.denominator >= unions * threshold.numerator]
-            if len(linked):
-                joined = np.append(labels[linked], labels[query])
-                labels[np.isin(labels, joined)] = joined.min()
-                wanted[:] = bytes(eligible & (labels[:query] != labels[query]))
-    return labels[np.argsort(order)]
+        for linked in index.search(query, wanted):
+            joined = np.append(labels[linked], labels[query])
+            labels[np.isin(labels, joined)] = joined.min()
+            wanted[:] = bytes(eligible & (labels[:query] != labels[query]))
+    return labels[np.argsort(index.order)]
+
+
+def count_similar(sets: Sets, copies: np.ndarray, sides: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """For each set, the ``copies`` of the similar sets that it is compared with; on side 0 also its own others."""
+    index, counts = _Index(sets, sides, threshold), np.where((sides == 0) & (sets.sizes > 0), copies - 1, 0)
+    for query, eligible in index.queries():
+        for linked in index.search(query, bytearray(eligible)):
+            own, partners = index.order[query], index.order[linked]
+            counts[own] += copies[partners].sum()
+            counts[partners] += copies[own]
+    return counts
 
 
 def merge_skip(postings: memoryview, lists: list[tuple[int, int]], need: int, wanted: bytearray) -> Iterator[tuple]:
@@ -67,33 +72,45 @@ def merge_skip(postings: memoryview, lists: list[tuple[int, int]], need: int, wa
 
 
 class _Index:
-    """Inverted lists of set numbers. Each token of each set knows its list, and how many smaller sets are on it."""
+    """Inverted lists of the sets, numbered by size. Each token of a set knows the earlier part of its list."""
 
-    def __init__(self, tokens: np.ndarray, sizes: np.ndarray):
-        self.n_sets, self.offsets = len(sizes), offsets_of(sizes)
-        by_token = np.argsort(tokens, kind="stable")
-        owners, places = np.repeat(np.arange(len(sizes)), sizes)[by_token], np.arange(len(tokens))
+    def __init__(self, sets: Sets, sides: np.ndarray, threshold: Fraction):
+        self.order, self.threshold = np.argsort(sets.sizes, kind="stable"), threshold
+        self.sizes, self.sides = sets.sizes[self.order], sides[self.order]
+        self.required, self.offsets = required_overlap(self.sizes, threshold), offsets_of(self.sizes)
+        tokens = sets.tokens[ranges(sets.offsets[self.order], self.sizes)]
+        by_token, places = np.argsort(tokens, kind="stable"), np.arange(len(tokens))
+        owners = np.repeat(np.arange(len(self.sizes)), self.sizes)[by_token]
         list_starts = np.maximum.accumulate(np.where(run_starts(tokens[by_token]), places, 0))
-        self.postings, self.keys = memoryview(owners), list_starts * self.n_sets + owners
+        self.postings, self.keys = memoryview(owners), list_starts * len(self.sizes) + owners
         self.starts, self.earlier = np.empty_like(places), np.empty_like(places)
         self.starts[by_token], self.earlier[by_token] = list_starts, places - list_starts
 
-    def search(self, query: int, required: int, wanted: bytearray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of earlier sets with their exact overlaps; among them every wanted one that reaches ``required``."""
+    def queries(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with enough tokens that earlier sets have, and which of those it is to be compared with."""
+        shared = segment_sums(self.earlier > 0, self.offsets)
+        for query in np.flatnonzero((shared >= self.required) & (self.sizes > 0)):
+            yield query, (self.sizes[:query] >= self.required[query]) & (self.sides[:query] == -self.sides[query])
+
+    def search(self, query: int, wanted: bytearray) -> Iterator[np.ndarray]:
+        """The wanted earlier sets that are similar enough, in batches: merge the short lists, probe the long ones."""
         if 1 not in wanted:
             return
         entries = np.arange(self.offsets[query], self.offsets[query + 1])
         entries = entries[self.earlier[entries] > 0]
         entries = entries[np.argsort(-self.earlier[entries])]
-        starts, lengths = self.starts[entries], self.earlier[entries]
+        starts, lengths, required = self.starts[entries], self.earlier[entries], int(self.required[query])
         n_long = min(required - 1, int(required / (_PROBE_COST * log2(lengths[0]) + 1)))
         short = list(zip(starts[n_long:].tolist(), (starts + lengths)[n_long:].tolist()))
         candidates = merge_skip(self.postings, short, required - n_long, wanted)
-        long_keys = np.sort(starts[:n_long]) * self.n_sets
+        long_keys = np.sort(starts[:n_long]) * len(self.sizes)
         # The first batches are small, as one link often settles all the remaining candidates.
         batch_size = 1
         while batch := list(islice(candidates, batch_size)):
             found, counts = np.array(batch).T
             probes = long_keys[:, None] + found
-            yield found, counts + (self.keys[np.searchsorted(self.keys, probes)] == probes).sum(axis=0)
+            overlaps = counts + (self.keys[np.searchsorted(self.keys, probes)] == probes).sum(axis=0)
+            unions = self.sizes[query] + self.sizes[found] - overlaps
+            if len(linked := found[overlaps * self.threshold.denominator >= unions * self.threshold.numerator]):
+                yield linked
             batch_size = min(4 * batch_size, 1 + _PROBES_AT_ONCE // (n_long + 1))

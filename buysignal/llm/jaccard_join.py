@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from buysignal.llm import shingles
 from buysignal.llm.components import connected_components
 from buysignal.llm.divide_skip import link_similar
 from buysignal.llm.frames import column, settle, shuffle_partitions, workspace
-from buysignal.llm.texts import chunks, offsets_of
 
 _DIGEST = ["n_shingles", "digest_a", "digest_b"]
 _PACKS_PER_TILE = 4
@@ -175,10 +173,8 @@ def _search(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> Data
     width, threshold = similarity.words, similarity.fraction
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        parts = [shingles.shingle_sets(part, width) for part in chunks(tile["text"].combine_chunks())]
-        tokens, sizes = (np.concatenate(arrays) for arrays in zip(*((part.tokens, part.sizes) for part in parts)))
         before = tile["label"].to_numpy()
-        after = link_similar(shingles.Sets(tokens, offsets_of(sizes)), before, tile["side"].to_numpy(), threshold)
+        after = link_similar(shingles.sets_of(tile["text"], width), before, tile["side"].to_numpy(), threshold)
         return pa.table({"one": before[before != after], "other": after[before != after]})
 
     return settle(seated.groupBy("tile").applyInArrow(link_tile, "one long, other long"))

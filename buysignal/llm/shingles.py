@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 
 from buysignal.llm.texts import (
-    Texts,
     Words,
     chunks,
     expand,
@@ -88,10 +87,11 @@ def count_cells(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
     yield pa.record_batch({"cell": cells.astype(np.int32), "count": table[cells]})
 
 
-def shingle_sets(texts: Texts, width: int) -> Sets:
+def sets_of(texts: pa.ChunkedArray, width: int) -> Sets:
     """The distinct shingles of each text. A text of fewer words than ``width``, but not none, is one shingle."""
-    words = split_words(texts, lower=True)
-    return _sets(words, words.hashes(), width, None)
+    split = (split_words(part, lower=True) for part in chunks(texts.combine_chunks()))
+    parts = [_sets(words, words.hashes(), width, None) for words in split]
+    return Sets(np.concatenate([part.tokens for part in parts]), offsets_of(np.concatenate([p.sizes for p in parts])))
 
 
 def sketch(

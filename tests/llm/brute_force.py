@@ -104,7 +104,7 @@ def components(nodes: list[int], links: list[tuple[int, int]]) -> dict[int, int]
     return label
 
 
-def similarity_classes(texts: dict[int, str | None], width: int, threshold: Fraction) -> dict[int, tuple[int, int]]:
+def similar_pairs(texts: dict[int, str | None], width: int, threshold: Fraction) -> tuple[dict[int, set], list]:
     sets = {}
     for key, text in texts.items():
         split = tuple(words(lower(text or "")))
@@ -114,7 +114,12 @@ def similarity_classes(texts: dict[int, str | None], width: int, threshold: Frac
         small, large = sorted((len(one), len(other)))
         return 0 < threshold * large <= small and len(one & other) >= threshold * len(one | other)
 
-    label = components(list(sets), [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])])
+    return sets, [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])]
+
+
+def similarity_classes(texts: dict[int, str | None], width: int, threshold: Fraction) -> dict[int, tuple[int, int]]:
+    sets, links = similar_pairs(texts, width, threshold)
+    label = components(list(sets), links)
     return {key: (len(sets[key]), label[key]) for key in sets}
 
 

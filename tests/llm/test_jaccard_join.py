@@ -3,6 +3,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,8 +11,9 @@ from hypothesis import strategies as st
 from buysignal.llm.components import connected_components
 from buysignal.llm.divide_skip import link_similar, merge_skip
 from buysignal.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
+from buysignal.llm.link_counts import count_links
 from buysignal.llm.queries import near_duplicate_classes
-from buysignal.llm.shingles import shingle_sets
+from buysignal.llm.shingles import sets_of
 from buysignal.llm.texts import offsets_of
 from buysignal.sources.tables import local_table
 from tests.llm import brute_force, support
@@ -51,7 +53,7 @@ def test_merge_skip_counts_like_a_counter(lists, need, unwanted):
     st.sampled_from([Fraction(1, 3), Fraction(4, 5), Fraction(1)]),
 )
 def test_a_tile_is_linked_like_all_pairs(texts, width, threshold):
-    sets = shingle_sets(support.one_chunk(texts), width)
+    sets = sets_of(pa.chunked_array([texts], pa.string()), width)
     labels = link_similar(sets, np.arange(len(texts)), np.zeros(len(texts), int), threshold)
     expected = brute_force.similarity_classes(dict(enumerate(texts)), width, threshold)
     assert dict(enumerate(zip(sets.sizes, labels))) == expected
@@ -67,6 +69,15 @@ def test_components_match_all_pairs_however_blocks_are_cut(spark, similarity):
     assert classes_of(similarity_classes(documents(spark, texts), similarity)) == expected
 
 
+def test_links_are_counted_once_however_components_are_cut(spark):
+    texts, similarity = [*families(0), *ODD_TEXTS, *ODD_TEXTS], Similarity(3, 0.85, 4000, 16)
+    texts_by_id = dict(enumerate(texts))
+    links = Counter(key for link in brute_force.similar_pairs(texts_by_id, 3, similarity.fraction)[1] for key in link)
+    counted = count_links(documents(spark, [*texts, "x", "again", "again"], [*texts_by_id, None, -1, -1]), similarity)
+    expected = [*((key, links[key]) for key in texts_by_id), (None, 0), (-1, 1), (-1, 1)]
+    assert Counter((row.doc_id, row.n_links) for row in counted.collect()) == Counter(expected)
+
+
 def test_a_tie_with_the_threshold_links_and_very_long_texts_are_whole(spark):
     numbers, long = [f"w{n}" for n in range(12)], " ".join(f"v{n}" for n in range(200_000))
     texts = [" ".join(numbers[:11]), " ".join(numbers), " ".join(numbers[:9]), long, "a " + long, long[:1_200_000]]
@@ -91,7 +102,7 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_empty_table(spark):
-    assert similarity_classes(documents(spark, [])).collect() == []
+    assert similarity_classes(documents(spark, [])).collect() == count_links(documents(spark, [])).collect() == []
 
 
 def test_the_named_query_matches_all_pairs(spark):
