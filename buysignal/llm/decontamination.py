@@ -55,7 +55,7 @@ def find_contamination(
     A null text has no words, so it neither hits nor is hit. An item with a null id hits but is not listed. Rows
     that repeat an item id count as one item, and repeated documents get the same result.
 
-    The benchmark is measured first, and reaches the driver and the tasks in parts of about ``pass_bytes``. A larger
+    The benchmark is measured first, and is sent to the tasks in parts of about ``pass_bytes``. A larger
     one takes one pass over the documents for each part.
     """
     items = benchmark.select(column(item_key).cast("string").alias("id"), column(item_text).alias("text"))

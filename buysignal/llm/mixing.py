@@ -3,7 +3,7 @@
 The words of each source are packed end to end into blocks. Every output shard draws how many blocks it takes from
 each source. A source serves its draws in the order of a pseudorandom permutation of its block numbers, with a new
 permutation for each epoch, and the blocks are then joined in by number. Documents are never sorted by source, and
-only the table of sources visits the driver.
+only the table of sources is collected.
 """
 
 import math
@@ -35,7 +35,7 @@ def named_weights(weights: dict[str | None, float], others: float = 0.0) -> Weig
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to mix. ``max_sources`` guards the driver against a column that is not a source: more is an error."""
+    """What to mix. ``max_sources`` guards against collecting a column that is not a source: more is an error."""
 
     weights: Weights
     volume: float = 1.0

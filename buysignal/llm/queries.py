@@ -105,7 +105,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
     )
     grown = shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard")
-    return assign_shards(docs, SHARDS).select(*docs.columns, F.lit("key").alias("law"), "shard", "slot", grown)
+    sharded = assign_shards(docs, SHARDS, content=["text_crc32"])
+    return sharded.select(*docs.columns, F.lit("key").alias("law"), "shard", "slot", grown)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

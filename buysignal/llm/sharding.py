@@ -4,6 +4,8 @@ A row's shard depends only on its key and the number of shards, and there is no
 ``n + 1`` shards moves one row in ``n + 1``, each of them into the new shard.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +42,20 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump_hash(F.xxhash64(key), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", bucket_bits: int = 12) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, *, key: str = "doc_id", content: Sequence[str] = (), bucket_bits: int = 12
+) -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place in its shard, gapless from 0 in a fixed pseudorandom order.
 
-    Rows with the same key, null included, share a shard and get consecutive slots in no stated order. No other
-    column is read. A shard is numbered in ``2 ** bucket_bits`` independent pieces; the result does not depend on it.
+    Rows with the same key, null included, share a shard. The ``content`` columns order them and spread them over it;
+    rows that agree in those too get consecutive slots. No other column is read. A shard is numbered in
+    ``2 ** bucket_bits`` independent pieces, on which the result does not depend.
     """
     payload = rows.drop("shard", "slot")
     keyed = rows.select(
         F.struct(*map(column, payload.columns)).alias("row"),
         shard_of(column(key), shards).alias("shard"),
-        F.xxhash64(column(key), F.lit("slot")).alias("order"),
+        F.xxhash64(column(key), *map(column, content), F.lit("slot")).alias("order"),
     ).withColumn("bucket", hash_bucket(F.col("order"), bucket_bits))
     few = shards * 2**bucket_bits <= broadcast_rows(rows.sparkSession)
     numbered = with_offsets(keyed, "shard", "bucket", ["order"], F.lit(1), few_buckets=few)

@@ -40,6 +40,13 @@ def test_odd_rows_get_gapless_slots_whatever_the_buckets(any_spark):
     assert_gapless(fine)
 
 
+def test_rows_of_a_hot_key_are_spread_over_their_shard_by_content(spark):
+    docs = documents(spark, [str(number) for number in range(200)], [None] * 100 + list(range(100)))
+    rows = assign_shards(docs, 1, content=["text"]).collect()
+    assert set(rows) == set(assign_shards(docs.coalesce(1), 1, content=["text"]).collect())
+    assert 30 < sum(row.doc_id is None and row.slot < 100 for row in rows) < 70
+
+
 def test_other_columns_empty_table_and_files(spark, tmp_path):
     support.assert_keeps_columns(assign_shards(support.with_clashing_columns(documents(spark, ["a"])), 2), ("shard",))
     assert assign_shards(documents(spark, []), 2).collect() == []
