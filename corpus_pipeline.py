@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``shard`` and ``slot``. Rows with the same id, null included, share a shard and have slots of their own."""
-    return assign_shards(docs, SHARDS)
+    return assign_shards(docs, SHARDS, content=["text"])
 
 
 STAGES = [
