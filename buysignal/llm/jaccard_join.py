@@ -23,6 +23,7 @@ from buysignal.llm.frames import column, settle, shuffle_partitions, workspace
 
 _DIGEST = ["n_shingles", "digest_a", "digest_b"]
 _PACKS_PER_TILE = 4
+_BITMAP_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -169,7 +170,9 @@ def _search(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> Data
     seats = placed.toDF("id", "tile", "label", "side").groupBy("id")
     seats = settle(seats.agg(F.collect_set(F.struct("tile", "label", "side")).alias("seats")))
     # Repeated rows would all land in the same tiles, so only one of them is sent.
-    seated = texts.join(seats, "id").dropDuplicates(["id", "text"]).select("text", F.inline("seats"))
+    seated = _likely_among(texts, seats).join(seats, "id").dropDuplicates(["id", "text"])
+    # A tile is few bytes but much work, so the partitions are not left to be merged by size.
+    tiles = seated.select("text", F.inline("seats")).repartition(shuffle_partitions(texts.sparkSession), "tile")
     width, threshold = similarity.words, similarity.fraction
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -177,4 +180,12 @@ def _search(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> Data
         after = link_similar(shingles.sets_of(tile["text"], width), before, tile["side"].to_numpy(), threshold)
         return pa.table({"one": before[before != after], "other": after[before != after]})
 
-    return settle(seated.groupBy("tile").applyInArrow(link_tile, "one long, other long"))
+    return settle(tiles.groupBy("tile").applyInArrow(link_tile, "one long, other long"))
+
+
+def _likely_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts with wanted ids and a few others, picked before any shuffle by a bitmap of fixed size."""
+    word = F.pmod(F.shiftright(F.xxhash64("id"), 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(id) & 63))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return texts.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
