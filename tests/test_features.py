@@ -42,7 +42,7 @@ def test_a_late_purchase_makes_a_piece_of_its_own(spark):
 
 
 def test_session_features_take_one_shuffle_over_three_columns(spark, shops):
-    plan = physical_plan(session_features(read_parquet(spark, f"{shops['sample']}/web_events.parquet", WEB_EVENTS)))
+    plan = physical_plan(session_features(read_parquet(spark, f"{shops['awkward']}/web_events.parquet", WEB_EVENTS)))
     assert plan.count("Exchange") == 1 and "partial_" in plan
     assert "ReadSchema: struct<action:string,session_id:string,event_time:timestamp>" in plan
     assert "PushedFilters: [IsNotNull(event_time)]" in plan
