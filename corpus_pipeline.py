@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All
 but the last return the columns that they were given. Columns other than ``doc_id``, ``text``, ``source`` and
 ``n_chars`` pass through unread, and an empty table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <input folder> <output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from buysignal.llm.jaccard_join import Similarity, drop_near_duplicates
 from buysignal.llm.mixing import mixed_documents, plan_mix
 from buysignal.llm.quality import keep_good, train_quality_model
 from buysignal.llm.queries import SHARDS, TRAINING_MIX, read_corpus_table
-from buysignal.llm.sharding import assign_shards
+from buysignal.llm.sharding import assign_shards, write_shards
+from buysignal.session import build_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
