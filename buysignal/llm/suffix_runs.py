@@ -22,7 +22,7 @@ MAX_LENGTH = 128
 
 _PIECE_BYTES = 1 << 17
 _PLACE_BITS = np.uint64(24)
-_SUFFIXES_PER_SORT = 400_000
+_SUFFIXES_PER_SORT = 250_000
 _HEAD = np.dtype([("lcp", "u1"), ("left", "u1"), ("right", "u1"), ("n_places", "<u4"), ("doc", "<i8")])
 _PLACE = np.dtype("<u4")
 
