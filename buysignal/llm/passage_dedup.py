@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buysignal.llm import suffix_runs
-from buysignal.llm.frames import column, settle, shuffle_partitions, spare_name, with_fields
+from buysignal.llm.frames import broadcast_if_small, column, settle, shuffle_partitions, spare_name, with_fields
 from buysignal.llm.texts import chunks, offsets_of, segment_sums, span_lists, unite_spans
 
 _CUT = "kept binary, removed_spans array<struct<start: long, end: long>>"
@@ -22,25 +22,20 @@ _LEAST_SIGHTINGS = 8
 
 
 def repeated_spans(
-    docs: DataFrame,
-    *,
-    length: int = 50,
-    key: str = "doc_id",
-    text: str = "text",
-    bucket_bytes: int = 4 * 2**20,
-    probe_share: float = 1 / 128,
+    texts: DataFrame, *, length: int = 50, bucket_bytes: int = 4 * 2**20, probe_share: float = 1 / 128
 ) -> DataFrame:
-    """Rows of ``id``, ``start`` and ``end``: byte ranges, which may overlap, of the passages to remove.
+    """Rows of ``id``, ``variant``, ``start`` and ``end``: byte ranges, which may overlap, of the passages to remove.
 
+    ``texts`` has an ``id``, a ``text`` and a ``variant``: any number that tells the different texts of one id apart.
     A bucket merges the suffixes of about ``bucket_bytes`` of text, in some fifty times as much memory.
     ``probe_share`` of the documents are read beforehand to find anchors that would overfill a bucket. Neither
     setting changes the bytes that are covered.
     """
     if not 2 <= length <= suffix_runs.MAX_LENGTH:
         raise ValueError(f"length must be between 2 and {suffix_runs.MAX_LENGTH}")
-    texts = docs.select(column(key).cast("long").alias("id"), column(text).alias("text")).dropna()
+    texts = texts.select("id", "variant", "text").dropna()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(shuffle_partitions(docs.sparkSession), -(-size // bucket_bytes))
+    n_buckets = max(shuffle_partitions(texts.sparkSession), -(-size // bucket_bytes))
 
     most_hot = _HOT_ANCHORS_PER_BUCKET * n_buckets
     crowded = max(_LEAST_SIGHTINGS, size * suffix_runs.suffixes_per_byte(length) * probe_share / most_hot)
@@ -54,7 +49,7 @@ def repeated_spans(
     # What a task sends where depends on the order of its rows, and a task that is run again must send the same.
     ordered = texts.sortWithinPartitions("id", "text")
     runs = ordered.mapInArrow(write, suffix_runs.RUN_SCHEMA).repartitionById(n_buckets, "bucket")
-    return settle(runs.mapInArrow(partial(suffix_runs.read_repeats, length=length), "id long, start long, end long"))
+    return settle(runs.mapInArrow(partial(suffix_runs.read_repeats, length=length), suffix_runs.SPAN_SCHEMA))
 
 
 def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -64,16 +59,22 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     judged on the input. So the first occurrence stays, and so do repeats within one document. A cut may fall inside
     a character; ``make_valid_utf8`` turns ``kept`` back into text. ``options`` are those of ``repeated_spans``.
 
-    A null text is empty. A row with a null id takes no part and keeps its text. Rows that share an id are one
-    document: none is earlier than another, and each loses the byte ranges found for any of them.
+    A null text is empty. A row with a null id takes no part and keeps its text. Among rows that share an id none is
+    earlier than another, and each is judged on its own text.
     """
-    spans = repeated_spans(docs, key=key, text=text, **options)
-    owner, packed = spare_name(docs, "owner"), spare_name(docs, "packed")
+    owner, variant, packed = (spare_name(docs, name) for name in ("owner", "variant", "packed"))
+    owned, content = docs.withColumn(owner, column(key).cast("long")), column(text).cast("string")
+    # Only a repeated id needs a hash as its variant. The zeros of all others take no room in the compressed runs.
+    repeated = settle(owned.groupBy(owner).agg(F.count("*").alias(variant)).where(F.col(variant) > 1))
+    marked = owned.join(broadcast_if_small(repeated), owner, "left")
+    named = marked.withColumn(variant, F.when(F.col(variant).isNull(), 0).otherwise(F.xxhash64(content)))
+    spans = repeated_spans(named.select(owner, variant, content).toDF("id", "variant", "text"), **options)
     # A document's spans come from all buckets, so there is nothing to gain by grouping them before the shuffle.
-    per_doc = spans.repartition("id").groupBy("id").agg(F.collect_list(F.shiftleft("start", 32) + F.col("end")))
-    joined = docs.join(per_doc.toDF(owner, packed), column(key).cast("long") == F.col(owner), "left")
+    by_text = spans.repartition("id", "variant").groupBy("id", "variant")
+    per_text = by_text.agg(F.collect_list(F.shiftleft("start", 32) + F.col("end")))
+    joined = named.join(per_text.toDF(owner, variant, packed), [owner, variant], "left")
     cut = F.arrow_udf(_cut, _CUT).asNondeterministic()
-    return with_fields(joined, cut(column(text).cast("string"), packed)).drop(owner, packed)
+    return with_fields(joined, cut(content, packed)).drop(owner, variant, packed)
 
 
 def _cut(all_texts: pa.Array, all_spans: pa.Array) -> pa.Array:

@@ -4,6 +4,8 @@ A *window* is a string of ``length`` bytes of one text. Its *anchor* is the plac
 by hash, so equal windows have their anchors at the same offset, and neighbouring windows mostly share one. Only the
 suffixes that start at anchors are sorted. Each is cut to the bytes its windows need and carries those to its left,
 which makes a row: ``length`` bytes from the anchor, then the bytes before the anchor, both padded with zeros.
+
+Texts come with an ``id``, which says what is earlier, and a ``variant``, which tells the texts of one id apart.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,6 +19,7 @@ from buysignal.llm.string_merge import adjacent_lcps, merge_runs, restore_prefix
 from buysignal.llm.texts import Texts, chunks, eight_byte_loads, mix, offsets_of, ranges, run_starts, unite_spans
 
 RUN_SCHEMA = "bucket int, heads binary, places binary, tails binary, spans binary"
+SPAN_SCHEMA = "id long, variant long, start long, end long"
 ANCHOR_BYTES = 14
 MAX_LENGTH = 128
 
@@ -24,16 +27,17 @@ _PIECE_BYTES = 1 << 17
 _PLACE_BITS = np.uint64(24)
 _SUFFIXES_PER_SORT = 250_000
 _HEAD = np.dtype([("lcp", "u1"), ("left", "u1"), ("right", "u1"), ("n_places", "<u4"), ("doc", "<i8")])
-_PLACE = np.dtype("<u4")
+_PLACE = np.dtype([("anchor", "<u4"), ("variant", "<i8")])
 
 
 class Suffixes(NamedTuple):
-    """Rows with their ``left`` and ``right`` lengths, document, anchor place, and the hash that picks a bucket."""
+    """Rows with their ``left`` and ``right`` lengths, text, anchor place, and the hash that picks a bucket."""
 
     rows: np.ndarray
     left: np.ndarray
     right: np.ndarray
     docs: np.ndarray
+    variants: np.ndarray
     places: np.ndarray
     routes: np.ndarray
 
@@ -62,19 +66,21 @@ def write_runs(
     for suffixes in _gather(batches, length, hot):
         buckets = (suffixes.routes % np.uint64(n_buckets)).astype(np.int32)
         order = sorted_order(suffixes.rows, buckets)
-        rows, left, right, docs, places, buckets = (values[order] for values in (*suffixes[:-1], buckets))
+        rows, left, right, docs, variants, anchors, buckets = (values[order] for values in (*suffixes[:-1], buckets))
         del suffixes
         lcps = np.where(run_starts(buckets), 0, adjacent_lcps(rows))
         new = (lcps < rows.shape[1]) | run_starts(left) | run_starts(right)
         firsts, group = np.flatnonzero(new), np.cumsum(new) - 1
         smallest = np.minimum.reduceat(docs, firsts)
         later = docs > smallest[group]
-        spans = np.stack(unite_spans(docs[later], (places - left)[later], (places + right)[later]))
+        spans = _united(docs[later], variants[later], (anchors - left)[later], (anchors + right)[later])
 
         heads = np.empty(len(firsts), _HEAD)
         heads["lcp"], heads["left"], heads["right"] = lcps[firsts], left[firsts], right[firsts]
         heads["n_places"], heads["doc"] = np.bincount(group[~later]), smallest
-        places, place_offsets = places[~later].astype(_PLACE), offsets_of(heads["n_places"])
+        place_offsets = offsets_of(heads["n_places"])
+        places = np.empty(place_offsets[-1], _PLACE)
+        places["anchor"], places["variant"] = anchors[~later], variants[~later]
         bounds = np.append(np.flatnonzero(run_starts(buckets[firsts])), len(firsts))
         runs = [
             {
@@ -95,10 +101,10 @@ def read_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     runs = [run for batch in batches for run in batch.to_pylist()]
     if not runs:
         return
-    found = [_unpack(run["spans"], np.dtype("<i8")).reshape(3, -1) for run in runs if run["spans"]]
+    found = [_unpack(run["spans"], np.dtype("<i8")).reshape(4, -1) for run in runs if run["spans"]]
     heads = [_unpack(run["heads"], _HEAD) for run in runs]
     run_offsets, heads = offsets_of([len(part) for part in heads]), np.concatenate(heads)
-    places = np.concatenate([_unpack(run["places"], _PLACE) for run in runs]).astype(np.int64)
+    places = np.concatenate([_unpack(run["places"], _PLACE) for run in runs])
     rows, lcps = np.zeros((len(heads), length + _reach(length)), np.uint8), heads["lcp"].astype(np.int32)
     rows[_stored(heads, length)] = np.concatenate([_unpack(run["tails"], np.dtype("u1")) for run in runs])
     restore_prefixes(rows, lcps)
@@ -106,10 +112,20 @@ def read_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     order, lcps = merge_runs(rows, lcps, run_offsets)
     repeated, nearest, farthest = _repeated_windows(rows, heads, order, lcps, length)
     counts = heads["n_places"][repeated].astype(np.int64)
-    anchors = places[ranges(offsets_of(heads["n_places"])[repeated], counts)]
+    places = places[ranges(offsets_of(heads["n_places"])[repeated], counts)]
+    anchors = places["anchor"].astype(np.int64)
     docs, nearest, farthest = (np.repeat(values, counts) for values in (heads["doc"][repeated], nearest, farthest))
-    found.append(np.stack(unite_spans(docs, anchors - farthest, anchors - nearest + length)))
-    yield pa.record_batch(list(np.concatenate(found, axis=1)), ["id", "start", "end"])
+    found.append(_united(docs, places["variant"], anchors - farthest, anchors - nearest + length))
+    yield pa.record_batch(list(np.concatenate(found, axis=1)), ["id", "variant", "start", "end"])
+
+
+def _united(docs: np.ndarray, variants: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The maximal spans of each text, as the four columns of ``SPAN_SCHEMA``."""
+    order = np.lexsort((variants, docs))
+    docs, variants = docs[order], variants[order]
+    first = run_starts(docs) | run_starts(variants)
+    texts, starts, ends = unite_spans(np.cumsum(first) - 1, starts[order], ends[order])
+    return np.stack([docs[first][texts], variants[first][texts], starts, ends])
 
 
 def _repeated_windows(
@@ -184,8 +200,8 @@ def _gather(batches: Iterable[pa.RecordBatch], length: int, hot: np.ndarray) ->
         parts.clear()
         return portion
 
-    for ids, base, texts in _pieces(batches, length):
-        parts.append(_suffixes(ids, base, texts, length, hot))
+    for names, base, texts in _pieces(batches, length):
+        parts.append(_suffixes(names, base, texts, length, hot))
         waiting += len(parts[-1].rows)
         if waiting >= _SUFFIXES_PER_SORT:
             waiting = 0
@@ -195,17 +211,17 @@ def _gather(batches: Iterable[pa.RecordBatch], length: int, hot: np.ndarray) ->
 
 
 def _pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, int, Texts]]:
-    """Small groups of texts with their ids. A long text comes in pieces that overlap, with each piece's start."""
+    """Small groups of texts with their ids and variants. A long text comes in overlapping pieces, and their starts."""
     for batch in batches:
-        ids = batch["id"].to_numpy()
+        names = np.stack([batch["id"].to_numpy(), batch["variant"].to_numpy()])
         for texts in chunks(batch["text"], _PIECE_BYTES):
             for base in range(0, len(texts.raw) - length + 1, _PIECE_BYTES):
                 raw = texts.raw[base : base + _PIECE_BYTES + length - 1]
-                yield ids[: texts.size], base, Texts(raw, np.clip(texts.offsets - base, 0, len(raw)))
-            ids = ids[texts.size :]
+                yield names[:, : texts.size], base, Texts(raw, np.clip(texts.offsets - base, 0, len(raw)))
+            names = names[:, texts.size :]
 
 
-def _suffixes(ids: np.ndarray, base: int, texts: Texts, length: int, hot: np.ndarray) -> Suffixes:
+def _suffixes(names: np.ndarray, base: int, texts: Texts, length: int, hot: np.ndarray) -> Suffixes:
     """One row for each run of windows with the same anchor.
 
     All rows of an anchor meet in one bucket. So the windows of a ``hot`` anchor each become a row of their own
@@ -236,7 +252,7 @@ def _suffixes(ids: np.ndarray, base: int, texts: Texts, length: int, hot: np.nda
     rows = np.roll(sliding_window_view(padded, reach + length)[anchors], length, axis=1)
     rows *= _filled(left, right, length)
     routes = np.concatenate([routes[~alone], _row_hashes(rows[len(rows) - len(singles) :])])
-    return Suffixes(rows, left, right, ids[owners], anchors - texts.offsets[owners] + base, routes)
+    return Suffixes(rows, left, right, *names[:, owners], anchors - texts.offsets[owners] + base, routes)
 
 
 def _anchor_keys(raw: bytes, size: int, choices: int) -> np.ndarray:

@@ -19,10 +19,14 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 NO_HOT_ANCHORS = np.zeros(0, np.uint64)
 
 
+def batch_of(texts: dict) -> pa.RecordBatch:
+    schema = pa.schema({"id": pa.int64(), "variant": pa.int64(), "text": pa.string()})
+    return pa.record_batch([list(texts), [0] * len(texts), list(texts.values())], schema=schema)
+
+
 def exchange(tasks: list[dict], length: int, n_buckets: int, hot: np.ndarray) -> tuple[dict, Counter]:
     """Both ends of the exchange without Spark: the removed spans by document, and the run bytes by bucket."""
-    schema = pa.schema({"id": pa.int64(), "text": pa.string()})
-    batches = [pa.record_batch([list(task), list(task.values())], schema=schema) for task in tasks]
+    batches = map(batch_of, tasks)
     written = [run for batch in batches for run in suffix_runs.write_runs([batch], length, n_buckets, hot)]
     places, load = {key: set() for task in tasks for key in task}, Counter()
     for bucket in range(n_buckets):
@@ -65,8 +69,7 @@ def test_hot_anchors_are_spread_without_changing_the_result():
     rng = random.Random(0)
     passage = prose(rng, 14)
     texts = {key: prose(rng, 3) + passage + prose(rng, 3) for key in range(1500)}
-    batch = pa.record_batch({"id": list(texts), "text": list(texts.values())})
-    (counts,) = suffix_runs.count_anchors([batch], 50)
+    (counts,) = suffix_runs.count_anchors([batch_of(texts)], 50)
     hot = counts["route"].to_numpy()[counts["count"].to_numpy() > 50].view(np.uint64)
     (plain, plain_load), (spread, spread_load) = (exchange([texts], 50, 32, h) for h in (NO_HOT_ANCHORS, hot))
     assert plain == spread == expected_spans(texts, 50)
@@ -91,7 +94,21 @@ def test_null_and_repeated_ids_and_other_columns(spark):
     cut = remove_repeated_passages(docs)
     support.assert_keeps_columns(cut, replaced=("kept",))
     kept = Counter((row.doc_id, bytes(row.kept).decode()) for row in cut.collect())
-    assert kept == {(1, text): 2, (None, text): 1, (2, ""): 2}
+    assert kept == {(1, text): 2, (None, text): 1, (2, ""): 1, (2, "short"): 1}
+
+
+def test_rows_that_share_an_id_are_each_judged_on_their_own_text(any_spark):
+    rng = random.Random(3)
+    passages = [prose(rng, 14) for _ in range(25)]
+    rows = [(rng.randrange(8), prose(rng, rng.randrange(9)) + "".join(rng.sample(passages, 2))) for _ in range(40)]
+    rows += [rows[0], (rows[1][0], None)]
+    ids, texts = zip(*rows)
+    cut = remove_repeated_passages(documents(any_spark, texts, ids)).collect()
+    assert Counter((row.doc_id, row.text) for row in cut) == Counter(rows)
+    for row in cut:
+        earlier = {number: text for number, (key, text) in enumerate(rows) if key < row.doc_id}
+        expected = brute_force.without_repeats(earlier | {len(rows): row.text}, 50)[len(rows)]
+        assert (bytes(row.kept), list(map(tuple, row.removed_spans))) == expected
 
 
 def test_empty_table_and_bad_length(spark):
