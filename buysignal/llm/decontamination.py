@@ -2,10 +2,11 @@
 
 The patterns are the windows of the benchmark items. A shift table, indexed by the block of words that ends at the
 cursor, says how far the cursor may jump before any window could end. Where it says zero, the block's hash names a
-bucket of windows, and those are compared word by word. Documents are never shuffled.
+bucket of windows, and those are compared word by word. The search shuffles no documents.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buysignal.llm.frames import column, settle, spare_name, text_function, with_fields
+from buysignal.llm.frames import column, settle, spare_name, text_digest, text_function, with_fields, workspace
 from buysignal.llm.texts import (
     ASCII_NON_ALPHANUMERIC,
     Texts,
@@ -56,21 +57,24 @@ def find_contamination(
     that repeat an item id count as one item, and repeated documents get the same result.
 
     The benchmark is measured first, and is sent to the tasks in parts of about ``pass_bytes``. A larger
-    one takes one pass over the documents for each part.
+    one takes one pass over the documents for each part. Those passes write only their hits, which are joined to
+    the documents once.
     """
     items = benchmark.select(column(item_key).cast("string").alias("id"), column(item_text).alias("text"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "id", "text")))).first()[0] or 0
     passes = max(1, -(-size // pass_bytes))
-    name, rows = spare_name(docs, "found"), docs
-    for number in range(passes):
+
+    def search(number: int) -> Column:
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).distinct().toArrow()
-        found = text_function(_Searcher(part, window).search, _FOUND)(column(text))
-        if number:
-            rows = settle(rows)
-            latest = spare_name(rows, "latest")
-            rows = rows.withColumn(latest, found).withColumn(name, _combined(F.col(name), F.col(latest))).drop(latest)
-        else:
-            rows = rows.withColumn(name, found)
+        return text_function(_Searcher(part, window).search, _FOUND)(column(text))
+
+    name, digest, further = (spare_name(docs, name) for name in ("found", "digest", "further"))
+    rows = docs.withColumn(name, search(0))
+    if passes > 1:
+        hits = _hits(docs, text_digest(column(text)), map(search, range(1, passes))).toDF(digest, further)
+        joined = rows.withColumn(digest, text_digest(column(text))).join(hits, digest, "left")
+        combined = F.when(F.col(further).isNull(), F.col(name)).otherwise(_combined(F.col(further), F.col(name)))
+        rows = joined.withColumn(name, combined).drop(digest, further)
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     result = with_fields(rows, F.col(name)).drop(name).withColumn("n_hit", n_hit)
     return result.withColumn("contaminated", F.col("n_hit") > 0)
@@ -82,8 +86,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "tex
     return find_contamination(packed, benchmark, **options).where(~F.col("contaminated")).select("row.*")
 
 
+def _hits(docs: DataFrame, digest: Column, searches: Iterator[Column]) -> DataFrame:
+    """For the ``digest`` of each text that any search hits, all their findings. Copies of a text share one row."""
+    with workspace(docs.sparkSession) as keep:
+        found = (docs.select(digest.alias("digest"), search.alias("found")) for search in searches)
+        passes = [settle(rows.where("size(found.hit_spans) > 0").distinct()) for rows in found]
+        lists = (F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in ("hit_spans", "item_ids"))
+        return keep(reduce(DataFrame.union, passes).groupBy("digest").agg(F.struct(*lists).alias("found")))
+
+
 def _combined(earlier: Column, later: Column) -> Column:
-    """The findings of two passes as one."""
+    """Two findings as one. The spans and items of either may overlap and be in any order."""
 
     def extend(spans: Column, span: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))

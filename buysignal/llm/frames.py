@@ -86,6 +86,11 @@ def text_function(compute: Callable[[Texts], dict[str, pa.Array]], schema: str)
     return lambda text: function(text.cast("string"))
 
 
+def text_digest(text: Column) -> Column:
+    """Stands for a text in shuffles."""
+    return F.struct(F.xxhash64(text).alias("hash"), F.crc32(text).alias("crc"), F.octet_length(text).alias("size"))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z lower-cased and every other character unchanged."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

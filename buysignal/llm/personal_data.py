@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buysignal.llm.frames import column, settle, spare_name, workspace
+from buysignal.llm.frames import column, settle, spare_name, text_digest, workspace
 from buysignal.sources.tables import local_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -83,7 +83,7 @@ def find_personal_data(
         per_text = keep(spans.groupBy("digest").agg(listed.alias("spans")))
 
     digest, found = spare_name(docs, "digest"), spare_name(docs, "found")
-    joined = docs.withColumn(digest, _digest(content)).join(per_text.toDF(digest, found), digest, "left")
+    joined = docs.withColumn(digest, text_digest(content)).join(per_text.toDF(digest, found), digest, "left")
     return joined.withColumn("spans", F.coalesce(found, F.array())).drop(digest, found)
 
 
@@ -105,11 +105,6 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.transform(F.array(F.split(text, "")), rewrite)[0]).otherwise(text)
 
 
-def _digest(text: Column) -> Column:
-    """Stands for a text in shuffles."""
-    return F.struct(F.xxhash64(text).alias("hash"), F.crc32(text).alias("crc"), F.octet_length(text).alias("size"))
-
-
 def _mentions(texts: DataFrame) -> DataFrame:
     """Each valid match of a format and each identifier-like token, once per distinct text, with place and context.
 
@@ -143,7 +138,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     found = (
         texts.withColumn("has_digit", any_digit)
         .where(has_digit | possible["email"])
-        .select(_digest(text).alias("digest"), F.flatten(F.array_compact(F.array(*scans))).alias("matches"))
+        .select(text_digest(text).alias("digest"), F.flatten(F.array_compact(F.array(*scans))).alias("matches"))
         .select("digest", F.inline_outer("matches"))
         .dropna(subset="kind")
         .distinct()

@@ -42,6 +42,16 @@ def test_odd_rows_match_brute_force_in_one_pass_and_in_several(spark, pass_bytes
         assert (row.n_hit, row.contaminated) == (sum(end - start for start, end in spans), bool(spans))
 
 
+def test_further_passes_keep_their_hits_and_no_copy_of_the_documents(any_spark):
+    benchmark = local_table(any_spark, ITEMS, [(number, f"leak {number}") for number in range(12)])
+    texts = [" ".join(f"leak {number}" for number in range(12))] * 3 + ["clean", None]
+    docs = support.with_clashing_columns(documents(any_spark, texts, [1, 1, None, 2, 3]))
+    found = find_contamination(docs, benchmark, pass_bytes=30)
+    support.assert_keeps_columns(found)
+    assert sorted((row.n_hit, len(row.item_ids)) for row in found.collect()) == [(0, 0)] * 2 + [(24, 12)] * 3
+    assert any_spark.read.parquet(*found.inputFiles()).count() == 1
+
+
 def test_empty_tables_and_other_columns(spark):
     benchmark = local_table(spark, ITEMS, [(1, "leak")])
     docs = support.with_clashing_columns(documents(spark, ["a leak", "clean", None], [1, None, 3]))
