@@ -40,6 +40,14 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         yield lambda rows: settle(rows, folder)
 
 
+def settle_each(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn and settle each result. A step's tables are discarded once the next one has settled."""
+    if not steps:
+        return rows
+    with workspace(rows.sparkSession) as keep:
+        return keep(steps[-1](settle_each(rows, steps[:-1])))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

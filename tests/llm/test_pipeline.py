@@ -1,11 +1,13 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
-from buysignal.llm.frames import settle
+from buysignal.llm.frames import settle, settle_each
 from buysignal.llm.queries import read_corpus_table
 from buysignal.sources.tables import local_table
 from tests.llm import brute_force, support
@@ -56,6 +58,18 @@ def test_run_gives_the_result_of_the_stages(spark, kept):
     assert unordered(corpus_pipeline.run(spark, sample_folder()).collect()) == unordered(kept["sharding"])
 
 
+def test_a_step_frees_the_table_that_it_read(spark):
+    files = []
+
+    def step(rows):
+        assert not any(file.exists() for file in files)
+        files.extend(Path(urlparse(name).path) for name in rows.inputFiles())
+        return rows.union(rows)
+
+    assert settle_each(spark.range(1), [step] * 4).count() == 16
+    assert files and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     rows = [(key, text, None, None, None) for key, text in enumerate(ODD_TEXTS)]
