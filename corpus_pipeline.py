@@ -8,12 +8,13 @@ but the last return the columns that they were given. Columns other than ``doc_i
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buysignal.llm.decontamination import drop_contaminated
-from buysignal.llm.frames import settle
+from buysignal.llm.frames import settle_each
 from buysignal.llm.jaccard_join import Similarity, drop_near_duplicates
 from buysignal.llm.mixing import mixed_documents, plan_mix
 from buysignal.llm.quality import keep_good, train_quality_model
@@ -71,11 +72,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet and reading it back for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents, writing each result as Parquet and reading it back for the next.
+
+    The shared folder holds the results of at most two stages at a time.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return settle_each(read_corpus_table(spark, sf_dir, "documents"), steps)
 
 
 def main() -> None:
