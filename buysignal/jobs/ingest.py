@@ -1,6 +1,7 @@
 """Ingest: posted events go to the event log if they are valid, and to the quarantine if not."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from buysignal.operators.validation import check_posts
 from buysignal.operators.wire import decode_events, event_message
 from buysignal.schemas import ACTIONS
-from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, unseen
-from buysignal.sources.scratch import materialize, scratch_scope
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, append_either, unseen
+from buysignal.sources.scratch import materialize
 from buysignal.sources.topic import publish_messages
 
 _EVENT_LOG = "request_id BIGINT, appended_at TIMESTAMP, value STRING"
@@ -41,15 +42,9 @@ class Ingest:
     def append(self, posts: DataFrame) -> None:
         """Route the posts whose ``request_id`` has not been seen, now or in any earlier call."""
         checked = check_posts(unseen(posts, "request_id", self.log, self.quarantine), **self._rules)
-        text = F.when(F.col("accepted"), event_message(checked)).otherwise(F.col("body"))
-        with scratch_scope():
-            routed = materialize(checked.select("request_id", "received_at", "accepted", "errors", text.alias("text")))
-            messages = routed.where("accepted").withColumnsRenamed({"received_at": "appended_at", "text": "value"})
-            if self._topic:
-                publish_messages(messages, self._topic)
-            self.log.append(messages)
-            rejects = routed.where("NOT accepted").withColumnsRenamed({"text": "body", "errors": "reason"})
-            self.quarantine.append(rejects)
+        stored = {"appended_at": F.col("received_at"), "value": event_message(checked), "reason": F.col("errors")}
+        publish = partial(publish_messages, location=self._topic) if self._topic else None
+        append_either(checked.withColumns(stored), F.col("accepted"), self.log, self.quarantine, publish)
 
     def events(self) -> DataFrame:
         """The log read back: ``request_id`` and the decoded fields of each accepted request."""

@@ -8,9 +8,9 @@ from buysignal.operators.scoring import answer, score_features, with_current_mod
 from buysignal.operators.snapshots import current_model
 from buysignal.operators.validation import check_requests, request_reason
 from buysignal.schemas import LIVE_MODEL, SESSION_FEATURES
-from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, unseen
+from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, append_either, unseen
 from buysignal.sources.model_store import ModelStore
-from buysignal.sources.scratch import materialize, scratch_scope
+from buysignal.sources.scratch import scratch_scope
 
 _ANSWERS = "request_id BIGINT, model_ready BOOLEAN, version BIGINT, purchase_probability DOUBLE"
 _INVALID = "request_id BIGINT, model_id STRING, clicks_in_session STRING, time_on_page STRING, reason STRING"
@@ -35,10 +35,8 @@ class Serving:
         """Answer the requests whose ``request_id`` has not been seen, with the store as it is now."""
         fresh = unseen(requests.drop("session_id"), "request_id", self.answers, self.invalid)
         with scratch_scope():
-            checked = materialize(check_requests(fresh))
-            valid = checked.where("valid").select("request_id", "requested_at", "model_id", "clicks", "seconds")
-            self.answers.append(answer(self._with_model(valid, self._store.snapshots())))
-            self.invalid.append(checked.where("NOT valid").withColumn("reason", request_reason()))
+            answered = answer(self._with_model(check_requests(fresh), self._store.snapshots()))
+            append_either(answered.withColumn("reason", request_reason()), F.col("valid"), self.answers, self.invalid)
 
     def outcomes(self) -> DataFrame:
         """Every request from both folders, with ``valid`` and, if it was, its answer."""

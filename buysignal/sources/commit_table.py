@@ -8,16 +8,16 @@ own streaming checkpoints, this needs a file system with atomic renames.
 import io
 import logging
 from collections.abc import Callable, Container, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from buysignal.sources.filesystem import FileSystem
-from buysignal.sources.tables import arrow_table, local_table
+from buysignal.sources.tables import arrow_table, local_table, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -89,9 +89,7 @@ class CommitTable:
 
     def write_record(self, record: dict[str, Any], commit: int) -> bool:
         """Like ``write``, for a single row that is at hand and not worth a job on the cluster."""
-        content = io.BytesIO()
-        pq.write_table(arrow_table(self.schema, [record]), content)
-        return self._commit(commit, lambda folder: self._fs.write_bytes(f"{folder}/row.parquet", content.getvalue()))
+        return self._commit(commit, partial(self._write_records, [record]))
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Add the rows as the next commit and return its number."""
@@ -100,6 +98,13 @@ class CommitTable:
             raise ConcurrentWrite(f"{self.path} is being written by another job")
         return commit
 
+    def append_files(self, folder: str) -> None:
+        """Move a folder of Parquet files in as the next commit, without reading it. A missing one holds no rows."""
+        self._fs.make_folder(self.path)
+        fill = partial(self._fs.move, folder) if self._fs.exists(folder) else partial(self._write_records, [])
+        if not self._commit(self.next_commit(), fill):
+            raise ConcurrentWrite(f"{self.path} is being written by another job")
+
     def compact(self) -> None:
         """Copy the commits since the last compaction into one folder, which ``read`` then uses in their place."""
         if commits := self._numbers_after(self._compacted_through()):
@@ -115,6 +120,11 @@ class CommitTable:
                 self.compact()
         return created
 
+    def _write_records(self, records: list[dict[str, Any]], folder: str) -> None:
+        content = io.BytesIO()
+        pq.write_table(arrow_table(self.schema, records), content)
+        self._fs.write_bytes(f"{folder}/row.parquet", content.getvalue())
+
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit={commit}"
 
@@ -145,6 +155,39 @@ class CommitTable:
         return rows
 
 
+def append_either(
+    rows: DataFrame,
+    condition: Column,
+    chosen: CommitTable,
+    others: CommitTable,
+    before_commit: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Append each row to ``chosen`` if the condition holds and else to ``others``, computing and writing it once.
+
+    Both tables must lie on one file system. Their files also have the other table's columns, all null.
+    ``before_commit`` is given the chosen rows when they are written but not yet visible.
+    """
+    is_chosen = condition.eqNullSafe(True)
+
+    def stored(field: StructField) -> Column:
+        wanted = F.when(is_chosen, field.name in chosen.schema.names).otherwise(field.name in others.schema.names)
+        return F.when(wanted, F.col(field.name).cast(field.dataType)).alias(field.name)
+
+    fields = {field.name: field for field in (*chosen.schema, *others.schema)}
+    routed = rows.select(*map(stored, fields.values()), is_chosen.alias("chosen"))
+    filesystem = FileSystem(chosen.spark, chosen.path)
+    staging = filesystem.temporary_folder(f"{chosen.path.rpartition('/')[0] or '.'}/_staging")
+    chosen_part, other_part = (f"{staging.path}/rows/chosen={value}" for value in ("true", "false"))
+    try:
+        routed.write.partitionBy("chosen").parquet(f"{staging.path}/rows")
+        if before_commit and filesystem.exists(chosen_part):
+            before_commit(read_parquet(chosen.spark, chosen_part, chosen.schema))
+        chosen.append_files(chosen_part)
+        others.append_files(other_part)
+    finally:
+        staging.discard()
+
+
 def unseen(rows: DataFrame, id_column: str, *tables: CommitTable) -> DataFrame:
     """One row per id that none of the tables holds yet, however long ago it was written there.
 

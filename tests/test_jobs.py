@@ -31,6 +31,13 @@ def test_ingest_routes_each_request_once(spark, tmp_path):
     assert rows_of(spark.read.text(str(tmp_path / "topic"))) == [(_MESSAGE,)] * 3
 
 
+def test_ingest_leaves_only_readable_commits_and_keeps_accepted_bodies_out_of_the_log(spark, tmp_path):
+    Ingest(spark, str(tmp_path)).append(local_table(spark, INGEST_REQUESTS, [(1, at(0), _BODY)]))
+    assert rows_of(spark.read.parquet(str(tmp_path / "events")), "value", "body") == [(_MESSAGE, None)]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).isEmpty()
+    assert not list(tmp_path.glob("_staging/*"))
+
+
 def test_serving_without_a_store_falls_back_and_sets_bad_requests_aside(spark, tmp_path):
     serving = Serving(spark, ModelStore(spark, str(tmp_path / "missing")), str(tmp_path / "out"))
     for _ in range(2):
