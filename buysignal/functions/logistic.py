@@ -1,5 +1,6 @@
 """Logistic regression as column expressions."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -21,6 +22,12 @@ def margin(model: Any, clicks: str = "clicks_in_session", seconds: str = "time_o
     return F.nanvl(intercept + w_clicks * x_clicks + w_time * x_time, intercept + shrunk_terms / _SHRINK)
 
 
+def linear_score(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
+    """The log-odds of a model over any feature columns; null if a feature is."""
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, weights, strict=True))
+    return sum(terms, F.lit(float(intercept)))
+
+
 def sigmoid(z: Column) -> Column:
     """The probability for a margin. Only numbers up to 0 are exponentiated, so nothing overflows."""
     return F.exp(F.least(z, F.lit(0.0))) / (1.0 + F.exp(-F.abs(z)))

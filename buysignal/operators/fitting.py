@@ -1,4 +1,4 @@
-"""Fitting the purchase model to convergence: one model with MLlib, or one per group inside tasks."""
+"""Fitting the purchase model to convergence: one model with MLlib, or one per group side by side."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from buysignal.functions.clock import WINDOW_SECONDS, hour_start
-from buysignal.functions.logistic import is_correct, margin
+from buysignal.functions.logistic import is_correct, linear_score, log_loss, margin
 from buysignal.functions.numbers import floor_divide, sum_or_zero
 from buysignal.model import L2, Model
 from buysignal.operators import newton
@@ -17,15 +17,18 @@ from buysignal.operators.features import feature_points
 from buysignal.operators.gradients import quality_aggregates, weighted_mean
 from buysignal.operators.joins import lookup
 from buysignal.schemas import FEATURES
-from buysignal.sources.scratch import materialize, scratch_scope
+from buysignal.sources.scratch import materialize, scratch_scope, split_by
+from buysignal.sources.tables import local_table
 
 # Ordinary data converges within ten iterations. The rest of the budget is for separable or skewed batches.
 MAX_ITERATIONS = 200
 _TOLERANCE = 1e-10
 
+# The most points that one task is given to fit.
+TASK_POINTS = 1_000_000
+
 _GROUP_FIT = """
-    group BIGINT, n_rows BIGINT, n_positive BIGINT, w_clicks DOUBLE, w_time DOUBLE, intercept DOUBLE,
-    objective DOUBLE"""
+    group BIGINT, n_rows BIGINT, n_positive BIGINT, weights ARRAY<DOUBLE>, intercept DOUBLE, objective DOUBLE"""
 
 # Executors then need numpy and pandas, but no copy of this package.
 cloudpickle.register_pickle_by_value(newton)
@@ -105,12 +108,33 @@ def class_weighted_fit(features: DataFrame, l2: float = L2) -> DataFrame:
 
 
 def fit_per_group(points: DataFrame, group: Column, l2: Column) -> DataFrame:
-    """One penalised fit per value of the integer ``group``, all in a single job.
+    """``fit_coefficients_per_group`` on the two features of the purchase model, with ``w_clicks`` and ``w_time``."""
+    weights = (F.get("weights", place).alias(name) for place, name in enumerate(Model._fields[:-1]))
+    fits = fit_coefficients_per_group(points, FEATURES, group, l2)
+    return fits.select("group", "n_rows", "n_positive", *weights, "intercept", "objective")
+
+
+def fit_coefficients_per_group(
+    points: DataFrame, features: Sequence[str], group: Column, l2: Column, task_points: int = TASK_POINTS
+) -> DataFrame:
+    """One penalised fit per value of the non-null integer ``group``: its counts, and a model if it has both labels.
 
-    A task receives a group's feature points, not its rows, so even a group with most of the traffic is small.
+    Points are counted first. Groups of up to ``task_points`` are fitted side by side, each within one task, and
+    every larger one by MLlib over the whole cluster. Both ways minimise the same ``objective``.
     """
-    problems = points.select(group.cast("bigint").alias("group"), l2.alias("l2"), *FEATURES, "label", "n_rows")
-    return problems.groupBy("group").applyInPandas(newton.fit_points, _GROUP_FIT)
+    inputs = [f"x{place}" for place in range(len(features))]
+    named = (F.col(feature).cast("double").alias(name) for feature, name in zip(features, inputs))
+    problems = points.select(group.cast("bigint").alias("group"), l2.alias("l2"), *named, "label", "n_rows")
+    problems = materialize(problems)
+    large = problems.groupBy("group").count().where(F.col("count") > task_points).select("group")
+    fits = []
+    if not large.isEmpty():
+        with scratch_scope():
+            parts = split_by(problems.join(large, "group", "left_semi"), "group")
+            fits = [(number, *_fit_large_group(part, inputs)) for number, part in parts]
+    small = problems.where(~F.col("group").isin([fit[0] for fit in fits])).groupBy("group")
+    in_tasks = small.applyInPandas(lambda rows: newton.fit_points(rows, inputs), _GROUP_FIT)
+    return in_tasks.union(local_table(points.sparkSession, _GROUP_FIT, fits))
 
 
 def hourly_fits(features: DataFrame, l2: float = L2) -> DataFrame:
@@ -144,5 +168,14 @@ def cross_validate(
     return results.select("l2", "fold", "n_train", "n_test", F.col("log_loss").alias("test_log_loss"))
 
 
+def _fit_large_group(points: DataFrame, inputs: list[str]) -> tuple:
+    n_rows, n_positive, l2 = points.agg(*_count_aggregates(), F.max("l2")).first()
+    if not 0 < n_positive < n_rows:
+        return n_rows, n_positive, None, None, None
+    weights, intercept = fit_coefficients(points, inputs, l2)
+    (loss,) = points.agg(weighted_mean(log_loss(linear_score(inputs, weights, intercept), F.col("label")))).first()
+    return n_rows, n_positive, weights, intercept, loss + l2 / 2 * sum(weight * weight for weight in weights)
+
+
 def _count_aggregates() -> list[Column]:
     return [sum_or_zero("n_rows").alias("n_rows"), sum_or_zero(F.col("n_rows") * F.col("label")).alias("n_positive")]

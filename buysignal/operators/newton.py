@@ -11,22 +11,22 @@ _MAX_HALVINGS = 60
 _TOLERANCE = 1e-15
 
 
-def fit_points(points: pd.DataFrame) -> pd.DataFrame:
+def fit_points(points: pd.DataFrame, features: list[str]) -> pd.DataFrame:
     """Minimise the mean log-loss plus ``l2 / 2`` times the squared weights, for a positive ``l2``.
 
-    The one row returned holds the ``group``, its counts, the model and its ``objective``. The last two are
-    missing unless both labels occur.
+    The one row returned holds the ``group``, its counts, the ``weights`` of the features, the ``intercept`` and the
+    ``objective``. The last three are missing unless both labels occur.
     """
     counts, labels = points["n_rows"].to_numpy(), points["label"].to_numpy()
     n_rows, n_positive = int(counts.sum()), int(counts[labels == 1].sum())
-    fitted = [None] * 4
+    weights = intercept = objective = None
     if 0 < n_positive < n_rows:
-        inputs = np.column_stack([points["clicks_in_session"], points["time_on_page"], np.ones(len(points))])
-        penalty = points["l2"].iloc[0] * np.array([1.0, 1.0, 0.0])
+        inputs = np.column_stack([points[features], np.ones(len(points))])
+        penalty = points["l2"].iloc[0] * np.append(np.ones(len(features)), 0.0)
         # Flipping the sign of the negatives' inputs gives both labels the same loss, log(1 + exp(-margin)).
-        fitted = _minimise(inputs * (2.0 * labels - 1.0)[:, None], counts / n_rows, penalty)
-    columns = ["group", "n_rows", "n_positive", "w_clicks", "w_time", "intercept", "objective"]
-    return pd.DataFrame([[points["group"].iloc[0], n_rows, n_positive, *fitted]], columns=columns)
+        *weights, intercept, objective = _minimise(inputs * (2.0 * labels - 1.0)[:, None], counts / n_rows, penalty)
+    columns = ["group", "n_rows", "n_positive", "weights", "intercept", "objective"]
+    return pd.DataFrame([[points["group"].iloc[0], n_rows, n_positive, weights, intercept, objective]], columns=columns)
 
 
 def _minimise(inputs: np.ndarray, shares: np.ndarray, penalty: np.ndarray) -> list[float]:
