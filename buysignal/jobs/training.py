@@ -1,7 +1,7 @@
 """Training that publishes models: online, batch by batch, or by one fit over a whole archive."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buysignal.jobs.serving import Serving
-from buysignal.model import L2, Learning, Model
+from buysignal.model import L2, Learning, LinearModel, Model
 from buysignal.operators.batches import batch_points, batch_profiles, can_cold_start, learning_points
 from buysignal.operators.features import feature_points, session_features
 from buysignal.operators.fitting import fit_model, fit_report, label_counts
 from buysignal.operators.gradients import gradient_of, measure
+from buysignal.operators.online import labelled_points, learn_batch
 from buysignal.schemas import LIVE_MODEL
 from buysignal.sources.commit_table import ConcurrentWrite
 from buysignal.sources.model_store import Meta, ModelStore
@@ -60,10 +61,13 @@ class OnlineTrainer:
             except ConcurrentWrite:
                 log.info("batch %d: the model changed meanwhile, so it is learned again", batch_id)
                 continue
-            update_count = 0 if self._head.model is None else self._head.update_count
+            update_count = 0 if self._model() is None else self._head.update_count
             log.info("batch %d: %s (%s), %s events, update %d", batch_id, outcome, detail, n_events, update_count)
             return BatchOutcome(batch_id, outcome, detail, n_events, update_count)
 
+    def _model(self) -> Model | None:
+        return self._head.model
+
     def _attempt(self, rows: DataFrame, batch_id: int, saved_at: datetime | None) -> tuple[str, str, int | None]:
         head = self._head
         if head.has_learned(batch_id):
@@ -93,6 +97,40 @@ class OnlineTrainer:
         return "trained", detail, n_events
 
 
+class FeatureTrainer(OnlineTrainer):
+    """An ``OnlineTrainer`` whose batches are rows of a ``label`` and any numeric ``features``; sizes count those rows.
+
+    Give it a model id of its own, as request serving reads the first two weights as clicks and seconds. A stored
+    model with another number of weights is an error, which a reset clears.
+    """
+
+    def __init__(
+        self, store: ModelStore, source: str, model_id: str, features: Sequence[str], learning: Learning = Learning()
+    ):
+        super().__init__(store, source, model_id, learning)
+        self._features = features
+
+    def _model(self) -> LinearModel | None:
+        model = self._head.linear_model
+        if model and len(model.weights) != len(self._features):
+            raise ValueError(f"{self._head.model_id} has {len(model.weights)} weights, not one per feature")
+        return model
+
+    def _attempt(self, rows: DataFrame, batch_id: int, saved_at: datetime | None) -> tuple[str, str, int | None]:
+        head, start = self._head, self._model()
+        if head.has_learned(batch_id):
+            return "skipped", "already_learned", None
+        points = labelled_points(rows, self._features)
+        n_rows, accuracy, model = learn_batch(points, len(self._features), start, self._learning)
+        if model is None:
+            return ("skipped", "one_class", n_rows) if n_rows else ("empty", "no_features", 0)
+        if not model.is_finite:
+            return "skipped", "not_finite", n_rows
+        detail, count = ("cold_start", 1) if accuracy is None else ("step", head.update_count + 1)
+        self._head = self._store.publish(head, model, Meta(count, n_rows, accuracy), batch_id, saved_at)
+        return "trained", detail, n_rows
+
+
 def replay_training(
     events: DataFrame,
     store: ModelStore,
@@ -119,15 +157,16 @@ def ensure_model(store: ModelStore, model_id: str = LIVE_MODEL) -> None:
         store.publish(head, Model(), Meta(head.update_count))
 
 
-def training_history(store: ModelStore, model_id: str = LIVE_MODEL) -> DataFrame:
-    """One row per batch that trained a model: its ``batch_id``, its counters, and the model afterwards."""
+def training_history(
+    store: ModelStore, model_id: str = LIVE_MODEL, weights: Sequence[str] = Model._fields[:-1]
+) -> DataFrame:
+    """One row per batch that trained a model: its ``batch_id``, counters, named ``weights`` and intercept."""
     trained = store.snapshots().where((F.col("model_id") == model_id) & F.col("batch_id").isNotNull())
     return trained.select(
         "batch_id",
         "meta.update_count",
         "meta.last_batch_size",
-        F.get("weights", 0).alias("w_clicks"),
-        F.get("weights", 1).alias("w_time"),
+        *(F.get("weights", place).alias(name) for place, name in enumerate(weights)),
         "intercept",
         "meta.last_accuracy",
     )

@@ -20,6 +20,10 @@ class Model(NamedTuple):
     w_time: float = 0.0
     intercept: float = 0.0
 
+    @property
+    def weights(self) -> tuple[float, float]:
+        return self.w_clicks, self.w_time
+
     @property
     def is_finite(self) -> bool:
         """Whether the model can score. No other model is ever published."""
@@ -30,6 +34,18 @@ class Model(NamedTuple):
         return l2 / 2 * (self.w_clicks * self.w_clicks + self.w_time * self.w_time)
 
 
+class LinearModel(NamedTuple):
+    """Logistic regression over any list of features, whose order the ``weights`` follow."""
+
+    weights: tuple[float, ...]
+    intercept: float
+
+    @property
+    def is_finite(self) -> bool:
+        """Whether the model can score."""
+        return all(value is not None and math.isfinite(value) for value in (*self.weights, self.intercept))
+
+
 class Gradient(NamedTuple):
     """The gradient of the mean log-loss, without the penalty."""
 

@@ -1,12 +1,13 @@
 """Online logistic regression over any list of features, by the rule that trains the live model."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buysignal.functions.logistic import is_correct, sigmoid
-from buysignal.model import Learning
+from buysignal.functions.logistic import is_correct, linear_score, sigmoid
+from buysignal.model import Learning, LinearModel
 from buysignal.operators.fitting import fit_coefficients
 from buysignal.operators.gradients import weighted_mean
 from buysignal.sources.scratch import scratch_scope, split_by
@@ -16,38 +17,63 @@ _HISTORY = """
     batch_id BIGINT, update_count BIGINT, n_rows BIGINT, accuracy DOUBLE, weights ARRAY<DOUBLE>, intercept DOUBLE"""
 
 
+class Update(NamedTuple):
+    """A batch's size and, if it trained, the ``model`` afterwards. A step also has its ``accuracy`` beforehand."""
+
+    n_rows: int
+    accuracy: float | None = None
+    model: LinearModel | None = None
+
+
 def learn_online(rows: DataFrame, features: Sequence[str], learning: Learning = Learning()) -> DataFrame:
     """One row per batch that trained: its size, its accuracy before it was learned, and the model afterwards.
 
     ``rows`` have a ``batch_id``, a 0/1 ``label`` and the numeric ``features``, whose order the ``weights`` follow. A
-    row that lacks any of these is left out, and a batch trains only if it holds both labels. The first such batch is
-    fitted in full by MLlib, unless ``learning`` starts from zeros, and each later one is a step: one aggregate over
-    all of its rows. Nothing depends on the features having few distinct values.
+    row that lacks any of these is left out. Each batch is learned by ``learn_batch``.
     """
-    if learning.sample_size is not None:
-        raise ValueError("sample the rows first; every row given is learned")
-    inputs = [f"x{place}" for place in range(len(features))]
-    named = (F.col(feature).cast("double").alias(name) for feature, name in zip(features, inputs))
-    points = rows.select("batch_id", "label", *named).dropna().groupBy("batch_id", "label", *inputs).count()
     with scratch_scope():
-        history = list(_history(points.withColumnRenamed("count", "n_rows"), inputs, learning))
+        history = list(_history(labelled_points(rows, features, ["batch_id"]), len(features), learning))
     return local_table(rows.sparkSession, _HISTORY, history)
 
 
-def _history(points: DataFrame, inputs: list[str], learning: Learning) -> Iterator[tuple]:
-    weights, intercept, updates = [0.0] * len(inputs), 0.0, 0
+def labelled_points(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The distinct complete rows with their ``n_rows``. Features are renamed by their place, so any name will do."""
+    inputs = _inputs(len(features))
+    named = (F.col(feature).cast("double").alias(name) for feature, name in zip(features, inputs))
+    return rows.select(*by, "label", *named).dropna().groupBy(*by, "label", *inputs).agg(F.count("*").alias("n_rows"))
+
+
+def learn_batch(points: DataFrame, n_features: int, model: LinearModel | None, learning: Learning) -> Update:
+    """Learn from one batch's ``labelled_points``, which train only if they hold both labels.
+
+    Without a model they are fitted in full by MLlib, unless ``learning`` starts from zeros. Otherwise they are one
+    step: one aggregate over all of them. Nothing depends on the features having few distinct values.
+    """
+    if learning.sample_size is not None:
+        raise ValueError("sample the rows first; every row given is learned")
+    inputs, start = _inputs(n_features), model or LinearModel((0.0,) * n_features, 0.0)
+    z, label = F.col("z"), F.col("label")
+    error = sigmoid(z) - label
+    means = (label, is_correct(z, label), error, *(error * F.col(name) for name in inputs))
+    measured = points.withColumn("z", linear_score(inputs, *start)).agg(F.sum("n_rows"), *map(weighted_mean, means))
+    n_rows, positive_share, accuracy, g_intercept, *gradient = measured.first()
+    if not n_rows or not 0 < positive_share < 1:
+        return Update(n_rows or 0)
+    if model or learning.from_zeros:
+        weights, intercept = learning.descend(*start, gradient, g_intercept)
+    else:
+        (weights, intercept), accuracy = fit_coefficients(points, inputs), None
+    return Update(n_rows, accuracy, LinearModel(tuple(weights), intercept))
+
+
+def _inputs(n_features: int) -> list[str]:
+    return [f"x{place}" for place in range(n_features)]
+
+
+def _history(points: DataFrame, n_features: int, learning: Learning) -> Iterator[tuple]:
+    model, updates = None, 0
     for batch_id, batch in split_by(points, "batch_id"):
-        z, label = F.col("z"), F.col("label")
-        error = sigmoid(z) - label
-        margin = sum((F.col(name) * weight for name, weight in zip(inputs, weights)), F.lit(intercept))
-        means = (label, is_correct(z, label), error, *(error * F.col(name) for name in inputs))
-        measured = batch.withColumn("z", margin).agg(F.sum("n_rows"), *map(weighted_mean, means)).first()
-        n_rows, positive_share, accuracy, g_intercept, *gradient = measured
-        if not 0 < positive_share < 1:
-            continue
-        if updates or learning.from_zeros:
-            weights, intercept = learning.descend(weights, intercept, gradient, g_intercept)
-        else:
-            (weights, intercept), accuracy = fit_coefficients(batch, inputs), None
-        updates += 1
-        yield batch_id, updates, n_rows, accuracy, weights, intercept
+        n_rows, accuracy, learned = learn_batch(batch, n_features, model, learning)
+        if learned and learned.is_finite:
+            model, updates = learned, updates + 1
+            yield batch_id, updates, n_rows, accuracy, list(model.weights), model.intercept

@@ -4,11 +4,13 @@ Without a usable model every row is still answered, with ``model_ready`` false a
 older snapshot never stands in for one that was reset or is broken.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buysignal.functions.logistic import margin, sigmoid
-from buysignal.model import Model
+from buysignal.functions.logistic import linear_score, margin, sigmoid
+from buysignal.model import LinearModel, Model
 from buysignal.operators.joins import as_of, lookup
 from buysignal.operators.snapshots import coefficients, current
 
@@ -19,6 +21,12 @@ def score_features(features: DataFrame, model: Model | None) -> DataFrame:
     return features.withColumns({"model_ready": F.lit(model is not None), "purchase_probability": probability})
 
 
+def score_columns(rows: DataFrame, features: Sequence[str], model: LinearModel | None) -> DataFrame:
+    """``score_features`` for a model over any feature columns. A row that lacks one has a null probability."""
+    probability = F.lit(0.0) if model is None else sigmoid(linear_score(features, *model))
+    return rows.withColumns({"model_ready": F.lit(model is not None), "purchase_probability": probability})
+
+
 def with_current_model(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add ``model``: the coefficients of the highest version of each row's ``model_id``, or null."""
     return lookup(rows, coefficients(current(snapshots)), ["model_id"], "model")

@@ -1,26 +1,39 @@
 """Learning the purchase model: online from streams and archives, by full fits, and in experiments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buysignal.jobs.training import cold_start, refit, replay_training, training_history
 from buysignal.model import SAMPLE_SIZE, Learning, Model
 from buysignal.operators import batches, descent, fitting, propensity, snapshots
-from buysignal.operators.features import pre_purchase_features
+from buysignal.operators.features import EVENT_ORDER, pre_purchase_features
 from buysignal.operators.gradients import batch_steps
 from buysignal.operators.online import learn_online
 from buysignal.plans.inputs import copy_of_store, model_snapshots, web_events, window_features, with_live_model
 from buysignal.schemas import LIVE_MODEL
 from buysignal.sources.model_store import ModelStore
+from buysignal.sources.replay import Replay
 from buysignal.sources.scratch import new_run_folder
 from buysignal.sources.tables import read_table
-from buysignal.streaming.training import batches_after_resets, train_on_replay
+from buysignal.streaming.control import IMMEDIATELY, run_replay
+from buysignal.streaming.training import (
+    batches_after_resets,
+    start_feature_training,
+    train_on_replay,
+    with_delivered_ids,
+)
 
 # The settings that the searches try.
 _LEARNING_RATES = (0.0005, 0.005, 0.05)
 _ONLINE_STRENGTHS = (0.0, 0.01, 0.1)
 _REFIT_STRENGTHS = (0.01, 0.1, 1.0, 10.0)
 
+# The features that hold nothing of the purchase itself, and the names of their weights.
+_PRIOR_FEATURES = ("clicks_in_session", "time_on_page", "n_prior")
+_PRIOR_WEIGHTS = ("w_clicks", "w_time", "w_prior")
+
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through a cold start and one step per batch, across a restart; return each model."""
@@ -60,12 +73,24 @@ def replay_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_purchase_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online learning on what sessions did before they bought, whose accuracy no leaked label inflates."""
-    features = ("clicks_in_session", "time_on_page", "n_prior")
-    history = learn_online(pre_purchase_features(web_events(spark, data_dir), by=["batch_id"]), features)
-    weights = (F.get("weights", place).alias(name) for place, name in enumerate(("w_clicks", "w_time", "w_prior")))
+    history = learn_online(pre_purchase_features(web_events(spark, data_dir), by=["batch_id"]), _PRIOR_FEATURES)
+    weights = (F.get("weights", place).alias(name) for place, name in enumerate(_PRIOR_WEIGHTS))
     return history.select("batch_id", "update_count", "n_rows", "accuracy", *weights, "intercept")
 
 
+def stream_pre_purchase_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the leak-free features from the event stream and publish each model, across a restart; return them."""
+    folder, model_id = new_run_folder(spark, "stream-pre-purchase"), "pre_purchase"
+    delivery = F.col("batch_id").alias("delivery")
+    events = web_events(spark, data_dir).select(*EVENT_ORDER, "session_id", "action", delivery)
+    replay, store = Replay(events, f"{folder}/replay"), ModelStore(spark, f"{folder}/models")
+    start = partial(start_feature_training, replay.stream(), pre_purchase_features, _PRIOR_FEATURES, store)
+    run_replay(partial(start, f"{folder}/checkpoint", model_id, trigger=IMMEDIATELY), replay)
+    history = with_delivered_ids(training_history(store, model_id, _PRIOR_WEIGHTS), replay)
+    counters = (F.col("last_batch_size").alias("n_rows"), F.col("last_accuracy").alias("accuracy"))
+    return history.select("batch_id", "update_count", *counters, *_PRIOR_WEIGHTS, "intercept")
+
+
 def online_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the archive, and show after each batch the answers to seven probes and how far each one moved."""
     store = ModelStore(spark, new_run_folder(spark, "response-curves"))

@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buysignal.model import Model
+from buysignal.model import LinearModel, Model
 from buysignal.schemas import MODEL_SNAPSHOTS
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, ConcurrentWrite
 
@@ -34,7 +34,10 @@ class Meta(NamedTuple):
 
 @dataclass(frozen=True)
 class Head:
-    """What one writer has to know of the store: its end, one model, and that model's progress in a source."""
+    """What one writer has to know of the store: its end, one model, and that model's progress in a source.
+
+    ``model`` is the snapshot as the two-feature purchase model, and ``linear_model`` has all of its weights.
+    """
 
     model_id: str
     source: str | None = None
@@ -44,6 +47,7 @@ class Head:
     update_count: int = 0
     last_batch_id: int | None = None
     own_version: int | None = None
+    linear_model: LinearModel | None = None
 
     def has_learned(self, batch_id: int) -> bool:
         """Whether this batch of the source, or a later one, has already changed the model."""
@@ -96,8 +100,8 @@ class ModelStore:
         head = replace(head, highest_version=version or 0, last_batch_id=last_batch_id)
         if latest is None:
             return head
-        model = _model_of(latest.weights, latest.intercept)
-        return replace(head, model=model, update_count=latest.update_count or 0, own_version=latest.version)
+        head = replace(head, update_count=latest.update_count or 0, own_version=latest.version)
+        return _holding(head, latest.weights, latest.intercept)
 
     def refresh(self, head: Head) -> Head:
         """The same head if nobody has written since, which takes no Spark job; else a new one."""
@@ -106,7 +110,7 @@ class ModelStore:
     def publish(
         self,
         head: Head,
-        model: Model | None,
+        model: Model | LinearModel | None,
         meta: Meta = Meta(),
         batch_id: int | None = None,
         saved_at: datetime | None = None,
@@ -124,7 +128,7 @@ class ModelStore:
         saved_at = saved_at or datetime.now(timezone.utc)
         record = {"model_id": head.model_id, "saved_at": saved_at, "source": head.source, "batch_id": batch_id}
         if model is not None:
-            record.update(weights=[model.w_clicks, model.w_time], intercept=model.intercept, meta=meta._asdict())
+            record.update(weights=list(model.weights), intercept=model.intercept, meta=meta._asdict())
             if notes:
                 counters = {name: value for name, value in meta._asdict().items() if value is not None}
                 record.update(meta_json=json.dumps({**notes, **counters}))
@@ -133,11 +137,10 @@ class ModelStore:
             if head.own_version != seen:
                 raise ConcurrentWrite(f"{head.model_id} changed in {self.table.path} while it was being updated")
         return replace(
-            head,
+            _holding(head, record.get("weights"), record.get("intercept")),
             next_commit=head.next_commit + 1,
             highest_version=head.highest_version + 1,
             own_version=head.highest_version + 1,
-            model=model,
             update_count=meta.update_count,
             last_batch_id=head.last_batch_id if batch_id is None else batch_id,
         )
@@ -162,6 +165,11 @@ class ModelStore:
             raise ValueError(f"{self.table.path} is a plain table of snapshots; import it into a new store")
 
 
+def _holding(head: Head, weights: list[float | None] | None, intercept: float | None) -> Head:
+    whole = LinearModel(tuple(weights or ()), intercept)
+    return replace(head, model=_model_of(weights, intercept), linear_model=whole if whole.is_finite else None)
+
+
 def _model_of(weights: list[float | None] | None, intercept: float | None) -> Model | None:
     numbers = [*(weights or [])[:2], intercept]
     if len(numbers) < 3 or None in numbers:

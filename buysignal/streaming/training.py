@@ -1,7 +1,7 @@
 """The main job: online learning from the event stream."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cache, partial
 
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from buysignal.functions.barriers import constant_key
 from buysignal.functions.clock import event_second
-from buysignal.jobs.training import OnlineTrainer, training_history
+from buysignal.jobs.training import FeatureTrainer, OnlineTrainer, training_history
 from buysignal.model import Learning
 from buysignal.operators.batches import learning_rows
 from buysignal.operators.joins import as_of
@@ -43,20 +43,23 @@ def start_training(
     events = decode_events(stream, FEATURE_KEYS) if "value" in stream.columns else stream
     # Catalyst cannot prune columns across foreachBatch, so the three that learning needs are picked here.
     events = events.select("action", "session_id", event_second(events).alias("event_seconds"))
-    outcomes = _outcome_table(stream.sparkSession, checkpoint)
+    trainer = partial(OnlineTrainer, store, model_id=model_id, learning=learning)
+    return _start(events, partial(learning_rows, learning=learning), trainer, checkpoint, trigger, clock)
 
-    @cache
-    def trainer_for(query_id: str) -> OnlineTrainer:
-        return OnlineTrainer(store, f"stream {query_id}", model_id, learning)
 
-    def learn(batch: DataFrame, number: int) -> None:
-        # A query keeps its id across restarts. A new checkpoint gets a new one and numbers its batches from 0.
-        trainer = trainer_for(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        rows = learning_rows(batch.withColumn("batch_id", constant_key(number)), learning)
-        outcome = trainer.learn(rows, number, clock(number) if clock else None)
-        outcomes.write_record(outcome._asdict(), number)
-
-    return [for_each_batch(events, learn, checkpoint, trigger)]
+def start_feature_training(
+    stream: DataFrame,
+    feature_rows: Callable[[DataFrame], DataFrame],
+    features: Sequence[str],
+    store: ModelStore,
+    checkpoint: str,
+    model_id: str,
+    learning: Learning = Learning(),
+    trigger: str = DEFAULT_TRIGGER,
+) -> list[StreamingQuery]:
+    """Like ``start_training``, on any features: ``feature_rows`` turns a micro-batch into them and a ``label``."""
+    trainer = partial(FeatureTrainer, store, model_id=model_id, features=features, learning=learning)
+    return _start(stream, feature_rows, trainer, checkpoint, trigger, None)
 
 
 def batch_outcomes(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -80,8 +83,13 @@ def train_on_replay(
     replay = Replay(rows.select(*needed, F.col("batch_id").alias("delivery")), f"{folder}/replay")
     start = partial(start_training, replay.stream(), store, f"{folder}/checkpoint", model_id, learning, IMMEDIATELY)
     run_replay(start, replay, before_delivery=before_batch)
+    return with_delivered_ids(training_history(store, model_id), replay)
+
+
+def with_delivered_ids(history: DataFrame, replay: Replay) -> DataFrame:
+    """A training history under the ids of the replay's deliveries, in place of the stream's own batch numbers."""
     original_ids = F.from_json(F.lit(json.dumps(replay.delivered())), "ARRAY<BIGINT>")
-    return training_history(store, model_id).withColumn("batch_id", F.get(original_ids, F.col("batch_id").cast("int")))
+    return history.withColumn("batch_id", F.get(original_ids, F.col("batch_id").cast("int")))
 
 
 def batches_after_resets(events: DataFrame, snapshots: DataFrame, model_id: str = LIVE_MODEL) -> set[int]:
@@ -97,5 +105,25 @@ def batches_after_resets(events: DataFrame, snapshots: DataFrame, model_id: str
     return {row.batch_id for row in seen.withColumn("is_new", is_new).where("is_new").select("batch_id").collect()}
 
 
+def _start(
+    stream: DataFrame,
+    rows_of: Callable[[DataFrame], DataFrame],
+    new_trainer: Callable[[str], OnlineTrainer],
+    checkpoint: str,
+    trigger: str,
+    clock: Callable[[int], datetime] | None,
+) -> list[StreamingQuery]:
+    outcomes, trainer_for = _outcome_table(stream.sparkSession, checkpoint), cache(new_trainer)
+
+    def learn(batch: DataFrame, number: int) -> None:
+        # A query keeps its id across restarts. A new checkpoint gets a new one and numbers its batches from 0.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows = rows_of(batch.withColumn("batch_id", constant_key(number)))
+        outcome = trainer_for(f"stream {query_id}").learn(rows, number, clock(number) if clock else None)
+        outcomes.write_record(outcome._asdict(), number)
+
+    return [for_each_batch(stream, learn, checkpoint, trigger)]
+
+
 def _outcome_table(spark: SparkSession, checkpoint: str) -> CommitTable:
     return CommitTable(spark, f"{checkpoint}/batch_outcomes", _BATCH_LOG, COMPACT_EVERY)
