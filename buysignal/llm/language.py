@@ -4,8 +4,8 @@ A word that was seen in training is scored by its log frequency in each language
 character n-grams, using the longest size of which any n-gram was seen. A text's language is the one whose scores
 sum highest. Scores are kept as gains over a floor that lies below the rarest entry, so "never seen" is simply zero.
 
-The model is two tables that keep every word and n-gram of the training texts. The most frequent words of the
-texts to be identified are scored inside the tasks, and all other words by a join; the result is the same.
+The model is two tables that keep every word and n-gram of the training texts. Its most frequent words are
+scored inside the tasks, and all other words by a join; the result is the same. The texts are read once.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,7 @@ _PARTIAL_SCORES = "n_words long, gains array<double>, rare array<struct<word: st
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``languages`` are ordered by training volume; the tables give a ``gain`` per entry and language number."""
+    """``languages`` are ordered by training volume; the tables have a ``count`` and ``gain`` per entry and language."""
 
     languages: list[str]
     longest_gram: int
@@ -76,13 +76,12 @@ def identify_languages(
     if not n_languages:
         return rows.select(F.col("id").alias(key), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     with workspace(docs.sparkSession) as keep:
-        vocabulary = settle(_word_counts(rows.select(F.lit("").alias("lang"), "text")))
-        gains = settle(_word_gains(vocabulary.select("word"), model))
-        frequent, table = _frequent_words(vocabulary, gains, task_cells // n_languages, n_languages)
+        frequent, table = _frequent_words(model, task_cells // n_languages)
         score = text_function(partial(_score_frequent, frequent=frequent, table=table), _PARTIAL_SCORES)
         scored = rows.select("id", score(F.make_valid_utf8("text")).alias("partial")).select("id", "partial.*")
         # The row numbers are written once, so a task that is run again cannot change them.
         partials = settle(scored.withColumn("row", F.monotonically_increasing_id()))
+        gains = settle(_word_gains(partials.select(F.explode("rare.word").alias("word")).distinct(), model))
         rare = (
             partials.select("row", F.inline("rare"))
             .join(gains, "word")
@@ -122,7 +121,7 @@ def _gains(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
     scales = totals.withColumn("scale", 10 * F.max("total").over(Window.partitionBy("size")) / F.col("total"))
     scaled = counts.join(F.broadcast(scales.drop("total")), ["lang", "size"])
-    return scaled.withColumn("gain", _exact(F.log(F.col("count") * F.col("scale")))).drop("count", "scale")
+    return scaled.withColumn("gain", _exact(F.log(F.col("count") * F.col("scale")))).drop("scale")
 
 
 def _grams(size: int) -> Column:
@@ -134,9 +133,10 @@ def _grams(size: int) -> Column:
 
 def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
     """The gains of each word: its own if it is known, else the mean over its longest n-grams that are."""
-    gains = words.join(model.words, "word")
+    found = settle(words.join(model.words, "word", "left").select("word", "lang", "gain"))
+    gains = found.where("lang IS NOT NULL")
     # A long word would be copied for each of its n-grams, so they travel under a number.
-    unscored = words.join(model.words, "word", "left_anti").withColumn("number", F.monotonically_increasing_id())
+    unscored = found.where("lang IS NULL").select("word", F.monotonically_increasing_id().alias("number"))
     for size in range(model.longest_gram, 0, -1):
         unscored = settle(unscored)
         if unscored.isEmpty():
@@ -150,14 +150,16 @@ def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
     return gains
 
 
-def _frequent_words(words: DataFrame, gains: DataFrame, most: int, n_languages: int) -> tuple[pa.Array, np.ndarray]:
-    """Up to ``most`` short and frequent words, and their gains by language and word."""
-    short = words.where(F.length("word") <= _LONGEST_FREQUENT_WORD).withColumn("band", F.floor(8 * F.log2("count")))
+def _frequent_words(model: LanguageModel, most: int) -> tuple[pa.Array, np.ndarray]:
+    """Up to ``most`` short words that are frequent in some language, and their gains by language and word."""
+    words = model.words.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
+    short = words.withColumn("band", F.floor(8 * F.log2("count")))
     bands = sorted(short.groupBy("band").count().collect(), reverse=True)
     fitting = [band for (band, _), total in zip(bands, accumulate(size for _, size in bands)) if total <= most]
-    entries = gains.join(F.broadcast(short.where(F.col("band").isin(fitting)).select("word")), "word").toArrow()
+    chosen = F.broadcast(short.where(F.col("band").isin(fitting)).select("word"))
+    entries = words.join(chosen, "word", "left_semi").toArrow()
     frequent = entries["word"].combine_chunks().dictionary_encode()
-    table = np.zeros((n_languages, len(frequent.dictionary)))
+    table = np.zeros((len(model.languages), len(frequent.dictionary)))
     table[entries["lang"].to_numpy(), frequent.indices.to_numpy()] = entries["gain"].to_numpy()
     return frequent.dictionary, table
 
