@@ -1,4 +1,4 @@
-"""Preparing a text corpus for language-model training: filters, deduplication, mixing and sharding.
+"""Preparing a text corpus for language-model training: filters, deduplication, mixing, sharding and embeddings.
 
 Conventions that all operators share:
 
