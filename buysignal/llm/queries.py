@@ -1,23 +1,28 @@
 """Named corpus queries: each applies one operator, with production settings, to a whole input table.
 
-They take a session and a folder with the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``,
-and report counts and digests. The operators themselves return the texts, spans and blocks.
+They take a session and a folder with the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings``, and report counts and digests. The operators themselves return the texts, spans, blocks and models.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buysignal.llm.decontamination import find_contamination
-from buysignal.llm.frames import is_held_out
+from buysignal.llm.frames import is_held_out, settle
 from buysignal.llm.jaccard_join import Similarity, similarity_classes
 from buysignal.llm.language import identify_languages, train_language_model
 from buysignal.llm.mixing import Recipe, plan_mix, repeating_weights, words_taken
+from buysignal.llm.neighbour_graph import build_index
+from buysignal.llm.neighbour_search import nearest_neighbours
 from buysignal.llm.passage_dedup import remove_repeated_passages
 from buysignal.llm.personal_data import BASE_KINDS, find_personal_data
 from buysignal.llm.quality import score_quality, train_quality_model
 from buysignal.llm.repetition import apply_quality_rules
 from buysignal.llm.sharding import assign_shards, shard_of
 from buysignal.llm.url_filter import RULE_SCHEMA, UNWANTED_HOST_RULES, filter_urls
+from buysignal.llm.vector_codes import encode_vectors, train_codebooks
+from buysignal.llm.whitening import fit_whitening, whiten
+from buysignal.operators.joins import lookup
 from buysignal.sources.tables import local_table
 
 # Decisions about particular sites. Their priority puts them above the general rules on host names.
@@ -30,6 +35,8 @@ SITE_RULES = [
 ]
 TRAINING_MIX = Recipe(repeating_weights(3, 1, 2), volume=1.5, max_epochs=2)
 SHARDS = 8
+# The rows whose id is a multiple of this ask for their neighbours.
+QUERY_STRIDE = 50
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -129,5 +136,44 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-byte code of every embedding, what it loses, and what all embeddings of its label lose together."""
+    rows = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(rows)
+    # Inside a struct, null labels match each other.
+    codes = settle(encode_vectors(rows, codebooks).select("vec_id", "code", "error", F.struct("label").alias("label")))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("error")
+    return lookup(codes, settle(codes.groupBy("label").agg(total)), ["label"], "total").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.col("total.error").alias("label_error"),
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to every fiftieth one, and the recall that was measured."""
+    rows = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    found = nearest_neighbours(build_index(rows), rows.where(F.col("vec_id") % QUERY_STRIDE == 0))
+    return found.withColumnRenamed("neighbour_id", "vec_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on each of the four leading components, scaled to variance 1, with the figures of the fit."""
+    rows = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitening = fit_whitening(rows)
+    values = whiten(rows, whitening).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.mean.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -82,3 +82,42 @@ reached AS (
     UNION SELECT doc_id, other FROM reached JOIN links ON one = target
 )
 SELECT doc_id, size AS n_shingles, min(target) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL"""
+
+
+def _assignment(number: int) -> str:
+    return f"""
+assigned{number} AS MATERIALIZED (
+    SELECT vec_id, part, unnest(min({{'distance': distance, 'entry': entry}}))
+    FROM (SELECT vec_id, part, entry, sum((x - centre) * (x - centre)) AS distance
+          FROM cells JOIN books{number} USING (part, place) GROUP BY ALL)
+    GROUP BY vec_id, part
+)"""
+
+
+def _refinement(number: int) -> str:
+    return f"""{_assignment(number)},
+books{number + 1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(floor(sum(x) / nullif(count(x), 0))::BIGINT, centre) AS centre
+    FROM books{number} LEFT JOIN (FROM assigned{number} JOIN cells USING (vec_id, part)) USING (part, entry, place)
+    GROUP BY part, entry, place, centre
+)"""
+
+
+EMBEDDING_CODES_SQL = f"""
+WITH kept AS (
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+cells AS MATERIALIZED (
+    SELECT vec_id, 4 * place // len(embedding) AS part, place, floor(1024 * embedding[place + 1]::DOUBLE)::BIGINT AS x
+    FROM (SELECT *, unnest(range(len(embedding))) AS place FROM kept)
+),
+books0 AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS centre FROM cells QUALIFY entry < 256
+),{",".join(map(_refinement, range(4)))},{_assignment(4)},
+codes AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM assigned4 GROUP BY vec_id
+)
+SELECT vec_id, code, error, sum(error) OVER (PARTITION BY label)::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, place)) FROM books4) AS codebooks_sha256
+FROM codes JOIN kept USING (vec_id)"""

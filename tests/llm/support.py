@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts, addresses, numbers and keys in these tests are made up."""
 
+import math
 import os
 import random
 
@@ -12,15 +13,18 @@ from buysignal.llm.texts import Texts, chunks
 from buysignal.sources.tables import local_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
 # Names that the operators give their results and working columns, and two that need quoting.
 CLASHING = (
     *("result", "row", "found", "latest", "id", "digest", "owner", "packed", "winner", "order", "bucket", "offset"),
     *("size", "doc", "copy", "place", "token", "count", "label", "Score", "kept", "spans", "shard", "a.b", "c`d"),
+    *("vector", "point", "node", "group", "Code", "whitened"),
 )
 
 ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "x"]
 ODD_TEXTS += ["Ünï çödé 😀 字\u00a0nbsp\u2003em", "nul\x00 byte \x00\x00", "a\n\nb\n\nb\n"]
+UNUSABLE_VECTORS = [None, [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [0.0, -math.inf]]
 
 
 def sample_folder() -> str:
@@ -43,6 +47,18 @@ def documents(spark: SparkSession, texts: list, ids: list | None = None) -> Data
     return local_table(spark, "doc_id long, text string", zip(ids or range(len(texts)), texts)).repartition(3)
 
 
+def embeddings(spark: SparkSession, vectors: list, ids: list | None = None, kind: str = "double") -> DataFrame:
+    """A table of ``vec_id`` and ``embedding`` in three partitions."""
+    rows = zip(ids or range(len(vectors)), vectors)
+    return local_table(spark, f"vec_id long, embedding array<{kind}>", rows).repartition(3)
+
+
+def embeddings_folder(spark: SparkSession, folder: os.PathLike, rows: list[tuple]) -> str:
+    """A folder of input tables that holds just these embeddings."""
+    local_table(spark, EMBEDDINGS, rows).coalesce(2).write.parquet(f"{folder}/embeddings.parquet")
+    return str(folder)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
 

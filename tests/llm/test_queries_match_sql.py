@@ -9,13 +9,14 @@ STATEMENTS = {
     queries.url_verdicts: queries_sql.URL_VERDICTS_SQL,
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP_SQL,
     queries.near_duplicate_classes: queries_sql.NEAR_DUPLICATE_CLASSES_SQL,
+    queries.embedding_codes: queries_sql.EMBEDDING_CODES_SQL,
 }
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_statement(spark, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
+        for name in ("documents", "benchmark", "pages", "embeddings"):
             connection.read_parquet(f"{sample_folder()}/{name}.parquet").create_view(name)
         expected = connection.sql(STATEMENTS[query]).to_arrow_table()
     result = query(spark, sample_folder())
