@@ -25,8 +25,8 @@ class MergedFeatures:
 
     def merge_archive(self, events: DataFrame) -> None:
         """Merge, in order, the batches of the events that come after the last one in the table."""
-        if merged := self.table.commits():
-            events = events.where(F.col("batch_id") > merged[-1])
+        if (merged := self.table.last_commit()) is not None:
+            events = events.where(F.col("batch_id") > merged)
         with scratch_scope():
             for batch_id, partials in split_by(session_partials(events, ["batch_id"]), "batch_id"):
                 self.merge(partials, batch_id)
@@ -35,7 +35,7 @@ class MergedFeatures:
         """Insert or update the rows that one batch's ``session_partials`` touch, however old they are."""
         if self.table.has(batch_id):
             return
-        if batch_id < max(self.table.commits(), default=batch_id):
+        if (merged := self.table.last_commit()) is not None and batch_id < merged:
             raise ValueError(f"batch {batch_id} comes before a batch that is already merged")
         batch = F.lit(batch_id).cast("bigint")
         incoming = partials.withColumns({"first_batch_id": batch, "last_batch_id": batch})

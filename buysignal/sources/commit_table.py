@@ -2,11 +2,13 @@
 
 A table is a Parquet folder with one subfolder ``commit=<n>`` per write. A commit appears atomically and is
 never changed or removed, so a repeated write does nothing and readers never see half of one. Like Spark's
-own streaming checkpoints, this needs a file system with atomic renames.
+own streaming checkpoints, this needs a file system with atomic renames. Commit numbers rise, and no write
+lists the earlier ones.
 """
 
 import io
 import logging
+import uuid
 from collections.abc import Callable, Container, Sequence
 from functools import partial, reduce
 from typing import Any
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from buysignal.sources.filesystem import FileSystem
-from buysignal.sources.tables import arrow_table, local_table, read_parquet
+from buysignal.sources.high_water import Extent, HighWaterMark
+from buysignal.sources.tables import arrow_table, local_table
 
 log = logging.getLogger(__name__)
 
@@ -32,45 +35,63 @@ class ConcurrentWrite(RuntimeError):
 class CommitTable:
     """An append-only table. A missing folder is an empty table.
 
-    A table that a stream writes should set ``compact_every``, so that reading it does not take ever more files.
+    A table that a stream writes should set ``compact_every``, so that reading it does not take ever more files. If it
+    is asked for ``unseen`` ids, it should name their integer ``id_column``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, compact_every: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        compact_every: int | None = None,
+        id_column: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self._stored_schema = StructType([*self.schema, StructField("commit", LongType())])
-        self._compact_every = compact_every
+        self._compact_every, self._id_column = compact_every, id_column
         self._compacted = f"{self.path}/_compacted"
         self._fs = FileSystem(spark, self.path)
+        self._mark = HighWaterMark(self._fs, self.path, self._survey)
 
     def exists(self) -> bool:
         """Whether the folder is there, with or without commits."""
         return self._fs.exists(self.path)
 
     def commits(self) -> list[int]:
-        """The numbers of all commits, ascending."""
+        """The numbers of all commit folders, ascending."""
         return self._fs.partition_values(self.path, "commit")
 
+    def last_commit(self) -> int | None:
+        """The number of the highest commit, if there is any."""
+        return self._mark.extent().last_commit
+
     def next_commit(self) -> int:
         """The number after the highest commit; 0 for a new table."""
-        return max(self.commits(), default=-1) + 1
+        return self._mark.extent().next_commit
 
     def has(self, commit: int) -> bool:
-        """Whether the commit has been made."""
+        """Whether the commit's folder is there."""
         return self._fs.exists(self._folder(commit))
 
     def read(self) -> DataFrame:
         """The rows committed so far, each with the number of its ``commit``."""
-        ranges = self._compactions()
-        if not ranges:
-            return self._commits_after(None)
-        compacted = self._read_compacted([f"through={commit}" for commit in ranges])
-        return compacted.unionByName(self._commits_after(ranges[-1]))
+        return self._read(self._mark.extent())
+
+    def read_ids(self, name: str, low: int, high: int) -> DataFrame:
+        """The stored ids in an inclusive range. Above the ids of all older compactions, those are not even listed."""
+        extent = self._mark.extent()
+        ceilings = extent.id_ceilings if name == self._id_column else None
+        is_new = ceilings is not None and (ceilings[0] is None or low > ceilings[0])
+        return self._read(extent, newest_only=is_new).select(name).where(F.col(name).between(low, high))
 
     def read_commit(self, commit: int) -> DataFrame:
-        """The rows of one commit."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(commit))
+        """The rows of one commit, even if only their compacted copy is left."""
+        if self.has(commit):
+            return self.spark.read.schema(self.schema).parquet(self._folder(commit))
+        return self.read().where(F.col("commit") == commit).drop("commit")
 
     def read_newest_partitions(self, column: str, only: Container[int] | None = None) -> DataFrame:
         """For commits partitioned by an integer column: each partition, or each of ``only``, as last written."""
@@ -83,7 +104,7 @@ class CommitTable:
         return self._scan(list(newest.values())).select(*self.schema.names)
 
     def write(self, rows: DataFrame, commit: int, partition_by: Sequence[str] = ()) -> bool:
-        """Add the rows as the given commit. Return False, and change nothing, if it already exists."""
+        """Add the rows as the given commit. Return False, and change nothing, if it or a later one exists."""
         conformed = self._in_file_order(rows.select(*self.schema.names).to(self.schema))
         return self._commit(commit, conformed.write.partitionBy(*partition_by).parquet)
 
@@ -98,27 +119,62 @@ class CommitTable:
             raise ConcurrentWrite(f"{self.path} is being written by another job")
         return commit
 
-    def append_files(self, folder: str) -> None:
-        """Move a folder of Parquet files in as the next commit, without reading it. A missing one holds no rows."""
+    def append_files(self, folder: str, commit: int | None = None) -> None:
+        """Move a folder of Parquet files in as the next commit, without reading it. A missing one holds no rows.
+
+        If a ``commit`` is named, nothing happens where ``write`` would return False.
+        """
         self._fs.make_folder(self.path)
         fill = partial(self._fs.move, folder) if self._fs.exists(folder) else partial(self._write_records, [])
-        if not self._commit(self.next_commit(), fill):
+        if not self._commit(self.next_commit() if commit is None else commit, fill) and commit is None:
             raise ConcurrentWrite(f"{self.path} is being written by another job")
 
-    def compact(self) -> None:
-        """Copy the commits since the last compaction into one folder, which ``read`` then uses in their place."""
-        if commits := self._numbers_after(self._compacted_through()):
-            rows = self._scan([self._folder(commit) for commit in commits])
-            self._fs.create_once(f"{self._compacted}/through={commits[-1]}", rows.write.parquet)
+    def rewrite(self, choose: Callable[[DataFrame], DataFrame | None]) -> None:
+        """Replace the rows so far, in one step, by those that ``choose`` returns for them; by None nothing changes.
+
+        Commits that are made meanwhile stay. The folders of the earlier ones are no longer read.
+        """
+        while True:
+            extent = self._mark.extent()
+            if (rows := choose(self._read(extent).where(F.col("commit") < extent.next_commit))) is None:
+                return
+            generation = f"/rewrite-{uuid.uuid4().hex}"
+            rewritten = Extent(extent.mark, generation, extent.next_commit - 1, None, (), extent.next_commit)
+            stored = rows.select(*self._stored_schema.names)
+            self._fs.create_once(self._compaction(rewritten, rewritten.through), stored.write.parquet)
+            if self._mark.move(rewritten):
+                return
 
     def _commit(self, commit: int, write: Callable[[str], None]) -> bool:
-        created = self._fs.create_once(self._folder(commit), write)
-        if created:
-            log.info("wrote %s", self._folder(commit))
-            # Commit numbers may have gaps, so it is the commits that are counted.
-            if self._compact_every and len(self._numbers_after(self._compacted_through())) >= self._compact_every:
-                self.compact()
-        return created
+        if not (self._expect(commit) and self._fs.create_once(self._folder(commit), write)):
+            return False
+        log.info("wrote %s", self._folder(commit))
+        while self._compact_every and len((extent := self._mark.extent()).recent) >= self._compact_every:
+            self._compact(extent)
+        return True
+
+    def _expect(self, commit: int) -> bool:
+        """Make sure that a commit of this number would be found; False if the table is past it."""
+        while (extent := self._mark.extent()).last_commit is None or commit > extent.last_commit:
+            if (extent.mark >= 0 and commit == extent.expected) or self._mark.move(extent._replace(expected=commit)):
+                return True
+        return False
+
+    def _compact(self, extent: Extent) -> None:
+        """Fold the oldest recent commits. Rival writers, and a run after a failure, all pick the same ones."""
+        folded = extent._replace(recent=extent.recent[: self._compact_every])
+        through = folded.recent[-1]
+        self._fs.create_once(self._compaction(extent, through), partial(self._write_compaction, folded))
+        ceilings = None
+        if self._id_column and extent.id_ceilings:
+            before = extent.id_ceilings[1]
+            ceilings = before, self._recent(folded).agg(F.greatest(F.max(self._id_column), F.lit(before))).first()[0]
+        later = extent.recent[self._compact_every :]
+        self._mark.move(extent._replace(through=through, id_ceilings=ceilings, recent=later))
+
+    def _write_compaction(self, extent: Extent, folder: str) -> None:
+        """Copy the recent commits into one folder, which ``read`` then uses in their place."""
+        self._recent(extent).write.parquet(folder)
 
     def _write_records(self, records: list[dict[str, Any]], folder: str) -> None:
         content = io.BytesIO()
@@ -128,22 +184,27 @@ class CommitTable:
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit={commit}"
 
-    def _compactions(self) -> list[int]:
-        return self._fs.partition_values(self._compacted, "through") if self._fs.is_folder(self.path) else []
+    def _compaction(self, extent: Extent, through: int) -> str:
+        return f"{self._compacted}{extent.generation}/through={through}"
 
-    def _compacted_through(self) -> int | None:
-        return max(self._compactions(), default=None)
+    def _survey(self) -> Extent:
+        through = max(self._fs.partition_values(self._compacted, "through"), default=None)
+        recent = tuple(commit for commit in self.commits() if through is None or commit > through)
+        return Extent(recent=recent) if through is None else Extent(through=through, id_ceilings=None, recent=recent)
 
-    def _numbers_after(self, through: int | None) -> list[int]:
-        return [commit for commit in self.commits() if through is None or commit > through]
-
-    def _commits_after(self, through: int | None) -> DataFrame:
-        if through is None:
+    def _read(self, extent: Extent, newest_only: bool = False) -> DataFrame:
+        if extent.through is None:
             return self._scan([self.path] if self.exists() else [])
-        return self._scan([self._folder(commit) for commit in self._numbers_after(through)])
+        older = [] if newest_only else self._fs.partition_values(f"{self._compacted}{extent.generation}", "through")
+        parts = [*(through for through in older if through < extent.through), extent.through]
+        return self._with_recent([self._compaction(extent, through) for through in parts], extent)
+
+    def _recent(self, extent: Extent) -> DataFrame:
+        return self._scan([self._folder(commit) for commit in extent.recent])
 
-    def _read_compacted(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self._compacted}/{name}" for name in folders))
+    def _with_recent(self, compacted: list[str], extent: Extent) -> DataFrame:
+        recent = self._recent(extent)
+        return self.spark.read.schema(recent.schema).parquet(*compacted).union(recent) if compacted else recent
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -156,16 +217,12 @@ class CommitTable:
 
 
 def append_either(
-    rows: DataFrame,
-    condition: Column,
-    chosen: CommitTable,
-    others: CommitTable,
-    before_commit: Callable[[DataFrame], None] | None = None,
+    rows: DataFrame, condition: Column, chosen: CommitTable, others: CommitTable, commit: int | None = None
 ) -> None:
     """Append each row to ``chosen`` if the condition holds and else to ``others``, computing and writing it once.
 
     Both tables must lie on one file system. Their files also have the other table's columns, all null.
-    ``before_commit`` is given the chosen rows when they are written but not yet visible.
+    If a ``commit`` is named, a table that has it already is left as it is.
     """
     is_chosen = condition.eqNullSafe(True)
 
@@ -180,10 +237,8 @@ def append_either(
     chosen_part, other_part = (f"{staging.path}/rows/chosen={value}" for value in ("true", "false"))
     try:
         routed.write.partitionBy("chosen").parquet(f"{staging.path}/rows")
-        if before_commit and filesystem.exists(chosen_part):
-            before_commit(read_parquet(chosen.spark, chosen_part, chosen.schema))
-        chosen.append_files(chosen_part)
-        others.append_files(other_part)
+        chosen.append_files(chosen_part, commit)
+        others.append_files(other_part, commit)
     finally:
         staging.discard()
 
@@ -195,9 +250,9 @@ def unseen(rows: DataFrame, id_column: str, *tables: CommitTable) -> DataFrame:
     cost in proportion to the batch; any others are slower but just as right.
     """
     distinct = rows.dropDuplicates([id_column])
-    stored = [table.read().select(id_column) for table in tables if table.exists()]
-    if not stored:
+    written = [table for table in tables if table.exists()]
+    low, high = rows.agg(F.min(id_column), F.max(id_column)).first() if written else (None, None)
+    if low is None:
         return distinct
-    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-    in_range = F.col(id_column).between(F.lit(low), F.lit(high))
-    return distinct.join(reduce(DataFrame.union, stored).where(in_range), id_column, "left_anti")
+    stored = (table.read_ids(id_column, low, high) for table in written)
+    return distinct.join(reduce(DataFrame.union, stored), id_column, "left_anti")

@@ -36,6 +36,15 @@ class FileSystem:
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(map(int, re.findall(rf"/{column}=(-?\d+)(?=,|}}$)", listing)))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def date_files(self, folder: str, epoch_millis: int) -> None:
+        """Set the modification time of a folder's files, which is the order in which a stream takes them."""
+        for status in self._fs.listStatus(self._path(folder)):
+            self._fs.setTimes(status.getPath(), epoch_millis, -1)
+
     def read_bytes(self, path: str) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._path(path))
@@ -72,21 +81,35 @@ class FileSystem:
         # If a rival got there first, the rename has put this attempt inside the rival's folder, still hidden.
         return not self.exists(f"{folder}/{attempt}")
 
+    def create_own(self, folder: str, write: Callable[[str], None]) -> "OwnFolder | None":
+        """Like ``create_once``. If it is this call that made the folder, return the right to remove it."""
+        return OwnFolder(self, folder) if self.create_once(folder, write) else None
+
     def temporary_folder(self, parent: str) -> "TemporaryFolder":
         """A new, uniquely named folder under ``parent``."""
         return TemporaryFolder(self, f"{parent}/{uuid.uuid4().hex}")
 
 
-class TemporaryFolder:
-    """A folder that this run made, and that goes away on request or when the application ends."""
+class OwnFolder:
+    """A folder that this run made. No other is ever removed."""
 
     def __init__(self, filesystem: FileSystem, path: str):
         self.path = path
         self._fs, self._folder = filesystem._fs, filesystem._path(path)
-        self._fs.mkdirs(self._folder)
-        self._fs.deleteOnExit(self._folder)
 
     def discard(self) -> None:
         """Remove the folder with all that it holds."""
         self._fs.delete(self._folder, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that goes away on request or when the application ends."""
+
+    def __init__(self, filesystem: FileSystem, path: str):
+        super().__init__(filesystem, path)
+        self._fs.mkdirs(self._folder)
+        self._fs.deleteOnExit(self._folder)
+
+    def discard(self) -> None:
+        super().discard()
         self._fs.cancelDeleteOnExit(self._folder)

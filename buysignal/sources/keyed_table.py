@@ -10,7 +10,8 @@ from buysignal.functions.clock import HOUR_SECONDS
 from buysignal.functions.numbers import floor_divide
 from buysignal.functions.ranges import covering_ranges, within
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
-from buysignal.sources.tables import local_table
+from buysignal.sources.high_water import Extent
+from buysignal.sources.tables import local_table, read_parquet
 
 # Each hour from 2020 to 2059 is a bucket. Times from broken clocks share one bucket before and one after those.
 _BEFORE = 1_577_836_800 // HOUR_SECONDS - 1
@@ -25,7 +26,8 @@ class KeyedTable(CommitTable):
     reads the recent commits and one row per key of its own hours, however long the table has been written to.
 
     ``time`` is an integer column that never changes for a key, in ``time_unit`` parts of a second. ``summarise``
-    may reduce rows to fewer of the same shape, in a way that can be repeated; compaction then keeps that up too.
+    may reduce rows to fewer of the same shape, in a way that can be repeated, and apart for each value of any further
+    columns that it is given. Each bucket then has a summary of its own.
     """
 
     def __init__(
@@ -38,7 +40,7 @@ class KeyedTable(CommitTable):
         *,
         time: str = "window_start",
         time_unit: int = 1,
-        summarise: Callable[[DataFrame], DataFrame] | None = None,
+        summarise: Callable[..., DataFrame] | None = None,
     ):
         super().__init__(spark, path, schema, compact_every)
         self.keys, self._summarise = list(keys), summarise
@@ -47,73 +49,65 @@ class KeyedTable(CommitTable):
 
     def read(self) -> DataFrame:
         """The stored rows with their ``commit``: the current one of every key, and some that it superseded."""
-        return self._read_buckets(None)
+        return self._read_buckets(self._mark.extent())
 
     def during(self, first: int, last: int) -> DataFrame:
         """Like ``read``, for the times in an inclusive range."""
         low, high = (min(max(time // self._hour, _BEFORE), _AFTER) for time in (first, last))
-        return self._read_buckets(range(low, high + 1)).where(F.col(self._time).between(first, last))
+        stored = self._read_buckets(self._mark.extent(), range(low, high + 1))
+        return stored.where(F.col(self._time).between(first, last))
 
     def current(self) -> DataFrame:
         """The newest row of every key."""
         return self._newest(self.read()).drop("commit")
 
     def summary(self) -> DataFrame:
-        """``summarise`` of all rows, from its result at the last compaction and the commits since."""
-        through = self._compacted_through()
-        rows = self._commits_after(through)
-        if through is not None:
-            rows = rows.unionByName(self._read_compacted([f"through={through}/summary"]))
-        return self._summarise(rows)
+        """``summarise`` of all rows, from the summaries of the buckets and the commits since."""
+        return self._summarise(self._read_buckets(self._mark.extent(), part="summary"))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``rows``, which should be distinct. Null keys match each other."""
-        if not self.commits():
+        extent = self._mark.extent()
+        if extent.through is None and not extent.recent:
             return local_table(self.spark, self.schema, [])
         time = F.col(self._time)
         touched = rows.groupBy(self._bucket()).agg(F.min(time), F.max(time)).collect()
         spans = covering_ranges((low, high) for _, low, high in touched if low is not None)
-        stored = self._read_buckets(row.bucket for row in touched).where(within(time, spans) | time.isNull())
+        buckets = [row.bucket for row in touched]
+        stored = self._read_buckets(extent, buckets).where(within(time, spans) | time.isNull())
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"wanted.{key}")) for key in self.keys]
         versions = stored.alias("stored").join(rows.select(*self.keys).alias("wanted"), same_key, "left_semi")
         return self._newest(versions).drop("commit")
 
-    def compact(self) -> None:
-        """Rewrite the buckets that the commits since the last compaction touch, with one row per key."""
-        through = self._compacted_through()
-        if not (commits := self._numbers_after(through)):
-            return
-        touched = [row.bucket for row in self._commits_after(through).select(self._bucket()).distinct().collect()]
-        rows = self._newest(self._read_buckets(touched)).select("*", self._bucket())
-        places = self._places(through) | dict.fromkeys(touched, commits[-1])
-
-        def write(folder: str) -> None:
-            ordered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._time, *self.keys)
-            ordered.write.partitionBy("bucket").parquet(f"{folder}/rows")
-            if self._summarise:
-                self.summary().write.parquet(f"{folder}/summary")
-            self._fs.write_bytes(f"{folder}/places.json", json.dumps(sorted(places.items())).encode())
-
-        self._fs.create_once(f"{self._compacted}/through={commits[-1]}", write)
+    def _write_compaction(self, extent: Extent, folder: str) -> None:
+        """Rewrite the buckets that the recent commits touch, with one row per key, and their summaries."""
+        touched = [row.bucket for row in self._recent(extent).select(self._bucket()).distinct().collect()]
+        rows = self._newest(self._read_buckets(extent, touched)).select("*", self._bucket())
+        ordered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._time, *self.keys)
+        ordered.write.partitionBy("bucket").parquet(f"{folder}/rows")
+        if self._summarise:
+            summaries = self._summarise(read_parquet(self.spark, f"{folder}/rows", rows.schema), "bucket")
+            summaries.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{folder}/summary")
+        places = self._places(extent) | dict.fromkeys(touched, extent.recent[-1])
+        self._fs.write_bytes(f"{folder}/places.json", json.dumps(sorted(places.items())).encode())
 
     def _bucket(self) -> Column:
         # A null time falls into the first bucket, as ``greatest`` skips nulls.
         possible = F.least(F.greatest(self._time, F.lit(_BEFORE * self._hour)), F.lit(_AFTER * self._hour))
         return floor_divide(possible, self._hour).alias("bucket")
 
-    def _places(self, through: int | None) -> dict[int, int]:
+    def _places(self, extent: Extent) -> dict[int, int]:
         """For each bucket, the compaction that last wrote it."""
-        if through is None:
+        if extent.through is None:
             return {}
-        return dict(json.loads(self._fs.read_bytes(f"{self._compacted}/through={through}/places.json")))
+        return dict(json.loads(self._fs.read_bytes(f"{self._compaction(extent, extent.through)}/places.json")))
 
-    def _read_buckets(self, buckets: Iterable[int] | None) -> DataFrame:
-        """The compacted rows of these buckets, or of all, and every later commit."""
-        through = self._compacted_through()
-        places, later = self._places(through), self._commits_after(through)
+    def _read_buckets(self, extent: Extent, buckets: Iterable[int] | None = None, part: str = "rows") -> DataFrame:
+        """The compacted rows or summaries of these buckets, or of all, and every later commit."""
+        places = self._places(extent)
         wanted = places if buckets is None else [bucket for bucket in buckets if bucket in places]
-        folders = [f"through={places[bucket]}/rows/bucket={bucket}" for bucket in wanted]
-        return self._read_compacted(folders).unionByName(later) if folders else later
+        folders = [f"{self._compaction(extent, places[bucket])}/{part}/bucket={bucket}" for bucket in wanted]
+        return self._with_recent(folders, extent)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = (F.max_by(name, "commit").alias(name) for name in rows.columns if name not in self.keys)

@@ -113,9 +113,9 @@ class LiveSessionScores(MergedTable):
         return scores.select("session_id", "window_start", *FEATURES, purchased, "purchase_probability")
 
 
-def _latest_windows(windows: DataFrame) -> DataFrame:
+def _latest_windows(windows: DataFrame, *by: str) -> DataFrame:
     latest = F.max_by(F.struct(*windows.columns), F.struct("window_start", "commit"))
-    return windows.groupBy("session_id").agg(latest.alias("latest")).select("latest.*")
+    return windows.groupBy("session_id", *by).agg(latest.alias("latest")).select("latest.*")
 
 
 class IntentAlerts(MergedTable):
