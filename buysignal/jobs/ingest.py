@@ -1,17 +1,16 @@
 """Ingest: posted events go to the event log if they are valid, and to the quarantine if not."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buysignal.jobs.outbox import Outbox
 from buysignal.operators.validation import check_posts
 from buysignal.operators.wire import decode_events, event_message
 from buysignal.schemas import ACTIONS
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, append_either, unseen
-from buysignal.sources.scratch import materialize
-from buysignal.sources.topic import publish_messages
+from buysignal.sources.topic import publish_messages, read_lines
 
 _EVENT_LOG = "request_id BIGINT, appended_at TIMESTAMP, value STRING"
 _QUARANTINE = "request_id BIGINT, received_at TIMESTAMP, body STRING, reason STRING"
@@ -21,8 +20,8 @@ _EVENT_COLUMNS = ("user_id", "url", "action", "session_id", "event_seconds", "am
 class Ingest:
     """The event log ``<output>/events`` and the quarantine ``<output>/quarantine``.
 
-    A trainer can follow the log folder directly. If ``topic`` is given, new messages also go there; a topic
-    gets them at least once, the two folders exactly once.
+    A trainer can follow the log folder directly. If ``topic`` is given, an ``Outbox`` forwards each commit of the
+    log to it.
     """
 
     def __init__(
@@ -34,17 +33,18 @@ class Ingest:
         purchase_needs_amount: bool = False,
     ):
         self.output = output
-        self.log = CommitTable(spark, f"{output}/events", _EVENT_LOG, COMPACT_EVERY)
-        self.quarantine = CommitTable(spark, f"{output}/quarantine", _QUARANTINE, COMPACT_EVERY)
-        self._topic = topic
+        self.log = event_log(spark, f"{output}/events")
+        self.quarantine = CommitTable(spark, f"{output}/quarantine", _QUARANTINE, COMPACT_EVERY, "request_id")
+        self.outbox = Outbox(self.log, topic) if topic else None
         self._rules = {"actions": actions, "purchase_needs_amount": purchase_needs_amount}
 
     def append(self, posts: DataFrame) -> None:
         """Route the posts whose ``request_id`` has not been seen, now or in any earlier call."""
         checked = check_posts(unseen(posts, "request_id", self.log, self.quarantine), **self._rules)
         stored = {"appended_at": F.col("received_at"), "value": event_message(checked), "reason": F.col("errors")}
-        publish = partial(publish_messages, location=self._topic) if self._topic else None
-        append_either(checked.withColumns(stored), F.col("accepted"), self.log, self.quarantine, publish)
+        append_either(checked.withColumns(stored), F.col("accepted"), self.log, self.quarantine)
+        if self.outbox:
+            self.outbox.forward()
 
     def events(self) -> DataFrame:
         """The log read back: ``request_id`` and the decoded fields of each accepted request."""
@@ -57,13 +57,22 @@ class Ingest:
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def event_log(spark: SparkSession, path: str) -> CommitTable:
+    """The table of accepted requests, each with its message."""
+    return CommitTable(spark, path, _EVENT_LOG, COMPACT_EVERY, "request_id")
+
+
 def republish(events: DataFrame, topic: str) -> None:
     """Send archived events to a topic or a folder of lines, unchecked."""
     publish_messages(events.select(event_message(events).alias("value")), topic)
 
 
 def republish_with_receipts(events: DataFrame, topic: str) -> DataFrame:
-    """Like ``republish``, and return each ``record_id`` with the very ``message`` that was sent for it."""
-    receipts = materialize(events.select("record_id", event_message(events).alias("message")))
-    publish_messages(receipts.select(F.col("message").alias("value")), topic)
-    return receipts
+    """Like ``republish``, and return each ``record_id`` with its ``message``, which is cheaper to encode than keep."""
+    republish(events, topic)
+    return events.select("record_id", event_message(events).alias("message"))
+
+
+def delivered_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct event in a folder topic of lines, with the ``n_messages`` that carry it."""
+    return decode_events(read_lines(spark, folder)).groupBy(*_EVENT_COLUMNS).agg(F.count("*").alias("n_messages"))

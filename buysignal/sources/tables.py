@@ -5,6 +5,7 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from buysignal.schemas import TABLES
@@ -20,9 +21,15 @@ def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def follow_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def follow_parquet(spark: SparkSession, path: str, schema: str | StructType, max_bytes: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under the folder ``path``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return file_follower(spark, max_bytes).schema(schema).parquet(path)
+
+
+def file_follower(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes all new files at each trigger, or the oldest up to ``max_bytes``, but at least one."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
 def local_table(spark: SparkSession, schema: str | StructType, rows: Iterable[dict | tuple]) -> DataFrame:

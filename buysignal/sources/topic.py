@@ -3,11 +3,14 @@
 Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buysignal.schemas import TOPIC_MESSAGES
-from buysignal.sources.tables import follow_parquet
+from buysignal.sources.filesystem import FileSystem
+from buysignal.sources.tables import file_follower, follow_parquet, local_table
 
 _KAFKA = "kafka://"
 
@@ -23,14 +26,20 @@ def kafka_address(location: str) -> tuple[str, str] | None:
 
 
 def follow_messages(
-    spark: SparkSession, location: str, lines: bool = False, starting_offsets: str = "latest"
+    spark: SparkSession,
+    location: str,
+    lines: bool = False,
+    starting_offsets: str = "latest",
+    max_messages: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """A stream of messages, with the bytes of each in ``value``.
 
     A folder holds Parquet files with a ``value`` column, or with ``lines`` text files of one message per
     line. In an event log the ``request_id`` serves as ``msg_offset``. Lines have no offset, and count as
     appended when their file was written. ``starting_offsets`` applies to Kafka, and only until the job has a
-    checkpoint.
+    checkpoint. A trigger takes all that is waiting, or about ``max_messages`` from Kafka and ``max_bytes`` from a
+    folder.
     """
     if address := kafka_address(location):
         brokers, topic = address
@@ -41,9 +50,11 @@ def follow_messages(
             # A topic may have far fewer partitions than the cluster has cores, and decoding is the main cost.
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
+        if max_messages:
+            options["maxOffsetsPerTrigger"] = max_messages
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
     if lines:
-        text = spark.readStream.option("recursiveFileLookup", "true").text(location)
+        text = file_follower(spark, max_bytes).text(location)
         unknown = F.lit(None).cast("bigint")
         return text.select(
             unknown.alias("msg_offset"),
@@ -51,7 +62,7 @@ def follow_messages(
             F.col("_metadata.file_modification_time").alias("appended_at"),
             F.col("value").cast("binary"),
         )
-    return follow_parquet(spark, location, f"{TOPIC_MESSAGES}, request_id BIGINT").select(
+    return follow_parquet(spark, location, f"{TOPIC_MESSAGES}, request_id BIGINT", max_bytes).select(
         F.coalesce("msg_offset", "request_id").alias("msg_offset"),
         F.coalesce("msg_partition", F.lit(0)).alias("msg_partition"),
         "appended_at",
@@ -77,3 +88,19 @@ def publish_messages(messages: DataFrame, location: str) -> None:
         values.write.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
     else:
         values.write.mode("append").text(location)
+
+
+def deliver_messages(messages: DataFrame, location: str, name: str) -> None:
+    """Like ``publish_messages``. In a folder the lines appear all at once, and only once for each ``name``."""
+    if kafka_address(location):
+        publish_messages(messages, location)
+    else:
+        delivery = f"{location}/delivery={name}"
+        FileSystem(messages.sparkSession, location).create_once(delivery, partial(publish_messages, messages))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``value`` of every message in a folder of lines; none if it is missing."""
+    if FileSystem(spark, folder).exists(folder):
+        return spark.read.option("recursiveFileLookup", "true").text(folder)
+    return local_table(spark, "value STRING", [])
