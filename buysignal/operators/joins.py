@@ -5,19 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buysignal.operators.ordered import highest, running, with_position
+from buysignal.operators.ordered import Running, highest, running, with_position
 from buysignal.session import broadcast_rows
 from buysignal.sources.scratch import materialize
 
 # Ids are chosen by clients and can be very long, so a table's text is limited as well as its rows.
 _BROADCAST_TEXT_BYTES = 32 * 2**20
+_BITMAP_WORDS = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], into: str) -> DataFrame:
     """Add the matching row of a table with unique keys, as a struct; null without a match or with a null key."""
     entries = table.select(*on, F.struct(*table.drop(*on).columns).alias(into)).dropna(subset=on)
     if _size_if_small(table) is None:
-        return _carry_forward(rows, entries.withColumn("_time", F.lit(0)), on, F.lit(0), into)
+        return _carry_forward(rows, entries.withColumn("_time", F.lit(0)), on, F.lit(0), {into: highest(F.col(into))})
     return rows.join(F.broadcast(entries), list(on), "left").select(*rows.columns, into)
 
 
@@ -33,7 +34,7 @@ def as_of(
     entries = history.select(*on, since.alias("_time"), value.alias(into)).dropna(subset=[*on, "_time"])
     n_entries = _size_if_small(entries)
     if n_entries is None:
-        return _carry_forward(rows, entries, on, at, into)
+        return _carry_forward(rows, entries, on, at, {into: highest(F.col(into))})
 
     so_far = F.max(into).over(Window.partitionBy(*on).orderBy("_time"))
     timeline = F.sort_array(F.collect_list("_entry"))
@@ -46,6 +47,32 @@ def as_of(
     return located.select(*rows.columns, F.get("_best", F.col("_passed") - 1).alias(into))
 
 
+def totals_as_of(
+    rows: DataFrame, history: DataFrame, *, on: Sequence[str], at: Column, since: Column, **outputs: Running
+) -> DataFrame:
+    """Add to each row one column per output, aggregated over the history rows of its key with ``since <= at``.
+
+    Keys and times are as for ``as_of``. Both sides are sorted together, and a hot key is cut into chunks.
+    """
+    values = (output.value.alias(name) for name, output in outputs.items())
+    entries = history.select(*on, since.alias("_time"), *values).dropna(subset=[*on, "_time"])
+    carried = {name: output._replace(value=F.col(name)) for name, output in outputs.items()}
+    return _carry_forward(rows, entries, on, at, carried)
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose keys are wanted and a few others, picked without a shuffle by a bitmap of fixed size.
+
+    Nulls match nulls. Of the other rows, about one in seventy passes for each million wanted keys.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _size_if_small(table: DataFrame) -> int | None:
     """The table's number of rows, or None if it is too large to broadcast."""
     limit = broadcast_rows(table.sparkSession)
@@ -55,12 +82,13 @@ def _size_if_small(table: DataFrame) -> int | None:
     return n_rows if n_rows <= limit and (n_bytes or 0) <= _BROADCAST_TEXT_BYTES else None
 
 
-def _carry_forward(rows: DataFrame, entries: DataFrame, on: Sequence[str], at: Column, into: str) -> DataFrame:
-    """Sort both sides into one timeline per key and carry the greatest value along it."""
-    # At equal times the entries come first. The hashes only serve to let a crowd of equal times be split.
-    asking = rows.withColumns({"_time": at, "_is_row": F.lit(True), "_tie_break": F.xxhash64(*rows.columns)})
-    known = entries.withColumns({"_is_row": F.lit(False), "_tie_break": F.xxhash64(into)})
-    timeline = materialize(asking.unionByName(known, allowMissingColumns=True))
-    order = ["_time", "_is_row", "_tie_break"]
-    carried = running(timeline, on, order, inclusive=True, **{into: highest(F.col(into))})
-    return carried.where("_is_row").select(*rows.columns, into)
+def _carry_forward(
+    rows: DataFrame, entries: DataFrame, on: Sequence[str], at: Column, outputs: dict[str, Running]
+) -> DataFrame:
+    """Sort both sides into one timeline per key and carry the aggregates of the entries along it."""
+    # At equal times the entries come first. The numbers only serve to let a crowd of equal times be split.
+    asking = rows.withColumns({"_time": at, "_is_row": F.lit(True)})
+    both = asking.unionByName(entries.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+    timeline = materialize(both.withColumn("_tie_break", F.monotonically_increasing_id()))
+    carried = running(timeline, on, ["_time", "_is_row", "_tie_break"], inclusive=True, **outputs)
+    return carried.where("_is_row").select(*rows.columns, *outputs)

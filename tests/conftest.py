@@ -1,12 +1,18 @@
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from buysignal.session import BROADCAST_ROWS, CHUNK_ROWS, build_session
+from buysignal.sources.filesystem import FileSystem
+from buysignal.sources.model_store import ModelStore
+from buysignal.sources.replay import Replay
+from buysignal.streaming.control import run_replay
 from tests.awkward_shop import write_awkward_shop, write_empty_shop
 from tests.support import Run, physical_plan
 
@@ -90,3 +96,40 @@ def started_runs(request, spark, strained_spark, shops, written_operators) -> It
 def run(request, started_runs) -> Run:
     """The result of the query and shop given to ``support.runs``."""
     return started_runs[request.param].result()
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> ModelStore:
+    return ModelStore(spark, str(tmp_path / "models"))
+
+
+@pytest.fixture
+def replay(tmp_path) -> Callable:
+    """Replay rows with one micro-batch per value of a SQL expression."""
+
+    def make(rows, by: str = "batch_id", name: str = "replay") -> Replay:
+        return Replay(rows.withColumn("delivery", F.expr(by)), str(tmp_path / name))
+
+    return make
+
+
+@pytest.fixture
+def survive_crash(monkeypatch, tmp_path) -> Callable:
+    """Run a replay, fail once just after the given folder is committed, and run what is left of it."""
+
+    def survive(after: str, start: Callable, *replays: Replay) -> None:
+        create_once = FileSystem.create_once
+
+        def create_and_fail(filesystem, folder, write):
+            created = create_once(filesystem, folder, write)
+            if folder.startswith(str(tmp_path)) and folder.endswith(after):
+                monkeypatch.undo()
+                raise OSError("lost the machine")
+            return created
+
+        monkeypatch.setattr(FileSystem, "create_once", create_and_fail)
+        with pytest.raises(StreamingQueryException, match="lost the machine"):
+            run_replay(start, *replays, restart_midway=False)
+        run_replay(start, *replays, restart_midway=False)
+
+    return survive

@@ -4,11 +4,9 @@ The messages here, readable or not, are made up for the test.
 """
 
 import json
-from collections.abc import Callable
 from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from buysignal.jobs.ingest import Ingest
@@ -18,9 +16,8 @@ from buysignal.model import Model
 from buysignal.operators.features import session_features
 from buysignal.operators.wire import event_message
 from buysignal.schemas import INGEST_REQUESTS, TOPIC_MESSAGES
-from buysignal.sources.filesystem import FileSystem
 from buysignal.sources.model_store import Meta, ModelStore
-from buysignal.sources.replay import Replay, time_cuts, time_slice
+from buysignal.sources.replay import time_cuts, time_slice
 from buysignal.sources.tables import local_table
 from buysignal.sources.topic import follow_messages
 from buysignal.streaming.archive import EventArchive
@@ -33,43 +30,6 @@ from buysignal.streaming.watermarked import LiveSessionFeatures
 from tests.support import T0, assert_same_rows, at, event, events_frame, request, requests_frame, rows_of, session
 
 
-@pytest.fixture
-def store(spark, tmp_path) -> ModelStore:
-    return ModelStore(spark, str(tmp_path / "models"))
-
-
-@pytest.fixture
-def replay(tmp_path) -> Callable:
-    """Replay rows with one micro-batch per value of a SQL expression."""
-
-    def make(rows, by: str = "batch_id", name: str = "replay") -> Replay:
-        return Replay(rows.withColumn("delivery", F.expr(by)), str(tmp_path / name))
-
-    return make
-
-
-@pytest.fixture
-def survive_crash(monkeypatch, tmp_path) -> Callable:
-    """Run a replay, fail once just after the given folder is committed, and run what is left of it."""
-
-    def survive(after: str, start: Callable, *replays: Replay) -> None:
-        create_once = FileSystem.create_once
-
-        def create_and_fail(filesystem, folder, write):
-            created = create_once(filesystem, folder, write)
-            if folder.startswith(str(tmp_path)) and folder.endswith(after):
-                monkeypatch.undo()
-                raise OSError("lost the machine")
-            return created
-
-        monkeypatch.setattr(FileSystem, "create_once", create_and_fail)
-        with pytest.raises(StreamingQueryException, match="lost the machine"):
-            run_replay(start, *replays, restart_midway=False)
-        run_replay(start, *replays, restart_midway=False)
-
-    return survive
-
-
 def as_messages(spark, events: list[dict]):
     rows = events_frame(spark, events)
     return rows.select("batch_id", event_message(rows).cast("binary").alias("value"))
