@@ -1,5 +1,7 @@
 """Replaying a stored table as a stream, for backfills and for rehearsing a job on past traffic."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,23 @@ class Replay:
             self._fs.move(f"{self._waiting}/{name}", f"{self._arrived}/{name}")
 
 
+def pile_up(messages: DataFrame, folder: str) -> int:
+    """Write a folder topic in which all messages are already waiting, and return its size in bytes.
+
+    Each value of the integer column ``portion`` becomes one file, and the files are dated in that order.
+    """
+    filesystem = FileSystem(messages.sparkSession, folder)
+
+    def write(path: str) -> None:
+        messages.repartition("portion").write.partitionBy("portion").parquet(path)
+        portions, now = filesystem.partition_values(path, "portion"), int(datetime.now().timestamp())
+        for age, portion in enumerate(reversed(portions)):
+            filesystem.date_files(f"{path}/portion={portion}", 1000 * (now - age))
+
+    filesystem.create_once(folder, write)
+    return filesystem.size(folder)
+
+
 def time_cuts(rows: DataFrame, time: str, slice_rows: int = _SLICE_ROWS) -> list[int]:
     """The instants, in epoch microseconds, that cut the rows into slices of about equal size."""
     slices = max(rows.count() // slice_rows, _MIN_SLICES)

@@ -79,6 +79,15 @@ def run_replay(
                 catch_up()
 
 
+def work_off(start: Callable[[str], Sequence[StreamingQuery]]) -> None:
+    """Run a job, given its trigger, over all that is waiting. It is stopped after one micro-batch and started anew."""
+    queries = start("1 day")
+    with _running(queries):
+        while not all([query.awaitTermination(0.05) or query.lastProgress for query in queries]):
+            continue
+    await_all(start(AVAILABLE_NOW))
+
+
 @contextmanager
 def _running(queries: Sequence[StreamingQuery]) -> Iterator[Callable[[], None]]:
     def catch_up() -> None:
