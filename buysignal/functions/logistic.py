@@ -14,18 +14,18 @@ def margin(model: Any, clicks: str = "clicks_in_session", seconds: str = "time_o
     """The linear score, or log-odds of a purchase.
 
     ``model`` is anything with ``w_clicks``, ``w_time`` and ``intercept``: a ``Model`` or a struct column.
-    If the two terms overflow in opposite directions they are added at a smaller scale instead.
     """
-    w_clicks, w_time, intercept = F.lit(model.w_clicks), F.lit(model.w_time), F.lit(model.intercept)
-    x_clicks, x_time = F.col(clicks), F.col(seconds)
-    shrunk_terms = w_clicks * _SHRINK * x_clicks + w_time * _SHRINK * x_time
-    return F.nanvl(intercept + w_clicks * x_clicks + w_time * x_time, intercept + shrunk_terms / _SHRINK)
+    return linear_score([clicks, seconds], [model.w_clicks, model.w_time], model.intercept)
 
 
-def linear_score(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    """The log-odds of a model over any feature columns; null if a feature is."""
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, weights, strict=True))
-    return sum(terms, F.lit(float(intercept)))
+def linear_score(features: Sequence[str], weights: Sequence[float | Column], intercept: float | Column) -> Column:
+    """The log-odds of a model over any feature columns; null if a feature is.
+
+    If terms overflow in opposite directions they are added at a smaller scale instead.
+    """
+    pairs = [(F.lit(weight), F.col(name)) for name, weight in zip(features, weights, strict=True)]
+    shrunk_terms = sum((weight * _SHRINK * x for weight, x in pairs), F.lit(0.0))
+    return F.nanvl(sum((weight * x for weight, x in pairs), F.lit(intercept)), intercept + shrunk_terms / _SHRINK)
 
 
 def sigmoid(z: Column) -> Column:

@@ -1,18 +1,23 @@
 """Applying operators' commands to the model store, and exporting the models that it then holds."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buysignal.model import LinearModel
 from buysignal.operators.ordered import running, total
 from buysignal.operators.snapshots import current, export_documents
 from buysignal.operators.validation import check_commands
 from buysignal.schemas import MODEL_COMMANDS
 from buysignal.sources.commit_table import CommitTable, unseen
-from buysignal.sources.model_store import ModelStore
+from buysignal.sources.model_store import Meta, ModelStore
 from buysignal.sources.scratch import materialize, scratch_scope
+from buysignal.sources.tables import local_table
 
 _REJECTED = f"{MODEL_COMMANDS}, reason STRING"
-_EXPORT = "model_id STRING, document STRING"
+_EXPORT = "model_id STRING, document STRING, meta_keys ARRAY<STRING>, features ARRAY<STRING>"
 
 
 def apply_commands(commands: DataFrame, store: ModelStore, output: str) -> None:
@@ -33,8 +38,29 @@ def apply_commands(commands: DataFrame, store: ModelStore, output: str) -> None:
     export_models(store, f"{output}/export")
 
 
+def save_model(
+    store: ModelStore,
+    model_id: str,
+    weights: Sequence[float],
+    intercept: float,
+    meta_json: str = "{}",
+    features: Sequence[str] | None = None,
+) -> None:
+    """Store one model by hand, as a ``save_state`` command would: any number of weights, and the meta as it is given.
+
+    Counters of the right type in the meta also go on to the metrics and the trainer. Bad arguments raise ValueError.
+    """
+    arguments = {"weights_json": json.dumps(list(weights)), "intercept_text": str(intercept), "meta_json": meta_json}
+    command = local_table(store.table.spark, MODEL_COMMANDS, [{"command": "save_state", **arguments}])
+    checked = check_commands(command).first()
+    if checked.errors:
+        raise ValueError(f"cannot save {model_id}: bad {checked.errors}")
+    model = LinearModel(tuple(map(float, weights)), float(intercept), None if features is None else tuple(features))
+    store.save(model_id, model, Meta(*checked.meta), meta_json=meta_json)
+
+
 def export_models(store: ModelStore, path: str) -> DataFrame:
-    """Write and return each current model as one JSON ``document``, once per state of the store."""
+    """Write and return the ``export_documents`` of the current models, once per state of the store."""
     export, state = CommitTable(store.table.spark, path, _EXPORT), store.table.next_commit()
     export.write(export_documents(store.snapshots()), state)
     return export.read_commit(state)

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buysignal.operators.feature_lists import PRIOR_FEATURES, prior_features
 from buysignal.operators.features import session_features
-from buysignal.operators.scoring import answer, score_features, with_current_model, with_model_in_force
-from buysignal.operators.snapshots import current_model
+from buysignal.operators.scoring import answer, score_columns, with_current_model, with_model_in_force
 from buysignal.operators.validation import check_requests, request_reason
-from buysignal.schemas import LIVE_MODEL, SESSION_FEATURES
+from buysignal.schemas import LIVE_MODEL
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, append_either, unseen
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.scratch import scratch_scope
 
 _ANSWERS = "request_id BIGINT, model_ready BOOLEAN, version BIGINT, purchase_probability DOUBLE"
 _INVALID = "request_id BIGINT, model_id STRING, clicks_in_session STRING, time_on_page STRING, reason STRING"
-_SCORED_WINDOWS = f"{SESSION_FEATURES}, model_ready BOOLEAN, purchase_probability DOUBLE"
 
 
 class Serving:
@@ -26,8 +25,8 @@ class Serving:
 
     def __init__(self, spark: SparkSession, store: ModelStore, output: str, point_in_time: bool = False):
         self.output = output
-        self.answers = CommitTable(spark, f"{output}/answers", _ANSWERS, COMPACT_EVERY)
-        self.invalid = CommitTable(spark, f"{output}/invalid", _INVALID, COMPACT_EVERY)
+        self.answers = CommitTable(spark, f"{output}/answers", _ANSWERS, COMPACT_EVERY, "request_id")
+        self.invalid = CommitTable(spark, f"{output}/invalid", _INVALID, COMPACT_EVERY, "request_id")
         self._store = store
         self._with_model = with_model_in_force if point_in_time else with_current_model
 
@@ -46,7 +45,14 @@ class Serving:
 
 
 def score_archive(events: DataFrame, store: ModelStore, output: str, model_id: str = LIVE_MODEL) -> DataFrame:
-    """Score every session window with a model's current version, as a new commit of ``output``, and return it."""
-    table = CommitTable(events.sparkSession, output, _SCORED_WINDOWS)
-    scored = score_features(session_features(events), current_model(store.snapshots(), model_id))
+    """Score every session window with a model's current version, as a new commit of ``output``, and return it.
+
+    The rows hold clicks and seconds, or if the model needs more, the features before the purchase that it names.
+    """
+    head = store.head(model_id)
+    if head.model is None and head.linear_model and set(head.linear_model.features) <= PRIOR_FEATURES.keys():
+        scored = score_columns(prior_features(events, head.linear_model.features), head.linear_model)
+    else:
+        scored = score_columns(session_features(events), head.model)
+    table = CommitTable(events.sparkSession, output, scored.schema.toNullable().toDDL())
     return table.read_commit(table.append(scored))

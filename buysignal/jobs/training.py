@@ -6,17 +6,17 @@ from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buysignal.jobs.serving import Serving
 from buysignal.model import L2, Learning, LinearModel, Model
 from buysignal.operators.batches import batch_points, batch_profiles, can_cold_start, learning_points
+from buysignal.operators.feature_lists import WINDOW_FEATURES, FeatureList
 from buysignal.operators.features import feature_points, session_features
-from buysignal.operators.fitting import fit_model, fit_report, label_counts
-from buysignal.operators.gradients import gradient_of, measure
-from buysignal.operators.online import labelled_points, learn_batch
-from buysignal.schemas import LIVE_MODEL
+from buysignal.operators.fitting import fit_coefficients, fit_model, fit_report, label_counts
+from buysignal.operators.gradients import measure
+from buysignal.schemas import FEATURES, LIVE_MODEL
 from buysignal.sources.commit_table import ConcurrentWrite
 from buysignal.sources.model_store import Meta, ModelStore
 from buysignal.sources.scratch import materialize, scratch_scope, split_by
@@ -40,17 +40,33 @@ class OnlineTrainer:
     Without a model, the first batch that allows it is fitted in full; after that each batch is one gradient
     step. Every snapshot records its source and batch. Since a step must not be taken twice, a batch is
     skipped if the store already holds it or a later one of that source.
+
+    Every snapshot also names the ``features``. A stored model with another list, or the same in another order, raises
+    ``FeatureMismatch`` rather than have its weights misread.
     """
 
-    def __init__(self, store: ModelStore, source: str, model_id: str = LIVE_MODEL, learning: Learning = Learning()):
+    def __init__(
+        self,
+        store: ModelStore,
+        source: str,
+        model_id: str = LIVE_MODEL,
+        learning: Learning = Learning(),
+        features: Sequence[str] = FEATURES,
+    ):
         self._store, self._learning = store, learning
+        self._zeros = LinearModel((0.0,) * len(features), 0.0, tuple(features))
         self._head = store.head(model_id, source)
+        self._head.model_of(features)
 
     @property
     def last_batch_id(self) -> int | None:
         """The last batch of the source that changed the model, if any has."""
         return self._head.last_batch_id
 
+    def has_learned(self, batch_id: int) -> bool:
+        """Whether this batch, or a later one, has already changed the model."""
+        return self._head.has_learned(batch_id)
+
     def learn(self, rows: DataFrame, batch_id: int, saved_at: datetime | None = None) -> BatchOutcome:
         """Learn from one batch's ``learning_rows`` or ``learning_points``, and publish the new model if any."""
         while True:
@@ -61,22 +77,19 @@ class OnlineTrainer:
             except ConcurrentWrite:
                 log.info("batch %d: the model changed meanwhile, so it is learned again", batch_id)
                 continue
-            update_count = 0 if self._model() is None else self._head.update_count
+            update_count = self._head.update_count if self._head.linear_model else 0
             log.info("batch %d: %s (%s), %s events, update %d", batch_id, outcome, detail, n_events, update_count)
             return BatchOutcome(batch_id, outcome, detail, n_events, update_count)
 
-    def _model(self) -> Model | None:
-        return self._head.model
-
     def _attempt(self, rows: DataFrame, batch_id: int, saved_at: datetime | None) -> tuple[str, str, int | None]:
         head = self._head
         if head.has_learned(batch_id):
             return "skipped", "already_learned", None
-        start = head.model or (Model() if self._learning.from_zeros else None)
+        start = head.model_of(self._zeros.features) or (self._zeros if self._learning.from_zeros else None)
         if start is None:
             # A fit reads the rows again, and they may come from undecoded messages.
             rows = materialize(rows)
-        measurements = measure(rows, [start or Model()])
+        measurements = measure(rows, [start or self._zeros])
         if not measurements:
             return "empty", "no_events", 0
         (measured,) = measurements
@@ -85,68 +98,37 @@ class OnlineTrainer:
             return "skipped", measured.skip_reason, n_events
 
         if start is not None:
-            detail, model = "step", self._learning.step(start, gradient_of(measured))
+            detail, model = "step", self._learning.step(start, measured.gradient)
             meta = Meta(head.update_count + 1, n_events, measured.accuracy)
         elif measured.both_labels:
-            detail, model, meta = "cold_start", fit_model(rows), Meta(1, n_events)
+            detail, model = "cold_start", self._zeros.moved_to(*fit_coefficients(rows, self._zeros.features))
+            meta = Meta(1, n_events)
         else:
             return "skipped", "deferred", n_events
         if not model.is_finite:
             return "skipped", "not_finite", n_events
-        self._head = self._store.publish(head, model, meta, batch_id, saved_at)
+        sizes = {"n_rows": measured.n_feature_rows, "n_positive": measured.n_positive}
+        self._head = self._store.publish(head, model, meta, batch_id, saved_at, **sizes)
         return "trained", detail, n_events
 
 
-class FeatureTrainer(OnlineTrainer):
-    """An ``OnlineTrainer`` whose batches are rows of a ``label`` and any numeric ``features``; sizes count those rows.
-
-    Give it a model id of its own, as request serving reads the first two weights as clicks and seconds. A stored
-    model with another number of weights is an error, which a reset clears.
-    """
-
-    def __init__(
-        self, store: ModelStore, source: str, model_id: str, features: Sequence[str], learning: Learning = Learning()
-    ):
-        super().__init__(store, source, model_id, learning)
-        self._features = features
-
-    def _model(self) -> LinearModel | None:
-        model = self._head.linear_model
-        if model and len(model.weights) != len(self._features):
-            raise ValueError(f"{self._head.model_id} has {len(model.weights)} weights, not one per feature")
-        return model
-
-    def _attempt(self, rows: DataFrame, batch_id: int, saved_at: datetime | None) -> tuple[str, str, int | None]:
-        head, start = self._head, self._model()
-        if head.has_learned(batch_id):
-            return "skipped", "already_learned", None
-        points = labelled_points(rows, self._features)
-        n_rows, accuracy, model = learn_batch(points, len(self._features), start, self._learning)
-        if model is None:
-            return ("skipped", "one_class", n_rows) if n_rows else ("empty", "no_features", 0)
-        if not model.is_finite:
-            return "skipped", "not_finite", n_rows
-        detail, count = ("cold_start", 1) if accuracy is None else ("step", head.update_count + 1)
-        self._head = self._store.publish(head, model, Meta(count, n_rows, accuracy), batch_id, saved_at)
-        return "trained", detail, n_rows
-
-
 def replay_training(
     events: DataFrame,
     store: ModelStore,
     model_id: str = LIVE_MODEL,
     learning: Learning = Learning(),
     source: str = "archive",
+    features: FeatureList = WINDOW_FEATURES,
 ) -> list[BatchOutcome]:
     """Learn from archived events in the order of their ``batch_id``, as the streaming job would have.
 
     Running it again with the same ``source`` reads only the batches after the last one that was learned.
     """
-    trainer = OnlineTrainer(store, source, model_id, learning)
+    trainer = OnlineTrainer(store, source, model_id, learning, features.names)
     if trainer.last_batch_id is not None:
         events = events.where(F.col("batch_id") > trainer.last_batch_id)
     with scratch_scope():
-        batches = split_by(learning_points(events, learning), "batch_id")
+        batches = split_by(learning_points(events, learning, features), "batch_id")
         return [trainer.learn(points, batch_id) for batch_id, points in batches]
 
 
@@ -157,19 +139,23 @@ def ensure_model(store: ModelStore, model_id: str = LIVE_MODEL) -> None:
         store.publish(head, Model(), Meta(head.update_count))
 
 
+def trained_snapshots(store: ModelStore, model_id: str = LIVE_MODEL) -> DataFrame:
+    """The snapshots of a model that batches have caused, with the counters of their meta as columns."""
+    trained = store.snapshots().where((F.col("model_id") == model_id) & F.col("batch_id").isNotNull())
+    return trained.select("*", "meta.*").drop("meta")
+
+
 def training_history(
     store: ModelStore, model_id: str = LIVE_MODEL, weights: Sequence[str] = Model._fields[:-1]
 ) -> DataFrame:
     """One row per batch that trained a model: its ``batch_id``, counters, named ``weights`` and intercept."""
-    trained = store.snapshots().where((F.col("model_id") == model_id) & F.col("batch_id").isNotNull())
-    return trained.select(
-        "batch_id",
-        "meta.update_count",
-        "meta.last_batch_size",
-        *(F.get("weights", place).alias(name) for place, name in enumerate(weights)),
-        "intercept",
-        "meta.last_accuracy",
-    )
+    columns = ("batch_id", "update_count", "last_batch_size", *weight_columns(weights), "intercept", "last_accuracy")
+    return trained_snapshots(store, model_id).select(*columns)
+
+
+def weight_columns(names: Sequence[str]) -> list[Column]:
+    """The ``weights`` of a snapshot as one column each."""
+    return [F.get("weights", place).alias(name) for place, name in enumerate(names)]
 
 
 def train_then_serve(

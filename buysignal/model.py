@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from buysignal.functions.clock import WINDOW_SECONDS
+from buysignal.schemas import FEATURES
 
 # Defaults of online learning: the size of a step, the L2 strength, and the rows of a sampled step.
 LEARNING_RATE = 0.05
@@ -20,6 +21,10 @@ class Model(NamedTuple):
     w_time: float = 0.0
     intercept: float = 0.0
 
+    @property
+    def features(self) -> tuple[str, str]:
+        return FEATURES
+
     @property
     def weights(self) -> tuple[float, float]:
         return self.w_clicks, self.w_time
@@ -29,22 +34,44 @@ class Model(NamedTuple):
         """Whether the model can score. No other model is ever published."""
         return all(math.isfinite(value) for value in self)
 
+    def moved_to(self, weights: Sequence[float], intercept: float) -> "Model":
+        """The model of the same features with other numbers."""
+        return Model(*weights, intercept)
+
     def penalty(self, l2: float) -> float:
         """The L2 term of the objective. The intercept is not penalised."""
         return l2 / 2 * (self.w_clicks * self.w_clicks + self.w_time * self.w_time)
 
 
 class LinearModel(NamedTuple):
-    """Logistic regression over any list of features, whose order the ``weights`` follow."""
+    """Logistic regression over any list of ``features``, whose order the ``weights`` follow.
+
+    A snapshot need not name its features. Its first two weights are then those of clicks and seconds.
+    """
 
     weights: tuple[float, ...]
     intercept: float
+    features: tuple[str, ...] | None = None
 
     @property
     def is_finite(self) -> bool:
         """Whether the model can score."""
         return all(value is not None and math.isfinite(value) for value in (*self.weights, self.intercept))
 
+    def moved_to(self, weights: Sequence[float], intercept: float) -> "LinearModel":
+        """The model of the same features with other numbers."""
+        return self._replace(weights=tuple(weights), intercept=intercept)
+
+    def for_requests(self) -> Model | None:
+        """The same model over clicks and seconds, matched by name; None if it needs more than a request carries."""
+        weights = dict(zip(self.features, self.weights, strict=True))
+        if not weights.keys() <= set(FEATURES):
+            return None
+        return Model(*(weights.get(name, 0.0) for name in FEATURES), self.intercept)
+
+
+AnyModel = TypeVar("AnyModel", Model, LinearModel)
+
 
 class Gradient(NamedTuple):
     """The gradient of the mean log-loss, without the penalty."""
@@ -75,18 +102,11 @@ class Learning:
         if self.window_seconds < 1 or (self.sample_size is not None and self.sample_size < 1):
             raise ValueError("the window and the sample size must be at least 1")
 
-    def step(self, model: Model, gradient: Gradient) -> Model:
-        """Descend once. The gradient may hold numbers or Spark columns, and so will the result."""
-        weights, intercept = self.descend(model[:-1], model.intercept, gradient[:-1], gradient.g_intercept)
-        return Model(*weights, intercept)
-
-    def descend(
-        self, weights: Sequence[float], intercept: float, gradient: Sequence[float], g_intercept: float
-    ) -> tuple[list[float], float]:
-        """The same step for any number of features: the new weights and the new intercept."""
-        rate, l2 = self.learning_rate, self.l2
-        stepped = [weight - rate * (slope + l2 * weight) for weight, slope in zip(weights, gradient, strict=True)]
-        return stepped, intercept - rate * g_intercept
+    def step(self, model: AnyModel, gradient: Sequence[float]) -> AnyModel:
+        """Descend once, given the slope of each weight and then of the intercept, as numbers or Spark columns."""
+        rate, (*slopes, g_intercept) = self.learning_rate, gradient
+        weights = [w - rate * (slope + self.l2 * w) for w, slope in zip(model.weights, slopes, strict=True)]
+        return model.moved_to(weights, model.intercept - rate * g_intercept)
 
 
 @dataclass(frozen=True)

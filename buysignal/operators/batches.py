@@ -1,5 +1,7 @@
 """Micro-batches as the units of learning: what each one holds, and whether it may train."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from buysignal.functions.clock import WINDOW_SECONDS, event_second, window_start
 from buysignal.functions.events import event_label, has
 from buysignal.functions.numbers import sum_or_zero
 from buysignal.model import Learning
-from buysignal.operators.features import SESSION_WINDOW, session_aggregates, session_features
+from buysignal.operators.feature_lists import WINDOW_FEATURES, FeatureList
+from buysignal.operators.features import session_aggregates, session_features
 from buysignal.operators.sampling import sample_per_group
 from buysignal.schemas import FEATURES
 from buysignal.sources.scratch import materialize
@@ -25,24 +28,27 @@ def batch_points(events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Dat
     return _as_points(rows, F.min("first_arrival").alias("first_arrival"))
 
 
-def learning_rows(events: DataFrame, learning: Learning) -> DataFrame:
+def learning_rows(events: DataFrame, learning: Learning, features: FeatureList = WINDOW_FEATURES) -> DataFrame:
     """The feature rows of each batch with their event counts, and with ``n_used``, their weight in a step.
 
     That weight is ``n_rows`` unless steps are sampled. Then the sample is added as further rows, which have
-    no other weight or count.
+    no other weight or count. Whatever the features, the counts are those of the events, so all share one gate.
     """
-    rows = _counted_rows(events, learning.window_seconds)
+    if features.rows is None:
+        rows = _counted_rows(events, learning.window_seconds)
+    else:
+        rows = _beside_counts(features.rows(events, learning.window_seconds), features.names, events)
     if learning.sample_size is None:
         return rows.withColumn("n_used", F.col("n_rows"))
     rows = materialize(rows)
-    features = rows.where(F.col("n_rows") > 0).select("batch_id", *SESSION_WINDOW, *FEATURES, "label")
-    sample = sample_per_group(features, "batch_id", learning.sample_size, learning.seed)
+    candidates = rows.where(F.col("n_rows") > 0).drop("n_rows", *_EVENT_COUNTS)
+    sample = sample_per_group(candidates, "batch_id", learning.sample_size, learning.seed)
     return rows.unionByName(sample.withColumn("n_used", F.lit(1)), allowMissingColumns=True).fillna(0)
 
 
-def learning_points(events: DataFrame, learning: Learning) -> DataFrame:
+def learning_points(events: DataFrame, learning: Learning, features: FeatureList = WINDOW_FEATURES) -> DataFrame:
     """``learning_rows`` reduced to points, for learning that will read them again."""
-    return _as_points(learning_rows(events, learning), F.sum("n_used").alias("n_used"))
+    return _as_points(learning_rows(events, learning, features), F.sum("n_used").alias("n_used"), features.names)
 
 
 def training_sample(events: DataFrame, size: int, seed: int = 0, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -118,6 +124,18 @@ def _counted_rows(events: DataFrame, window_seconds: int, *extra: Column) -> Dat
     return groups.withColumn("n_rows", has("window_start").cast("bigint"))
 
 
-def _as_points(rows: DataFrame, extra: Column) -> DataFrame:
+def _beside_counts(rows: DataFrame, features: Sequence[str], events: DataFrame) -> DataFrame:
+    """The complete feature rows, and for each batch a weightless row with its counts.
+
+    Inputs that have no ``action`` count by their own ``label``.
+    """
+    label = event_label() if "action" in events.columns else F.col("label")
+    counts = events.groupBy("batch_id").agg(F.count("*"), F.count_if(label == 1), F.count_if(label == 0))
+    complete = rows.dropna(subset=["label", *features]).withColumn("n_rows", F.lit(1))
+    both = complete.unionByName(counts.toDF("batch_id", *_EVENT_COUNTS), allowMissingColumns=True)
+    return both.where(has("batch_id")).fillna(0, ["n_rows"])
+
+
+def _as_points(rows: DataFrame, extra: Column, features: Sequence[str] = FEATURES) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n_rows", *_EVENT_COUNTS))
-    return rows.groupBy("batch_id", *FEATURES, "label").agg(*sums, extra)
+    return rows.groupBy("batch_id", *features, "label").agg(*sums, extra)

@@ -114,23 +114,35 @@ def merge_user_activity(pieces: DataFrame) -> DataFrame:
     return merged.withColumn("mean_gap_seconds", F.try_divide(span, F.col("n_events") - 1))
 
 
+def with_prior(events: DataFrame, by: Sequence[str] = (), window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The ``windowed`` events, with ``is_prior`` if no purchase of their session window has come up to them.
+
+    Messages have no record number to order a second's events, so there a purchase counts as the first of them.
+    """
+    timed = windowed(events, window_seconds).withColumn("is_other", ~is_action("purchase"))
+    order = EVENT_ORDER if set(EVENT_ORDER) <= set(events.columns) else ("second", "is_other")
+    purchases = total(is_action("purchase").cast("int"))
+    marked = running(timed, [*by, *SESSION_WINDOW], order, inclusive=True, purchases_so_far=purchases)
+    return marked.withColumn("is_prior", F.col("purchases_so_far") == 0).drop("is_other", "purchases_so_far")
+
+
+def prior_span(is_prior: Column) -> Column:
+    """The seconds from the first to the last of a group's marked events; 0 if there are none."""
+    second = F.when(is_prior, F.col("second"))
+    return F.coalesce(F.max(second) - F.min(second), F.lit(0))
+
+
 def pre_purchase_features(events: DataFrame, window_seconds: int = WINDOW_SECONDS, by: Sequence[str] = ()) -> DataFrame:
     """Session features over only the ``n_prior`` events before a window's first purchase.
 
     ``leaked_seconds`` is how much longer the ordinary ``time_on_page`` is. Windows are also cut by ``by``.
     """
-    keys = [*by, *SESSION_WINDOW]
-    timed = windowed(events, window_seconds).select(*keys, *EVENT_ORDER, "second", "action")
-    purchases = total(is_action("purchase").cast("int"))
-    marked = running(timed, keys, EVENT_ORDER, inclusive=True, purchases_so_far=purchases)
-    is_prior = F.col("purchases_so_far") == 0
-    prior_second = F.when(is_prior, F.col("second"))
-    prior_span = F.coalesce(F.max(prior_second) - F.min(prior_second), F.lit(0))
-    return marked.groupBy(*keys).agg(
+    is_prior, groups = F.col("is_prior"), with_prior(events, by, window_seconds).groupBy(*by, *SESSION_WINDOW)
+    return groups.agg(
         F.count_if(is_prior).alias("n_prior"),
         F.count_if(is_prior & is_action("click")).alias("clicks_in_session"),
-        prior_span.alias("time_on_page"),
-        (F.max("second") - F.min("second") - prior_span).alias("leaked_seconds"),
+        prior_span(is_prior).alias("time_on_page"),
+        (F.max("second") - F.min("second") - prior_span(is_prior)).alias("leaked_seconds"),
         F.max(is_action("purchase").cast("int")).alias("label"),
     )
 

@@ -53,8 +53,9 @@ def fit_coefficients(
     features, the same one that the online steps descend. Equal rows are merged first, so the iterations run
     over points however many rows there are.
     """
-    points = rows.where(F.col(weight) > 0).groupBy(*features, "label").agg(F.sum(weight).alias("weight"))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    inputs = [f"x{place}" for place in range(len(features))]
+    points = rows.where(F.col(weight) > 0).groupBy(*features, "label").sum(weight).toDF(*inputs, "label", "weight")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",

@@ -8,13 +8,13 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from buysignal.functions.logistic import is_correct, log_loss, margin, sigmoid
+from buysignal.functions.logistic import is_correct, linear_score, log_loss, margin, sigmoid
 from buysignal.functions.numbers import exact
-from buysignal.model import Gradient, Learning, Model, Moments, Standardisation
+from buysignal.model import Gradient, Learning, LinearModel, Model, Moments, Standardisation
 from buysignal.operators.batches import batch_profiles, profile_aggregates
 from buysignal.schemas import FEATURES
 
-_NUMBERED_MODELS = "ARRAY<STRUCT<number: INT, w_clicks: DOUBLE, w_time: DOUBLE, intercept: DOUBLE>>"
+_NUMBERED_MODELS = "ARRAY<STRUCT<number: INT, weights: ARRAY<DOUBLE>, intercept: DOUBLE>>"
 
 
 def weighted_mean(value: Column, weight: str = "n_rows") -> Column:
@@ -23,11 +23,15 @@ def weighted_mean(value: Column, weight: str = "n_rows") -> Column:
     return F.try_divide(F.sum(F.when(weights > 0, value * weights)), F.sum(weights))
 
 
+def slopes(features: Sequence[str], weight: str = "n_rows") -> list[Column]:
+    """The mean gradient for each feature and then for the intercept, of points whose margin is in ``z``."""
+    error = sigmoid(F.col("z")) - F.col("label")
+    return [weighted_mean(term, weight) for term in (*(error * F.col(name) for name in features), error)]
+
+
 def gradient_aggregates(weight: str = "n_rows") -> list[Column]:
     """``g_clicks``, ``g_time`` and ``g_intercept`` of points whose margin is in ``z``."""
-    error = sigmoid(F.col("z")) - F.col("label")
-    terms = (error * F.col("clicks_in_session"), error * F.col("time_on_page"), error)
-    return [weighted_mean(term, weight).alias(name) for term, name in zip(terms, Gradient._fields)]
+    return [slope.alias(name) for slope, name in zip(slopes(FEATURES, weight), Gradient._fields)]
 
 
 def quality_aggregates(weight: str = "n_rows") -> list[Column]:
@@ -57,22 +61,23 @@ def batch_steps(points: DataFrame, model: Model, learning: Learning) -> DataFram
     )
 
 
-def measure(points: DataFrame, models: Sequence[Model]) -> list[Row]:
+def measure(points: DataFrame, models: Sequence[Model | LinearModel]) -> list[Row]:
     """One row per model with the profile of the learning rows or points, and its quality and gradient on them.
 
-    This is the one job behind a step of learning, however many models take it together. Without any points
-    the list is empty.
+    This is the one job behind a step of learning, however many models of the same features take it together.
+    Without any points the list is empty.
     """
     # As generated rows, unlike as plain literals, the models stay out of the compiled code, so steps share it.
-    numbered = json.dumps([{"number": number, **model._asdict()} for number, model in enumerate(models)])
-    z, aggregates = _measurement(points.sparkSession.sparkContext)
-    scored = points.withColumn("model", F.explode(F.from_json(F.lit(numbered), _NUMBERED_MODELS))).withColumn("z", z)
+    numbered = [{"number": n, "weights": each.weights, "intercept": each.intercept} for n, each in enumerate(models)]
+    inputs, z, aggregates = _measurement(points.sparkSession.sparkContext, models[0].features)
+    model = F.explode(F.from_json(F.lit(json.dumps(numbered)), _NUMBERED_MODELS))
+    scored = points.withColumns(inputs).withColumn("model", model).withColumn("z", z)
     return sorted(scored.groupBy("model.number").agg(*aggregates).collect(), key=lambda row: row.number)
 
 
 def gradient_of(measured: Row) -> Gradient:
     """The gradient in a row of ``measure``."""
-    return Gradient(*(measured[name] for name in Gradient._fields))
+    return Gradient(*measured.gradient)
 
 
 def moment_aggregates() -> list[Column]:
@@ -90,8 +95,15 @@ def standardisation_of(row: Row) -> Standardisation:
     )
 
 
-@lru_cache(maxsize=1)
-def _measurement(context: SparkContext) -> tuple[Column, list[Column]]:
+@lru_cache(maxsize=8)
+def _measurement(context: SparkContext, features: tuple[str, ...]) -> tuple[dict[str, Column], Column, list[Column]]:
     """Built once per context, as assembling these expressions takes longer than running them on a small batch."""
-    used = F.sum("n_used").alias("n_used")
-    return margin(F.col("model")), [*profile_aggregates(), *quality_aggregates(), *gradient_aggregates("n_used"), used]
+    inputs = {f"_x{place}": F.col(name) for place, name in enumerate(features)}
+    weights = [F.get("model.weights", place) for place in range(len(features))]
+    beside = (
+        F.array(*slopes(list(inputs), "n_used")).alias("gradient"),
+        F.sum("n_used").alias("n_used"),
+        F.sum(F.col("n_rows") * F.col("label")).alias("n_positive"),
+    )
+    z = linear_score(list(inputs), weights, F.col("model.intercept"))
+    return inputs, z, [*profile_aggregates(), *quality_aggregates(), *beside]

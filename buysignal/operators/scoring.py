@@ -4,8 +4,6 @@ Without a usable model every row is still answered, with ``model_ready`` false a
 older snapshot never stands in for one that was reset or is broken.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +19,9 @@ def score_features(features: DataFrame, model: Model | None) -> DataFrame:
     return features.withColumns({"model_ready": F.lit(model is not None), "purchase_probability": probability})
 
 
-def score_columns(rows: DataFrame, features: Sequence[str], model: LinearModel | None) -> DataFrame:
-    """``score_features`` for a model over any feature columns. A row that lacks one has a null probability."""
-    probability = F.lit(0.0) if model is None else sigmoid(linear_score(features, *model))
+def score_columns(rows: DataFrame, model: Model | LinearModel | None) -> DataFrame:
+    """``score_features`` on the columns that the model names. A row that lacks one has a null probability."""
+    probability = F.lit(0.0) if model is None else sigmoid(linear_score(model.features, model.weights, model.intercept))
     return rows.withColumns({"model_ready": F.lit(model is not None), "purchase_probability": probability})
 
 

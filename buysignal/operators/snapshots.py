@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buysignal.functions.json_text import tidy_json
 from buysignal.functions.logistic import margin, sigmoid
 from buysignal.functions.numbers import is_finite
 from buysignal.model import Model
@@ -18,9 +19,10 @@ PROBE_POINTS = ((1, 2), (3, 4), (5, 6), (7, 8), (10, 12), (15, 16), (20, 22))
 def coefficients(snapshots: DataFrame) -> DataFrame:
     """Each snapshot with its weights by name, and ``model_ready`` if they and the intercept are finite.
 
-    ``version`` is the first column, so of two structs of these columns the greater is the newer.
+    A snapshot that names its features is bound by those names, and is not ready if it needs any but clicks and
+    seconds. ``version`` is the first column, so of two structs of these columns the greater is the newer.
     """
-    w_clicks, w_time, intercept = F.get("weights", 0), F.get("weights", 1), F.col("intercept")
+    (w_clicks, w_time), intercept = (_weight_of(name, snapshots) for name in FEATURES), F.col("intercept")
     return snapshots.select(
         "version",
         "model_id",
@@ -54,10 +56,11 @@ def last_usable_model(snapshots: DataFrame, model_id: str) -> Model | None:
     return _newest_model(usable(snapshots), model_id)
 
 
-def named_weights(weights: Column, names: Sequence[str] = FEATURES) -> Column:
+def named_weights(weights: Column, names: Column | None = None) -> Column:
     """A map from feature name to weight, paired by position up to the end of the shorter list."""
-    n_pairs = F.least(F.array_size(weights), F.lit(len(names)))
-    return F.map_from_arrays(F.slice(F.lit(list(names)), 1, n_pairs), F.slice(weights, 1, n_pairs))
+    names = F.coalesce(F.lit(names), F.lit(list(FEATURES)))
+    n_pairs = F.least(F.array_size(weights), F.array_size(names))
+    return F.map_from_arrays(F.slice(names, 1, n_pairs), F.slice(weights, 1, n_pairs))
 
 
 def model_metrics(snapshots: DataFrame, model_ids: DataFrame | None = None) -> DataFrame:
@@ -76,20 +79,30 @@ def model_metrics(snapshots: DataFrame, model_ids: DataFrame | None = None) -> D
         F.coalesce(meta["update_count"], F.lit(0)).alias("update_count"),
         meta["last_accuracy"].alias("last_accuracy"),
         meta["last_batch_size"].alias("last_batch_size"),
-        named_weights(F.col("weights")).alias("weights"),
+        named_weights(F.col("weights"), F.col("features") if "features" in models.columns else None).alias("weights"),
         F.when(exists, F.col("intercept")).alias("intercept"),
     )
 
 
 def export_documents(snapshots: DataFrame) -> DataFrame:
-    """Each existing model as a ``document``: one JSON object of its weights, intercept and meta.
+    """Each existing model as a ``document``: one line of JSON with exactly the keys weights, intercept and meta.
 
-    Where the snapshots have a ``meta_json``, that is the meta, with every key that its writer gave.
+    Null and non-finite numbers are nulls. A ``meta_json`` is the meta, with every key that its writer gave and the last
+    value of a repeated one; else it is the counters that are not null. ``meta_keys`` lists its keys by code point.
     """
-    given = F.col("meta_json") if "meta_json" in snapshots.columns else F.lit(None)
-    numbers = F.rtrim(F.to_json(F.struct("weights", "intercept")), F.lit("}"))
-    document = F.concat(numbers, F.lit(',"meta":'), F.coalesce(given, F.to_json("meta"), F.lit("{}")), F.lit("}"))
-    return current(snapshots).where(F.col("weights").isNotNull()).select("model_id", document.alias("document"))
+    models = current(snapshots).where(F.col("weights").isNotNull())
+
+    def member(name: str) -> Column:
+        value = F.col("meta")[name]
+        return F.when(value.isNotNull(), F.concat(F.lit(f'"{name}":'), _json_number(value)))
+
+    counters = F.concat(F.lit("{"), F.concat_ws(",", *map(member, models.schema["meta"].dataType.names)), F.lit("}"))
+    meta = F.coalesce(tidy_json(F.col("meta_json")), counters) if "meta_json" in models.columns else counters
+    parts = F.array_join(F.transform("weights", _json_number), ","), _json_number(F.col("intercept")), "meta_text"
+    document = F.format_string('{"weights":[%s],"intercept":%s,"meta":%s}', *parts)
+    exported = {"document": document, "meta_keys": F.sort_array(F.json_object_keys("meta_text"))}
+    names = ["features"] if "features" in models.columns else []
+    return models.withColumn("meta_text", meta).withColumns(exported).select("model_id", *exported, *names)
 
 
 def weight_drift(snapshots: DataFrame) -> DataFrame:
@@ -120,6 +133,20 @@ def response_curves(snapshots: DataFrame, probes: Sequence[tuple[int, int]] = PR
     )
 
 
+def _json_number(value: Column) -> Column:
+    return F.when(is_finite(value.cast("double")), value.cast("string")).otherwise("null")
+
+
+def _weight_of(feature: str, snapshots: DataFrame) -> Column:
+    by_place = F.get("weights", FEATURES.index(feature))
+    if "features" not in snapshots.columns:
+        return by_place
+    place = F.array_position("features", feature).cast("int")
+    by_name = F.when(place > 0, F.get("weights", place - 1)).otherwise(0.0)
+    needs_no_other = F.array_size(F.array_except("features", F.lit(list(FEATURES)))) == 0
+    return F.when(F.col("features").isNull(), by_place).when(needs_no_other, by_name)
+
+
 def _with_previous(models: DataFrame) -> DataFrame:
     state = highest(F.struct("version", *Model._fields))
     return running(models, ["model_id"], ["version"], inclusive=False, previous=state)

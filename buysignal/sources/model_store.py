@@ -5,8 +5,7 @@ version is its current state, and null weights mark a reset. The table is the on
 has: a trainer that restarts, or finds a reset, goes on from whatever the table says.
 """
 
-import json
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
@@ -16,18 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buysignal.model import LinearModel, Model
-from buysignal.schemas import MODEL_SNAPSHOTS
+from buysignal.schemas import FEATURES, MODEL_SNAPSHOTS
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, ConcurrentWrite
 
-# Beside each snapshot stands what caused it: a batch of a named source, or an operator's command.
-# An operator may give any meta keys, which ``meta_json`` keeps whole.
-_SCHEMA = f"{MODEL_SNAPSHOTS}, source STRING, batch_id BIGINT, command_id BIGINT, meta_json STRING"
+# Beside each snapshot stand the names of its features and what caused it: a batch of a named source, with its feature
+# rows and the buyers among them, or an operator's command. ``meta_json`` keeps an operator's meta as it was given.
+_SCHEMA = f"""{MODEL_SNAPSHOTS}, source STRING, batch_id BIGINT, command_id BIGINT, meta_json STRING,
+    features ARRAY<STRING>, n_rows BIGINT, n_positive BIGINT"""
+
+
+class FeatureMismatch(ValueError):
+    """A stored model has other features than the trainer that was to go on with it, or has them in another order."""
 
 
 class Meta(NamedTuple):
     """The counters of a snapshot: batches learned since the last fit, and the size of and accuracy on the last."""
 
-    update_count: int = 0
+    update_count: int | None = 0
     last_batch_size: int | None = None
     last_accuracy: float | None = None
 
@@ -36,19 +40,30 @@ class Meta(NamedTuple):
 class Head:
     """What one writer has to know of the store: its end, one model, and that model's progress in a source.
 
-    ``model`` is the snapshot as the two-feature purchase model, and ``linear_model`` has all of its weights.
+    ``linear_model`` is the snapshot with the names of its features, or None if it cannot score.
     """
 
     model_id: str
     source: str | None = None
     next_commit: int = 0
     highest_version: int = 0
-    model: Model | None = None
     update_count: int = 0
     last_batch_id: int | None = None
     own_version: int | None = None
     linear_model: LinearModel | None = None
 
+    @property
+    def model(self) -> Model | None:
+        """The snapshot as a model of clicks and seconds; None if it cannot score, or needs other features."""
+        return self.linear_model and self.linear_model.for_requests()
+
+    def model_of(self, features: Sequence[str]) -> LinearModel | None:
+        """The snapshot, for a trainer of exactly these features. Raises ``FeatureMismatch`` for any other list."""
+        if self.linear_model and self.linear_model.features != tuple(features):
+            stored, wanted = ", ".join(self.linear_model.features), ", ".join(features)
+            raise FeatureMismatch(f"{self.model_id} has the features {stored}, not {wanted}; reset it or use a new id")
+        return self.linear_model
+
     def has_learned(self, batch_id: int) -> bool:
         """Whether this batch of the source, or a later one, has already changed the model."""
         return self.last_batch_id is not None and batch_id <= self.last_batch_id
@@ -80,13 +95,18 @@ class ModelStore:
         if not self.table.write(rows, commit):
             raise ConcurrentWrite(f"{self.table.path} changed while snapshots were being added")
 
+    def rewrite(self, choose: Callable[[DataFrame], DataFrame | None]) -> None:
+        """Keep only the chosen snapshots, as ``CommitTable.rewrite`` does. They must include each model's highest."""
+        self._refuse_plain_table(self.table.next_commit())
+        self.table.rewrite(choose)
+
     def head(self, model_id: str, source: str | None = None) -> Head:
-        """Read the current state of a model. It is None unless the snapshot has three finite numbers."""
+        """Read the current state of a model."""
         head = Head(model_id, source, self.table.next_commit())
         if not self.table.exists():
             return head
         is_own = F.col("model_id") == model_id
-        state = F.struct("version", "weights", "intercept", "meta.update_count")
+        state = F.struct("version", "weights", "intercept", "features", "meta.update_count")
         version, latest, last_batch_id = (
             self.table.read()
             .where(F.col("commit").isNull() | (F.col("commit") < head.next_commit))
@@ -100,12 +120,12 @@ class ModelStore:
         head = replace(head, highest_version=version or 0, last_batch_id=last_batch_id)
         if latest is None:
             return head
-        head = replace(head, update_count=latest.update_count or 0, own_version=latest.version)
-        return _holding(head, latest.weights, latest.intercept)
+        model = _usable(latest.weights, latest.intercept, latest.features)
+        return replace(head, update_count=latest.update_count or 0, own_version=latest.version, linear_model=model)
 
     def refresh(self, head: Head) -> Head:
         """The same head if nobody has written since, which takes no Spark job; else a new one."""
-        return self.head(head.model_id, head.source) if self.table.has(head.next_commit) else head
+        return head if self.table.next_commit() == head.next_commit else self.head(head.model_id, head.source)
 
     def publish(
         self,
@@ -114,65 +134,63 @@ class ModelStore:
         meta: Meta = Meta(),
         batch_id: int | None = None,
         saved_at: datetime | None = None,
-        notes: Mapping[str, Any] | None = None,
+        **beside: Any,
     ) -> Head:
         """Write the version that follows ``head``, dated now by default, and return the new head.
 
-        No model means a reset, and ``notes`` are further meta keys. Raises ``ConcurrentWrite`` if this model has
+        No model means a reset, and ``beside`` fills further columns. Raises ``ConcurrentWrite`` if this model has
         changed since ``head`` was read, so a result computed from a state that has since been reset or replaced
         never gets in. Writers of other models only make this one take a later place.
         """
         if model is not None and not model.is_finite:
             raise ValueError(f"refusing to publish a model that is not finite: {model}")
+        if model is not None and model.features is not None and not _names_each(model.features, model.weights):
+            raise ValueError(f"refusing to publish a model without one name of its own for each weight: {model}")
         self._refuse_plain_table(head.next_commit)
         saved_at = saved_at or datetime.now(timezone.utc)
         record = {"model_id": head.model_id, "saved_at": saved_at, "source": head.source, "batch_id": batch_id}
         if model is not None:
             record.update(weights=list(model.weights), intercept=model.intercept, meta=meta._asdict())
-            if notes:
-                counters = {name: value for name, value in meta._asdict().items() if value is not None}
-                record.update(meta_json=json.dumps({**notes, **counters}))
+            record.update(features=model.features, **beside)
         while not self.table.write_record(record | {"version": head.highest_version + 1}, head.next_commit):
             seen, head = head.own_version, self.head(head.model_id, head.source)
             if head.own_version != seen:
                 raise ConcurrentWrite(f"{head.model_id} changed in {self.table.path} while it was being updated")
         return replace(
-            _holding(head, record.get("weights"), record.get("intercept")),
+            head,
+            linear_model=model and _usable(model.weights, model.intercept, model.features),
             next_commit=head.next_commit + 1,
             highest_version=head.highest_version + 1,
             own_version=head.highest_version + 1,
-            update_count=meta.update_count,
+            update_count=meta.update_count or 0,
             last_batch_id=head.last_batch_id if batch_id is None else batch_id,
         )
 
-    def save(self, model_id: str, model: Model, meta: Meta = Meta(), notes: Mapping[str, Any] | None = None) -> None:
+    def save(self, model_id: str, model: Model | LinearModel | None, meta: Meta = Meta(), **beside: Any) -> None:
         """Replace a model, or create it, whatever its trainer is doing."""
-        self._overwrite(model_id, model, meta, notes)
-
-    def reset(self, model_id: str) -> None:
-        """Remove a model. Readers see none, and its trainer starts cold with the next batch that allows it."""
-        self._overwrite(model_id, None, Meta(), None)
-
-    def _overwrite(self, model_id: str, model: Model | None, meta: Meta, notes: Mapping[str, Any] | None) -> None:
         while True:
             with suppress(ConcurrentWrite):
-                self.publish(self.head(model_id), model, meta, notes=notes)
+                self.publish(self.head(model_id), model, meta, **beside)
                 return
 
+    def reset(self, model_id: str) -> None:
+        """Remove a model. Readers see none, and its trainer starts cold with the next batch that allows it."""
+        self.save(model_id, None)
+
     def _refuse_plain_table(self, commit: int) -> None:
         # Spark reads either a folder's own files or its partitions, so a first commit would hide the table.
         if commit == 0 and self.table.exists() and not self.table.read().where("commit IS NULL").isEmpty():
             raise ValueError(f"{self.table.path} is a plain table of snapshots; import it into a new store")
 
 
-def _holding(head: Head, weights: list[float | None] | None, intercept: float | None) -> Head:
-    whole = LinearModel(tuple(weights or ()), intercept)
-    return replace(head, model=_model_of(weights, intercept), linear_model=whole if whole.is_finite else None)
+def _usable(weights: Sequence | None, intercept: float | None, features: Sequence[str] | None) -> LinearModel | None:
+    if weights is None:
+        return None
+    if features is None:
+        weights, features = weights[: len(FEATURES)], FEATURES
+    model = LinearModel(tuple(weights), intercept, tuple(features))
+    return model if model.is_finite and _names_each(features, weights) else None
 
 
-def _model_of(weights: list[float | None] | None, intercept: float | None) -> Model | None:
-    numbers = [*(weights or [])[:2], intercept]
-    if len(numbers) < 3 or None in numbers:
-        return None
-    model = Model(*numbers)
-    return model if model.is_finite else None
+def _names_each(features: Sequence[str], weights: Sequence) -> bool:
+    return len(set(features)) == len(features) == len(weights)

@@ -1,7 +1,7 @@
 """The main job: online learning from the event stream."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 from functools import cache, partial
 
@@ -11,15 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from buysignal.functions.barriers import constant_key
 from buysignal.functions.clock import event_second
-from buysignal.jobs.training import FeatureTrainer, OnlineTrainer, training_history
-from buysignal.model import Learning
+from buysignal.jobs.training import OnlineTrainer, trained_snapshots, training_history
+from buysignal.model import Learning, Model
 from buysignal.operators.batches import learning_rows
+from buysignal.operators.feature_lists import WINDOW_FEATURES, FeatureList
 from buysignal.operators.joins import as_of
 from buysignal.operators.wire import FEATURE_KEYS, decode_events
-from buysignal.schemas import LIVE_MODEL
+from buysignal.schemas import EVENT_KEYS, LIVE_MODEL
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.replay import Replay
+from buysignal.sources.scratch import materialize, scratch_scope
+from buysignal.streaming.backlog import BoundedBatches, consumed_messages, message_positions
 from buysignal.streaming.control import DEFAULT_TRIGGER, IMMEDIATELY, for_each_batch, run_replay
 
 _BATCH_LOG = "batch_id BIGINT, outcome STRING, detail STRING, n_events BIGINT, update_count BIGINT"
@@ -33,33 +36,30 @@ def start_training(
     learning: Learning = Learning(),
     trigger: str = DEFAULT_TRIGGER,
     clock: Callable[[int], datetime] | None = None,
+    features: FeatureList = WINDOW_FEATURES,
+    max_messages: int | None = None,
 ) -> list[StreamingQuery]:
     """Learn from each micro-batch of a stream of messages, or of decoded events, and publish every model.
 
     The model is loaded from the store at every start and whenever someone else writes to it. A micro-batch
     is read once, and adds one row to the table that ``batch_outcomes`` reads. ``clock`` dates the snapshot of
-    a micro-batch, given its number, where the present time would be wrong.
+    a micro-batch, given its number, where the present time would be wrong. With ``max_messages`` no micro-batch
+    holds more than that, and each one records what it consumed.
     """
-    events = decode_events(stream, FEATURE_KEYS) if "value" in stream.columns else stream
-    # Catalyst cannot prune columns across foreachBatch, so the three that learning needs are picked here.
-    events = events.select("action", "session_id", event_second(events).alias("event_seconds"))
-    trainer = partial(OnlineTrainer, store, model_id=model_id, learning=learning)
-    return _start(events, partial(learning_rows, learning=learning), trainer, checkpoint, trigger, clock)
+    outcomes = _outcome_table(stream.sparkSession, checkpoint)
+    batches = BoundedBatches(stream.sparkSession, checkpoint, max_messages)
+    trainer_for = cache(partial(OnlineTrainer, store, model_id=model_id, learning=learning, features=features.names))
 
+    def learn(arrived: DataFrame, trigger_number: int) -> None:
+        # A query keeps its id across restarts. A new checkpoint gets a new one and numbers its batches from 0.
+        trainer = trainer_for("stream " + arrived.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        for number, batch in batches.of(arrived, trigger_number, trainer.has_learned):
+            with scratch_scope():
+                events = (materialize(batch) if features.rows else batch).withColumn("batch_id", constant_key(number))
+                outcome = trainer.learn(learning_rows(events, learning, features), number, clock and clock(number))
+            outcomes.write_record(outcome._asdict(), number)
 
-def start_feature_training(
-    stream: DataFrame,
-    feature_rows: Callable[[DataFrame], DataFrame],
-    features: Sequence[str],
-    store: ModelStore,
-    checkpoint: str,
-    model_id: str,
-    learning: Learning = Learning(),
-    trigger: str = DEFAULT_TRIGGER,
-) -> list[StreamingQuery]:
-    """Like ``start_training``, on any features: ``feature_rows`` turns a micro-batch into them and a ``label``."""
-    trainer = partial(FeatureTrainer, store, model_id=model_id, features=features, learning=learning)
-    return _start(stream, feature_rows, trainer, checkpoint, trigger, None)
+    return [for_each_batch(_events_for(stream, features), learn, checkpoint, trigger)]
 
 
 def batch_outcomes(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -67,6 +67,17 @@ def batch_outcomes(spark: SparkSession, checkpoint: str) -> DataFrame:
     return _outcome_table(spark, checkpoint).read().drop("commit")
 
 
+def models_after_messages(store: ModelStore, checkpoint: str, start: Model, model_id: str = LIVE_MODEL) -> DataFrame:
+    """The ``consumed_messages``, each with the model after its micro-batch; ``start`` until one has trained."""
+    number, history = F.col("batch_id"), training_history(store, model_id)
+    consumed = consumed_messages(store.table.spark, checkpoint)
+    rows, history = (table.withColumn("job", constant_key(0)) for table in (consumed, history))
+    model = F.struct("batch_id", *Model._fields)
+    learned = as_of(rows, history, on=["job"], at=number, since=number, value=model, into="model")
+    numbers = (F.coalesce(f"model.{name}", F.lit(value)).alias(name) for name, value in start._asdict().items())
+    return learned.select(*consumed.columns, *numbers)
+
+
 def train_on_replay(
     rows: DataFrame,
     store: ModelStore,
@@ -74,16 +85,18 @@ def train_on_replay(
     model_id: str = LIVE_MODEL,
     learning: Learning = Learning(),
     before_batch: Callable[[int], None] | None = None,
+    features: FeatureList = WINDOW_FEATURES,
 ) -> DataFrame:
     """Stream stored messages or events through the job, one micro-batch per ``batch_id``.
 
-    Returns the model's ``training_history`` under those ids.
+    Returns the model's ``trained_snapshots`` under those ids.
     """
-    needed = ["value"] if "value" in rows.columns else ["action", "session_id", "event_time"]
-    replay = Replay(rows.select(*needed, F.col("batch_id").alias("delivery")), f"{folder}/replay")
+    always = ("value", "action", "session_id", "event_time")
+    columns = (name for name in rows.columns if name in always or features.may_read(name))
+    replay = Replay(rows.select(*columns, F.col("batch_id").alias("delivery")), f"{folder}/replay")
     start = partial(start_training, replay.stream(), store, f"{folder}/checkpoint", model_id, learning, IMMEDIATELY)
-    run_replay(start, replay, before_delivery=before_batch)
-    return with_delivered_ids(training_history(store, model_id), replay)
+    run_replay(partial(start, features=features), replay, before_delivery=before_batch)
+    return with_delivered_ids(trained_snapshots(store, model_id), replay)
 
 
 def with_delivered_ids(history: DataFrame, replay: Replay) -> DataFrame:
@@ -105,24 +118,16 @@ def batches_after_resets(events: DataFrame, snapshots: DataFrame, model_id: str
     return {row.batch_id for row in seen.withColumn("is_new", is_new).where("is_new").select("batch_id").collect()}
 
 
-def _start(
-    stream: DataFrame,
-    rows_of: Callable[[DataFrame], DataFrame],
-    new_trainer: Callable[[str], OnlineTrainer],
-    checkpoint: str,
-    trigger: str,
-    clock: Callable[[int], datetime] | None,
-) -> list[StreamingQuery]:
-    outcomes, trainer_for = _outcome_table(stream.sparkSession, checkpoint), cache(new_trainer)
-
-    def learn(batch: DataFrame, number: int) -> None:
-        # A query keeps its id across restarts. A new checkpoint gets a new one and numbers its batches from 0.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows = rows_of(batch.withColumn("batch_id", constant_key(number)))
-        outcome = trainer_for(f"stream {query_id}").learn(rows, number, clock(number) if clock else None)
-        outcomes.write_record(outcome._asdict(), number)
-
-    return [for_each_batch(stream, learn, checkpoint, trigger)]
+def _events_for(stream: DataFrame, features: FeatureList) -> DataFrame:
+    """Catalyst cannot prune columns across foreachBatch, so what learning needs is decoded and picked here."""
+    events = stream
+    if "value" in stream.columns:
+        keys = [key for key in EVENT_KEYS if key in FEATURE_KEYS or features.may_read(key)]
+        events = decode_events(stream, keys).drop("value")
+    picked = {name: F.col(name) for name in events.columns if name in FEATURE_KEYS or features.may_read(name)}
+    if "event_time" in events.columns or "event_seconds" in events.columns:
+        picked = {"event_seconds": event_second(events)} | picked
+    return events.select(*(value.alias(name) for name, value in (picked | message_positions(stream)).items()))
 
 
 def _outcome_table(spark: SparkSession, checkpoint: str) -> CommitTable:

@@ -28,7 +28,7 @@ def test_ingest_routes_each_request_once(spark, tmp_path):
     ingest.append(local_table(spark, INGEST_REQUESTS, [*posts, (0, at(4), _BODY)]))
     assert rows_of(ingest.log.read(), "request_id", "value") == [(0, _MESSAGE), (1, _MESSAGE), (2, _MESSAGE)]
     assert rows_of(ingest.quarantine.read(), "request_id", "body", "reason") == [(3, "{bad", "body"), (4, None, "body")]
-    assert rows_of(spark.read.text(str(tmp_path / "topic"))) == [(_MESSAGE,)] * 3
+    assert rows_of(spark.read.text(str(tmp_path / "topic")), "value") == [(_MESSAGE,)] * 3
 
 
 def test_ingest_leaves_only_readable_commits_and_keeps_accepted_bodies_out_of_the_log(spark, tmp_path):
@@ -67,7 +67,7 @@ def test_commands_apply_once_and_never_undo_later_training(spark, tmp_path):
     commands = local_table(spark, MODEL_COMMANDS, rows)
     apply_commands(commands, store, output)
     assert rows_of(existing_models(store)) == [("live", 2, [0.5, 2.0], -1.0, 3, None, None)]
-    ((_, document),) = rows_of(export_models(store, f"{output}/export"))
+    ((_, document),) = rows_of(export_models(store, f"{output}/export"), "model_id", "document")
     assert json.loads(document) == {"weights": [0.5, 2.0], "intercept": -1.0, "meta": {"update_count": 3, "by": "ops"}}
 
     store.save("old", Model(2.0, 2.0, 2.0))

@@ -1,6 +1,8 @@
 """Jobs that run for a long time or beside each other: what they read, and how they share the model store."""
 
-import numpy as np
+import shutil
+from collections import Counter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,8 +13,9 @@ from buysignal.jobs.training import OnlineTrainer, replay_training
 from buysignal.model import Learning, Model
 from buysignal.operators.batches import learning_rows
 from buysignal.operators.features import session_features
-from buysignal.operators.online import learn_online
 from buysignal.schemas import TOPIC_MESSAGES
+from buysignal.sources.commit_table import CommitTable, unseen
+from buysignal.sources.filesystem import FileSystem
 from buysignal.sources.model_store import ModelStore
 from buysignal.sources.tables import local_table
 from buysignal.sources.topic import follow_messages
@@ -22,11 +25,6 @@ from buysignal.streaming.merged import LiveSessionScores
 from tests.support import T0, at, event, events_frame, physical_plan, rows_of, session
 
 
-@pytest.fixture
-def store(spark, tmp_path) -> ModelStore:
-    return ModelStore(spark, str(tmp_path / "models"))
-
-
 def learn_beside(spark, store, monkeypatch, rival) -> int:
     """Learn one batch while a rival writes during its first measurement; return how often it was measured."""
     measured, measure = [], training.measure
@@ -82,7 +80,60 @@ def test_current_session_scores_are_read_without_the_history_of_windows(spark, t
         clicks = [("click", "s", T0 + second) for second in seconds]
         live.apply(local_table(spark, "action STRING, session_id STRING, event_seconds BIGINT", clicks), number)
     assert rows_of(live.read()) == [("s", T0 + 7800, 3, 5, False, 0.5)]
-    assert all("through=3/summary" in file or "commit=4" in file for file in live.read().inputFiles())
+    assert all("/summary/" in file or "commit=4" in file for file in live.read().inputFiles())
+
+
+def test_a_compaction_does_not_rewrite_the_scores_of_quiet_sessions(spark, tmp_path, store):
+    store.save("live", Model())
+    live, written = LiveSessionScores(spark, store, str(tmp_path / "scores"), compact_every=1), []
+    for hour in range(3):
+        clicks = [("click", f"{hour}-{number}", T0 + 3600 * hour) for number in range(20)]
+        live.apply(local_table(spark, "action STRING, session_id STRING, event_seconds BIGINT", clicks), hour)
+        files = (tmp_path / f"scores/_buckets/through={hour}").rglob("*.parquet")
+        written.append(spark.read.parquet(*map(str, files)).count())
+    assert written == [40, 40, 40] and live.read().count() == 60
+
+
+def test_publishing_takes_the_same_file_operations_after_ten_and_a_thousand_commits(spark, store, monkeypatch):
+    calls, work, head = Counter(), {}, store.head("live")
+
+    def counted(name: str):
+        operation = getattr(FileSystem, name)
+        return lambda *args: calls.update([name]) or operation(*args)
+
+    for name in ("exists", "partition_values", "read_bytes"):
+        monkeypatch.setattr(FileSystem, name, counted(name))
+    for number in range(1011):
+        head = store.publish(store.refresh(head), Model(intercept=float(number)))
+        work[number] = dict(calls)
+        calls.clear()
+    assert work[10] == work[1010] and work[399] == work[999]
+    assert not any("partition_values" in operations for number, operations in work.items() if number)
+    assert ModelStore(spark, store.table.path).table.next_commit() == 1011 and calls["exists"] < 20
+    assert store.head("live").model.intercept == 1010 and store.snapshots().count() == 1011
+
+
+@pytest.mark.parametrize("removed", ["commit=*", "_marks"])
+def test_numbering_goes_on_without_the_compacted_commits_or_without_marks(spark, tmp_path, removed):
+    table = CommitTable(spark, str(tmp_path), "id BIGINT", compact_every=2)
+    for commit in (-3, 1, 5, 6):
+        table.write_record({"id": commit}, commit)
+    for folder in tmp_path.glob(removed):
+        shutil.rmtree(folder)
+    reopened = CommitTable(spark, str(tmp_path), "id BIGINT", compact_every=2)
+    assert not reopened.write_record({"id": 0}, 6) and reopened.append(spark.range(7, 8)) == 7
+    assert rows_of(reopened.read()) == [(commit, commit) for commit in (-3, 1, 5, 6, 7)]
+    assert rows_of(reopened.read_commit(5)) == [(5,)]
+
+
+def test_new_ids_are_checked_without_the_older_compactions_and_old_ones_with_them(spark, tmp_path):
+    table = CommitTable(spark, str(tmp_path), "id BIGINT", compact_every=2, id_column="id")
+    for commit in range(9):
+        table.write_record({"id": commit}, commit)
+    new, late = (unseen(spark.range(first, 11), "id", table) for first in (6, 5))
+    assert rows_of(new) == rows_of(late) == [(9,), (10,)]
+    folders = [{file.split("/")[-2] for file in rows.inputFiles()} for rows in (new, late)]
+    assert folders[0] == {"through=7", "commit=8"} and len(folders[1]) == 5
 
 
 def test_correcting_one_hour_reads_only_that_hour(spark, tmp_path, monkeypatch):
@@ -111,30 +162,3 @@ def test_archive_ids_are_unique_or_the_job_stops(spark, tmp_path, place, ids):
     else:
         await_all(queries)
         assert [number for number, in rows_of(archive.events(), "record_id")] == ids
-
-
-@pytest.mark.parametrize("from_zeros", [True, False])
-def test_online_learning_on_any_features_equals_a_plain_loop(spark, from_zeros):
-    rng = np.random.default_rng(0)
-    x = np.column_stack([rng.normal(size=(600, 3)), np.ones(600)])
-    labels, batches = (rng.random(600) < 1 / (1 + np.exp(-x @ [1, -2, 0.5, 0]))).astype(int), np.arange(600) % 3 * 10
-    rows = [(int(batch), int(label), *row[:3]) for batch, label, row in zip(batches, labels, x.tolist())]
-    untrainable = [(5, 1, 0.0, 0.0, 0.0), (5, 0, None, 0.0, 0.0), (None, 0, 0.0, 0.0, 0.0)]
-    frame = local_table(spark, "batch_id BIGINT, label INT, c DOUBLE, a DOUBLE, b DOUBLE", rows + untrainable)
-    history = learn_online(frame, ["c", "a", "b"], Learning(from_zeros=from_zeros)).orderBy("batch_id").collect()
-    assert [row[:3] for row in history] == [(0, 1, 200), (10, 2, 200), (20, 3, 200)]
-
-    def gradient(batch: int, model: np.ndarray) -> np.ndarray:
-        own = batches == batch
-        return x[own].T @ (1 / (1 + np.exp(-x[own] @ model)) - labels[own]) / own.sum()
-
-    model = np.zeros(4)
-    for row in history:
-        learned = np.array([*row.weights, row.intercept])
-        if row.update_count == 1 and not from_zeros:
-            assert row.accuracy is None and np.abs(gradient(0, learned)).max() < 1e-5
-        else:
-            assert row.accuracy == pytest.approx(np.mean(((x @ model > 0) == labels)[batches == row.batch_id]))
-            penalty = 0.01 * model * [1, 1, 1, 0]
-            assert learned == pytest.approx(model - 0.05 * (gradient(row.batch_id, model) + penalty))
-        model = learned
