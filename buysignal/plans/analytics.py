@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buysignal.jobs.feature_tables import store_reach
+from buysignal.jobs.visitors import Visitors
 from buysignal.operators import journeys, quality, sketches, traffic
 from buysignal.plans.inputs import web_events
 from buysignal.sources.replay import replay_in_time_order
@@ -56,6 +57,11 @@ def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.visits(web_events(spark, data_dir))
 
 
+def stitch_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which user ids shared sessions make one visitor; return each user with the totals of its visitor."""
+    return Visitors(spark, new_run_folder(spark, "visitors")).stitch(web_events(spark, data_dir))
+
+
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the last page clicked before it in the same session."""
     return journeys.last_click_attribution(web_events(spark, data_dir))

@@ -118,3 +118,22 @@ SELECT window_start, count(*) AS n_events, {count_if("is_repeat")} AS n_repeats,
        {count_if("batch_id <> original_batch")} AS n_cross_batch,
        coalesce(sum(amount) FILTER (is_repeat AND action = 'purchase' AND isfinite(amount)), 0) AS repeated_amount
 FROM marked GROUP BY 1"""
+
+VISITOR_TOTALS_SQL = f"""
+WITH RECURSIVE used AS (
+    SELECT user_id, nullif(session_id, '') AS session_id, action FROM web_events WHERE user_id IS NOT NULL
+),
+pairs AS (SELECT DISTINCT user_id, session_id FROM used),
+links AS (SELECT DISTINCT a.user_id AS one, b.user_id AS other FROM pairs a JOIN pairs b USING (session_id)),
+reached AS (
+    SELECT user_id, user_id AS target FROM pairs
+    UNION SELECT user_id, other FROM reached JOIN links ON one = target
+),
+visitors AS (SELECT user_id, min(target) AS visitor_id FROM reached GROUP BY user_id),
+totals AS (
+    SELECT visitor_id, count(DISTINCT user_id) AS n_users, count(DISTINCT session_id) AS n_sessions,
+           count(*) AS n_events, {count_if("action = 'click'")} AS n_clicks,
+           {count_if("action = 'purchase'")} AS n_purchases
+    FROM used JOIN visitors USING (user_id) GROUP BY visitor_id
+)
+SELECT user_id, totals.* FROM visitors JOIN totals USING (visitor_id)"""

@@ -78,3 +78,19 @@ SELECT {hour_of("appended_at")} AS hour_start, msg_partition,
        {count_if("action = 'purchase'")} AS n_purchases,
        min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
 FROM decoded GROUP BY 1, 2"""
+
+DELIVERED_EVENTS_SQL = f"""
+WITH {_checked_posts()}
+SELECT user_id, url, action, session_id, event_seconds, amount, count(*) AS n_messages
+FROM checked WHERE errors = '' GROUP BY ALL"""
+
+RETRY_LINKS_SQL = """
+WITH linked AS (
+    SELECT record_id,
+           CASE WHEN session_id IS NOT NULL AND event_time IS NOT NULL
+                 AND epoch_us(arrived_at) - epoch_us(lag(arrived_at) OVER copies) <= 600000000
+                THEN lag(record_id) OVER copies END AS previous_record_id
+    FROM web_events
+    WINDOW copies AS (PARTITION BY user_id, url, action, session_id, event_time, amount ORDER BY arrived_at, record_id)
+)
+SELECT record_id, previous_record_id IS NULL AS kept, previous_record_id FROM linked"""

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buysignal.jobs.commands import apply_commands, existing_models
+from buysignal.jobs.commands import apply_commands, existing_models, export_models
+from buysignal.jobs.retention import retire_snapshots, whole_history
 from buysignal.operators import snapshots
 from buysignal.plans.inputs import copy_of_store, model_snapshots, prediction_requests
+from buysignal.sources.model_store import ModelStore
 from buysignal.sources.scratch import new_run_folder
 from buysignal.sources.tables import read_table
 
@@ -34,6 +36,23 @@ def apply_model_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return existing_models(store)
 
 
+def export_model_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the pending commands to a copy of the store, and return each model as JSON, with all its meta."""
+    folder = new_run_folder(spark, "export")
+    store = copy_of_store(spark, data_dir, f"{folder}/models")
+    apply_commands(read_table(spark, data_dir, "model_commands"), store, folder)
+    return export_models(store, f"{folder}/export").select("model_id", F.col("document").alias("snapshot"), "meta_keys")
+
+
+def compact_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire from a copy of the store what no lookup of the last hour needs; return every snapshot with its place."""
+    folder = new_run_folder(spark, "retention")
+    store, archive = copy_of_store(spark, data_dir, f"{folder}/models"), ModelStore(spark, f"{folder}/archive")
+    retire_snapshots(store, archive)
+    columns = ("version", "kept", "model_id", "saved_at", "weights", "intercept", "meta.*")
+    return whole_history(store, archive).select(*columns)
+
+
 def weight_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's weights and intercept moved from one usable version to the next."""
     return snapshots.weight_drift(model_snapshots(spark, data_dir))

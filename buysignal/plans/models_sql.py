@@ -46,3 +46,10 @@ SELECT model_id, version, clicks_in_session::BIGINT AS clicks_in_session, time_o
        model_ready, CASE WHEN model_ready THEN {sigmoid(MARGIN)} ELSE 0 END AS purchase_probability
 FROM models,
      (VALUES (1, 2), (3, 4), (5, 6), (7, 8), (10, 12), (15, 16), (20, 22)) probes(clicks_in_session, time_on_page)"""
+
+RETAINED_SNAPSHOTS_SQL = """
+WITH aged AS (SELECT *, saved_at <= max(saved_at) OVER () - INTERVAL 3600 SECOND AS is_old FROM model_snapshots)
+SELECT version, NOT is_old OR version = max(version) FILTER (is_old) OVER (PARTITION BY model_id) AS kept,
+       model_id, saved_at, weights, intercept, meta.update_count AS update_count,
+       meta.last_batch_size AS last_batch_size, meta.last_accuracy AS last_accuracy
+FROM aged"""

@@ -24,6 +24,7 @@ from buysignal.streaming.control import IMMEDIATELY, run_replay
 from buysignal.streaming.merged import IntentAlerts, LiveSessionScores
 from buysignal.streaming.outcomes import RequestOutcomes
 from buysignal.streaming.requests import start_serving
+from buysignal.streaming.sessions import EVENT_COLUMNS, LiveSessions
 
 
 def validate_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +92,15 @@ def stream_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read()
 
 
+def stream_close_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the open sessions live and move quiet ones to a history, across a restart; return the spells of both."""
+    folder = new_run_folder(spark, "stream-sessions")
+    replay = replay_in_time_order(web_events(spark, data_dir).select(*EVENT_COLUMNS), "arrived_at", f"{folder}/replay")
+    sessions = LiveSessions(spark, stored_models(spark, data_dir), f"{folder}/live", f"{folder}/history")
+    run_replay(lambda: sessions.start(replay.stream(), IMMEDIATELY), replay)
+    return sessions.read()
+
+
 def stream_intent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once, across a restart, when a running session first looks more likely than not to buy."""
     folder = new_run_folder(spark, "stream-alerts")

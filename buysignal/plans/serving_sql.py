@@ -116,3 +116,25 @@ SELECT request_id, record_id IS NOT NULL AS converted, record_id AS purchase_rec
 FROM requests r LEFT JOIN web_events e ON {_PURCHASE_FOLLOWS}
 WHERE valid AND r.session_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY arrived_at, record_id) = 1"""
+
+SESSION_SPELLS_SQL = f"""
+WITH {ARCHIVED}, {MODELS},
+heard AS (
+    SELECT *, epoch_us(arrived_at) AS arrival,
+           arrival - lag(epoch_us(arrived_at)) OVER (PARTITION BY session_id ORDER BY arrived_at, record_id) AS gap
+    FROM timed WHERE session_id IS NOT NULL
+),
+numbered AS (
+    SELECT *, {count_if("gap >= 1800000000")} OVER (PARTITION BY session_id ORDER BY arrival, record_id) AS spell
+    FROM heard
+),
+spells AS (
+    SELECT session_id, spell, first(record_id ORDER BY arrival, record_id) AS first_record_id, count(*) AS n_events,
+           {count_if("action = 'purchase'")} > 0 AS purchased, max(window_start) AS window_start,
+           (SELECT max(arrival) FROM heard) - max(arrival) >= 1800000000 AS closed
+    FROM numbered GROUP BY session_id, spell
+)
+SELECT session_id, first_record_id, n_events, purchased, closed, window_start, clicks_in_session, time_on_page,
+       CASE WHEN model_ready THEN {sigmoid(MARGIN)} ELSE 0 END AS purchase_probability
+FROM spells JOIN ({feature_rows("numbered", "spell,")}) USING (session_id, spell, window_start)
+LEFT JOIN current_models ON model_id = 'live' """

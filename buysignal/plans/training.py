@@ -1,45 +1,60 @@
 """Learning the purchase model: online from streams and archives, by full fits, and in experiments."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buysignal.jobs.training import cold_start, refit, replay_training, training_history
+from buysignal.jobs.release import ReleaseGate
+from buysignal.jobs.training import (
+    cold_start,
+    refit,
+    replay_training,
+    trained_snapshots,
+    training_history,
+    weight_columns,
+)
+from buysignal.jobs.training_set import TrainingSet
 from buysignal.model import SAMPLE_SIZE, Learning, Model
 from buysignal.operators import batches, descent, fitting, propensity, snapshots
-from buysignal.operators.features import EVENT_ORDER, pre_purchase_features
+from buysignal.operators.feature_lists import before_purchase
 from buysignal.operators.gradients import batch_steps
-from buysignal.operators.online import learn_online
-from buysignal.plans.inputs import copy_of_store, model_snapshots, web_events, window_features, with_live_model
+from buysignal.operators.portions import with_portions
+from buysignal.plans.inputs import (
+    copy_of_store,
+    model_snapshots,
+    prediction_requests,
+    web_events,
+    window_features,
+    with_live_model,
+)
 from buysignal.schemas import LIVE_MODEL
 from buysignal.sources.model_store import ModelStore
-from buysignal.sources.replay import Replay
+from buysignal.sources.replay import pile_up
 from buysignal.sources.scratch import new_run_folder
 from buysignal.sources.tables import read_table
-from buysignal.streaming.control import IMMEDIATELY, run_replay
-from buysignal.streaming.training import (
-    batches_after_resets,
-    start_feature_training,
-    train_on_replay,
-    with_delivered_ids,
-)
+from buysignal.sources.topic import follow_messages
+from buysignal.streaming.control import work_off
+from buysignal.streaming.training import batches_after_resets, models_after_messages, start_training, train_on_replay
 
 # The settings that the searches try.
 _LEARNING_RATES = (0.0005, 0.005, 0.05)
 _ONLINE_STRENGTHS = (0.0, 0.01, 0.1)
 _REFIT_STRENGTHS = (0.01, 0.1, 1.0, 10.0)
 
-# The features that hold nothing of the purchase itself, and the names of their weights.
-_PRIOR_FEATURES = ("clicks_in_session", "time_on_page", "n_prior")
-_PRIOR_WEIGHTS = ("w_clicks", "w_time", "w_prior")
+# Two lists of features that hold nothing of the purchase itself, and the id of the models that learn them.
+_SHORT_LIST = before_purchase(["clicks_in_session", "time_on_page", "n_prior"])
+_LONG_LIST = before_purchase(["n_prior", "clicks_in_session", "time_on_page", "mean_gap_seconds", "saw_basket"])
+_LEAK_FREE_MODEL = "pre_purchase"
+
+# A backlog is worked off in at least this many micro-batches. Each takes several files, of at most so many messages.
+_BACKLOG_BATCHES = 4
+_FILES_PER_BATCH, _FILE_MESSAGES = 8, 1_000_000
 
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through a cold start and one step per batch, across a restart; return each model."""
     folder = new_run_folder(spark, "stream-training")
     store = ModelStore(spark, f"{folder}/models")
-    return train_on_replay(read_table(spark, data_dir, "topic_messages"), store, folder).drop("last_accuracy")
+    return _sized_models(train_on_replay(read_table(spark, data_dir, "topic_messages"), store, folder))
 
 
 def stream_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +62,7 @@ def stream_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "stream-resume")
     store = copy_of_store(spark, data_dir, f"{folder}/models")
     messages = read_table(spark, data_dir, "topic_messages")
-    return train_on_replay(messages, store, folder, learning=Learning(from_zeros=True)).drop("last_accuracy")
+    return _sized_models(train_on_replay(messages, store, folder, learning=Learning(from_zeros=True)))
 
 
 def stream_training_reset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +75,24 @@ def stream_training_reset(spark: SparkSession, data_dir: str) -> DataFrame:
         if batch_id in reset_before:
             store.reset(LIVE_MODEL)
 
-    history = train_on_replay(events, store, folder, before_batch=reset_if_due)
+    history = _sized_models(train_on_replay(events, store, folder, before_batch=reset_if_due))
     return history.select("batch_id", (F.col("update_count") == 1).alias("cold_start"), "update_count", *Model._fields)
 
 
+def stream_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the whole topic in bounded micro-batches, across a restart; return each message's batch and model."""
+    folder, messages = new_run_folder(spark, "backlog"), read_table(spark, data_dir, "topic_messages")
+    limit = max(1, -(-messages.count() // _BACKLOG_BATCHES))
+    file_messages = min(max(1, limit // _FILES_PER_BATCH), _FILE_MESSAGES)
+    size = pile_up(with_portions(messages, file_messages), f"{folder}/topic")
+    stream = follow_messages(spark, f"{folder}/topic", max_bytes=size // _BACKLOG_BATCHES)
+    store, checkpoint = copy_of_store(spark, data_dir, f"{folder}/models"), f"{folder}/checkpoint"
+    before, options = store.head(LIVE_MODEL).model, {"learning": Learning(from_zeros=True), "max_messages": limit}
+    work_off(lambda trigger: start_training(stream, store, checkpoint, trigger=trigger, **options))
+    learned = models_after_messages(store, checkpoint, before or Model())
+    return learned.select("msg_partition", "msg_offset", (F.col("batch_id") + 1).alias("batch_no"), *Model._fields)
+
+
 def replay_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the model history from the archive, with each batch's accuracy from before it was learned."""
     store = ModelStore(spark, new_run_folder(spark, "replay-training"))
@@ -73,22 +102,24 @@ def replay_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_purchase_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online learning on what sessions did before they bought, whose accuracy no leaked label inflates."""
-    history = learn_online(pre_purchase_features(web_events(spark, data_dir), by=["batch_id"]), _PRIOR_FEATURES)
-    weights = (F.get("weights", place).alias(name) for place, name in enumerate(_PRIOR_WEIGHTS))
-    return history.select("batch_id", "update_count", "n_rows", "accuracy", *weights, "intercept")
+    store = ModelStore(spark, new_run_folder(spark, "pre-purchase"))
+    replay_training(web_events(spark, data_dir), store, _LEAK_FREE_MODEL, features=_SHORT_LIST)
+    return _short_list_models(trained_snapshots(store, _LEAK_FREE_MODEL))
 
 
 def stream_pre_purchase_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the leak-free features from the event stream and publish each model, across a restart; return them."""
-    folder, model_id = new_run_folder(spark, "stream-pre-purchase"), "pre_purchase"
-    delivery = F.col("batch_id").alias("delivery")
-    events = web_events(spark, data_dir).select(*EVENT_ORDER, "session_id", "action", delivery)
-    replay, store = Replay(events, f"{folder}/replay"), ModelStore(spark, f"{folder}/models")
-    start = partial(start_feature_training, replay.stream(), pre_purchase_features, _PRIOR_FEATURES, store)
-    run_replay(partial(start, f"{folder}/checkpoint", model_id, trigger=IMMEDIATELY), replay)
-    history = with_delivered_ids(training_history(store, model_id, _PRIOR_WEIGHTS), replay)
-    counters = (F.col("last_batch_size").alias("n_rows"), F.col("last_accuracy").alias("accuracy"))
-    return history.select("batch_id", "update_count", *counters, *_PRIOR_WEIGHTS, "intercept")
+    folder = new_run_folder(spark, "stream-pre-purchase")
+    events, store = web_events(spark, data_dir), ModelStore(spark, f"{folder}/models")
+    return _short_list_models(train_on_replay(events, store, folder, _LEAK_FREE_MODEL, features=_SHORT_LIST))
+
+
+def feature_list_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn online from five features that stop before the purchase, publishing each model with their names."""
+    store = ModelStore(spark, new_run_folder(spark, "feature-list"))
+    replay_training(web_events(spark, data_dir), store, _LEAK_FREE_MODEL, features=_LONG_LIST)
+    models = trained_snapshots(store, _LEAK_FREE_MODEL)
+    return models.select("batch_id", "update_count", "n_rows", "n_positive", "weights", "intercept")
 
 
 def online_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +177,20 @@ def full_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("n_rows", "n_positive", *Model._fields, "objective")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a candidate on all but the last hour, and make it live in a copy of the store if it wins on that hour."""
+    folder = new_run_folder(spark, "release")
+    gate = ReleaseGate(copy_of_store(spark, data_dir, f"{folder}/models"), f"{folder}/decisions")
+    return gate.retrain(web_events(spark, data_dir)).drop("decided_at")
+
+
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return, for each request, what the server knew of its session then, and whether a purchase followed."""
+    examples = TrainingSet(spark, new_run_folder(spark, "training-set"))
+    examples.update(prediction_requests(spark, data_dir), web_events(spark, data_dir))
+    return examples.read().drop("requested_at", "session_id", "is_final", "hour_start")
+
+
 def hourly_refits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate model for every hour, which shows how the true relation drifts."""
     return fitting.hourly_fits(window_features(spark, data_dir))
@@ -171,3 +216,13 @@ def context_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_action_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For held-out events, the probability of each action coming next."""
     return propensity.next_action_probabilities(web_events(spark, data_dir))
+
+
+def _sized_models(trained: DataFrame) -> DataFrame:
+    weights = weight_columns(Model._fields[:-1])
+    return trained.select("batch_id", "update_count", "last_batch_size", *weights, "intercept")
+
+
+def _short_list_models(trained: DataFrame) -> DataFrame:
+    weights, accuracy = weight_columns(["w_clicks", "w_time", "w_prior"]), F.col("last_accuracy").alias("accuracy")
+    return trained.select("batch_id", "update_count", "n_rows", accuracy, *weights, "intercept")

@@ -1,15 +1,19 @@
 """The results of the training queries that involve no fit and no sample, in DuckDB SQL."""
 
 from buysignal.plans.inputs_sql import (
+    ARCHIVED,
     BATCH_FEATURES,
     DECODED,
     FEATURES,
     MARGIN,
     MODELS,
+    REQUESTS,
     STEPS_FROM_STORED_MODEL,
     batch_features,
     count_if,
+    floor_to,
     log_loss,
+    second_of,
     sigmoid,
 )
 
@@ -113,3 +117,17 @@ steps AS (
 SELECT step_no, w_clicks, w_time, intercept,
        avg({log_loss(MARGIN)}) + 0.005 * (w_clicks * w_clicks + w_time * w_time) AS objective
 FROM steps, scaled GROUP BY 1, 2, 3, 4"""
+
+REQUEST_EXAMPLES_SQL = f"""
+WITH {REQUESTS}, {ARCHIVED},
+pairs AS (
+    SELECT request_id, clicks, seconds, action, second, epoch_us(arrived_at) - epoch_us(requested_at) AS wait,
+           wait <= 0 AND window_start = {floor_to(second_of("requested_at"), 300)} AS is_known
+    FROM requests LEFT JOIN archived USING (session_id) WHERE valid AND session_id IS NOT NULL
+)
+SELECT request_id, clicks AS sent_clicks, seconds AS sent_time, {count_if("is_known")} AS n_known,
+       {count_if("is_known AND action = 'click'")} AS known_clicks,
+       coalesce(max(second) FILTER (is_known) - min(second) FILTER (is_known), 0) AS known_span,
+       {count_if("is_known AND action = 'purchase'")} > 0 AS known_purchase,
+       ({count_if("action = 'purchase' AND wait BETWEEN 1 AND 1800000000")} > 0)::INT AS label
+FROM pairs GROUP BY request_id, clicks, seconds"""
