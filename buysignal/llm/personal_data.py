@@ -29,7 +29,7 @@ _FORMATS = {
 _IDENTIFIER = r"(?<![\w.@/+-])(?=[A-Za-z_.@/+-]*+[0-9])[A-Za-z0-9][\w.@/+-]{4,}[A-Za-z0-9]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _CONTEXT_TOKEN = r"[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_\"'`]"
-_CONTEXT_CHARS = 48
+_BETWEEN_TOKENS = r"[\s\"'`]*+"
 _CANDIDATE = "candidate"
 
 # Left contexts that announce a credential, to start from where no format gives seeds.
@@ -59,7 +59,8 @@ def find_personal_data(
     """Add ``spans``: structs of ``kind``, ``start``, ``end`` and ``learned``, by start and then by kind.
 
     Places are code points, the end exclusive. Spans that are not ``learned`` are the leftmost non-overlapping
-    matches of each format that pass its check; different kinds may overlap. Learned spans overlap no others.
+    matches of each format that pass its check; different kinds may overlap. Learned spans overlap no others, and
+    are tokens of six or more characters with a digit among them; a password of letters alone is not found.
     ``seeds`` may give more known identifiers, as rows of ``value`` and ``kind``.
 
     A null or empty text has no spans. Only the text is read, so equal texts get equal spans, and copies add no
@@ -123,8 +124,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
                     number.alias("number"),
                     value.alias("value"),
                     (F.length(gaps[number]) + F.length(value)).alias("advance"),
-                    F.right(gaps[number], F.lit(_CONTEXT_CHARS)).alias("before"),
-                    F.left(gaps[number + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                    F.reverse(_first_tokens(F.reverse(gaps[number]), 2)).alias("before"),
+                    _first_tokens(gaps[number + 1], 1).alias("after"),
                 ),
             )
 
@@ -148,6 +149,11 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return placed.where(_is_valid(F.col("kind"), F.col("value"))).drop("number", "advance")
 
 
+def _first_tokens(text: Column, count: int) -> Column:
+    """The start of a text up to the end of so many whole tokens, however long they are and however far apart."""
+    return F.regexp_extract(text, rf"\A(?:{_BETWEEN_TOKENS}(?:{_CONTEXT_TOKEN})){{0,{count}}}", 0)
+
+
 def _is_valid(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
 

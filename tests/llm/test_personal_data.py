@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from buysignal.llm.personal_data import BASE_KINDS, Bootstrap, find_personal_data, redacted
+from buysignal.llm.personal_data import BASE_KINDS, Bootstrap, _bootstrap, find_personal_data, redacted
 from buysignal.llm.queries import personal_data_spans
 from buysignal.sources.tables import local_table
 from tests.llm import brute_force, support
@@ -47,6 +49,37 @@ def test_contexts_of_seeds_find_unseen_identifiers_step_by_step(spark):
     assert [twice[text] for text in others] == [[("ip", 9, 19)], [], [], [("secret", 9, 17)]]
 
 
+def test_a_cue_is_found_across_any_white_space_and_only_as_a_whole_word(spark):
+    texts = [f"password{' ' * gap}={chr(10) * gap}hunter{gap}00" for gap in (1, 48, 100_000)]
+    others = [f"nopassword ={' ' * 38}abcdef1", "password = correcthorse"]
+    found = spans_in(find_personal_data(documents(spark, texts + others)).collect(), learned=True)
+    assert [found[text] for text in texts] == [[("secret", text.index("hunter"), len(text))] for text in texts]
+    assert [found[text] for text in others] == [[], []]
+
+
+def test_the_bootstrap_equals_a_plain_loop_and_a_tie_goes_to_the_last_kind(spark):
+    rng, settings = random.Random(0), Bootstrap(steps=3, min_confidence=0.3, doubt=1.0, cues={"p0": "secret"})
+    graph = {(f"p{rng.randrange(40)}", f"v{rng.randrange(90)}") for _ in range(150)}
+    graph |= {("tied", value) for value in "abcde"}
+    seeds = {f"v{number}": (1.0, rng.choice(["ip", "card"])) for number in range(25)}
+    seeds |= {"a": (1.0, "ip"), "b": (1.0, "ip"), "c": (1.0, "card"), "d": (1.0, "card")}
+    sizes, trusted = Counter(pattern for pattern, _ in graph), seeds
+    for _ in range(settings.steps):
+        confidence = Counter()
+        for pattern, value in graph:
+            if value in trusted:
+                confidence[pattern, trusted[value][1]] += trusted[value][0] / (sizes[pattern] + settings.doubt)
+        confidence["p0", "secret"] = 1.0
+        reliable = [(pattern, round(share, 6), kind) for (pattern, kind), share in confidence.items() if share >= 0.3]
+        offers = sorted((share, kind, value) for p, share, kind in reliable for pattern, value in graph if pattern == p)
+        trusted = {value: (share, kind) for share, kind, value in offers} | seeds
+    given = local_table(spark, "value string, kind string", [(value, kind) for value, (_, kind) in seeds.items()])
+    rows = _bootstrap(local_table(spark, "pattern string, value string", graph), given, settings).collect()
+    expected = {(value, kind): trust for value, (trust, kind) in trusted.items()}
+    assert {(row.value, row.kind): row.trust for row in rows} == pytest.approx(expected, abs=1e-5)
+    assert trusted["e"][1] == "ip" and len(trusted) > len(seeds) + 10
+
+
 def test_given_seeds_teach_a_new_kind(spark):
     known = [(f"P{n}", "passport") for n in range(10000, 10020)]
     seeds = local_table(spark, "value string, kind string", [*known, (None, "x")])
