@@ -6,6 +6,9 @@
 3. Blocks are packed or cut into *tiles* of bounded size. A task indexes a tile and runs DivideSkip on it.
 4. Of a block that was cut, the documents that its largest component has not absorbed meet all its other parts.
 5. The links found are closed into connected components.
+
+The smaller of two similar documents shares even its very rarest tokens, and is said to *lead* in their block. Pages
+that fill one template with a few words of their own do not, so they are never compared with each other across tiles.
 """
 
 from dataclasses import dataclass
@@ -20,10 +23,10 @@ from buysignal.llm import shingles
 from buysignal.llm.components import connected_components
 from buysignal.llm.divide_skip import link_similar
 from buysignal.llm.frames import column, settle, shuffle_partitions, workspace
+from buysignal.operators.joins import likely_among
 
 _DIGEST = ["n_shingles", "digest_a", "digest_b"]
 _PACKS_PER_TILE = 4
-_BITMAP_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,8 @@ def similarity_classes(
         sketches = settle(_sketches(texts, similarity))
         filled = sketches.where("id IS NOT NULL AND n_shingles > 0")
         weight = F.greatest(F.max("n_words"), F.lit(similarity.tile_words // similarity.tile_documents))
-        classes = filled.groupBy(*_DIGEST, "need").agg(F.min("id"), weight, F.first("prefix"))
-        classes = settle(classes.toDF(*_DIGEST, "need", "id", "weight", "prefix"))
+        classes = filled.groupBy(*_DIGEST, "need").agg(F.min("id"), weight, F.first("prefix"), F.first("depths"))
+        classes = settle(classes.toDF(*_DIGEST, "need", "id", "weight", "prefix", "depths"))
         copies = filled.select(*_DIGEST, F.col("id").alias("copy")).join(classes.select(*_DIGEST, "id"), _DIGEST)
         links = _links(texts, _members(classes), similarity).union(copies.select("copy", "id"))
         labelled = sketches.select("id", "n_shingles").join(connected_components(links), "id", "left")
@@ -98,36 +101,40 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _members(classes: DataFrame) -> DataFrame:
-    """The ``id`` and ``weight`` of the documents in each ``block``.
+    """The ``id`` and ``weight`` of the documents in each ``block``, and whether each ``leads`` there.
 
     A similar pair is on at least ``need`` lists together. So a document on fewer shared lists has no partner, and
     any other may leave blocks that account for less than half of that number: the pair still meets in a third one.
     This keeps the texts out of the many blocks that they touch by chance.
     """
-    postings = classes.select(F.explode("prefix").alias("token"), "id")
-    lists = postings.groupBy("token").agg(F.min("id").alias("block"), F.max("id").alias("last"))
-    heads = settle(lists.where("block < last").drop("last"))
-    touched = postings.join(heads.hint("shuffle_hash"), "token").groupBy("id", "block").count()
+    keys = classes.select("id", "depths", F.posexplode("prefix").alias("place", "token"))
+    postings, depth = keys.select("token", "id", F.get("depths", "place").alias("depth")), F.min("depth").alias("depth")
+    lists = postings.groupBy("token").agg(F.min("id").alias("block"), F.max("id").alias("last"), depth)
+    heads = settle(lists.where(f"block < last AND depth < {shingles.BACK}").select("token", "block"))
+    listed = postings.join(heads.hint("shuffle_hash"), "token")
+    touched = listed.groupBy("id", "block").agg(F.count("*").alias("count"), depth)
     documents = classes.groupBy("id").agg(F.min("need").alias("need"), F.sum("weight").alias("weight"))
     of_document = Window.partitionBy("id")
     so_far = F.sum("count").over(of_document.orderBy("count", F.desc("block")))
     stays = (F.sum("count").over(of_document) >= F.col("need")) & (2 * so_far >= F.col("need"))
-    members = touched.join(documents, "id").withColumn("stays", stays).where("stays")
-    return settle(members.select("block", "id", "weight"))
+    leads = (F.min("depth").over(of_document) == shingles.FRONT) & (F.col("depth") < shingles.BACK)
+    members = touched.join(documents, "id").withColumns({"stays": stays, "leads": leads}).where("stays")
+    return settle(members.select("block", "id", "weight", "leads"))
 
 
 def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links to connect all that the links between similar documents connect."""
-    blocks = members.groupBy("block").agg(F.sum("weight").alias("load"), F.count("*").alias("size"))
-    blocks = settle(blocks.where("size > 1").drop("size"))
+    may_link = ((F.count("*") > 1) & F.max("leads")).alias("may_link")
+    blocks = members.groupBy("block").agg(F.sum("weight").alias("load"), may_link)
+    blocks = settle(blocks.where("may_link").drop("may_link"))
     members = members.join(blocks, "block").withColumn("parts", F.ceil(F.col("load") / similarity.tile_words))
     total, largest = blocks.agg(F.sum("load"), F.max("load")).first()
     pack_words = max(1, similarity.tile_words // _PACKS_PER_TILE)
     n_packs = max(shuffle_partitions(texts.sparkSession), (total or 0) // pack_words)
 
     # Small blocks share a tile, which can only add true links. The head of a cut block goes to all its parts.
-    small, own_part = F.col("load") <= pack_words, _part("parts", 0)
-    parts = F.when(F.col("id") == F.col("block"), _all_parts("parts")).otherwise(F.array(own_part))
+    small, own_part = F.col("load") <= pack_words, _part(F.col("parts"))
+    parts = F.when(F.col("id") == F.col("block"), _all_parts(F.col("parts"))).otherwise(F.array(own_part))
     placed = members.withColumn("part", F.explode(parts))
     pack = _tile(F.lit(-1), F.pmod(F.xxhash64("block"), F.lit(n_packs)), F.lit(-1))
     tile = F.when(small, pack).otherwise(_tile(F.col("block"), F.col("part"), F.lit(0)))
@@ -137,32 +144,47 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Data
 
     found = connected_components(first)
     labelled = members.where("parts > 1").join(found, "id", "left").withColumn("label", F.coalesce("component", "id"))
-    labelled = settle(labelled)
-    loads = labelled.groupBy("block", "load", "label").agg(F.sum("weight").alias("weight"))
-    main = loads.groupBy("block", "load").agg(F.max(F.struct("weight", "label")).alias("main"))
-    stray_parts = F.ceil((F.col("load") - F.col("main.weight")) / similarity.tile_words).alias("stray_parts")
-    unsettled = settle(main.select("block", F.col("main.label").alias("main"), stray_parts).where("stray_parts > 0"))
-    if unsettled.isEmpty():
-        return found
-    rest = labelled.join(unsettled, "block")
-    everyone = rest.withColumn("other", F.explode(_all_parts("stray_parts")))
-    strays = rest.where("label != main").withColumn("other", F.explode(_all_parts("parts")))
-    placed = everyone.select("id", _tile(F.col("block"), own_part, F.col("other")), "label", F.lit(1)).union(
-        strays.select("id", _tile(F.col("block"), F.col("other"), _part("stray_parts", 1)), "label", F.lit(-1))
+    placed = _stray_tiles(settle(labelled.select("block", "id", "weight", "leads", "label")), similarity.tile_words)
+    return found if placed is None else found.union(_search(texts, placed, similarity))
+
+
+def _stray_tiles(labelled: DataFrame, tile_words: int) -> DataFrame | None:
+    """Tiles for the pairs of a block that hold a leader and a stray, which is any outside its largest component.
+
+    There are two meetings, in which each part of one side faces each part of the other: the strays that lead with
+    everyone, and the other strays with the leaders of the largest component.
+    """
+    loads = labelled.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
+    main = loads.groupBy("block").agg(F.max(F.struct("weight", "label"))["label"].alias("main"))
+    is_stray, leads, side = F.col("label") != F.col("main"), F.col("leads"), F.col("side")
+    roles = {(0, -1): is_stray & leads, (0, 1): F.lit(True), (1, -1): is_stray & ~leads, (1, 1): ~is_stray & leads}
+    taken = (
+        F.when(fits, F.struct(F.lit(meeting).alias("meeting"), F.lit(facing).alias("side")))
+        for (meeting, facing), fits in roles.items()
     )
-    return found.union(_search(texts, placed, similarity))
+    attending = labelled.join(settle(main), "block").select("*", F.inline(F.array_compact(F.array(*taken))))
+    left, right = (F.ceil(F.sum(F.when(side == facing, F.col("weight"))) / tile_words) for facing in (-1, 1))
+    meetings = settle(attending.groupBy("block", "meeting").agg(left.alias("left"), right.alias("right")).dropna())
+    if meetings.isEmpty():
+        return None
+    own = _part(F.when(side < 0, F.col("left")).otherwise(F.col("right")))
+    others = _all_parts(F.when(side < 0, F.col("right")).otherwise(F.col("left")))
+    seated = attending.join(meetings, ["block", "meeting"]).withColumn("other", F.explode(others))
+    block, meeting, other = F.col("block"), F.col("meeting"), F.col("other")
+    tile = F.when(side < 0, _tile(block, meeting, own, other)).otherwise(_tile(block, meeting, other, own))
+    return seated.select("id", tile, "label", "side")
 
 
-def _part(parts: str, seed: int) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(seed)), F.col(parts))
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(0)), parts)
 
 
-def _all_parts(parts: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
+def _all_parts(parts: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), parts - 1)
 
 
-def _tile(block: Column, part: Column, stray_part: Column) -> Column:
-    return F.array(block, part, stray_part).cast("array<long>")
+def _tile(*numbers: Column) -> Column:
+    return F.array(*numbers).cast("array<long>")
 
 
 def _search(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,7 +192,7 @@ def _search(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> Data
     seats = placed.toDF("id", "tile", "label", "side").groupBy("id")
     seats = settle(seats.agg(F.collect_set(F.struct("tile", "label", "side")).alias("seats")))
     # Repeated rows would all land in the same tiles, so only one of them is sent.
-    seated = _likely_among(texts, seats).join(seats, "id").dropDuplicates(["id", "text"])
+    seated = likely_among(texts, seats, ["id"]).join(seats, "id").dropDuplicates(["id", "text"])
     # A tile is few bytes but much work, so the partitions are not left to be merged by size.
     tiles = seated.select("text", F.inline("seats")).repartition(shuffle_partitions(texts.sparkSession), "tile")
     width, threshold = similarity.words, similarity.fraction
@@ -181,11 +203,3 @@ def _search(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> Data
         return pa.table({"one": before[before != after], "other": after[before != after]})
 
     return settle(tiles.groupBy("tile").applyInArrow(link_tile, "one long, other long"))
-
-
-def _likely_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts with wanted ids and a few others, picked before any shuffle by a bitmap of fixed size."""
-    word = F.pmod(F.shiftright(F.xxhash64("id"), 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, int(xxhash64(id) & 63))")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return texts.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")

@@ -21,7 +21,13 @@ from buysignal.llm.texts import (
 
 WORD_CELLS = 1 << 20
 SHINGLE_CELLS = 1 << 22
-SKETCH_SCHEMA = "id long, n_words long, n_shingles long, digest_a long, digest_b long, need long, prefix array<long>"
+SKETCH_SCHEMA = """
+    id long, n_words long, n_shingles long, digest_a long, digest_b long, need long, prefix array<long>,
+    depths array<tinyint>"""
+
+# The depth of a key in its prefix. Of two similar sets, the smaller has their first common key in its front, and their
+# first ``need`` common keys in its front and middle. Its back matters only where it is the larger.
+FRONT, MIDDLE, BACK = range(3)
 
 _SHINGLES_PER_COUNT = 2_000_000
 _LEAST_REPEATS = 3
@@ -111,7 +117,7 @@ def sketch(
                     "digest_a": segment_sums(sets.tokens, sets.offsets, np.uint64).view(np.int64),
                     "digest_b": segment_sums(mix(sets.tokens), sets.offsets, np.uint64).view(np.int64),
                     "need": _extra(required_overlap(sets.sizes, threshold)),
-                    "prefix": _prefixes(sets, threshold),
+                    **_prefixes(sets, threshold),
                 }
             )
             done += texts.size
@@ -126,11 +132,12 @@ def _extra(sizes: np.ndarray) -> np.ndarray:
     return 1 + sizes // _TOKENS_PER_EXTRA
 
 
-def _prefixes(sets: Sets, threshold: Fraction) -> pa.ListArray:
+def _prefixes(sets: Sets, threshold: Fraction) -> dict[str, pa.ListArray]:
     """The rarest tokens of each set: as many as a similar set may lack, and some extra.
 
     A token's key includes a class of sizes, so that sets of very different sizes never share one. A set has keys for
-    its own class and for any that a larger partner could be in.
+    its own class and for any that a larger partner could be in. It must share 2t / (1 + t) of its tokens with such
+    a partner, which leaves it only the front to differ in (Xiao, Wang, Lin and Yu, 2008).
     """
     sizes = sets.sizes
     lengths = np.minimum(sizes - required_overlap(sizes, threshold) + _extra(sizes), sizes)
@@ -138,7 +145,11 @@ def _prefixes(sets: Sets, threshold: Fraction) -> pa.ListArray:
     owner, step = expand(top - own + 1)
     size_class = np.repeat(own[owner] + step, lengths[owner])
     keys = sets.tokens[ranges(sets.offsets[owner], lengths[owner])].view(np.int64) ^ size_class
-    return pa.ListArray.from_arrays(offsets_of(lengths * (top - own + 1)).astype(np.int32), keys)
+    copy, place = expand(lengths[owner])
+    may_lack = sizes - required_overlap(sizes, 2 * threshold / (1 + threshold))
+    depths = (place > may_lack[owner][copy]).astype(np.int8) + (place >= (may_lack + _extra(sizes))[owner][copy])
+    offsets = offsets_of(lengths * (top - own + 1)).astype(np.int32)
+    return {"prefix": pa.ListArray.from_arrays(offsets, keys), "depths": pa.ListArray.from_arrays(offsets, depths)}
 
 
 def _cell(hashes: np.ndarray, cells: int) -> np.ndarray:

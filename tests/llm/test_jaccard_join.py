@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from buysignal.llm import jaccard_join
 from buysignal.llm.components import connected_components
 from buysignal.llm.divide_skip import link_similar, merge_skip
 from buysignal.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
@@ -69,6 +70,31 @@ def test_components_match_all_pairs_however_blocks_are_cut(spark, similarity):
     assert classes_of(similarity_classes(documents(spark, texts), similarity)) == expected
 
 
+def templated_pages(count: int) -> list[str]:
+    """One template with three words of each page's own, which is just too many for any two pages to link."""
+    template = [f"word{place}" for place in range(100)]
+    return [" ".join(f"{w}-{page}" if w[4:] in ("20", "50", "80") else w for w in template) for page in range(count)]
+
+
+@pytest.mark.parametrize("others", ["alone", "with a twin", "with their common part"])
+def test_pages_of_a_template_take_a_few_seats_each_however_many_they_are(spark, monkeypatch, others):
+    texts, seats, search = templated_pages(240), [], jaccard_join._search
+    if others == "with a twin":
+        texts.append(texts[100] + " more")
+    elif others == "with their common part":
+        common = " ".join(f"word{place}" for place in range(92))
+        texts = [common + f" own{page}" + "".join(f" {page}-{n}" for n in range(7)) for page in range(240)] + [common]
+
+    def counting_search(texts, placed, similarity):
+        seats.append(placed.count())
+        return search(texts, placed, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting_search)
+    result = similarity_classes(documents(spark, texts), Similarity(3, 0.9, tile_documents=8))
+    assert classes_of(result) == brute_force.similarity_classes(dict(enumerate(texts)), 3, Fraction(9, 10))
+    assert sum(seats) <= (0 if others == "alone" else 3 * len(texts))
+
+
 def test_links_are_counted_once_however_components_are_cut(spark):
     texts, similarity = [*families(0), *ODD_TEXTS, *ODD_TEXTS], Similarity(3, 0.85, 4000, 16)
     texts_by_id = dict(enumerate(texts))
