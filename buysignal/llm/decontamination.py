@@ -2,7 +2,8 @@
 
 The patterns are the windows of the benchmark items. A shift table, indexed by the block of words that ends at the
 cursor, says how far the cursor may jump before any window could end. Where it says zero, the block's hash names a
-bucket of windows, and those are compared word by word. The search shuffles no documents.
+bucket of windows. A hash of the words before the block narrows it, however many windows end alike, and what is left
+is compared word by word. The search shuffles no documents.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +25,10 @@ from buysignal.llm.texts import (
     distinct,
     expand,
     lists_by_owner,
+    mix,
     offsets_of,
     ranges,
+    run_starts,
     span_lists,
     split_words,
     unite_spans,
@@ -34,6 +36,7 @@ from buysignal.llm.texts import (
 
 _BLOCK_WORDS = 3
 _LANE_WORDS = 128
+_ITEMS_AT_ONCE = 2**20
 _FOUND = "n_words long, hit_spans array<struct<start: long, end: long>>, item_ids array<string>"
 
 
@@ -45,7 +48,7 @@ def find_contamination(
     text: str = "text",
     item_key: str = "item_id",
     item_text: str = "text",
-    pass_bytes: int = 4 * 2**20,
+    pass_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """Add ``n_words``, ``hit_spans``, ``n_hit``, ``item_ids`` and ``contaminated`` to every document.
 
@@ -111,46 +114,55 @@ def _combined(earlier: Column, later: Column) -> Column:
 
 
 class _Table(NamedTuple):
-    """The distinct windows of one length, sorted by the cell of their last block."""
+    """The distinct windows of one ``length``, as their ``starts`` in the benchmark's ``codes``, sorted by ``keys``."""
 
-    windows: np.ndarray
+    codes: np.ndarray
+    length: int
+    starts: np.ndarray
+    keys: np.ndarray
     shifts: np.ndarray
-    buckets: np.ndarray
     item_offsets: np.ndarray
     items: np.ndarray
 
     @classmethod
-    def build(cls, windows: np.ndarray, items: np.ndarray) -> "_Table":
-        length = windows.shape[1]
-        block, bits = min(_BLOCK_WORDS, length), max(10, (8 * len(windows)).bit_length())
-        flat, row_starts = windows.ravel(), np.arange(len(windows)) * length
+    def build(cls, codes: np.ndarray, starts: np.ndarray, length: int, items: np.ndarray) -> "_Table":
+        block, bits = min(_BLOCK_WORDS, length), max(10, (8 * len(starts)).bit_length())
         shifts = np.full(1 << bits, min(length - block + 1, 255), np.uint8)
         for last in range(block - 1, length):
-            cells = _cells(flat, row_starts + last, block, bits)
-            shifts[cells] = min(length - 1 - last, 255)
-        order = np.lexsort((*windows.T, cells))
-        windows, first = windows[order], np.ones(len(order), bool)
-        first[1:] = (windows[1:] != windows[:-1]).any(axis=1)
-        item_offsets = np.append(np.flatnonzero(first), len(first))
-        return cls(windows[first], shifts, cells[order][first], item_offsets, items[order])
+            shifts[_cells(codes, starts + last, block, bits)] = min(length - 1 - last, 255)
+        keys = _keys(codes, starts + length - 1, length, bits)
+        order = np.argsort(keys)
+        starts, first = starts[order], np.zeros(len(order), bool)
+        for place in range(length):
+            first |= run_starts(codes[starts + place])
+        offsets = np.append(np.flatnonzero(first), len(first)).astype(np.int32)
+        return cls(codes, length, starts[first].astype(np.int32), keys[order[first]], shifts, offsets, items[order])
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the number of every occurrence of a window."""
-        length = self.windows.shape[1]
-        ends, cells = self._stops(codes)
-        low = np.searchsorted(self.buckets, cells)
-        sizes = np.searchsorted(self.buckets, cells, "right") - low
-        starts, numbers = np.repeat(ends - length + 1, sizes), ranges(low, sizes)
-        for place in range(length):
-            equal = codes[starts + place] == self.windows[numbers, place]
+        bits = len(self.shifts).bit_length() - 1
+        ends = self._stops(codes, bits)
+        keys = _keys(codes, ends, self.length, bits)
+        low = np.searchsorted(self.keys, keys)
+        sizes = np.searchsorted(self.keys, keys, "right") - low
+        starts, numbers = np.repeat(ends - self.length + 1, sizes), ranges(low, sizes)
+        for place in range(self.length):
+            equal = codes[starts + place] == self.codes[self.starts[numbers] + place]
             starts, numbers = starts[equal], numbers[equal]
         return starts, numbers
 
-    def _stops(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def items_of(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The items that have each window, with its place in ``numbers``; in slices, as thousands may share one."""
+        sharing = self.item_offsets[numbers + 1] - self.item_offsets[numbers]
+        cuts = np.flatnonzero(run_starts(np.cumsum(sharing) // _ITEMS_AT_ONCE))[1:]
+        for places in np.split(np.arange(len(numbers)), cuts):
+            entries = ranges(self.item_offsets[numbers[places]], sharing[places])
+            yield np.repeat(places, sharing[places]), self.items[entries]
+
+    def _stops(self, codes: np.ndarray, bits: int) -> np.ndarray:
         """Where the shift is zero. The words are cut into lanes, whose cursors all move in one array step."""
-        length, bits = self.windows.shape[1], len(self.shifts).bit_length() - 1
-        block = min(_BLOCK_WORDS, length)
-        cursors = np.arange(length - 1, len(codes), _LANE_WORDS)
+        block = min(_BLOCK_WORDS, self.length)
+        cursors = np.arange(self.length - 1, len(codes), _LANE_WORDS)
         limits, stops = np.minimum(cursors + _LANE_WORDS, len(codes)), [cursors[:0]]
         while len(cursors):
             shifts = self.shifts[_cells(codes, cursors, block, bits)]
@@ -158,16 +170,28 @@ class _Table(NamedTuple):
             cursors = cursors + np.maximum(shifts, 1)
             running = cursors < limits
             cursors, limits = cursors[running], limits[running]
-        ends = np.concatenate(stops)
-        return ends, _cells(codes, ends, block, bits)
+        return np.concatenate(stops)
+
+
+def _hashes(codes: np.ndarray, lasts: np.ndarray, words: int) -> np.ndarray:
+    """A hash of so many words that end at each of ``lasts``."""
+    hashes = np.zeros(len(lasts), np.uint64)
+    for back in range(words):
+        hashes += codes[lasts - back]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+    return hashes
 
 
 def _cells(codes: np.ndarray, lasts: np.ndarray, block: int, bits: int) -> np.ndarray:
     """The table cell of the block of words that ends at each of ``lasts``."""
-    hashes = np.zeros(len(lasts), np.uint64)
-    for back in range(block):
-        hashes = (hashes + codes[lasts - back]) * np.uint64(0x9E3779B97F4A7C15)
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return (_hashes(codes, lasts, block) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _keys(codes: np.ndarray, lasts: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """For the window that ends at each of ``lasts``: the cell of its last block above, a hash of its prefix below."""
+    block = min(_BLOCK_WORDS, length)
+    prefixes = mix(_hashes(codes, lasts - block, length - block)) >> np.uint64(bits)
+    return _cells(codes, lasts, block, bits) << 64 - bits | prefixes.view(np.int64)
 
 
 def _words(texts: Texts) -> Words:
@@ -192,8 +216,7 @@ class _Searcher:
         for length in distinct(lengths[lengths > 0]):
             chosen = np.flatnonzero(lengths == length)
             owner, step = expand(counts[chosen] - length + 1)
-            windows = sliding_window_view(codes, length)[firsts[chosen][owner] + step]
-            yield _Table.build(windows, item_numbers[chosen][owner])
+            yield _Table.build(codes, firsts[chosen][owner] + step, int(length), item_numbers[chosen][owner])
 
     def _codes(self, spelled: pa.Array) -> np.ndarray:
         """Each word's number in the benchmark's vocabulary, from 1; 0 for any other word."""
@@ -205,13 +228,12 @@ class _Searcher:
         spans, pairs = [np.zeros((3, 0), np.int64)], [np.zeros(0, np.int64)]
         for table in self.tables:
             starts, numbers = table.occurrences(codes)
-            owners, ends = np.searchsorted(words.offsets, starts, "right") - 1, starts + table.windows.shape[1]
+            owners, ends = np.searchsorted(words.offsets, starts, "right") - 1, starts + table.length
             inside = ends <= words.offsets[owners + 1]
             spans.append(np.stack([owners, starts - words.offsets[owners], ends - words.offsets[owners]])[:, inside])
-            owners, numbers = np.divmod(distinct((owners * len(table.windows) + numbers)[inside]), len(table.windows))
-            sharing = np.diff(table.item_offsets)[numbers]
-            items = table.items[ranges(table.item_offsets[numbers], sharing)]
-            pairs.append((np.repeat(owners, sharing) * n_items + items)[items >= 0])
+            owners, numbers = np.divmod(distinct((owners * len(table.keys) + numbers)[inside]), len(table.keys))
+            for places, items in table.items_of(numbers):
+                pairs.append(distinct((owners[places] * n_items + items)[items >= 0]))
         owners, items = np.divmod(distinct(np.concatenate(pairs)), n_items)
         return {
             "n_words": words.counts,

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -27,6 +28,19 @@ def test_the_search_finds_every_occurrence(texts, item_texts, window):
     assert result == brute_force.contamination(texts, items, window)
 
 
+@pytest.mark.parametrize("ending, copies, n_items", [("0 0 0", 1, 0), (" ".join(map(str, range(60))), 50, 4000)])
+def test_thousands_of_items_that_end_alike_take_little_memory(ending, copies, n_items):
+    names = [f"item{number}" for number in range(4000)]
+    searcher = _Searcher(pa.table({"id": names, "text": [f"{name} " * 7 + ending for name in names]}), 10)
+    texts = support.one_chunk(["0 " * (10_000 // copies) + ending] * copies)
+    tracemalloc.start()
+    try:
+        found, (_, peak) = searcher.search(texts), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["item_ids"].value_lengths().to_pylist() == [n_items] * copies and peak < 64 * 2**20
+
+
 @pytest.mark.parametrize("pass_bytes", [2**20, 150])
 def test_odd_rows_match_brute_force_in_one_pass_and_in_several(spark, pass_bytes):
     rng = random.Random(0)
