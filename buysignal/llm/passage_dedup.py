@@ -3,6 +3,9 @@
 Each task sorts the suffixes of its own texts and sends every bucket a front-coded run. A bucket merges its runs
 with loser trees that know the common prefixes, and reads the repeats off the merged order. Hashes only decide which
 suffixes are sorted and where they meet; whether two passages are equal is decided on their bytes.
+
+With very many buckets a run to each would be too short for front coding. The runs then travel in levels, and are
+merged and split again at each.
 """
 
 from functools import partial
@@ -22,20 +25,26 @@ _LEAST_SIGHTINGS = 8
 
 
 def repeated_spans(
-    texts: DataFrame, *, length: int = 50, bucket_bytes: int = 4 * 2**20, probe_share: float = 1 / 128
+    texts: DataFrame,
+    *,
+    length: int = 50,
+    bucket_bytes: int = 4 * 2**20,
+    fan_out: int = 2048,
+    probe_share: float = 1 / 128,
 ) -> DataFrame:
     """Rows of ``id``, ``variant``, ``start`` and ``end``: byte ranges, which may overlap, of the passages to remove.
 
     ``texts`` has an ``id``, a ``text`` and a ``variant``: any number that tells the different texts of one id apart.
     A bucket merges the suffixes of about ``bucket_bytes`` of text, in some fifty times as much memory.
-    ``probe_share`` of the documents are read beforehand to find anchors that would overfill a bucket. Neither
-    setting changes the bytes that are covered.
+    ``probe_share`` of the documents are read beforehand to find anchors that would overfill a bucket. No task
+    splits its suffixes more than ``fan_out`` ways. None of these settings changes the bytes that are covered.
     """
-    if not 2 <= length <= suffix_runs.MAX_LENGTH:
-        raise ValueError(f"length must be between 2 and {suffix_runs.MAX_LENGTH}")
+    if not 2 <= length <= suffix_runs.MAX_LENGTH or fan_out < 2:
+        raise ValueError(f"length must be between 2 and {suffix_runs.MAX_LENGTH}, and fan_out at least 2")
     texts = texts.select("id", "variant", "text").dropna()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(shuffle_partitions(texts.sparkSession), -(-size // bucket_bytes))
+    least_buckets = max(shuffle_partitions(texts.sparkSession), -(-size // bucket_bytes))
+    n_buckets, first_size, *later_sizes = suffix_runs.group_sizes(least_buckets, fan_out)
 
     most_hot = _HOT_ANCHORS_PER_BUCKET * n_buckets
     crowded = max(_LEAST_SIGHTINGS, size * suffix_runs.suffixes_per_byte(length) * probe_share / most_hot)
@@ -45,10 +54,13 @@ def repeated_spans(
     counts = probed.groupBy("route").agg(F.sum("count").alias("count")).where(F.col("count") >= crowded)
     hot = counts.orderBy(F.desc("count"), "route").limit(most_hot).toArrow()["route"].to_numpy().view(np.uint64)
 
-    write = partial(suffix_runs.write_runs, length=length, n_buckets=n_buckets, hot=hot)
+    write = partial(suffix_runs.write_runs, length=length, n_buckets=n_buckets, hot=hot, group_size=first_size)
     # What a task sends where depends on the order of its rows, and a task that is run again must send the same.
     ordered = texts.sortWithinPartitions("id", "text")
-    runs = ordered.mapInArrow(write, suffix_runs.RUN_SCHEMA).repartitionById(n_buckets, "bucket")
+    runs = ordered.mapInArrow(write, suffix_runs.RUN_SCHEMA).repartitionById(n_buckets, "task")
+    for group_size in later_sizes:
+        relay = partial(suffix_runs.relay_runs, length=length, group_size=group_size)
+        runs = runs.mapInArrow(relay, suffix_runs.RUN_SCHEMA).repartitionById(n_buckets, "task")
     return settle(runs.mapInArrow(partial(suffix_runs.read_repeats, length=length), suffix_runs.SPAN_SCHEMA))
 
 
@@ -59,8 +71,8 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     judged on the input. So the first occurrence stays, and so do repeats within one document. A cut may fall inside
     a character; ``make_valid_utf8`` turns ``kept`` back into text. ``options`` are those of ``repeated_spans``.
 
-    A null text is empty. A row with a null id takes no part and keeps its text. Among rows that share an id none is
-    earlier than another, and each is judged on its own text.
+    A null text is empty. Ids are integers, and a row with a null id takes no part and keeps its text. Among rows that
+    share an id none is earlier than another, and each is judged on its own text.
     """
     owner, variant, packed = (spare_name(docs, name) for name in ("owner", "variant", "packed"))
     owned, content = docs.withColumn(owner, column(key).cast("long")), column(text).cast("string")

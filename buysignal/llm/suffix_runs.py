@@ -1,4 +1,4 @@
-"""The two ends of the suffix exchange: writing sorted runs from texts, and reading repeats off the merged runs.
+"""The suffix exchange: writing sorted runs from texts, relaying them, and reading repeats off the merged runs.
 
 A *window* is a string of ``length`` bytes of one text. Its *anchor* is the place of its smallest short substring
 by hash, so equal windows have their anchors at the same offset, and neighbouring windows mostly share one. Only the
@@ -6,9 +6,14 @@ suffixes that start at anchors are sorted. Each is cut to the bytes its windows
 which makes a row: ``length`` bytes from the anchor, then the bytes before the anchor, both padded with zeros.
 
 Texts come with an ``id``, which says what is earlier, and a ``variant``, which tells the texts of one id apart.
+
+A run is addressed to a *group* of consecutive buckets, and goes to any one of that group's tasks. A task that relays
+merges what it gets and splits it among smaller groups, until a group is a single bucket.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from buysignal.llm.string_merge import adjacent_lcps, merge_runs, restore_prefixes, sorted_order
 from buysignal.llm.texts import Texts, chunks, eight_byte_loads, mix, offsets_of, ranges, run_starts, unite_spans
 
-RUN_SCHEMA = "bucket int, heads binary, places binary, tails binary, spans binary"
+RUN_SCHEMA = "task int, heads binary, places binary, tails binary, spans binary"
 SPAN_SCHEMA = "id long, variant long, start long, end long"
 ANCHOR_BYTES = 14
 MAX_LENGTH = 128
@@ -26,7 +31,9 @@ MAX_LENGTH = 128
 _PIECE_BYTES = 1 << 17
 _PLACE_BITS = np.uint64(24)
 _SUFFIXES_PER_SORT = 250_000
-_HEAD = np.dtype([("lcp", "u1"), ("left", "u1"), ("right", "u1"), ("n_places", "<u4"), ("doc", "<i8")])
+_HEAD = np.dtype(
+    [("lcp", "u1"), ("left", "u1"), ("right", "u1"), ("bucket", "<i4"), ("n_places", "<i4"), ("doc", "<i8")]
+)
 _PLACE = np.dtype([("anchor", "<u4"), ("variant", "<i8")])
 
 
@@ -55,45 +62,37 @@ def count_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield pa.record_batch({"route": routes[counts > 1].view(np.int64), "count": counts[counts > 1]})
 
 
+def group_sizes(n_buckets: int, fan_out: int) -> list[int]:
+    """Enough buckets, and then those in a group at each level, in the fewest levels that split at most so many ways."""
+    levels = next(levels for levels in count(1) if fan_out**levels >= n_buckets)
+    ways = next(ways for ways in count(1) if ways**levels >= n_buckets)
+    return [ways**level for level in range(levels, -1, -1)]
+
+
 def write_runs(
-    batches: Iterator[pa.RecordBatch], length: int, n_buckets: int, hot: np.ndarray
+    batches: Iterator[pa.RecordBatch], length: int, n_buckets: int, hot: np.ndarray, group_size: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of the texts, and yield one front-coded run per bucket for every few megabytes of text.
-
-    Equal rows are sent once, for the smallest document that has them. For the other documents they are known to
-    be repeats already, and go out as ``spans``.
-    """
+    """Sort the suffixes of the texts, and yield one front-coded run per group for every few megabytes of text."""
     for suffixes in _gather(batches, length, hot):
-        buckets = (suffixes.routes % np.uint64(n_buckets)).astype(np.int32)
-        order = sorted_order(suffixes.rows, buckets)
-        rows, left, right, docs, variants, anchors, buckets = (values[order] for values in (*suffixes[:-1], buckets))
+        heads, places = np.ones(len(suffixes.rows), _HEAD), np.empty(len(suffixes.rows), _PLACE)
+        heads["left"], heads["right"], heads["doc"] = suffixes.left, suffixes.right, suffixes.docs
+        heads["bucket"] = suffixes.routes % np.uint64(n_buckets)
+        places["anchor"], places["variant"] = suffixes.places, suffixes.variants
+        order = sorted_order(suffixes.rows, heads["bucket"] // group_size)
+        rows = suffixes.rows[order]
         del suffixes
-        lcps = np.where(run_starts(buckets), 0, adjacent_lcps(rows))
-        new = (lcps < rows.shape[1]) | run_starts(left) | run_starts(right)
-        firsts, group = np.flatnonzero(new), np.cumsum(new) - 1
-        smallest = np.minimum.reduceat(docs, firsts)
-        later = docs > smallest[group]
-        spans = _united(docs[later], variants[later], (anchors - left)[later], (anchors + right)[later])
-
-        heads = np.empty(len(firsts), _HEAD)
-        heads["lcp"], heads["left"], heads["right"] = lcps[firsts], left[firsts], right[firsts]
-        heads["n_places"], heads["doc"] = np.bincount(group[~later]), smallest
-        place_offsets = offsets_of(heads["n_places"])
-        places = np.empty(place_offsets[-1], _PLACE)
-        places["anchor"], places["variant"] = anchors[~later], variants[~later]
-        bounds = np.append(np.flatnonzero(run_starts(buckets[firsts])), len(firsts))
-        runs = [
-            {
-                "bucket": buckets[firsts[start]],
-                "heads": _pack(heads[start:end]),
-                "places": _pack(places[place_offsets[start] : place_offsets[end]]),
-                "tails": _pack(rows[firsts[start:end]][_stored(heads[start:end], length)]),
-            }
-            for start, end in zip(bounds, bounds[1:])
-        ]
-        runs[int(docs[0]) % len(runs)]["spans"] = _pack(spans.ravel())
-        blobs = [(name, pa.binary()) for name in ("heads", "places", "tails", "spans")]
-        yield pa.RecordBatch.from_pylist(runs, pa.schema([("bucket", pa.int32()), *blobs]))
+        yield _front_coded(rows, heads.take(order), places.take(order), [], length, group_size)
+
+
+def relay_runs(batches: Iterator[pa.RecordBatch], length: int, group_size: int) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of one task, and yield one run for each smaller group."""
+    if runs := [run for batch in batches for run in batch.to_pylist()]:
+        # The order in which runs arrive varies, but a task that is run again must send the same.
+        runs.sort(key=lambda run: (run["heads"], run["places"], run["tails"]))
+        rows, heads, places, found, order, _ = _merged(runs, length)
+        order = order[np.argsort(heads["bucket"][order] // group_size, kind="stable")]
+        places = places.take(ranges(offsets_of(heads["n_places"])[order], heads["n_places"][order]))
+        yield _front_coded(rows[order], heads.take(order), places, found, length, group_size)
 
 
 def read_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -101,15 +100,7 @@ def read_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     runs = [run for batch in batches for run in batch.to_pylist()]
     if not runs:
         return
-    found = [_unpack(run["spans"], np.dtype("<i8")).reshape(4, -1) for run in runs if run["spans"]]
-    heads = [_unpack(run["heads"], _HEAD) for run in runs]
-    run_offsets, heads = offsets_of([len(part) for part in heads]), np.concatenate(heads)
-    places = np.concatenate([_unpack(run["places"], _PLACE) for run in runs])
-    rows, lcps = np.zeros((len(heads), length + _reach(length)), np.uint8), heads["lcp"].astype(np.int32)
-    rows[_stored(heads, length)] = np.concatenate([_unpack(run["tails"], np.dtype("u1")) for run in runs])
-    restore_prefixes(rows, lcps)
-
-    order, lcps = merge_runs(rows, lcps, run_offsets)
+    rows, heads, places, found, order, lcps = _merged(runs, length)
     repeated, nearest, farthest = _repeated_windows(rows, heads, order, lcps, length)
     counts = heads["n_places"][repeated].astype(np.int64)
     places = places[ranges(offsets_of(heads["n_places"])[repeated], counts)]
@@ -119,6 +110,56 @@ def read_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     yield pa.record_batch(list(np.concatenate(found, axis=1)), ["id", "variant", "start", "end"])
 
 
+def _front_coded(
+    rows: np.ndarray, heads: np.ndarray, places: np.ndarray, found: list[np.ndarray], length: int, group_size: int
+) -> pa.RecordBatch:
+    """One run per group, of rows that are sorted within ascending groups.
+
+    Equal rows are sent once, for the smallest document that has them. For the other documents they are known to
+    be repeats already, and go out as ``spans``, along with those ``found`` before.
+    """
+    groups = heads["bucket"] // group_size
+    lcps = np.where(run_starts(groups), 0, adjacent_lcps(rows))
+    new = (lcps < rows.shape[1]) | run_starts(heads["left"]) | run_starts(heads["right"])
+    firsts = np.flatnonzero(new)
+    smallest = np.minimum.reduceat(heads["doc"], firsts)
+    later = heads["doc"] > smallest[np.cumsum(new) - 1]
+    is_repeat = np.repeat(later, heads["n_places"])
+    docs, left, right = (np.repeat(heads[name][later], heads["n_places"][later]) for name in ("doc", "left", "right"))
+    anchors = places["anchor"][is_repeat].astype(np.int64)
+    spans = np.hstack([*found, _united(docs, places["variant"][is_repeat], anchors - left, anchors + right)])
+
+    n_places = np.add.reduceat(heads["n_places"] * ~later, firsts)
+    heads, places, place_offsets = heads.take(firsts), places.compress(~is_repeat), offsets_of(n_places)
+    heads["lcp"], heads["n_places"], heads["doc"] = lcps[firsts], n_places, smallest
+    bounds, runs = np.append(np.flatnonzero(run_starts(groups[firsts])), len(firsts)), []
+    for start, end in zip(bounds, bounds[1:]):
+        packed = _pack(heads[start:end])
+        runs.append(
+            {
+                "task": groups[firsts[start]] * group_size + zlib.crc32(packed) % group_size,
+                "heads": packed,
+                "places": _pack(places[place_offsets[start] : place_offsets[end]]),
+                "tails": _pack(rows[firsts[start:end]][_stored(heads[start:end], length)]),
+            }
+        )
+    runs[int(smallest[0]) % len(runs)]["spans"] = _pack(spans.ravel())
+    blobs = [(name, pa.binary()) for name in ("heads", "places", "tails", "spans")]
+    return pa.RecordBatch.from_pylist(runs, pa.schema([("task", pa.int32()), *blobs]))
+
+
+def _merged(runs: list[dict], length: int) -> tuple:
+    """The rows, heads, places and spans of some runs, one run after the other; then their merged order and its LCPs."""
+    found = [_unpack(run["spans"], np.dtype("<i8")).reshape(4, -1) for run in runs if run["spans"]]
+    heads = [_unpack(run["heads"], _HEAD) for run in runs]
+    run_offsets, heads = offsets_of([len(part) for part in heads]), np.concatenate(heads)
+    places = np.concatenate([_unpack(run["places"], _PLACE) for run in runs])
+    rows, lcps = np.zeros((len(heads), length + _reach(length)), np.uint8), heads["lcp"].astype(np.int32)
+    rows[_stored(heads, length)] = np.concatenate([_unpack(run["tails"], np.dtype("u1")) for run in runs])
+    restore_prefixes(rows, lcps)
+    return rows, heads, places, found, *merge_runs(rows, lcps, run_offsets)
+
+
 def _united(docs: np.ndarray, variants: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The maximal spans of each text, as the four columns of ``SPAN_SCHEMA``."""
     order = np.lexsort((variants, docs))

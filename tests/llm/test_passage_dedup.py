@@ -24,13 +24,22 @@ def batch_of(texts: dict) -> pa.RecordBatch:
     return pa.record_batch([list(texts), [0] * len(texts), list(texts.values())], schema=schema)
 
 
-def exchange(tasks: list[dict], length: int, n_buckets: int, hot: np.ndarray) -> tuple[dict, Counter]:
-    """Both ends of the exchange without Spark: the removed spans by document, and the run bytes by bucket."""
-    batches = map(batch_of, tasks)
-    written = [run for batch in batches for run in suffix_runs.write_runs([batch], length, n_buckets, hot)]
+def exchange(
+    tasks: list[dict], length: int, n_buckets: int, hot: np.ndarray, fan_out: int = 64
+) -> tuple[dict, Counter]:
+    """The whole exchange without Spark: the removed spans by document, and the run bytes by bucket."""
+
+    def received(task: int) -> list[pa.RecordBatch]:
+        assert all(batch.num_rows <= fan_out for batch in written)
+        return [batch.filter(pa.array(batch["task"].to_numpy() == task)) for batch in written]
+
+    (n_buckets, first, *later), batches = suffix_runs.group_sizes(n_buckets, fan_out), map(batch_of, tasks)
+    written = [run for batch in batches for run in suffix_runs.write_runs([batch], length, n_buckets, hot, first)]
+    for size in later:
+        written = [run for task in range(n_buckets) for run in suffix_runs.relay_runs(received(task), length, size)]
     places, load = {key: set() for task in tasks for key in task}, Counter()
     for bucket in range(n_buckets):
-        runs = [batch.filter(pa.array(batch["bucket"].to_numpy() == bucket)) for batch in written]
+        runs = received(bucket)
         load[bucket] = sum(len(tails) for run in runs for tails in run["tails"].to_pylist())
         for span in (span for batch in suffix_runs.read_repeats(runs, length) for span in batch.to_pylist()):
             places[span["id"]].update(range(span["start"], span["end"]))
@@ -63,6 +72,13 @@ def test_the_exchange_finds_exactly_the_repeated_bytes(data, length, n_tasks):
     texts = data.draw(st.dictionaries(st.integers(-(2**63), 2**63 - 1), made, max_size=8))
     tasks = [dict(list(texts.items())[task::n_tasks]) for task in range(n_tasks)]
     assert exchange(tasks, length, 2, NO_HOT_ANCHORS)[0] == expected_spans(texts, length)
+    assert exchange(tasks, length, 8, NO_HOT_ANCHORS, fan_out=2)[0] == expected_spans(texts, length)
+
+
+def test_levels_are_few_and_even():
+    assert suffix_runs.group_sizes(1, 2048) == [1, 1] and suffix_runs.group_sizes(2048, 2048) == [2048, 1]
+    assert suffix_runs.group_sizes(256_000, 2048) == [506**2, 506, 1]
+    assert suffix_runs.group_sizes(25_000_000, 2048) == [293**3, 293**2, 293, 1]
 
 
 def test_hot_anchors_are_spread_without_changing_the_result():
@@ -76,14 +92,16 @@ def test_hot_anchors_are_spread_without_changing_the_result():
     assert max(plain_load.values()) > plain_load.total() / 8 and max(spread_load.values()) < spread_load.total() / 16
 
 
-def test_odd_long_and_copied_texts_match_brute_force(spark):
+@pytest.mark.parametrize("fan_out", [2048, 2])
+def test_odd_long_and_copied_texts_match_brute_force(spark, fan_out):
     rng = random.Random(1)
     long, short = prose(rng, 60_000), prose(rng, 40)
     texts = [*ODD_TEXTS, long, short * 2, "<" + short[:49] + ">", "[" + short[5:55] + "]", short]
     texts += ["é" * 99, "x" + "é" * 25]
     texts += [long[2**17 - 30 : 2**17 + 30] + "|" + long[-50:], "a" * 200_000, "b" + "a" * 60]
     ids = [key * 10**15 - 5 for key in range(len(texts))]
-    cut = by_id(remove_repeated_passages(documents(spark, texts, ids), bucket_bytes=100_000, probe_share=1.0))
+    options = {"bucket_bytes": 100_000, "fan_out": fan_out, "probe_share": 1.0}
+    cut = by_id(remove_repeated_passages(documents(spark, texts, ids), **options))
     found = {key: (bytes(row.kept), list(map(tuple, row.removed_spans))) for key, row in cut.items()}
     assert found == brute_force.without_repeats(dict(zip(ids, texts)), 50)
 
