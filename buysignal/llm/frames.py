@@ -1,6 +1,8 @@
 """DataFrame steps that several corpus operators share."""
 
 import string
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -14,24 +16,42 @@ from buysignal.sources.scratch import new_temporary_folder, scratch_scope
 from buysignal.sources.tables import read_parquet
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# A corpus job should start its session with this setting on. In any other it is on only while a table is settled.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BROADCAST_TEXT_BYTES = 32 * 2**20
 
+_settling: Counter[SparkSession] = Counter()
+_settling_lock = threading.Lock()
+
 
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write the rows to a temporary table in the shared folder, and free the shuffle files that led to them."""
     spark = rows.sparkSession
     path = f"{folder or new_temporary_folder(spark)}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return read_parquet(spark, path, rows.schema)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Leave a session alone that has the setting. In another, the last of any overlapping calls turns it off again."""
+    with _settling_lock:
+        if is_borrowed := spark in _settling or spark.conf.get(RELEASE_SHUFFLES).lower() != "true":
+            _settling[spark] += 1
+            spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _settling_lock:
+            if is_borrowed:
+                _settling[spark] -= 1
+                if not _settling[spark]:
+                    del _settling[spark]
+                    spark.conf.set(RELEASE_SHUFFLES, "false")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Discard the tables settled inside the block, except the one result passed to the yielded function."""
@@ -53,12 +73,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its counted rows and text allow it; otherwise Spark shuffles the join."""
+def is_small(table: DataFrame) -> bool:
+    """Whether a table's counted rows and text allow it to be broadcast."""
     texts = [table[name] for name, kind in table.dtypes if kind == "string"]
     rows, size = table.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
-    small = rows <= broadcast_rows(table.sparkSession) and (size or 0) <= _BROADCAST_TEXT_BYTES
-    return F.broadcast(table) if small else table
+    return rows <= broadcast_rows(table.sparkSession) and (size or 0) <= _BROADCAST_TEXT_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it ``is_small``; otherwise Spark shuffles the join."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def column(name: str) -> Column:
