@@ -8,7 +8,8 @@ and only those run their regular expressions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buysignal.llm.frames import ascii_lower, broadcast_if_small, column, settle, spare_name, workspace
+from buysignal.llm.frames import ascii_lower, column, is_small, settle, shuffle_partitions, spare_name, workspace
+from buysignal.operators.joins import likely_among, lookup
 
 RULE_SCHEMA = "host string, path string, verdict string, priority int"
 
@@ -21,6 +22,8 @@ _TOKEN = "[a-z0-9]+"
 # A token of a rule is in every URL that fits only if no wildcard and no open end could make it longer.
 _CLOSED_TOKEN = "(?<![a-z0-9*])[a-z0-9]++(?=[^*])"
 _TOKEN_EDGE = "(?:(?<![A-Za-z0-9])|(?![A-Za-z0-9]))"
+# No token may bring a task more than about one such share of its work.
+_SHARES_PER_TASK = 4
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default: str = "allow") -> DataFrame:
@@ -42,7 +45,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default
     located = pages.withColumns({"host": ascii_lower(host), "path": path})
     with workspace(pages.sparkSession) as keep:
         targets = settle(located.select("host", "path").distinct())
-        candidates = _tokens(targets).join(broadcast_if_small(_index(_compile(rules), targets)), "token")
+        candidates = _candidates(targets, *_index(_compile(rules), targets))
         fitting = candidates.where(F.regexp_like("host", "host_regex") & F.regexp_like("path", "path_regex"))
         rank = F.struct("priority", F.length("rule"), F.col("verdict") == "block", "rule", "verdict")
         winners = keep(fitting.groupBy("host", "path").agg(F.max(rank).alias("winner")))
@@ -86,12 +89,36 @@ def _regex(pattern: Column) -> Column:
     return F.replace(F.regexp_replace(escaped, r"\*+", ".*"), F.lit("^"), F.lit(_TOKEN_EDGE))
 
 
-def _index(rules: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each rule under its rarest token. A rule with a token that no URL has cannot fit, and is left out."""
+def _index(rules: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each rule under its rarest token, and the ``count`` of URLs for at least the tokens of all rules.
+
+    A rule with a token that no URL has cannot fit, and is left out.
+    """
     options = settle(rules.withColumn("token", F.explode("tokens")).drop("tokens"))
-    wanted = broadcast_if_small(settle(options.select("token").distinct()))
-    frequencies = settle(_tokens(targets).select("token").join(wanted, "token").groupBy("token").count())
+    frequencies = settle(likely_among(_tokens(targets), options, ["token"]).groupBy("token").count())
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token"))
     rule_columns = options.drop("token").columns
-    filed = options.join(frequencies, "token", "left").groupBy(*rule_columns).agg(rarest.alias("rarest"))
-    return settle(filed.where("rarest.count > 0").select(*rule_columns, "rarest.token"))
+    counted = lookup(options, frequencies, ["token"], "urls").withColumn("count", F.col("urls.count"))
+    filed = counted.groupBy(*rule_columns).agg(rarest.alias("rarest"))
+    return settle(filed.where("rarest.count > 0").select(*rule_columns, "rarest.token")), frequencies
+
+
+def _candidates(targets: DataFrame, index: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each URL with the rules filed under its tokens.
+
+    If the index is too large to broadcast, the URLs of a common token are dealt over several tasks, each of which gets
+    that token's rules. A token is common if it has more than a share of all the work, so only few can be.
+    """
+    if is_small(index):
+        return _tokens(targets).join(F.broadcast(index), "token")
+    filed = index.groupBy("token").agg(F.count("*").alias("rules"))
+    work = (F.col("count") * F.coalesce("rules", F.lit(1))).alias("work")
+    loads = settle(likely_among(frequencies, index, ["token"]).join(filed, "token", "left").select("token", work))
+    shares = _SHARES_PER_TASK * shuffle_partitions(targets.sparkSession)
+    share = max(1, (loads.agg(F.sum("work")).first()[0] or 0) / shares)
+    common = F.broadcast(loads.select("token", F.ceil(F.col("work") / share).alias("salts")).where("salts > 1"))
+    salts = F.coalesce("salts", F.lit(1))
+    urls = likely_among(_tokens(targets), index, ["token"]).join(common, "token", "left")
+    urls = urls.withColumn("salt", F.pmod(F.xxhash64("host", "path"), salts)).drop("salts")
+    copies = index.join(common, "token", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return urls.join(copies, ["token", "salt"])

@@ -1,7 +1,18 @@
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from buysignal.llm.queries import SITE_RULES, url_verdicts
-from buysignal.llm.url_filter import RULE_SCHEMA, UNWANTED_HOST_RULES, _compile, _index, filter_urls
+from buysignal.llm.url_filter import (
+    RULE_SCHEMA,
+    UNWANTED_HOST_RULES,
+    UNWANTED_HOST_WORDS,
+    _candidates,
+    _compile,
+    _index,
+    filter_urls,
+)
 from buysignal.sources.tables import local_table
 from tests.llm import brute_force
 from tests.llm.support import assert_keeps_columns, by_id, sample_folder, sample_rows, with_clashing_columns
@@ -53,10 +64,23 @@ def test_wildcards_edges_nulls_and_ties(spark):
 def test_a_rule_is_filed_under_its_rarest_closed_token(spark):
     targets = local_table(spark, "host string, path string", [("a.org", "/en/1"), ("b.org", "/en/1"), ("c.org", "/1")])
     rules = [(host, path, "block", 0) for host, path in [("org", "/en/1"), ("a.org", "/"), ("z.org", "")]]
-    index = _index(_compile(local_table(spark, RULE_SCHEMA, rules)), targets)
+    index, _ = _index(_compile(local_table(spark, RULE_SCHEMA, rules)), targets)
     assert {row.rule: row.token for row in index.collect()} == {"org/en/1": "en", "a.org/": "a"}
 
 
+def test_tokens_that_every_url_has_are_spread_when_the_rules_are_joined(spark):
+    session = spark.newSession()
+    settings = {"sql.shuffle.partitions": 12, "sql.adaptive.enabled": False, "sql.autoBroadcastJoinThreshold": -1}
+    for name, value in (settings | {"buysignal.broadcastRows": 3}).items():
+        session.conf.set(f"spark.{name}", value)
+    rules = [(f"site{number}.com", "/", "block", 0) for number in range(0, 3000, 10)]
+    rules += [("com", "/", "allow", 0), (None, None, "allow", 0)]
+    targets = session.range(3000).select(F.format_string("site%d.com", "id").alias("host"), F.lit("/").alias("path"))
+    candidates = _candidates(targets, *_index(_compile(local_table(session, RULE_SCHEMA, rules)), targets))
+    loads = [load for _, load in candidates.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 6300 and max(loads) < 2.5 * 6300 / 12
+
+
 @pytest.mark.parametrize("urls, rules", [([], SITE_RULES), (["http://a.org/"], [])])
 def test_empty_tables(spark, urls, rules):
     assert [(row.rule, row.verdict) for row in judge(spark, urls, rules)] == [(None, "allow")] * len(urls)
@@ -75,4 +99,5 @@ def test_the_named_query_judges_every_page(spark):
     for page in pages:
         row, (host, path, rule, verdict) = judged[page["page_id"]], brute_force.site_rule(page["url"], SITE_RULES)
         assert (row.host, row.path, row.rule) == (host, path, rule)
-        assert row.verdict == (verdict or ("block" if row.keyword_rule else "allow"))
+        is_unwanted = set(re.findall("[a-z0-9]+", host)) & set(UNWANTED_HOST_WORDS)
+        assert row.verdict == (verdict or ("block" if is_unwanted else "allow"))
