@@ -80,6 +80,7 @@ def plan_mix(
     Each source gives its target, rounded down to whole words; only the last block of an epoch or of the source's
     share is short. A null source is a source like any other. A text without words is never taken. Repeated rows
     count as separate documents. The same rows and recipe give the same mix however they are partitioned.
+    Sources of equal size and weight get equal targets, and rows whose hashes tie are packed in the order of their ids.
     """
     size = F.coalesce(F.regexp_count(column(text), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     name = column(source).cast("string")

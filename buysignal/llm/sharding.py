@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buysignal.llm.frames import column, hash_bucket, spare_name, with_offsets
+from buysignal.llm.mixing import permuted
 from buysignal.session import broadcast_rows
 
 # A key makes about ln(shards) jumps. More than this many have a chance below 1e-50 for any 32-bit shard count.
@@ -43,23 +44,34 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, *, key: str = "doc_id", content: Sequence[str] = (), bucket_bits: int = 12
+    rows: DataFrame,
+    shards: int,
+    *,
+    key: str = "doc_id",
+    content: Sequence[str] = (),
+    scatter_copies: bool = False,
+    bucket_bits: int = 12,
 ) -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place in its shard, gapless from 0 in a fixed pseudorandom order.
 
     Rows with the same key, null included, share a shard. The ``content`` columns order them and spread them over it;
-    rows that agree in those too get consecutive slots. No other column is read. A shard is numbered in
-    ``2 ** bucket_bits`` independent pieces, on which the result does not depend.
+    rows that agree in those too get consecutive slots. With ``scatter_copies`` each shard's slots are then permuted, so
+    that copies are neighbours only by chance. No other column is read. A shard is numbered in ``2 ** bucket_bits``
+    independent pieces, on which the result does not depend.
     """
-    payload = rows.drop("shard", "slot")
+    payload, most = rows.drop("shard", "slot"), broadcast_rows(rows.sparkSession)
     keyed = rows.select(
         F.struct(*map(column, payload.columns)).alias("row"),
         shard_of(column(key), shards).alias("shard"),
         F.xxhash64(column(key), *map(column, content), F.lit("slot")).alias("order"),
     ).withColumn("bucket", hash_bucket(F.col("order"), bucket_bits))
-    few = shards * 2**bucket_bits <= broadcast_rows(rows.sparkSession)
-    numbered = with_offsets(keyed, "shard", "bucket", ["order"], F.lit(1), few_buckets=few)
-    return numbered.select("row.*", "shard", F.col("offset").alias("slot"))
+    numbered = with_offsets(keyed, "shard", "bucket", ["order"], F.lit(1), few_buckets=shards * 2**bucket_bits <= most)
+    slot = F.col("offset")
+    if scatter_copies:
+        sizes = keyed.groupBy("shard").count()
+        numbered = numbered.join(F.broadcast(sizes) if shards <= most else sizes, "shard")
+        slot = permuted(slot, F.col("count"), F.col("shard"))
+    return numbered.select("row.*", "shard", slot.alias("slot"))
 
 
 def moved_rows(rows: DataFrame, shards: int, grown: int, *, key: str = "doc_id") -> DataFrame:
@@ -69,7 +81,10 @@ def moved_rows(rows: DataFrame, shards: int, grown: int, *, key: str = "doc_id")
 
 
 def write_shards(sharded: DataFrame, path: str, *, rows_per_file: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as ``shard=<n>/part=<m>`` with rows in slot order."""
+    """Write the result of ``assign_shards`` to a new folder, as ``shard=<n>/part=<m>`` with rows in slot order.
+
+    If the rows have a column ``part`` of their own, it is kept and the folders are named ``part_=<m>``.
+    """
     part = spare_name(sharded, "part")
     parts = sharded.withColumn(part, F.expr(f"slot div {int(rows_per_file)}"))
     ordered = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buysignal.llm.decontamination import drop_contaminated
-from buysignal.llm.frames import settle_each
+from buysignal.llm.frames import RELEASE_SHUFFLES, settle_each
 from buysignal.llm.jaccard_join import Similarity, drop_near_duplicates
 from buysignal.llm.mixing import mixed_documents, plan_mix
 from buysignal.llm.quality import keep_good, train_quality_model
@@ -26,7 +26,8 @@ from buysignal.session import build_session
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on the folder's labelled documents.
 
-    A null text is judged as the empty one, repeated rows alike. Without any labels nothing is dropped.
+    A null text is judged as the empty one, a very long one as a whole, and repeated rows alike. Without any labels
+    nothing is dropped.
     """
     examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return keep_good(docs, train_quality_model(examples, labels))
@@ -35,7 +36,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies and near copies, and one row of each repeated id.
 
-    Rows without an id or without words are in no group and stay.
+    Rows without an id or without words are in no group and stay. Very long texts are compared whole.
     """
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
@@ -43,7 +44,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Null and empty texts hold none and stay.
+    Null and empty texts hold none and stay. A very long text is searched to its end.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -52,14 +53,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out each source to its target; a document comes once per epoch, cut to the words taken.
 
     A null source is a source of its own, repeated rows count separately, and texts without words are not taken.
+    A very long text spans many blocks, and an epoch may take only some of them.
     """
     mixed = mixed_documents(docs, plan_mix(docs, TRAINING_MIX))
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. Rows with the same id, null included, share a shard and have slots of their own."""
-    return assign_shards(docs, SHARDS, content=["text"])
+    """Add ``shard`` and ``slot``. Rows with the same id, null included, share a shard and have slots of their own.
+
+    The epochs of a document lie at unrelated slots, so a trainer does not read the same text twice in a row. A very
+    long text takes one slot like any other.
+    """
+    return assign_shards(docs, SHARDS, content=["text"], scatter_copies=True)
 
 
 STAGES = [
@@ -85,7 +91,8 @@ def main() -> None:
     parser.add_argument("data", help="folder with the Parquet tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the shards")
     args = parser.parse_args()
-    write_shards(run(build_session("corpus pipeline"), args.data), args.output)
+    spark = build_session("corpus pipeline", options={RELEASE_SHUFFLES: "true"})
+    write_shards(run(spark, args.data), args.output)
 
 
 if __name__ == "__main__":

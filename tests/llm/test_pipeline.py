@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 import corpus_pipeline
-from buysignal.llm.frames import settle, settle_each
+from buysignal.llm.frames import RELEASE_SHUFFLES, _releasing_shuffles, settle, settle_each
+from buysignal.llm.quality import score_quality, train_quality_model
 from buysignal.llm.queries import read_corpus_table
 from buysignal.sources.tables import local_table
 from tests.llm import brute_force, support
@@ -51,6 +52,20 @@ def test_the_mix_has_its_volume_and_is_sharded_whole(kept):
     assert len({(row.shard, row.slot) for row in kept["sharding"]}) == len(kept["mixing"])
 
 
+def test_the_epochs_of_a_document_do_not_follow_each_other(kept):
+    ordered = sorted(kept["sharding"], key=lambda row: (row.shard, row.slot))
+    assert sum(row.doc_id == before.doc_id for before, row in zip(ordered, ordered[1:])) < 20
+
+
+def test_overlapping_steps_leave_the_session_as_it_was(spark):
+    session = spark.newSession()
+    first, second = _releasing_shuffles(session), _releasing_shuffles(session)
+    first.__enter__(), second.__enter__(), first.__exit__(None, None, None)
+    assert session.conf.get(RELEASE_SHUFFLES) == "true"
+    second.__exit__(None, None, None)
+    assert session.conf.get(RELEASE_SHUFFLES) == "false"
+
+
 def test_run_gives_the_result_of_the_stages(spark, kept):
     def unordered(rows: list) -> tuple[Counter, Counter]:
         return Counter(tuple(row[:-1]) for row in rows), Counter((row.doc_id, row.slot) for row in rows)
@@ -80,4 +95,12 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     assert name == "sharding" or result.dtypes == docs.dtypes
     counts = {"near_duplicates": len(rows) - 1, "decontamination": len(rows), "sharding": len(rows)}
     assert name not in counts or result.count() == counts[name]
+    if name == "quality":
+        tables = (read_corpus_table(spark, sample_folder(), table) for table in ("documents", "labels"))
+        accepted = score_quality(docs, train_quality_model(*tables)).where("score >= 0.7")
+        assert Counter(row[:2] for row in result.collect()) == Counter(row[:2] for row in accepted.collect())
+    if name == "mixing":
+        texts = (" ".join(row.text or "" for row in each.collect()) for each in (docs, result))
+        given, taken = (Counter(brute_force.words(text)) for text in texts)
+        assert taken <= given + given and taken.total() == pytest.approx(1.5 * given.total(), abs=2)
     assert stage(spark, local_table(spark, DOCUMENTS, []), sample_folder()).collect() == []

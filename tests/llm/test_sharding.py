@@ -47,6 +47,15 @@ def test_rows_of_a_hot_key_are_spread_over_their_shard_by_content(spark):
     assert 30 < sum(row.doc_id is None and row.slot < 100 for row in rows) < 70
 
 
+def test_scattered_copies_are_neighbours_only_by_chance_and_reruns_agree(any_spark):
+    docs = documents(any_spark, ["text"] * 2000, list(range(1000)) * 2)
+    rows, again = (assign_shards(each, 4, scatter_copies=True).collect() for each in (docs, docs.coalesce(1)))
+    ordered = sorted(rows, key=lambda row: (row.shard, row.slot))
+    assert sum(row.doc_id == before.doc_id for before, row in zip(ordered, ordered[1:])) < 14
+    assert set(rows) == set(again) and len({(row.doc_id, row.shard) for row in rows}) == 1000
+    assert_gapless(rows)
+
+
 def test_other_columns_empty_table_and_files(spark, tmp_path):
     support.assert_keeps_columns(assign_shards(support.with_clashing_columns(documents(spark, ["a"])), 2), ("shard",))
     assert assign_shards(documents(spark, []), 2).collect() == []
@@ -61,5 +70,7 @@ def test_the_named_query_keeps_its_law(spark):
     rows, texts = shard_assignment(spark, support.sample_folder()).collect(), support.sample_rows("documents")
     expected = {(doc["doc_id"], len(doc["text"].encode()) + 1, zlib.crc32(doc["text"].encode())) for doc in texts}
     assert {tuple(row[:3]) for row in rows} == expected and {row.shard for row in rows} == set(range(8))
+    hashes = dict(spark.range(len(texts)).select("id", F.xxhash64("id")).collect())
+    assert all(row.shard == brute_force.jump_hash(hashes[row.doc_id], 8) for row in rows)
     assert all(row.law == "key" and row.grown_shard in (row.shard, 8) for row in rows)
     assert_gapless(rows)
