@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -59,6 +60,18 @@ def embeddings_folder(spark: SparkSession, folder: os.PathLike, rows: list[tuple
     return str(folder)
 
 
+def tables_folder(folder: os.PathLike, **tables: list[dict]) -> str:
+    """A new folder of input tables."""
+    os.makedirs(folder)
+    for name, rows in tables.items():
+        pq.write_table(pa.Table.from_pylist(rows), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def is_held_out(row: dict) -> bool:
+    return zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
 

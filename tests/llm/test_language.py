@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -60,3 +61,39 @@ def test_the_named_query_is_accurate_on_the_held_out_quarter(spark):
     found, docs = by_id(language_predictions(spark, support.sample_folder())), support.sample_rows("documents")
     right = [found[doc["doc_id"]].lang_pred == doc["lang"] for doc in docs if found[doc["doc_id"]].held_out]
     assert len(found) == len(docs) and sum(right) > 0.97 * len(right) > 0
+
+
+def test_scores_equal_a_plain_backoff(spark):
+    def pieces(word: str, size: int) -> list[str]:
+        spaced = word if size < 2 else f" {word} "
+        return [spaced[start : start + size] for start in range(len(spaced) - size + 1)] if size else [word]
+
+    rng, order = random.Random(2), (0, 3, 2, 1)
+    training = {lang: prose(rng, words, SYLLABLES[lang]) for lang, words in zip(SYLLABLES, (90, 60, 30))}
+    counts = {
+        size: [Counter(piece for word in text.split() for piece in pieces(word, size)) for text in training.values()]
+        for size in order
+    }
+
+    def gains(word: str) -> list[float]:
+        size = next((n for n in order if any(piece in own for own in counts[n] for piece in pieces(word, n))), 0)
+        floor, asked = 0.1 / max(own.total() for own in counts[size]), pieces(word, size)
+        logs = ([math.log(own[piece] / own.total() / floor) for piece in asked if own[piece]] for own in counts[size])
+        return [sum(known) / len(asked) for known in logs]
+
+    texts = [prose(rng, rng.randint(1, 6), "ba ko sch ei ми q iq") for _ in range(40)]
+    small = train_language_model(local_table(spark, SCHEMA, zip(training.values(), training)), longest_gram=3)
+    for key, row in by_id(identify_languages(documents(spark, texts), small)).items():
+        words = texts[key].split()
+        totals = [sum(column) for column in zip(*map(gains, words))]
+        score = 1 / sum(math.exp((total - max(totals)) / math.sqrt(len(words))) for total in totals)
+        assert row[1:] == (list(training)[totals.index(max(totals))], pytest.approx(score, abs=1e-4))
+
+
+def test_held_out_languages_change_no_prediction_and_too_many_are_refused(spark, tmp_path):
+    docs = support.sample_rows("documents")[:80]
+    wrong = [row | {"lang": "xx"} if support.is_held_out(row) else row for row in docs]
+    folders = [support.tables_folder(tmp_path / name, documents=rows) for name, rows in (("a", docs), ("b", wrong))]
+    assert by_id(language_predictions(spark, folders[0])) == by_id(language_predictions(spark, folders[1]))
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        train_language_model(local_table(spark, SCHEMA, [("a", "x"), ("b", "y")]), max_languages=1)

@@ -56,6 +56,18 @@ def test_sources_meet_their_targets(mix):
     assert_meets_targets(rows, {key: source for key, _, source in corpus()})
 
 
+def test_each_document_is_taken_as_often_as_its_words_lie_in_the_blocks_drawn(spark):
+    long = plan_mix(local_table(spark, SCHEMA, [*corpus(), (300, "word " * 100_000, "hot")]), RECIPE)
+    drawn = Counter()
+    for slot in long.slots.collect():
+        drawn.update((slot.source_no, slot.block * RECIPE.block_words + word) for word in range(slot.block_words))
+    expected = {
+        doc.doc.id: sum(drawn[doc.source_no, doc.offset + word] for word in range(doc.size))
+        for doc in long.packed.collect()
+    }
+    assert {row.doc_id: row.taken for row in words_taken(long).collect()} == expected and expected[300] > 100_000
+
+
 def test_partitioning_and_broadcast_do_not_change_the_mix(strained_spark, mix):
     again = plan_mix(local_table(strained_spark, SCHEMA, corpus()[::-1]).repartition(5), RECIPE)
     assert sorted(again.slots.collect()) == sorted(mix.slots.collect())

@@ -1,8 +1,10 @@
+import math
 import random
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from buysignal.llm.additive_model import Boosting, fit_additive_model
 from buysignal.llm.quality import FEATURES, describe_terms, keep_good, score_quality, text_features, train_quality_model
@@ -81,3 +83,25 @@ def test_the_named_query_is_accurate_on_the_held_out_quarter(spark):
     assert all(row.held_out == (zlib.crc32(str(key).encode()) % 4 == 2) for key, row in scored.items())
     held_out = [label for label in support.sample_rows("labels") if scored[label["doc_id"]].held_out]
     assert np.mean([scored[label["doc_id"]].predicted == label["quality"] for label in held_out]) > 0.95
+
+
+def test_held_out_labels_language_and_source_change_no_score(spark, tmp_path):
+    labels = [row | {"quality": row["quality"] ^ support.is_held_out(row)} for row in support.sample_rows("labels")]
+    docs = [row | {"lang": "xx", "source": "elsewhere"} for row in support.sample_rows("documents")]
+    changed = support.tables_folder(tmp_path / "changed", documents=docs, labels=labels)
+    assert by_id(quality_scores(spark, changed)) == by_id(quality_scores(spark, support.sample_folder()))
+
+
+def test_a_bounded_fit_uses_the_lowest_hashes_and_scores_are_plain_sums_of_lookups(spark):
+    docs, labels = (spark.read.parquet(f"{support.sample_folder()}/{name}.parquet") for name in ("documents", "labels"))
+    model = train_quality_model(docs, labels, max_examples=150)
+    same = train_quality_model(docs, labels.orderBy(F.xxhash64("doc_id")).limit(150))
+    assert describe_terms(model) == describe_terms(same)
+    rows = score_quality(docs.where("doc_id < 60"), model).collect()
+    for row in rows:
+        (features,) = text_features(support.one_chunk([row.text]))
+        bins = [sum(edge < value for edge in edges) for value, edges in zip(features, model.edges)]
+        log_odds = model.intercept + sum(table[tuple(bins[n] for n in term)] for term, table in model.terms.items())
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+    alone, thresholds = documents(spark, [rows[0].text]), (rows[0].score, math.nextafter(rows[0].score, 2))
+    assert [score_quality(alone, model, threshold=each).first().predicted for each in thresholds] == [1, 0]
