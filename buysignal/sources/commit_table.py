@@ -162,15 +162,15 @@ class CommitTable:
 
     def _compact(self, extent: Extent) -> None:
         """Fold the oldest recent commits. Rival writers, and a run after a failure, all pick the same ones."""
-        folded = extent._replace(recent=extent.recent[: self._compact_every])
-        through = folded.recent[-1]
+        folded = extent.with_recent(extent.recent[: self._compact_every])
+        through = folded.last_commit
         self._fs.create_once(self._compaction(extent, through), partial(self._write_compaction, folded))
         ceilings = None
         if self._id_column and extent.id_ceilings:
             before = extent.id_ceilings[1]
             ceilings = before, self._recent(folded).agg(F.greatest(F.max(self._id_column), F.lit(before))).first()[0]
-        later = extent.recent[self._compact_every :]
-        self._mark.move(extent._replace(through=through, id_ceilings=ceilings, recent=later))
+        later = extent.with_recent(extent.recent[self._compact_every :])
+        self._mark.move(later._replace(through=through, id_ceilings=ceilings))
 
     def _write_compaction(self, extent: Extent, folder: str) -> None:
         """Copy the recent commits into one folder, which ``read`` then uses in their place."""
@@ -189,8 +189,8 @@ class CommitTable:
 
     def _survey(self) -> Extent:
         through = max(self._fs.partition_values(self._compacted, "through"), default=None)
-        recent = tuple(commit for commit in self.commits() if through is None or commit > through)
-        return Extent(recent=recent) if through is None else Extent(through=through, id_ceilings=None, recent=recent)
+        compacted = Extent() if through is None else Extent(through=through, id_ceilings=None)
+        return compacted.with_recent(commit for commit in self.commits() if through is None or commit > through)
 
     def _read(self, extent: Extent, newest_only: bool = False) -> DataFrame:
         if extent.through is None:

@@ -6,7 +6,8 @@ are never changed. One is added for each compaction, and wherever the commit num
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from buysignal.sources.filesystem import FileSystem
@@ -16,26 +17,42 @@ class Extent(NamedTuple):
     """What a table consists of: compacted rows ``through`` some commit, and the ``recent`` commits after it.
 
     ``generation`` names the folder of the compacted rows once the table has been rewritten. ``id_ceilings`` are the
-    highest id before the newest compaction and with it. ``expected`` is where the next commit is looked for.
+    highest id before the newest compaction and with it. ``runs`` are the recent commits as half-open ranges, and
+    ``expected`` is where the next one is looked for.
     """
 
     mark: int = -1
     generation: str = ""
     through: int | None = None
     id_ceilings: tuple[int | None, int | None] | None = (None, None)
-    recent: tuple[int, ...] = ()
+    runs: tuple[tuple[int, int], ...] = ()
     expected: int = 0
 
+    @property
+    def recent(self) -> list[int]:
+        """The commits that are not compacted, ascending."""
+        return [commit for run in self.runs for commit in range(*run)]
+
     @property
     def last_commit(self) -> int | None:
         """The highest commit, if there is any."""
-        return self.recent[-1] if self.recent else self.through
+        return self.runs[-1][1] - 1 if self.runs else self.through
 
     @property
     def next_commit(self) -> int:
         """The number after the highest commit; 0 for a new table."""
         return 0 if self.last_commit is None else self.last_commit + 1
 
+    def with_run(self, first: int, end: int) -> "Extent":
+        """The extent with these later commits too."""
+        if self.runs and self.runs[-1][1] == first:
+            return self._replace(runs=(*self.runs[:-1], (self.runs[-1][0], end)))
+        return self._replace(runs=(*self.runs, (first, end))) if first < end else self
+
+    def with_recent(self, commits: Iterable[int]) -> "Extent":
+        """The extent with just these recent commits."""
+        return reduce(lambda extent, commit: extent.with_run(commit, commit + 1), commits, self._replace(runs=()))
+
 
 class HighWaterMark:
     """The marks of the table at ``path``. A table that has none is looked over by ``survey``."""
@@ -55,7 +72,7 @@ class HighWaterMark:
         if newest > known.mark:
             known = Extent(**json.loads(self._fs.read_bytes(f"{self._folder(newest)}/mark.json")))
         end = _first_missing(lambda commit: self._fs.exists(f"{self._path}/commit={commit}"), known.expected)
-        self._known = known._replace(recent=(*known.recent, *range(known.expected, end)), expected=end)
+        self._known = known.with_run(known.expected, end)._replace(expected=end)
         return self._known
 
     def move(self, changed: Extent) -> bool:

@@ -68,7 +68,7 @@ class KeyedTable(CommitTable):
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``rows``, which should be distinct. Null keys match each other."""
         extent = self._mark.extent()
-        if extent.through is None and not extent.recent:
+        if extent.last_commit is None:
             return local_table(self.spark, self.schema, [])
         time = F.col(self._time)
         touched = rows.groupBy(self._bucket()).agg(F.min(time), F.max(time)).collect()
@@ -88,7 +88,7 @@ class KeyedTable(CommitTable):
         if self._summarise:
             summaries = self._summarise(read_parquet(self.spark, f"{folder}/rows", rows.schema), "bucket")
             summaries.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{folder}/summary")
-        places = self._places(extent) | dict.fromkeys(touched, extent.recent[-1])
+        places = self._places(extent) | dict.fromkeys(touched, extent.last_commit)
         self._fs.write_bytes(f"{folder}/places.json", json.dumps(sorted(places.items())).encode())
 
     def _bucket(self) -> Column:

@@ -80,7 +80,7 @@ def test_a_reset_model_has_no_metrics_and_no_export(spark):
     )
     metrics = rows_of(model_metrics(history), "model_id", "model_exists", "update_count", "intercept")
     assert metrics == [("bare", True, 0, 2.0), ("gone", False, 0, None), ("live", True, 17, -1.0)]
-    assert {name: json.loads(document) for name, document in rows_of(export_documents(history))} == {
+    assert {name: json.loads(document) for name, document, _ in rows_of(export_documents(history))} == {
         "bare": {"weights": [], "intercept": 2.0, "meta": {}},
         "live": {"weights": [0.5, -0.25], "intercept": -1.0, "meta": meta},
     }
