@@ -66,12 +66,11 @@ def assign_shards(
         F.xxhash64(column(key), *map(column, content), F.lit("slot")).alias("order"),
     ).withColumn("bucket", hash_bucket(F.col("order"), bucket_bits))
     numbered = with_offsets(keyed, "shard", "bucket", ["order"], F.lit(1), few_buckets=shards * 2**bucket_bits <= most)
-    slot = F.col("offset")
     if scatter_copies:
         sizes = keyed.groupBy("shard").count()
         numbered = numbered.join(F.broadcast(sizes) if shards <= most else sizes, "shard")
-        slot = permuted(slot, F.col("count"), F.col("shard"))
-    return numbered.select("row.*", "shard", slot.alias("slot"))
+        numbered = numbered.withColumn("offset", permuted(F.col("offset"), F.col("count"), F.col("shard")))
+    return numbered.select("row.*", "shard", F.col("offset").alias("slot"))
 
 
 def moved_rows(rows: DataFrame, shards: int, grown: int, *, key: str = "doc_id") -> DataFrame:
