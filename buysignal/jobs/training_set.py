@@ -19,7 +19,7 @@ class TrainingSet:
 
     def __init__(self, spark: SparkSession, path: str, horizon: int = HORIZON_SECONDS):
         self.table = CommitTable(spark, path, f"{EXAMPLES}, is_final BOOLEAN, hour_start BIGINT")
-        self._horizon = horizon
+        self.horizon = horizon
 
     def update(self, requests: DataFrame, events: DataFrame, rebuild: bool = False) -> None:
         """Write the hours from the first that is not final, or from the last stored, reading the logs from there on.
@@ -31,9 +31,9 @@ class TrainingSet:
             requests = requests.where(F.col("requested_at") >= start)
             events = events.where((F.col("arrived_at") >= start) | (F.col("event_time") >= start))
         reach = F.lit(events.agg(F.max(F.unix_micros("arrived_at"))).first()[0]).cast("bigint")
-        is_final = (reach - F.unix_micros("requested_at") > self._horizon * MICROS_PER_SECOND).eqNullSafe(True)
+        is_final = (reach - F.unix_micros("requested_at") > self.horizon * MICROS_PER_SECOND).eqNullSafe(True)
         with scratch_scope():
-            examples = request_examples(requests, events, self._horizon)
+            examples = request_examples(requests, events, self.horizon)
             hourly = examples.select("*", is_final.alias("is_final"), hour_start(F.unix_seconds("requested_at")))
             self.table.append(hourly.hint("rebalance", "hour_start"), partition_by=["hour_start"])
 

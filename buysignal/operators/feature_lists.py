@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,33 @@ from buysignal.schemas import FEATURES
 # The columns that learning keeps beside the features.
 _RESERVED = {"batch_id", "label", "n_rows", "n_used", "n_events", "n_purchase", "n_other"}
 
-# Aggregates over the events of a session window that come before its first purchase, which ``is_prior`` marks.
-PRIOR_FEATURES: dict[str, Callable[[Column], Column]] = {
-    "n_prior": F.count_if,
-    "clicks_in_session": lambda is_prior: F.count_if(is_prior & is_action("click")),
-    "time_on_page": prior_span,
-    "mean_gap_seconds": lambda is_prior: prior_span(is_prior) / F.greatest(F.count_if(is_prior) - 1, F.lit(1)),
-    "saw_basket": lambda is_prior: F.max((is_prior & F.col("url").eqNullSafe("/basket")).cast("int")),
-    "n_views": lambda is_prior: F.count_if(is_prior & is_action("view")),
-    "n_scrolls": lambda is_prior: F.count_if(is_prior & is_action("scroll")),
-    "n_on_items": lambda is_prior: F.count_if(is_prior & (section(F.col("url")) == "item")),
-    "n_on_search": lambda is_prior: F.count_if(is_prior & (section(F.col("url")) == "find")),
+
+class Tally(NamedTuple):
+    """What a session did in a window before it bought: ``counts`` by ``event_kinds``, and the ``span`` in seconds."""
+
+    counts: dict[str, Column]
+    span: Column
+
+
+def event_kinds() -> dict[str, Column]:
+    """The kinds of events that features count, each with its condition."""
+    url = F.col("url")
+    actions = {name: is_action(name) for name in ("click", "view", "scroll")}
+    sections = {name: section(url).eqNullSafe(name) for name in ("item", "find")}
+    return {"any": F.lit(True), **actions, "basket": url.eqNullSafe("/basket"), **sections}
+
+
+# Training tallies whole groups and serving keeps running tallies, but both take their features from this one table.
+PRIOR_FEATURES: dict[str, Callable[[Tally], Column]] = {
+    "n_prior": lambda tally: tally.counts["any"],
+    "clicks_in_session": lambda tally: tally.counts["click"],
+    "time_on_page": lambda tally: tally.span,
+    "mean_gap_seconds": lambda tally: tally.span / F.greatest(tally.counts["any"] - 1, F.lit(1)),
+    "saw_basket": lambda tally: (tally.counts["basket"] > 0).cast("int"),
+    "n_views": lambda tally: tally.counts["view"],
+    "n_scrolls": lambda tally: tally.counts["scroll"],
+    "n_on_items": lambda tally: tally.counts["item"],
+    "n_on_search": lambda tally: tally.counts["find"],
 }
 
 
@@ -70,6 +87,8 @@ def prior_features(
     events: DataFrame, names: Sequence[str], by: Sequence[str] = (), window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """One row per session window and value of ``by``, with the named ``PRIOR_FEATURES`` and the ``label``."""
-    features = (PRIOR_FEATURES[name](F.col("is_prior")).alias(name) for name in names)
+    is_prior = F.col("is_prior")
+    tally = Tally({kind: F.count_if(is_prior & holds) for kind, holds in event_kinds().items()}, prior_span(is_prior))
+    features = (PRIOR_FEATURES[name](tally).alias(name) for name in names)
     groups = with_prior(events, by, window_seconds).groupBy(*by, *SESSION_WINDOW)
     return groups.agg(*features, F.max(is_action("purchase").cast("int")).alias("label"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buysignal.jobs.event_serving import EventServing
 from buysignal.jobs.serving import Serving, score_archive
 from buysignal.jobs.training import train_then_serve
 from buysignal.operators import evaluation, outcomes
@@ -56,6 +57,13 @@ def stream_serve_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answers.read().drop("commit")
 
 
+def serve_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request with the model and the session features that the server had when it was made."""
+    serving = EventServing(stored_models(spark, data_dir), new_run_folder(spark, "event-serving"), point_in_time=True)
+    serving.append(prediction_requests(spark, data_dir), web_events(spark, data_dir))
+    return serving.read()
+
+
 def train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a copy of the live model up to date on the archive, publish it, and answer its requests."""
     folder = new_run_folder(spark, "train-and-serve")

@@ -8,13 +8,15 @@ from buysignal.plans.inputs_sql import (
     IN_FORCE,
     MARGIN,
     MODELS,
-    REQUEST_PROBABILITY,
     REQUESTS,
+    REQUEST_PROBABILITY,
     SCORED,
     STEPS_FROM_STORED_MODEL,
     count_if,
     feature_rows,
+    floor_to,
     hour_of,
+    second_of,
     sigmoid,
 )
 
@@ -138,3 +140,34 @@ SELECT session_id, first_record_id, n_events, purchased, closed, window_start, c
        CASE WHEN model_ready THEN {sigmoid(MARGIN)} ELSE 0 END AS purchase_probability
 FROM spells JOIN ({feature_rows("numbered", "spell,")}) USING (session_id, spell, window_start)
 LEFT JOIN current_models ON model_id = 'live' """
+
+ANSWERS_FROM_EVENTS_SQL = f"""
+WITH {REQUESTS}, {MODELS}, {ARCHIVED},
+before_purchase AS (
+    SELECT * FROM timed
+    QUALIFY {count_if("action = 'purchase'")}
+            OVER (PARTITION BY session_id, window_start ORDER BY arrived_at, record_id) = 0
+),
+asked AS (
+    SELECT request_id, requested_at, session_id, {floor_to(second_of("requested_at"), 300)} AS window_start,
+           (SELECT max(version) FROM models WHERE model_id = requests.model_id AND saved_at <= requested_at) AS in_force
+    FROM requests
+),
+known AS (
+    SELECT request_id, in_force, count(record_id)::DOUBLE AS n_prior,
+           ({count_if("action = 'click'")})::DOUBLE AS clicks_in_session,
+           coalesce(max(second) - min(second), 0)::DOUBLE AS time_on_page,
+           time_on_page / greatest(n_prior - 1, 1) AS mean_gap_seconds,
+           least({count_if("url = '/basket'")}, 1)::DOUBLE AS saw_basket,
+           ({count_if("action = 'view'")})::DOUBLE AS n_views,
+           ({count_if("action = 'scroll'")})::DOUBLE AS n_scrolls,
+           ({count_if("regexp_matches(url, '^/item([/?#]|$)')")})::DOUBLE AS n_on_items,
+           ({count_if("regexp_matches(url, '^/find([/?#]|$)')")})::DOUBLE AS n_on_search
+    FROM asked r LEFT JOIN before_purchase e
+         ON e.session_id = r.session_id AND e.window_start = r.window_start AND arrived_at <= requested_at
+    GROUP BY request_id, in_force
+)
+SELECT request_id, coalesce(m.model_ready, false) AS model_ready, CASE WHEN m.model_ready THEN in_force END AS version,
+       CASE WHEN m.model_ready THEN {sigmoid(MARGIN)} ELSE 0 END AS purchase_probability,
+       known.* EXCLUDE (request_id, in_force)
+FROM known LEFT JOIN models m ON m.version = in_force"""

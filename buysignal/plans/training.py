@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buysignal.jobs.event_serving import EventServing
 from buysignal.jobs.release import ReleaseGate
+from buysignal.jobs.request_model import fit_request_model
 from buysignal.jobs.training import (
     cold_start,
     refit,
@@ -122,6 +124,16 @@ def feature_list_online_training(spark: SparkSession, data_dir: str) -> DataFram
     return models.select("batch_id", "update_count", "n_rows", "n_positive", "weights", "intercept")
 
 
+def feature_list_train_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a live model of five features, and answer every request with what the server knew of those features."""
+    folder = new_run_folder(spark, "feature-list-serving")
+    events, store = web_events(spark, data_dir), ModelStore(spark, f"{folder}/models")
+    replay_training(events, store, features=_LONG_LIST)
+    serving = EventServing(store, f"{folder}/answers")
+    serving.append(prediction_requests(spark, data_dir), events)
+    return serving.read().select("request_id", *_LONG_LIST.names, "model_ready", "version", "purchase_probability")
+
+
 def online_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the archive, and show after each batch the answers to seven probes and how far each one moved."""
     store = ModelStore(spark, new_run_folder(spark, "response-curves"))
@@ -191,6 +203,14 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.read().drop("requested_at", "session_id", "is_final", "hour_start")
 
 
+def point_in_time_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a model to what was known at each request, and compare it with the whole-window fit on later requests."""
+    folder, events = new_run_folder(spark, "request-model"), web_events(spark, data_dir)
+    examples = TrainingSet(spark, f"{folder}/examples")
+    examples.update(prediction_requests(spark, data_dir), events)
+    return fit_request_model(examples, events, ModelStore(spark, f"{folder}/models"))
+
+
 def hourly_refits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate model for every hour, which shows how the true relation drifts."""
     return fitting.hourly_fits(window_features(spark, data_dir))
