@@ -3,6 +3,7 @@
 import json
 import re
 import sys
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,8 +29,26 @@ def tidy_json(text: Column) -> Column:
     return F.arrow_udf(on_batch, "string")(text)
 
 
+def json_members(text: Column, keys: Sequence[str]) -> Column:
+    """For a column of valid JSON objects, the ``tidied`` text of each key's value, or null where the key is missing."""
+
+    def members(each: str) -> list[str | None]:
+        parts = _tidied_values(each.strip()[1:-1])
+        found = dict(zip(map(json.loads, parts[::2]), parts[1::2]))
+        return [found.get(key) for key in keys]
+
+    def on_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([each and members(each) for each in texts.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(on_batch, "array<string>")(text)
+
+
 def tidied(text: str) -> str:
     """Valid JSON on one line, in which every object has each key once, with the last value that it was given."""
+    return _tidied_values(text)[0]
+
+
+def _tidied_values(text: str) -> list[str]:
     nesting: list[list[str]] = [[]]
     for token in _TOKEN.findall(text):
         if token in ("[", "{"):
@@ -42,4 +61,4 @@ def tidied(text: str) -> str:
             members = {json.loads(key): f"{key}:{value}" for key, value in zip(parts[::2], parts[1::2])}
             token = f"{{{','.join(members.values())}}}"
         nesting[-1].append(token)
-    return nesting[0][0]
+    return nesting[0]

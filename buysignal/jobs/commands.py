@@ -72,6 +72,16 @@ def existing_models(store: ModelStore) -> DataFrame:
     return models.select("model_id", "command_id", "weights", "intercept", "meta.*")
 
 
+def add_next_versions(snapshots: DataFrame, order: str, store: ModelStore, commit: int) -> None:
+    """Number snapshots on from the store's highest version, by a unique column, and ``add`` them if there are any."""
+    pending = materialize(snapshots)
+    if pending.isEmpty():
+        return
+    highest_version = store.snapshots().agg(F.max("version")).first()[0] or 0
+    numbered = running(pending, [], [order], inclusive=True, place=total(F.lit(1)))
+    store.add(numbered.withColumn("version", F.col("place") + highest_version), commit)
+
+
 def _write_last_commands(commands: DataFrame, store: ModelStore) -> None:
     commit, history = store.table.next_commit(), store.snapshots()
     meta_json = F.when(F.col("meta").isNotNull(), F.col("meta_json")).alias("meta_json")
@@ -79,9 +89,4 @@ def _write_last_commands(commands: DataFrame, store: ModelStore) -> None:
     last = commands.groupBy("model_id").agg(F.max_by(snapshot, "command_id").alias("last")).select("model_id", "last.*")
     applied = history.groupBy("model_id").agg(F.max("command_id").alias("applied"))
     is_pending = F.col("applied").isNull() | (F.col("command_id") > F.col("applied"))
-    pending = materialize(last.join(applied, "model_id", "left").where(is_pending))
-    if pending.isEmpty():
-        return
-    highest_version = history.agg(F.max("version")).first()[0] or 0
-    numbered = running(pending, [], ["command_id"], inclusive=True, place=total(F.lit(1)))
-    store.add(numbered.withColumn("version", F.col("place") + highest_version), commit)
+    add_next_versions(last.join(applied, "model_id", "left").where(is_pending), "command_id", store, commit)

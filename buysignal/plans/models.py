@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buysignal.jobs.commands import apply_commands, existing_models, export_models
+from buysignal.jobs.model_import import import_models
 from buysignal.jobs.retention import retire_snapshots, whole_history
 from buysignal.operators import snapshots
 from buysignal.plans.inputs import copy_of_store, model_snapshots, prediction_requests
@@ -44,6 +45,16 @@ def export_model_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_models(store, f"{folder}/export").select("model_id", F.col("document").alias("snapshot"), "meta_keys")
 
 
+def restore_exported_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the models after the pending commands, import them into a new store, and say what became of each."""
+    folder = new_run_folder(spark, "restore")
+    store, restored = copy_of_store(spark, data_dir, f"{folder}/models"), ModelStore(spark, f"{folder}/restored")
+    apply_commands(read_table(spark, data_dir, "model_commands"), store, folder)
+    refused = import_models(export_models(store, f"{folder}/export"), restored).select("model_id", "reason")
+    models = existing_models(restored).select("model_id", "weights", "intercept", "update_count", "last_batch_size")
+    return models.unionByName(refused, allowMissingColumns=True)
+
+
 def compact_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire from a copy of the store what no lookup of the last hour needs; return every snapshot with its place."""
     folder = new_run_folder(spark, "retention")

@@ -33,6 +33,16 @@ states AS (
 SELECT * FROM states
 QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY command_id DESC NULLS LAST) = 1 AND weights IS NOT NULL"""
 
+RESTORED_MODELS_SQL = f"""
+WITH exported AS (
+    SELECT *, CASE WHEN len([w FOR w IN weights IF isfinite(w)]) < len(weights) THEN 'weights'
+                   WHEN NOT coalesce(isfinite(intercept), false) THEN 'intercept' END AS reason
+    FROM ({MODELS_AFTER_COMMANDS_SQL})
+)
+SELECT model_id, weights, intercept, update_count, last_batch_size, reason FROM exported WHERE reason IS NULL
+UNION ALL
+SELECT model_id, NULL, NULL, NULL, NULL, reason FROM exported WHERE reason IS NOT NULL"""
+
 WEIGHT_DRIFT_SQL = f"""
 WITH {MODELS}
 SELECT model_id, version, w_clicks, w_time, intercept, lag(version) OVER history AS previous_version,

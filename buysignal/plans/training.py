@@ -18,6 +18,7 @@ from buysignal.jobs.training_set import TrainingSet
 from buysignal.model import SAMPLE_SIZE, Learning, Model
 from buysignal.operators import batches, descent, fitting, propensity, snapshots
 from buysignal.operators.feature_lists import before_purchase
+from buysignal.operators.feature_search import select_prior_features
 from buysignal.operators.gradients import batch_steps
 from buysignal.operators.portions import with_portions
 from buysignal.plans.inputs import (
@@ -228,6 +229,11 @@ def cross_validated_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitting.cross_validate(window_features(spark, data_dir), _REFIT_STRENGTHS)
 
 
+def feature_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose a feature list step by step, showing the held-out loss that each remaining feature would give."""
+    return select_prior_features(web_events(spark, data_dir))
+
+
 def context_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase probabilities of held-out sessions, learned from the pages visited and the time of day."""
     return propensity.purchase_propensity(web_events(spark, data_dir))
