@@ -3,7 +3,8 @@
 A neighbour of a neighbour is likely to be a neighbour. Every node starts with random ones. In each round the edges
 are joined with the vectors and regrouped so that the *circle* of a node, its neighbours in both directions, meets in
 one task. There the members are compared with each other, and each is offered the best that would improve its list.
-A round shuffles about ``2 * degree`` half-precision vectors per node, however many nodes there are.
+Circles travel in blocks, and a block gets a half-precision vector once for all the seats that its node has there. A
+round so shuffles at most ``2 * degree`` vectors per node however many nodes there are, and fewer while blocks are few.
 
 Equal vectors are one node, and a node that very many point at enters only ``degree`` of their circles in a round. So
 neither a crowd of copies nor a hub makes any task larger than the others.
@@ -22,11 +23,11 @@ from buysignal.llm.frames import column, hash_bucket, settle, with_offsets, work
 from buysignal.llm.texts import offsets_of, run_starts
 from buysignal.llm.vectors import batch_function, is_finite_vector, matrix, pack, unpack
 
-_EDGES = "node long, neighbour long, score float, fresh boolean"
 _LISTS = "node long, neighbours array<long>, scores array<float>, fresh array<boolean>"
 # Below every cosine: the score of a random first neighbour, and of a pair that is not to be offered.
 _UNSCORED, _EXCLUDED = -2.0, -3.0
-_BLOCK_BYTES = 8 * 2**20
+# What a block of circles takes if no two of them share a member.
+_BLOCK_BYTES = 64 * 2**20
 _CIRCLES_AT_ONCE = 64
 
 
@@ -129,9 +130,12 @@ def _descend(nodes: DataFrame, size: int, space: Space, descent: Descent) -> Dat
 
     units = settle(nodes.select("node", batch_function(halved, "binary")("vector").alias("unit")))
     lists = _random_lists(units, size, descent.degree)
+    circle_bytes = 2 * descent.degree * (2 * space.dimensions + 32)
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    block_nodes = max(1, min(_BLOCK_BYTES // circle_bytes, -(-size // cores)))
     for number in range(descent.rounds):
         with workspace(nodes.sparkSession) as keep:
-            lists = keep(_improved(lists, units, number, space.dimensions, descent))
+            lists = keep(_improved(lists, units, number, space.dimensions, descent, block_nodes))
         found, held = lists.agg(F.sum(F.size(F.array_remove("fresh", False))), F.sum(F.size("fresh"))).first()
         if not found or found < descent.settled * held:
             break
@@ -156,14 +160,13 @@ def _first_into_each(edges: DataFrame, most: int, order: Column) -> DataFrame:
     return edges.withColumn("place", place).where(F.col("place") <= most).drop("place")
 
 
-def _improved(lists: DataFrame, units: DataFrame, number: int, dimensions: int, descent: Descent) -> DataFrame:
+def _improved(
+    lists: DataFrame, units: DataFrame, number: int, dimensions: int, descent: Descent, block_nodes: int
+) -> DataFrame:
     """One round: let the neighbours of every node meet, and merge what they are offered into their lists."""
-    edges = _edges(lists)
-    sampled = _first_into_each(edges.drop("score"), descent.degree, F.hash("node", "neighbour", F.lit(number)))
-    circles = sampled.selectExpr("stack(2, node, neighbour, neighbour, node) AS (centre, node)", "fresh")
-    is_full = F.size("scores") == descent.degree
-    bars = lists.select("node", F.when(is_full, F.array_min("scores")).otherwise(_UNSCORED).cast("float").alias("bar"))
-    met = circles.join(units.join(bars, "node").hint("shuffle_hash"), "node")
+
+    def in_blocks(rows: DataFrame, by: str) -> DataFrame:
+        return rows.withColumn("block", F.expr(f"{by} div {block_nodes}"))
 
     def compare(block: pa.Table) -> pa.Table:
         return _offers(block, dimensions, descent.offers)
@@ -171,19 +174,31 @@ def _improved(lists: DataFrame, units: DataFrame, number: int, dimensions: int,
     def merge(block: pa.Table) -> pa.Table:
         return _best_lists(block, descent.degree)
 
-    block_nodes = max(1, _BLOCK_BYTES // (2 * descent.degree * (2 * dimensions + 32)))
-    offers = met.withColumn("block", F.expr(f"centre div {block_nodes}")).groupBy("block").applyInArrow(compare, _EDGES)
-    choices = edges.withColumn("fresh", F.lit(False)).union(offers)
-    return choices.withColumn("block", F.expr(f"node div {block_nodes}")).groupBy("block").applyInArrow(merge, _LISTS)
+    sampled = _first_into_each(_edges(lists).drop("score"), descent.degree, F.hash("node", "neighbour", F.lit(number)))
+    circles = sampled.selectExpr("stack(2, node, neighbour, neighbour, node) AS (centre, node)", "fresh")
+    # A seat is its circle's centre, with a last bit that tells whether it is fresh. The join reuses this shuffle.
+    seats = F.collect_list(2 * F.col("centre") + F.col("fresh").cast("long")).alias("seats")
+    members = in_blocks(circles.repartition("node"), "centre").groupBy("node", "block").agg(seats)
+    is_full = F.size("scores") == descent.degree
+    bars = lists.select("node", F.when(is_full, F.array_min("scores")).otherwise(_UNSCORED).cast("float").alias("bar"))
+    met = members.join(units.join(bars.hint("shuffle_hash"), "node").hint("shuffle_hash"), "node")
+    offers = met.groupBy("block").applyInArrow(compare, _LISTS)
+    held = lists.withColumn("fresh", F.array_repeat(F.lit(False), F.size("fresh")))
+    return in_blocks(held.unionByName(offers), "node").groupBy("block").applyInArrow(merge, _LISTS)
 
 
 def _offers(block: pa.Table, dimensions: int, offers: int) -> pa.Table:
-    """For each member of each circle, the nearest others that beat its ``bar``. Two old members have met before."""
-    centres, nodes, fresh, bars = (block[name].to_numpy() for name in ("centre", "node", "fresh", "bar"))
+    """For each member, a list of the nearest others in each of its circles that beat its ``bar``.
+
+    Two old members of a circle have met before. What several circles offer to a member is listed once.
+    """
+    nodes, bars = block["node"].to_numpy(), block["bar"].to_numpy()
+    members, codes = _flattened(block, "seats")
+    centres, fresh = codes >> 1, (codes & 1).astype(bool)
     units = unpack(block["unit"], np.float16, dimensions).astype(np.float32)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    rows = np.lexsort((~fresh, nodes, centres))
-    rows = rows[run_starts(centres[rows]) | run_starts(nodes[rows])]
+    rows = np.lexsort((~fresh, nodes[members], centres))
+    rows = rows[run_starts(centres[rows]) | run_starts(members[rows])]
     circle, place = _runs(centres[rows])
     seats = np.full((circle[-1] + 1, place.max() + 1), -1)
     seats[circle, place] = rows
@@ -191,30 +206,46 @@ def _offers(block: pa.Table, dimensions: int, offers: int) -> pa.Table:
     found, others = [], ~np.eye(seats.shape[1], dtype=bool)
     for start in range(0, len(seats), _CIRCLES_AT_ONCE):
         seated = seats[start : start + _CIRCLES_AT_ONCE]
-        vectors, taken, new = units[seated], seated >= 0, fresh[seated]
+        present, taken, new = members[seated], seated >= 0, fresh[seated]
+        vectors = units[present]
         strangers = (new[:, :, None] | new[:, None, :]) & taken[:, None, :] & others
         scores = np.where(strangers, vectors @ vectors.transpose(0, 2, 1), np.float32(_EXCLUDED))
         for _ in range(offers):
             best = scores.argmax(axis=2, keepdims=True)
             score = np.take_along_axis(scores, best, 2)[..., 0]
             np.put_along_axis(scores, best, _EXCLUDED, 2)
-            helps = taken & (score > bars[seated])
-            found.append((seated[helps], np.take_along_axis(seated, best[..., 0], 1)[helps], score[helps]))
+            helps = taken & (score > bars[present])
+            found.append((present[helps], np.take_along_axis(present, best[..., 0], 1)[helps], score[helps]))
     takers, offered, score = map(np.concatenate, zip(*found))
-    fields = {"node": nodes[takers], "neighbour": nodes[offered], "score": score, "fresh": np.ones(len(score), bool)}
-    return pa.table(fields)
+    kept = np.unique(takers * len(nodes) + offered, return_index=True)[1]
+    helped, counts = np.unique(takers[kept], return_counts=True)
+    return _list_table(nodes[helped], counts, nodes[offered[kept]], score[kept], np.ones(len(kept), bool))
 
 
 def _best_lists(block: pa.Table, degree: int) -> pa.Table:
     """The best distinct neighbours of each node. One that it had before is not fresh, unless it had no score yet."""
-    nodes, others, scores, fresh = (block[name].to_numpy() for name in ("node", "neighbour", "score", "fresh"))
+    owners, others, scores, fresh = _flattened(block, "neighbours", "scores", "fresh")
+    nodes = block["node"].to_numpy()[owners]
     rows = np.lexsort((-scores, fresh | (scores == _UNSCORED), others, nodes))
     rows = rows[run_starts(nodes[rows]) | run_starts(others[rows])]
     rows = rows[np.lexsort((-scores[rows], nodes[rows]))]
     owner, place = _runs(nodes[rows])
-    kept, offsets = rows[place < degree], offsets_of(np.bincount(owner[place < degree])).astype(np.int32)
-    lists = (pa.ListArray.from_arrays(offsets, values[kept]) for values in (others, scores, fresh))
-    return pa.table([nodes[rows[place == 0]], *lists], ["node", "neighbours", "scores", "fresh"])
+    kept, counts = rows[place < degree], np.bincount(owner[place < degree])
+    return _list_table(nodes[rows[place == 0]], counts, others[kept], scores[kept], fresh[kept])
+
+
+def _flattened(block: pa.Table, *names: str) -> tuple[np.ndarray, ...]:
+    """For columns of equally long lists: the row of every element, and then the elements of each column."""
+    lists = [block[name].combine_chunks() for name in names]
+    rows = np.repeat(np.arange(block.num_rows), lists[0].value_lengths().to_numpy())
+    return rows, *(each.flatten().to_numpy(zero_copy_only=False) for each in lists)
+
+
+def _list_table(nodes: np.ndarray, counts: np.ndarray, *entries: np.ndarray) -> pa.Table:
+    """The lists of the nodes, each of which owns the next so many of the neighbours, scores and fresh marks."""
+    offsets = offsets_of(counts).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(offsets, values) for values in entries)
+    return pa.table([nodes, *lists], ["node", "neighbours", "scores", "fresh"])
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
