@@ -97,7 +97,8 @@ def whiten(rows: DataFrame, whitening: Whitening, *, vector: str = "embedding")
 
     ``deviation`` ranks outliers exactly; see ``Mean.deviations``. Repeated rows get the same values.
     """
-    projection = whitening.components / np.sqrt(whitening.variances)
+    # The layout in memory decides the order of adding, which has to be the same for a whitening that was loaded.
+    projection = np.asfortranarray(whitening.components / np.sqrt(whitening.variances))
 
     def transform(vectors: pa.Array) -> pa.Array:
         points = whitening.grid.integers(vectors)
