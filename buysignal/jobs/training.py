@@ -16,6 +16,7 @@ from buysignal.operators.feature_lists import WINDOW_FEATURES, FeatureList
 from buysignal.operators.features import feature_points, session_features
 from buysignal.operators.fitting import fit_coefficients, fit_model, fit_report, label_counts
 from buysignal.operators.gradients import measure
+from buysignal.operators.retries import first_attempts
 from buysignal.schemas import FEATURES, LIVE_MODEL
 from buysignal.sources.commit_table import ConcurrentWrite
 from buysignal.sources.model_store import Meta, ModelStore
@@ -119,15 +120,17 @@ def replay_training(
     learning: Learning = Learning(),
     source: str = "archive",
     features: FeatureList = WINDOW_FEATURES,
+    retry_horizon: int | None = None,
 ) -> list[BatchOutcome]:
     """Learn from archived events in the order of their ``batch_id``, as the streaming job would have.
 
-    Running it again with the same ``source`` reads only the batches after the last one that was learned.
+    Running it again with the same ``source`` reads only the batches after the last one that was learned. With a
+    ``retry_horizon`` client retries are left out, even where the first attempt was learned in an earlier run.
     """
     trainer = OnlineTrainer(store, source, model_id, learning, features.names)
-    if trainer.last_batch_id is not None:
-        events = events.where(F.col("batch_id") > trainer.last_batch_id)
+    is_new = F.lit(True) if trainer.last_batch_id is None else F.col("batch_id") > trainer.last_batch_id
     with scratch_scope():
+        events = events.where(is_new) if retry_horizon is None else first_attempts(events, retry_horizon, is_new)
         batches = split_by(learning_points(events, learning, features), "batch_id")
         return [trainer.learn(points, batch_id) for batch_id, points in batches]
 

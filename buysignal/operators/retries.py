@@ -5,17 +5,23 @@ sent is equal, with nulls equal to nulls and NaN to NaN. Each copy starts the wa
 retrying counts once however long it goes on. An event without a session or a time says too little to be a copy.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buysignal.functions.clock import MICROS_PER_SECOND, micros_between
-from buysignal.functions.events import has
+from buysignal.functions.events import has, is_action
+from buysignal.functions.numbers import finite, sum_or_zero
 from buysignal.operators.joins import likely_among
 from buysignal.operators.ordered import highest, running
+from buysignal.schemas import ACTIONS
 from buysignal.sources.scratch import materialize
 
 # How long after its copy an event still counts as a retry.
 RETRY_SECONDS = 600
+# The horizons that a sweep compares.
+CANDIDATE_SECONDS = (0, 1, 5, 15, 60, 300, 600, 1800, 7200)
 
 LAST_COPIES = """
     user_id BIGINT, url STRING, action STRING, session_id STRING, event_time TIMESTAMP, amount DOUBLE,
@@ -29,22 +35,80 @@ def link_retries(events: DataFrame, earlier: DataFrame | None = None, horizon: i
     """Add ``previous_record_id``: for a retry its nearest preceding copy, and null for every other event.
 
     Copies are ordered by arrival, then by record id, and a gap of exactly ``horizon`` seconds still makes a retry.
-    ``earlier`` holds the ``last_copies`` of events that came before. Only those that are likely to match are shuffled,
-    and an event that a stuck client repeats without end is split over many tasks.
+    ``earlier`` holds the ``last_copies`` of events that were judged before. The last of those counts as preceding even
+    if it arrived a little later, since it cannot be taken back. Only those that are likely to match are shuffled, and
+    an event that a stuck client repeats without end is split over many tasks.
     """
-    comparable = has("session_id", "event_time")
+    comparable, is_new, copy = _can_repeat(), F.col("_is_new").isNotNull(), F.struct(*_ARRIVAL)
     timeline = events.where(comparable).withColumn("_is_new", F.lit(True))
     if earlier is not None:
         timeline = timeline.unionByName(materialize(likely_among(earlier, timeline, _SENT)), allowMissingColumns=True)
-    linked = running(timeline, _SENT, _ARRIVAL, inclusive=False, _copy=highest(F.struct(*_ARRIVAL)))
-    is_retry = micros_between("_copy.arrived_at", "arrived_at") <= horizon * MICROS_PER_SECOND
-    previous = F.when(is_retry, F.col("_copy.record_id")).alias("previous_record_id")
-    judged = linked.where("_is_new").select(*events.columns, previous)
+    copies = {"_new_copy": highest(F.when(is_new, copy)), "_old_copy": highest(F.when(~is_new, copy))}
+    linked = running(timeline, _SENT, ("_is_new", *_ARRIVAL), inclusive=False, **copies)
+
+    def if_near(name: str) -> Column:
+        gap = F.abs(micros_between(f"{name}.arrived_at", "arrived_at"))
+        return F.when(gap <= horizon * MICROS_PER_SECOND, F.col(name))
+
+    previous = F.greatest(*map(if_near, copies))["record_id"].alias("previous_record_id")
+    judged = linked.where(is_new).select(*events.columns, previous)
     return judged.unionByName(events.where(~comparable), allowMissingColumns=True)
 
 
+def is_retry() -> Column:
+    """Whether a row of ``link_retries`` is a retry."""
+    return F.col("previous_record_id").isNotNull()
+
+
+def first_attempts(events: DataFrame, horizon: int = RETRY_SECONDS, among: Column | None = None) -> DataFrame:
+    """The archived events that are no retries, with their columns unchanged.
+
+    With ``among``, only the events that meet that condition are returned. They are judged against the others too, but
+    of those only the ones are read that arrived no more than a horizon before the first of them.
+    """
+    among = F.lit(True) if among is None else among
+    first = events.where(among).agg(F.min(F.unix_micros("arrived_at"))).first()[0]
+    if first is None:
+        return events.where(among)
+    in_reach = F.col("arrived_at") >= F.timestamp_micros(F.lit(first - horizon * MICROS_PER_SECOND))
+    judged = link_retries(events.where(in_reach | among), horizon=horizon)
+    return materialize(judged.where(among & ~is_retry()).drop("previous_record_id"))
+
+
+def horizon_sweep(events: DataFrame, horizons: Sequence[int] = CANDIDATE_SECONDS) -> DataFrame:
+    """Per horizon and action, the events and revenue that would be dropped as retries, and how many it adds.
+
+    A good horizon is one beyond which ``n_added`` has died down. The events are shuffled once for all horizons, and
+    reduced to the shortest horizon that catches them before those are spelled out. Unknown actions count as ``other``.
+    """
+    ascending = sorted(set(horizons))
+    if not ascending or ascending[0] < 0:
+        raise ValueError("a sweep needs at least one horizon, and none may be negative")
+    sent = events.select(*_SENT, *_ARRIVAL)
+    linked = running(sent.where(_can_repeat()), _SENT, _ARRIVAL, inclusive=False, copy_at=highest(F.col("arrived_at")))
+    judged = linked.unionByName(sent.where(~_can_repeat()), allowMissingColumns=True)
+    gap = micros_between("copy_at", "arrived_at")
+    shortest = F.coalesce(*(F.when(gap <= seconds * MICROS_PER_SECOND, seconds) for seconds in ascending))
+    action = F.when(F.col("action").isin(*ACTIONS), F.col("action")).otherwise("other")
+    bands = judged.groupBy(action.alias("action"), shortest.alias("shortest")).agg(
+        F.count("*").alias("n"), F.sum(F.when(is_action("purchase"), finite(F.col("amount")))).alias("revenue")
+    )
+    swept = bands.withColumn("horizon_seconds", F.explode(F.lit(ascending).cast("array<bigint>")))
+    is_caught, n = F.col("shortest") <= F.col("horizon_seconds"), F.col("n")
+    return swept.groupBy("horizon_seconds", "action").agg(
+        F.sum(n).alias("n_events"),
+        sum_or_zero(F.when(is_caught, n)).alias("n_retries"),
+        sum_or_zero(F.when(F.col("shortest") == F.col("horizon_seconds"), n)).alias("n_added"),
+        sum_or_zero(F.when(is_caught, F.col("revenue"))).alias("retried_revenue"),
+    )
+
+
 def last_copies(events: DataFrame, since_micros: int) -> DataFrame:
     """All that later events need to know of these: the last copy of each that arrived at or after an instant."""
     is_recent = F.col("arrived_at") >= F.timestamp_micros(F.lit(since_micros))
-    copies = events.where(has("session_id", "event_time") & is_recent).groupBy(*_SENT)
+    copies = events.where(_can_repeat() & is_recent).groupBy(*_SENT)
     return copies.agg(F.max(F.struct(*_ARRIVAL)).alias("last")).select(*_SENT, "last.*")
+
+
+def _can_repeat() -> Column:
+    return has("session_id", "event_time")

@@ -94,3 +94,22 @@ WITH linked AS (
     WINDOW copies AS (PARTITION BY user_id, url, action, session_id, event_time, amount ORDER BY arrived_at, record_id)
 )
 SELECT record_id, previous_record_id IS NULL AS kept, previous_record_id FROM linked"""
+
+RETRIES_BY_HORIZON_SQL = f"""
+WITH gaps AS (
+    SELECT CASE WHEN action IN ('click', 'view', 'scroll', 'purchase') THEN action ELSE 'other' END AS kind,
+           CASE WHEN action = 'purchase' AND isfinite(amount) THEN amount END AS revenue,
+           CASE WHEN session_id IS NOT NULL AND event_time IS NOT NULL
+                THEN epoch_us(arrived_at) - epoch_us(lag(arrived_at) OVER copies) END AS gap
+    FROM web_events
+    WINDOW copies AS (PARTITION BY user_id, url, action, session_id, event_time, amount ORDER BY arrived_at, record_id)
+),
+horizons AS (
+    SELECT seconds, 1000000 * seconds AS longest,
+           coalesce(1000000 * lag(seconds) OVER (ORDER BY seconds), -1) AS shorter
+    FROM (SELECT unnest([0, 1, 5, 15, 60, 300, 600, 1800, 7200])::BIGINT AS seconds)
+)
+SELECT seconds AS horizon_seconds, kind AS action, count(*) AS n_events, {count_if("gap <= longest")} AS n_retries,
+       {count_if("gap <= longest AND gap > shorter")} AS n_added,
+       coalesce(sum(revenue) FILTER (gap <= longest), 0) AS retried_revenue
+FROM gaps, horizons GROUP BY 1, 2"""

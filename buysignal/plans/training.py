@@ -21,6 +21,7 @@ from buysignal.operators.feature_lists import before_purchase
 from buysignal.operators.feature_search import select_prior_features
 from buysignal.operators.gradients import batch_steps
 from buysignal.operators.portions import with_portions
+from buysignal.operators.retries import RETRY_SECONDS
 from buysignal.plans.inputs import (
     copy_of_store,
     model_snapshots,
@@ -36,6 +37,7 @@ from buysignal.sources.scratch import new_run_folder
 from buysignal.sources.tables import read_table
 from buysignal.sources.topic import follow_messages
 from buysignal.streaming.control import work_off
+from buysignal.streaming.retries import RetryRule
 from buysignal.streaming.training import batches_after_resets, models_after_messages, start_training, train_on_replay
 
 # The settings that the searches try.
@@ -68,6 +70,22 @@ def stream_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sized_models(train_on_replay(messages, store, folder, learning=Learning(from_zeros=True)))
 
 
+def stream_retry_free_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go on training the stored live model from the topic's first attempts, across a restart; return each new model."""
+    folder = new_run_folder(spark, "stream-retry-free")
+    store = copy_of_store(spark, data_dir, f"{folder}/models")
+    messages, rule = read_table(spark, data_dir, "topic_messages"), RetryRule(lag=RETRY_SECONDS)
+    return _sized_models(train_on_replay(messages, store, folder, learning=Learning(from_zeros=True), retries=rule))
+
+
+def replay_retry_free_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored live model up to date on the archive's first attempts; return each new model."""
+    store = copy_of_store(spark, data_dir, new_run_folder(spark, "replay-retry-free"))
+    events, learning = web_events(spark, data_dir), Learning(from_zeros=True)
+    replay_training(events, store, learning=learning, retry_horizon=RETRY_SECONDS)
+    return _sized_models(trained_snapshots(store))
+
+
 def stream_training_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the event stream while the live model's recorded resets hit the store; return each model."""
     folder = new_run_folder(spark, "stream-reset")

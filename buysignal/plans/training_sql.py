@@ -1,5 +1,6 @@
 """The results of the training queries that involve no fit and no sample, in DuckDB SQL."""
 
+from buysignal.plans.ingest_sql import RETRY_LINKS_SQL
 from buysignal.plans.inputs_sql import (
     ARCHIVED,
     BATCH_FEATURES,
@@ -67,13 +68,42 @@ SELECT gradients.*, w_clicks - 0.05 * (g_clicks + 0.01 * w_clicks) AS w_clicks,
        w_time - 0.05 * (g_time + 0.01 * w_time) AS w_time, intercept - 0.05 * g_intercept AS intercept
 FROM gradients, live"""
 
-RESUMED_TRAINING_SQL = f"""
-WITH RECURSIVE {DECODED}, {batch_features("decoded")}, {MODELS}, {STEPS_FROM_STORED_MODEL}
+_RESUMED_MODELS = f"""{MODELS}, {STEPS_FROM_STORED_MODEL}
 SELECT batch_id,
        step_no + coalesce((SELECT meta.update_count FROM current_models WHERE model_id = 'live'), 0) AS update_count,
        n_events AS last_batch_size, w_clicks, w_time, intercept
 FROM steps JOIN trainable USING (step_no)"""
 
+RESUMED_TRAINING_SQL = f"""
+WITH RECURSIVE {DECODED}, {batch_features("decoded")}, {_RESUMED_MODELS}"""
+
+TRAINING_ON_FIRST_MESSAGES_SQL = f"""
+WITH RECURSIVE {DECODED},
+compared AS (
+    SELECT *, lag(micros) OVER (PARTITION BY sent, batch_id ORDER BY micros, msg_offset, msg_partition) AS own_copy,
+           max(micros) OVER (
+               PARTITION BY sent ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS old_copy,
+           max(micros) OVER (ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM (
+        SELECT *, epoch_us(appended_at) AS micros, (user_id, url, action, session_id, second, amount) AS sent
+        FROM decoded
+    )
+),
+first_attempts AS (
+    SELECT * FROM compared WHERE (
+        session_id IS NOT NULL AND second BETWEEN -62135596800 AND 253402300799 AND (
+            micros - own_copy <= 600000000 OR (abs(micros - old_copy) <= 600000000 AND newest - old_copy <= 1200000000)
+        )
+    ) IS NOT TRUE
+),
+{batch_features("first_attempts")}, {_RESUMED_MODELS}"""
+
+TRAINING_ON_FIRST_EVENTS_SQL = f"""
+WITH RECURSIVE {ARCHIVED},
+first_attempts AS (SELECT * FROM archived JOIN ({RETRY_LINKS_SQL}) USING (record_id) WHERE kept),
+{batch_features("first_attempts")}, {_RESUMED_MODELS}"""
+
 STANDARDISED_TRAINING_SQL = f"""
 WITH RECURSIVE {BATCH_FEATURES},
 scaled AS (

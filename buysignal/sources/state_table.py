@@ -30,6 +30,10 @@ class StateTable:
         """Whether that micro-batch, or a later one, has been committed."""
         return number <= max(self._commits(), default=-1)
 
+    def lasts_until(self) -> int | None:
+        """The latest time until which a segment lives; None before the first commit."""
+        return max(self._live().values(), default=None)
+
     def read(self) -> DataFrame:
         """The rows of the live segments."""
         if segments := self._live():

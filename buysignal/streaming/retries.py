@@ -1,50 +1,128 @@
 """Removing client retries from the event stream, before they inflate the clicks and purchases that training sees."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buysignal.functions.clock import MICROS_PER_SECOND
-from buysignal.operators.retries import LAST_COPIES, RETRY_SECONDS, last_copies, link_retries
+from buysignal.operators.retries import LAST_COPIES, RETRY_SECONDS, is_retry, last_copies, link_retries
 from buysignal.schemas import WEB_EVENTS
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable, append_either
+from buysignal.sources.scratch import materialize
 from buysignal.sources.state_table import StateTable
 from buysignal.streaming.control import DEFAULT_TRIGGER, for_each_batch
 
 _RETRIES = f"{WEB_EVENTS}, previous_record_id BIGINT"
 
 
+@dataclass(frozen=True)
+class RetryRule:
+    """An event is a retry if a copy that was seen before it arrived within ``horizon`` seconds of it.
+
+    The partitions of a topic are not read in step, least of all while a backlog is worked off. ``lag`` is how many
+    seconds an event may lie behind the newest arrival of earlier micro-batches and still be sure to meet its copies.
+    One that is further behind may pass although it is a retry, but is never dropped unless it is one.
+    """
+
+    horizon: int = RETRY_SECONDS
+    lag: int = 0
+
+    def __post_init__(self):
+        if self.horizon < 0:
+            raise ValueError("the time within which a copy is a retry cannot be negative")
+        if not 0 <= self.lag <= self.horizon:
+            raise ValueError("the lag must lie between 0 and the time within which a copy is a retry")
+
+
+class RetryMemory:
+    """The last copy of each recent event, against which every micro-batch is judged.
+
+    A copy is forgotten once the newest arrival is more than horizon plus lag beyond it. That goes by the server's
+    clock alone, so no event is dropped for being late or oddly dated, and a client whose clock runs ahead cannot
+    flush the state. The folder holds about twice that stretch of arrivals.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rule: RetryRule):
+        self.state, self._horizon = StateTable(spark, path, LAST_COPIES), rule.horizon
+        self._wait = (rule.horizon + rule.lag) * MICROS_PER_SECOND
+
+    def judge(self, batch: DataFrame, number: int, use: Callable[[DataFrame], None]) -> None:
+        """Give ``use`` the batch with its ``previous_record_id``, unless it has been used to the end before.
+
+        The batch is remembered only after that, so after a failure it is judged the same way again.
+        """
+        if self.state.covers(number):
+            return
+        earlier, arrivals = None, [batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0]]
+        if (until := self.state.lasts_until()) is not None:
+            arrivals.append(until - self._wait)
+            earlier = self.state.read().where(F.col("arrived_at") >= F.timestamp_micros(F.lit(until - 2 * self._wait)))
+        use(link_retries(batch, earlier, self._horizon))
+        if arrivals[0] is not None:
+            now = max(arrivals)
+            self.state.add(last_copies(batch, now - self._wait), number, now=now, until=now + self._wait)
+
+
 class RetryFilter:
     """Sends each event, at once and unchanged, to ``<output>/events`` or, if it is a retry, to ``<output>/retries``.
 
-    Micro-batches must follow each other in order of arrival; where they are cut does not matter. The state in
-    ``<output>/state`` expires by the server's clock alone, so no event is dropped for being late or oddly dated, and a
-    client whose clock runs ahead cannot flush it. It holds at most the last two ``horizon`` of arrivals.
+    If micro-batches follow each other in order of arrival, it does not matter where they are cut. If they overlap,
+    by up to ``lag`` seconds, the copy that is kept is the first that was seen.
     """
 
-    def __init__(self, spark: SparkSession, output: str, horizon: int = RETRY_SECONDS):
-        if horizon < 0:
-            raise ValueError("the time within which a copy is a retry cannot be negative")
+    def __init__(self, spark: SparkSession, output: str, horizon: int = RETRY_SECONDS, lag: int = 0):
+        self._memory = RetryMemory(spark, f"{output}/state", RetryRule(horizon, lag))
         self.kept = CommitTable(spark, f"{output}/events", WEB_EVENTS)
-        self.retries = CommitTable(spark, f"{output}/retries", _RETRIES, COMPACT_EVERY)
-        self.state = StateTable(spark, f"{output}/state", LAST_COPIES)
-        self._checkpoint, self._horizon = f"{output}/_checkpoint", horizon
+        self.retries, self.state = retry_table(spark, output), self._memory.state
+        self._checkpoint = f"{output}/_checkpoint"
 
     def start(self, events: DataFrame, trigger: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
         """Follow a stream of decoded events."""
         return [for_each_batch(events, self.apply, self._checkpoint, trigger)]
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Judge a micro-batch. The state is committed last, so after a failure it is judged the same way again."""
-        if self.state.covers(number) or (now := batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0]) is None:
-            return
-        judged = link_retries(batch, self.state.read(), self._horizon)
-        append_either(judged, F.col("previous_record_id").isNull(), self.kept, self.retries, number)
-        wait = self._horizon * MICROS_PER_SECOND
-        self.state.add(last_copies(batch, now - wait), number, now=now, until=now + wait)
+        """Judge a micro-batch, and fill both folders in one write."""
+
+        def route(judged: DataFrame) -> None:
+            append_either(judged, ~is_retry(), self.kept, self.retries, number)
+
+        self._memory.judge(batch, number, route)
 
     def outcomes(self) -> DataFrame:
         """Every event from both folders: its ``record_id``, whether it was ``kept``, and what it is a retry of."""
         kept = self.kept.read().select("record_id", F.lit(True).alias("kept"))
         retries = self.retries.read().select("record_id", F.lit(False).alias("kept"), "previous_record_id")
         return kept.unionByName(retries, allowMissingColumns=True)
+
+
+class RetryScreen:
+    """Holds the retries back inside another job, and lists them in ``<folder>/retries``.
+
+    Unlike a ``RetryFilter`` ahead of that job, it keeps no second copy of the traffic and adds no trigger of delay.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rule: RetryRule):
+        self._memory, self._retries = RetryMemory(spark, f"{folder}/last_copies", rule), retry_table(spark, folder)
+
+    def has_begun(self, number: int) -> bool:
+        """Whether the retries of that micro-batch are listed, so that it must not come again in another shape."""
+        return number < self._retries.next_commit()
+
+    def apply(self, batch: DataFrame, number: int, handle: Callable[[DataFrame, int], None]) -> None:
+        """Call ``handle`` with the first attempts of a micro-batch. After a failure it may get the same ones again."""
+
+        def pass_on(linked: DataFrame) -> None:
+            judged = materialize(linked)
+            self._retries.write(judged.where(is_retry()).withColumn("batch_id", F.lit(number)), number)
+            handle(judged.where(~is_retry()).drop("previous_record_id"), number)
+
+        # Judging reads the batch several times, and it may come from undecoded messages.
+        self._memory.judge(materialize(batch), number, pass_on)
+
+
+def retry_table(spark: SparkSession, folder: str) -> CommitTable:
+    """The retries that the filter with this output, or the trainer with this checkpoint, has set aside."""
+    return CommitTable(spark, f"{folder}/retries", _RETRIES, COMPACT_EVERY)

@@ -16,7 +16,7 @@ from buysignal.model import Learning, Model
 from buysignal.operators.batches import learning_rows
 from buysignal.operators.feature_lists import WINDOW_FEATURES, FeatureList
 from buysignal.operators.joins import as_of
-from buysignal.operators.wire import FEATURE_KEYS, decode_events
+from buysignal.operators.wire import FEATURE_KEYS, decode_events, message_record_id
 from buysignal.schemas import EVENT_KEYS, LIVE_MODEL
 from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
 from buysignal.sources.model_store import ModelStore
@@ -24,6 +24,7 @@ from buysignal.sources.replay import Replay
 from buysignal.sources.scratch import materialize, scratch_scope
 from buysignal.streaming.backlog import BoundedBatches, consumed_messages, message_positions
 from buysignal.streaming.control import DEFAULT_TRIGGER, IMMEDIATELY, for_each_batch, run_replay
+from buysignal.streaming.retries import RetryRule, RetryScreen
 
 _BATCH_LOG = "batch_id BIGINT, outcome STRING, detail STRING, n_events BIGINT, update_count BIGINT"
 
@@ -38,6 +39,7 @@ def start_training(
     clock: Callable[[int], datetime] | None = None,
     features: FeatureList = WINDOW_FEATURES,
     max_messages: int | None = None,
+    retries: RetryRule | None = None,
 ) -> list[StreamingQuery]:
     """Learn from each micro-batch of a stream of messages, or of decoded events, and publish every model.
 
@@ -45,21 +47,35 @@ def start_training(
     is read once, and adds one row to the table that ``batch_outcomes`` reads. ``clock`` dates the snapshot of
     a micro-batch, given its number, where the present time would be wrong. With ``max_messages`` no micro-batch
     holds more than that, and each one records what it consumed.
+
+    With ``retries`` it learns from first attempts only, and sets the others aside in the checkpoint's ``retry_table``.
+    Messages then need a partition and an offset, which lines of text lack.
     """
     outcomes = _outcome_table(stream.sparkSession, checkpoint)
     batches = BoundedBatches(stream.sparkSession, checkpoint, max_messages)
     trainer_for = cache(partial(OnlineTrainer, store, model_id=model_id, learning=learning, features=features.names))
+    screen = retries and RetryScreen(stream.sparkSession, checkpoint, retries)
 
-    def learn(arrived: DataFrame, trigger_number: int) -> None:
+    def on_trigger(arrived: DataFrame, trigger_number: int) -> None:
         # A query keeps its id across restarts. A new checkpoint gets a new one and numbers its batches from 0.
         trainer = trainer_for("stream " + arrived.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        for number, batch in batches.of(arrived, trigger_number, trainer.has_learned):
+
+        def learn(events: DataFrame, number: int) -> None:
+            rows = learning_rows(events.withColumn("batch_id", constant_key(number)), learning, features)
+            outcomes.write_record(trainer.learn(rows, number, clock and clock(number))._asdict(), number)
+
+        def is_begun(number: int) -> bool:
+            return trainer.has_learned(number) or bool(screen and screen.has_begun(number))
+
+        for number, batch in batches.of(arrived, trigger_number, is_begun):
             with scratch_scope():
-                events = (materialize(batch) if features.rows else batch).withColumn("batch_id", constant_key(number))
-                outcome = trainer.learn(learning_rows(events, learning, features), number, clock and clock(number))
-            outcomes.write_record(outcome._asdict(), number)
+                if screen:
+                    screen.apply(batch, number, learn)
+                else:
+                    learn(materialize(batch) if features.rows else batch, number)
 
-    return [for_each_batch(_events_for(stream, features), learn, checkpoint, trigger)]
+    events = _whole_events(stream) if retries else _events_for(stream, features)
+    return [for_each_batch(events, on_trigger, checkpoint, trigger)]
 
 
 def batch_outcomes(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -86,16 +102,17 @@ def train_on_replay(
     learning: Learning = Learning(),
     before_batch: Callable[[int], None] | None = None,
     features: FeatureList = WINDOW_FEATURES,
+    retries: RetryRule | None = None,
 ) -> DataFrame:
     """Stream stored messages or events through the job, one micro-batch per ``batch_id``.
 
     Returns the model's ``trained_snapshots`` under those ids.
     """
     always = ("value", "action", "session_id", "event_time")
-    columns = (name for name in rows.columns if name in always or features.may_read(name))
+    columns = (name for name in rows.columns if retries or name in always or features.may_read(name))
     replay = Replay(rows.select(*columns, F.col("batch_id").alias("delivery")), f"{folder}/replay")
     start = partial(start_training, replay.stream(), store, f"{folder}/checkpoint", model_id, learning, IMMEDIATELY)
-    run_replay(partial(start, features=features), replay, before_delivery=before_batch)
+    run_replay(partial(start, features=features, retries=retries), replay, before_delivery=before_batch)
     return with_delivered_ids(trained_snapshots(store, model_id), replay)
 
 
@@ -130,5 +147,13 @@ def _events_for(stream: DataFrame, features: FeatureList) -> DataFrame:
     return events.select(*(value.alias(name) for name, value in (picked | message_positions(stream)).items()))
 
 
+def _whole_events(stream: DataFrame) -> DataFrame:
+    """Telling copies apart takes every field of an event, with its arrival and a number."""
+    if "value" not in stream.columns:
+        return stream.withColumns(message_positions(stream))
+    events = decode_events(stream).drop("value").withColumnRenamed("appended_at", "arrived_at")
+    return events.withColumn("record_id", message_record_id())
+
+
 def _outcome_table(spark: SparkSession, checkpoint: str) -> CommitTable:
     return CommitTable(spark, f"{checkpoint}/batch_outcomes", _BATCH_LOG, COMPACT_EVERY)
