@@ -9,6 +9,8 @@ from buysignal.sources.commit_table import COMPACT_EVERY, CommitTable
 from buysignal.sources.filesystem import FileSystem
 from buysignal.sources.topic import deliver_messages
 
+_PROGRESS = "topic STRING, forwarded_at TIMESTAMP"
+
 
 class Outbox:
     """Sends each commit of a log of messages to a topic as one delivery, in order, and notes that it has.
@@ -21,7 +23,7 @@ class Outbox:
     def __init__(self, log: CommitTable, topic: str):
         self.log, self.topic = log, topic.rstrip("/")
         progress = f"{log.path}/_outbox/{hashlib.sha256(self.topic.encode()).hexdigest()[:16]}"
-        self._progress = CommitTable(log.spark, progress, "topic STRING, forwarded_at TIMESTAMP", COMPACT_EVERY)
+        self._progress = CommitTable(log.spark, progress, _PROGRESS, COMPACT_EVERY, may_free=True)
 
     def pending(self) -> range:
         """The commits that are not known to have been delivered."""

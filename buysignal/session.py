@@ -1,9 +1,10 @@
-"""Building a Spark session, and the two session settings that this library reads."""
+"""Building a Spark session, and the session settings that this library reads."""
 
 from pyspark.sql import SparkSession
 
 CHUNK_ROWS = "spark.buysignal.chunkRows"
 BROADCAST_ROWS = "spark.buysignal.broadcastRows"
+KEEP_COMPACTIONS = "spark.buysignal.keepCompactions"
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,3 +44,9 @@ def chunk_rows(spark: SparkSession) -> int:
 def broadcast_rows(spark: SparkSession) -> int:
     """The largest number of rows that a lookup table may have to be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "100000"))
+
+
+def keep_compactions(spark: SparkSession) -> int | None:
+    """For how many further compactions a job keeps the folders that it has superseded; None for ever."""
+    setting = spark.conf.get(KEEP_COMPACTIONS, None)
+    return None if setting is None else int(setting)

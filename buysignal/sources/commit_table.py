@@ -1,7 +1,7 @@
 """Output tables that can be written again after a failure without losing or repeating rows.
 
 A table is a Parquet folder with one subfolder ``commit=<n>`` per write. A commit appears atomically and is
-never changed or removed, so a repeated write does nothing and readers never see half of one. Like Spark's
+never changed, so a repeated write does nothing and readers never see half of one. Like Spark's
 own streaming checkpoints, this needs a file system with atomic renames. Commit numbers rise, and no write
 lists the earlier ones.
 """
@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from buysignal.session import keep_compactions
 from buysignal.sources.filesystem import FileSystem
 from buysignal.sources.high_water import Extent, HighWaterMark
+from buysignal.sources.leftovers import Leftovers
 from buysignal.sources.tables import arrow_table, local_table
 
 log = logging.getLogger(__name__)
@@ -36,7 +38,8 @@ class CommitTable:
     """An append-only table. A missing folder is an empty table.
 
     A table that a stream writes should set ``compact_every``, so that reading it does not take ever more files. If it
-    is asked for ``unseen`` ids, it should name their integer ``id_column``.
+    is asked for ``unseen`` ids, it should name their integer ``id_column``. One that no stream follows ``may_free``
+    what compaction supersedes, and then does so in a session that sets ``keep_compactions``.
     """
 
     def __init__(
@@ -46,6 +49,7 @@ class CommitTable:
         schema: str,
         compact_every: int | None = None,
         id_column: str | None = None,
+        may_free: bool = False,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -55,6 +59,7 @@ class CommitTable:
         self._compacted = f"{self.path}/_compacted"
         self._fs = FileSystem(spark, self.path)
         self._mark = HighWaterMark(self._fs, self.path, self._survey)
+        self._leftovers = Leftovers(keep_compactions(spark) if may_free else None)
 
     def exists(self) -> bool:
         """Whether the folder is there, with or without commits."""
@@ -146,8 +151,9 @@ class CommitTable:
                 return
 
     def _commit(self, commit: int, write: Callable[[str], None]) -> bool:
-        if not (self._expect(commit) and self._fs.create_once(self._folder(commit), write)):
+        if not (self._expect(commit) and (made := self._fs.create_own(self._folder(commit), write))):
             return False
+        self._leftovers.add(made)
         log.info("wrote %s", self._folder(commit))
         while self._compact_every and len((extent := self._mark.extent()).recent) >= self._compact_every:
             self._compact(extent)
@@ -164,13 +170,18 @@ class CommitTable:
         """Fold the oldest recent commits. Rival writers, and a run after a failure, all pick the same ones."""
         folded = extent.with_recent(extent.recent[: self._compact_every])
         through = folded.last_commit
-        self._fs.create_once(self._compaction(extent, through), partial(self._write_compaction, folded))
+        made = self._fs.create_own(self._compaction(extent, through), partial(self._write_compaction, folded))
         ceilings = None
         if self._id_column and extent.id_ceilings:
             before = extent.id_ceilings[1]
             ceilings = before, self._recent(folded).agg(F.greatest(F.max(self._id_column), F.lit(before))).first()[0]
         later = extent.with_recent(extent.recent[self._compact_every :])
-        self._mark.move(later._replace(through=through, id_ceilings=ceilings))
+        if self._mark.move(moved := later._replace(through=through, id_ceilings=ceilings)):
+            self._leftovers.after_compaction(made, self._replaceable(moved))
+
+    def _replaceable(self, extent: Extent) -> set[str]:
+        """The folders in use that a later compaction may supersede."""
+        return set(map(self._folder, extent.recent))
 
     def _write_compaction(self, extent: Extent, folder: str) -> None:
         """Copy the recent commits into one folder, which ``read`` then uses in their place."""

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -94,9 +94,13 @@ class OwnFolder:
     """A folder that this run made. No other is ever removed."""
 
     def __init__(self, filesystem: FileSystem, path: str):
-        self.path = path
+        self.path, self._filesystem = path, filesystem
         self._fs, self._folder = filesystem._fs, filesystem._path(path)
 
+    def parts_among(self, paths: Iterable[str]) -> "list[OwnFolder]":
+        """Those of the folders that lie inside this one, and so were made with it."""
+        return [OwnFolder(self._filesystem, path) for path in paths if path.startswith(f"{self.path}/")]
+
     def discard(self) -> None:
         """Remove the folder with all that it holds."""
         self._fs.delete(self._folder, True)

@@ -42,7 +42,7 @@ class KeyedTable(CommitTable):
         time_unit: int = 1,
         summarise: Callable[..., DataFrame] | None = None,
     ):
-        super().__init__(spark, path, schema, compact_every)
+        super().__init__(spark, path, schema, compact_every, may_free=True)
         self.keys, self._summarise = list(keys), summarise
         self._time, self._hour = time, HOUR_SECONDS * time_unit
         self._compacted = f"{self.path}/_buckets"
@@ -104,10 +104,16 @@ class KeyedTable(CommitTable):
 
     def _read_buckets(self, extent: Extent, buckets: Iterable[int] | None = None, part: str = "rows") -> DataFrame:
         """The compacted rows or summaries of these buckets, or of all, and every later commit."""
+        return self._with_recent(self._bucket_folders(extent, buckets, part), extent)
+
+    def _bucket_folders(self, extent: Extent, buckets: Iterable[int] | None, part: str) -> list[str]:
         places = self._places(extent)
         wanted = places if buckets is None else [bucket for bucket in buckets if bucket in places]
-        folders = [f"{self._compaction(extent, places[bucket])}/{part}/bucket={bucket}" for bucket in wanted]
-        return self._with_recent(folders, extent)
+        return [f"{self._compaction(extent, places[bucket])}/{part}/bucket={bucket}" for bucket in wanted]
+
+    def _replaceable(self, extent: Extent) -> set[str]:
+        parts = ("rows", "summary") if self._summarise else ("rows",)
+        return super()._replaceable(extent).union(*(self._bucket_folders(extent, None, part) for part in parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = (F.max_by(name, "commit").alias(name) for name in rows.columns if name not in self.keys)

@@ -76,7 +76,7 @@ class ModelStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = CommitTable(spark, path, _SCHEMA, COMPACT_EVERY)
+        self.table = CommitTable(spark, path, _SCHEMA, COMPACT_EVERY, may_free=True)
 
     def snapshots(self) -> DataFrame:
         """Every snapshot published so far. Call it again to see later ones."""

@@ -75,4 +75,4 @@ def consumed_messages(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def _consumed_table(spark: SparkSession, checkpoint: str) -> CommitTable:
     schema = "msg_partition BIGINT, msg_offset BIGINT, batch_id BIGINT"
-    return CommitTable(spark, f"{checkpoint}/consumed", schema, COMPACT_EVERY)
+    return CommitTable(spark, f"{checkpoint}/consumed", schema, COMPACT_EVERY, may_free=True)

@@ -125,4 +125,4 @@ class RetryScreen:
 
 def retry_table(spark: SparkSession, folder: str) -> CommitTable:
     """The retries that the filter with this output, or the trainer with this checkpoint, has set aside."""
-    return CommitTable(spark, f"{folder}/retries", _RETRIES, COMPACT_EVERY)
+    return CommitTable(spark, f"{folder}/retries", _RETRIES, COMPACT_EVERY, may_free=True)

@@ -156,4 +156,4 @@ def _whole_events(stream: DataFrame) -> DataFrame:
 
 
 def _outcome_table(spark: SparkSession, checkpoint: str) -> CommitTable:
-    return CommitTable(spark, f"{checkpoint}/batch_outcomes", _BATCH_LOG, COMPACT_EVERY)
+    return CommitTable(spark, f"{checkpoint}/batch_outcomes", _BATCH_LOG, COMPACT_EVERY, may_free=True)
