@@ -6,7 +6,7 @@ node that its queries ask for once, by a join with the index, and scores it in d
 index, and a node that every query wants is sent once per group.
 
 How wide a beam must be depends on the data. So the result is compared with brute force on a sample of the queries,
-and the search is repeated with twice the beam until the recall is reached. A beam that holds every node is exact.
+and the sample is searched with twice the beam until the recall is reached. A beam that holds every node is exact.
 """
 
 import logging
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from buysignal.llm.frames import settle, workspace
 from buysignal.llm.neighbour_graph import NeighbourIndex, Space, directed, space_of, with_digests
-from buysignal.llm.texts import distinct, lists_by_owner, offsets_of, ranges
+from buysignal.llm.texts import distinct, lists_by_owner, offsets_of, ranges, run_starts
 from buysignal.operators.joins import lookup
 from buysignal.session import broadcast_rows
 
@@ -78,19 +78,35 @@ def nearest_neighbours(
     with workspace(queries.sparkSession) as keep:
         asked = settle(with_digests(vectors, space))
         different = settle(asked.select("digest", "vector").distinct())
-        sample = different.orderBy("digest").limit(search.sample).toArrow()
-        truth, beam = _exact_scores(index, *space.measured(sample["vector"]), search.neighbours + 1), search.beam
-        while True:
-            found = _walk(index, different, space, beam, search)
-            recall = _recall(found.orderBy("digest").limit(search.sample).toArrow()["scores"].to_pylist(), truth)
-            log.info("a beam of %d has recall %.3f on %d queries", beam, recall, sample.num_rows)
-            if recall >= search.recall or beam >= index.size:
-                break
-            beam *= 2
+        found, recall = _walk_to_recall(index, different, space, search)
         ranked = _ranked_rows(asked.select("id", "digest").distinct(), found, index, search.neighbours)
         return keep(ranked.withColumn("recall", F.lit(recall)))
 
 
+def _walk_to_recall(index: NeighbourIndex, queries: DataFrame, space: Space, search: Search) -> tuple[DataFrame, float]:
+    """The ``_walk`` of the first beam that reaches the recall, and that recall.
+
+    A query walks the same way in any company. So wider beams are tried on the sample alone, and all queries walk
+    twice at most.
+    """
+
+    def sample_of(rows: DataFrame) -> DataFrame:
+        return rows.orderBy("digest").limit(search.sample)
+
+    vectors = sample_of(queries).toArrow()["vector"]
+    truth = _exact_scores(index, *space.measured(vectors), search.neighbours + 1)
+    walking, beam = queries, search.beam
+    while True:
+        found = _walk(index, walking, space, beam, search)
+        recall = _recall(sample_of(found).toArrow()["scores"].to_pylist(), truth)
+        log.info("a beam of %d has recall %.3f on %d queries", beam, recall, len(vectors))
+        if recall >= search.recall or beam >= index.size:
+            return (found if walking is queries else _walk(index, queries, space, beam, search)), recall
+        if walking is queries and len(vectors) == search.sample:
+            walking = settle(sample_of(queries))
+        beam *= 2
+
+
 def _walk(index: NeighbourIndex, queries: DataFrame, space: Space, beam: int, search: Search) -> DataFrame:
     """For each ``digest``, the nearest ``nodes`` found and their ``scores``, with one to spare for the query itself."""
     node_space = index.space
@@ -138,17 +154,19 @@ def _hop(group: pa.Table, fetched: pa.Table, query_space: Space, node_space: Spa
     link_counts, linked = links.value_lengths().to_numpy(), links.flatten().to_numpy()
     link_starts, by_number = offsets_of(link_counts), np.argsort(numbers)
     ascending, (vectors, lengths) = numbers[by_number], node_space.measured(fetched["vector"])
+    units = np.divide(vectors, lengths[:, None], out=np.empty(vectors.shape, np.float32))
 
     fields = {name: [] for name in ("nodes", "ids", "scores", "wanted")}
     for walk, (query, length) in enumerate(zip(*query_space.measured(group["vector"]))):
         *held, wanted = (group[name][walk].values.to_numpy() for name in fields)
         rows = by_number[np.searchsorted(ascending, wanted)]
+        rows = rows[_may_enter(units[rows] @ (query / length).astype(np.float32), held[-1], beam, len(query))]
         seen = numbers[rows], ids[rows], np.einsum("rd,d->r", vectors[rows], query) / (lengths[rows] * length)
         nodes, first_ids, scores = map(np.concatenate, zip(seen, held))
         kept = np.lexsort((nodes, first_ids, -scores))[:beam]
         entered = rows[kept[kept < len(rows)]]
         reached = distinct(linked[ranges(link_starts[entered], link_counts[entered])])
-        state = nodes[kept], first_ids[kept], scores[kept], reached[~np.isin(reached, nodes)]
+        state = nodes[kept], first_ids[kept], scores[kept], reached[~np.isin(reached, np.append(wanted, nodes))]
         for values, part in zip(fields.values(), state):
             values.append(part)
 
@@ -157,11 +175,24 @@ def _hop(group: pa.Table, fetched: pa.Table, query_space: Space, node_space: Spa
 
     lists = {name: listed(parts) for name, parts in fields.items()}
     wanted, askers = lists["wanted"].flatten().to_numpy(), lists["wanted"].value_parent_indices().to_numpy()
-    firsts = np.sort(np.unique(wanted, return_index=True)[1])
+    # Values are coded in the order in which they first appear, so each first appearance is a new highest code.
+    codes = pa.array(wanted).dictionary_encode().indices.to_numpy()
+    firsts = run_starts(np.maximum.accumulate(codes))
     fetch = lists_by_owner(askers[firsts], wanted[firsts], group.num_rows)
     return pa.table({name: group[name] for name in ("group", "digest", "vector")} | lists | {"fetch": fetch})
 
 
+def _may_enter(rough: np.ndarray, held: np.ndarray, beam: int, dimensions: int) -> np.ndarray:
+    """Which of some cosines in single precision could be in the beam, beside the ``held`` ones, if they were exact.
+
+    Most nodes that a query looks at are far from it. Only those that rounding cannot excuse are ruled out.
+    """
+    if len(rough) + len(held) <= beam:
+        return np.ones(len(rough), bool)
+    most_error = (dimensions + 2) * float(np.finfo(np.float32).eps)
+    return rough >= np.partition(np.concatenate([rough, held]), -beam)[-beam] - 2 * most_error
+
+
 def _exact_scores(index: NeighbourIndex, queries: np.ndarray, query_lengths: np.ndarray, most: int) -> np.ndarray:
     """The ``most`` highest cosines of each query among all nodes, falling, by one scan of the index."""
     space, width = index.space, min(most, index.size)

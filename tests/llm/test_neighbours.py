@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from buysignal.llm import neighbour_search
 from buysignal.llm.neighbour_graph import Descent, build_index
 from buysignal.llm.neighbour_search import Search, nearest_neighbours
 from buysignal.llm.queries import embedding_neighbours
@@ -80,6 +81,22 @@ def test_a_beam_that_is_too_narrow_is_widened_until_the_recall_holds(spark, crow
     assert_same_rows([row for row in found if row[0] in copies], [row for row in exact if row[0] in copies])
 
 
+def test_wider_beams_are_tried_on_the_sample_and_then_serve_every_query(spark, monkeypatch):
+    """The vectors are so close together that single precision cannot tell which are nearest."""
+    vectors = dict(enumerate((1 + 1e-4 * np.random.default_rng(5).normal(size=(12, 8))).tolist()))
+    rows, walks, walk = embeddings(spark, list(vectors.values())), [], neighbour_search._walk
+
+    def counted_walk(index, queries, space, beam, search):
+        walks.append((beam, queries.count()))
+        return walk(index, queries, space, beam, search)
+
+    monkeypatch.setattr(neighbour_search, "_walk", counted_walk)
+    monkeypatch.setattr(neighbour_search, "_recall", lambda *_: float(len(walks) > 1))
+    result = nearest_neighbours(build_index(rows), rows, Search(neighbours=2, beam=3, sample=4))
+    assert walks == [(3, 12), (6, 4), (6, 12)]
+    assert_same_rows(rows_of(result, *RESULT), brute_force(vectors, vectors, 2))
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(strained_spark):
     usable = {9: [1.0, 0.0], 8: [0.0, 2.0], 7: [0.0, -1.0], 6: [1.0, -0.0], 5: [-3.0, 0.0]}
     given = [*usable.items(), (4, [1e300]), (9, [1.0]), (None, [1.0, 0.0]), (3, [0.0, 0.0]), (2, [])]
