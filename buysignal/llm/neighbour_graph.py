@@ -8,6 +8,9 @@ round so shuffles at most ``2 * degree`` vectors per node however many nodes the
 
 Equal vectors are one node, and a node that very many point at enters only ``degree`` of their circles in a round. So
 neither a crowd of copies nor a hub makes any task larger than the others.
+
+The nodes are dealt into *shards* of bounded size, and no link leaves its shard. All shards descend together, and a
+search can then walk one of them to the end inside a task.
 """
 
 from dataclasses import dataclass
@@ -36,16 +39,18 @@ class Descent:
     """A node keeps ``degree`` neighbours, and is made up to ``offers`` in each circle that it belongs to.
 
     The descent ends when a round has replaced less than the share ``settled`` of all edges, or after ``rounds``.
+    The vectors and links of a shard take at most ``shard_bytes``; a searching task needs about three times that.
     """
 
     degree: int = 32
     offers: int = 2
     settled: float = 0.3
     rounds: int = 12
+    shard_bytes: int = 64 * 2**20
 
     def __post_init__(self):
-        if min(self.degree, self.offers, self.rounds) < 1:
-            raise ValueError("the degree, the offers and the rounds must each be at least 1")
+        if min(self.degree, self.offers, self.rounds, self.shard_bytes) < 1:
+            raise ValueError("the degree, the offers, the rounds and the bytes of a shard must each be at least 1")
 
 
 class Space(NamedTuple):
@@ -70,7 +75,8 @@ class NeighbourIndex(NamedTuple):
     """Two tables: the ``members``, one ``id`` and ``digest`` per row, and the ``nodes``, one per distinct vector.
 
     A node has its number ``node``, from 0 to ``size - 1``, the ``digest`` and the smallest ``id`` of its members, its
-    ``vector``, and up to ``most_links`` ``links``, along which every other node can be reached.
+    ``vector``, and up to ``most_links`` ``links``, along which every other node of its shard can be reached. Each
+    of the ``shards`` holds ``shard_size`` consecutive nodes, and the last one the rest.
     """
 
     members: DataFrame
@@ -78,6 +84,11 @@ class NeighbourIndex(NamedTuple):
     size: int
     most_links: int
     space: Space
+    shards: int = 1
+
+    @property
+    def shard_size(self) -> int:
+        return _shard_size(self.size, self.shards)
 
 
 def build_index(
@@ -90,10 +101,12 @@ def build_index(
     members = settle(stored.select("id", "digest").distinct())
     with workspace(rows.sparkSession) as keep:
         nodes = _numbered(settle(stored.groupBy("digest", "vector").agg(F.min("id").alias("id"))))
-        size = nodes.count()
-        lists = _descend(nodes, size, space, descent)
-        linked = keep(nodes.join(_links(lists, size, descent.degree), "node"))
-    return NeighbourIndex(members, linked, size, 2 * descent.degree + 1, space)
+        size, most_links = nodes.count(), 2 * descent.degree + 1
+        most_nodes = max(1, descent.shard_bytes // (8 * (space.dimensions + most_links)))
+        shards = max(1, -(-size // most_nodes))
+        lists = _descend(nodes, size, shards, space, descent)
+        linked = keep(nodes.join(_links(lists, size, shards, descent.degree), "node"))
+    return NeighbourIndex(members, linked, size, most_links, space, shards)
 
 
 def directed(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -121,7 +134,18 @@ def _numbered(distinct: DataFrame) -> DataFrame:
     return settle(numbered.select(F.col("offset").alias("node"), *distinct.columns))
 
 
-def _descend(nodes: DataFrame, size: int, space: Space, descent: Descent) -> DataFrame:
+def _shard_size(size: int, shards: int) -> int:
+    return max(1, -(-size // shards))
+
+
+def _in_own_shard(number: Column, size: int, shards: int) -> Column:
+    """The node that any number comes to when it is wrapped around the shard of the row's ``node``."""
+    shard_size = _shard_size(size, shards)
+    first = F.col("node") - F.col("node") % shard_size
+    return first + F.pmod(number, F.least(F.lit(shard_size), size - first))
+
+
+def _descend(nodes: DataFrame, size: int, shards: int, space: Space, descent: Descent) -> DataFrame:
     """The ``neighbours`` of each node, with their ``scores`` and whether the last round found them."""
 
     def halved(packed: pa.Array) -> pa.Array:
@@ -129,7 +153,7 @@ def _descend(nodes: DataFrame, size: int, space: Space, descent: Descent) -> Dat
         return pack((rows / lengths[:, None]).astype(np.float16))
 
     units = settle(nodes.select("node", batch_function(halved, "binary")("vector").alias("unit")))
-    lists = _random_lists(units, size, descent.degree)
+    lists = _random_lists(units, size, shards, descent.degree)
     circle_bytes = 2 * descent.degree * (2 * space.dimensions + 32)
     cores = nodes.sparkSession.sparkContext.defaultParallelism
     block_nodes = max(1, min(_BLOCK_BYTES // circle_bytes, -(-size // cores)))
@@ -142,8 +166,9 @@ def _descend(nodes: DataFrame, size: int, space: Space, descent: Descent) -> Dat
     return lists
 
 
-def _random_lists(nodes: DataFrame, size: int, degree: int) -> DataFrame:
-    draws = (F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(max(size, 1))) for draw in range(degree))
+def _random_lists(nodes: DataFrame, size: int, shards: int, degree: int) -> DataFrame:
+    """Lists drawn from each node's own shard. Neighbours of neighbours then never lie in another."""
+    draws = (_in_own_shard(F.xxhash64("node", F.lit(draw)), size, shards) for draw in range(degree))
     drawn = nodes.select("node", F.array_distinct(F.array(*draws)).alias("neighbours"))
     unscored, fresh = (F.array_repeat(F.lit(value), F.size("neighbours")) for value in (np.float32(_UNSCORED), True))
     return drawn.withColumns({"scores": unscored, "fresh": fresh})
@@ -255,10 +280,10 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(values)) - np.flatnonzero(starts)[run]
 
 
-def _links(lists: DataFrame, size: int, degree: int) -> DataFrame:
-    """A node's neighbours, the nearest of those that point at it, and the next node, which joins all into a ring."""
+def _links(lists: DataFrame, size: int, shards: int, degree: int) -> DataFrame:
+    """A node's neighbours, the nearest of those that point at it, and the next node, which makes its shard a ring."""
     inward = _first_into_each(_edges(lists), degree, F.desc("score"))
     back = inward.groupBy("neighbour").agg(F.collect_list("node")).toDF("node", "back")
-    ring = F.array((F.col("node") + 1) % max(size, 1))
+    ring = F.array(_in_own_shard(F.col("node") % _shard_size(size, shards) + 1, size, shards))
     links = F.array_distinct(F.concat("neighbours", F.coalesce("back", F.array()), ring))
     return lists.join(back, "node", "left").select("node", links.alias("links"))

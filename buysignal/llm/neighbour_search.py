@@ -1,39 +1,37 @@
 """Approximate nearest neighbours under the cosine, by greedy search of a neighbour graph, with measured recall.
 
 A query keeps a *beam* of the nearest nodes seen so far. In each hop it looks at the links of those that have just
-entered the beam, and it ends when none has. All queries hop together: they travel in groups, a group fetches each
-node that its queries ask for once, by a join with the index, and scores it in double precision. No task holds the
-index, and a node that every query wants is sent once per group.
+entered the beam, and it ends when none has. Queries travel in groups, and every group meets every shard of the index
+in a *tile*. One task walks a tile's queries through its shard, and Spark then merges what the shards gave each query.
+So the nodes that walks look at are never shuffled or broadcast one by one, and the driver plans a single job however
+many hops they take.
 
 How wide a beam must be depends on the data. So the result is compared with brute force on a sample of the queries,
-and the sample is searched with twice the beam until the recall is reached. A beam that holds every node is exact.
+and the sample is searched with twice the beam until the recall is reached. A beam that holds a shard is exact.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from buysignal.llm.frames import settle, workspace
 from buysignal.llm.neighbour_graph import NeighbourIndex, Space, directed, space_of, with_digests
-from buysignal.llm.texts import distinct, lists_by_owner, offsets_of, ranges, run_starts
+from buysignal.llm.texts import offsets_of
 from buysignal.operators.joins import lookup
-from buysignal.session import broadcast_rows
 
 log = logging.getLogger(__name__)
 
-# ``wanted`` are the nodes that a query looks at next, and ``fetch`` those that no earlier one of its group wants.
-_WALKS = """
-    group long, digest binary, vector binary, nodes array<long>, ids array<long>, scores array<double>,
-    wanted array<long>, fetch array<long>"""
+# A distance is a negated cosine, so that hits sort nearest first and then by id.
+_HITS = "digest binary, hits array<struct<distance: double, id: long, node: long>>"
 # Cosines that differ by less than this are equally near, as far as recall is concerned.
 _ROUNDING = 1e-12
-_BYTES_PER_WANTED = 48
+_BYTES_PER_HIT = 48
 _ROWS_AT_ONCE = 2048
 
 
@@ -42,7 +40,7 @@ class Search:
     """Find ``neighbours`` per query, starting with a ``beam`` that is doubled until ``recall`` is reached.
 
     Recall is measured on up to ``sample`` distinct queries. The default beam suits vectors without any structure;
-    real embeddings usually do with far less. ``task_bytes`` is about the most that a group fetches in one hop.
+    real embeddings usually do with far less. ``task_bytes`` is about the most that a group's queries and hits take.
     """
 
     neighbours: int = 5
@@ -100,7 +98,7 @@ def _walk_to_recall(index: NeighbourIndex, queries: DataFrame, space: Space, sea
         found = _walk(index, walking, space, beam, search)
         recall = _recall(sample_of(found).toArrow()["scores"].to_pylist(), truth)
         log.info("a beam of %d has recall %.3f on %d queries", beam, recall, len(vectors))
-        if recall >= search.recall or beam >= index.size:
+        if recall >= search.recall or beam >= index.shard_size:
             return (found if walking is queries else _walk(index, queries, space, beam, search)), recall
         if walking is queries and len(vectors) == search.sample:
             walking = settle(sample_of(queries))
@@ -109,77 +107,85 @@ def _walk_to_recall(index: NeighbourIndex, queries: DataFrame, space: Space, sea
 
 def _walk(index: NeighbourIndex, queries: DataFrame, space: Space, beam: int, search: Search) -> DataFrame:
     """For each ``digest``, the nearest ``nodes`` found and their ``scores``, with one to spare for the query itself."""
-    node_space = index.space
-
-    def hop(group: pa.Table, fetched: pa.Table) -> pa.Table:
-        return _hop(group, fetched, space, node_space, beam)
-
-    best = [F.slice(name, 1, search.neighbours + 1).alias(name) for name in ("nodes", "scores")]
-    with workspace(queries.sparkSession) as keep:
-        walks, ended = settle(_starts(index, queries, beam, search.task_bytes)), []
-        while True:
-            ended.append(walks.where("size(wanted) = 0").select("digest", *best))
-            if not (n_fetches := walks.agg(F.sum(F.size("fetch"))).first()[0]):
-                return keep(reduce(DataFrame.union, ended))
-            fetches = walks.select("group", F.explode("fetch").alias("node"))
-            if n_fetches <= broadcast_rows(queries.sparkSession):
-                fetches = F.broadcast(fetches)
-            fetched = fetches.join(index.nodes.drop("digest"), "node").withColumnRenamed("group", "asker")
-            walking = walks.where("size(wanted) > 0").drop("fetch")
-            walks = settle(walking.groupBy("group").cogroup(fetched.groupBy("asker")).applyInArrow(hop, _WALKS))
-
-
-def _starts(index: NeighbourIndex, queries: DataFrame, beam: int, task_bytes: int) -> DataFrame:
-    """Walks that want a beam of consecutive, and so unrelated, nodes. They start at the query's own if it has one."""
-    most_wanted = max(1, min(beam * index.most_links, index.size))
-    node_bytes = 8 * (index.space.dimensions + index.most_links)
-    # However many queries want a node, their group fetches it once.
-    fetched_bytes = 0 if index.size * node_bytes <= task_bytes else node_bytes
-    group_size = max(1, task_bytes // (most_wanted * (fetched_bytes + _BYTES_PER_WANTED)))
-    groups = max(queries.sparkSession.sparkContext.defaultParallelism, -(-queries.count() // group_size))
-
-    size, nothing = F.lit(max(index.size, 1)), F.array().cast("array<long>")
-    first = F.coalesce("node", F.pmod(F.xxhash64("digest", F.lit("start")), size))
-    wanted = F.transform(F.array_repeat(first, min(beam, index.size)), lambda node, step: (node + step) % size)
-    return queries.join(index.nodes.select("digest", "node"), "digest", "left").select(
-        F.pmod(F.xxhash64("digest"), F.lit(groups)).alias("group"),
-        *("digest", "vector", nothing.alias("nodes"), nothing.alias("ids")),
-        *(nothing.cast("array<double>").alias("scores"), wanted.alias("wanted"), wanted.alias("fetch")),
-    )
-
-
-def _hop(group: pa.Table, fetched: pa.Table, query_space: Space, node_space: Space, beam: int) -> pa.Table:
-    """Score the nodes that each query wanted, keep the nearest, and want the links of those that are new."""
-    numbers, ids, links = fetched["node"].to_numpy(), fetched["id"].to_numpy(), fetched["links"].combine_chunks()
-    link_counts, linked = links.value_lengths().to_numpy(), links.flatten().to_numpy()
-    link_starts, by_number = offsets_of(link_counts), np.argsort(numbers)
-    ascending, (vectors, lengths) = numbers[by_number], node_space.measured(fetched["vector"])
-    units = np.divide(vectors, lengths[:, None], out=np.empty(vectors.shape, np.float32))
-
-    fields = {name: [] for name in ("nodes", "ids", "scores", "wanted")}
-    for walk, (query, length) in enumerate(zip(*query_space.measured(group["vector"]))):
-        *held, wanted = (group[name][walk].values.to_numpy() for name in fields)
-        rows = by_number[np.searchsorted(ascending, wanted)]
-        rows = rows[_may_enter(units[rows] @ (query / length).astype(np.float32), held[-1], beam, len(query))]
-        seen = numbers[rows], ids[rows], np.einsum("rd,d->r", vectors[rows], query) / (lengths[rows] * length)
-        nodes, first_ids, scores = map(np.concatenate, zip(seen, held))
-        kept = np.lexsort((nodes, first_ids, -scores))[:beam]
-        entered = rows[kept[kept < len(rows)]]
-        reached = distinct(linked[ranges(link_starts[entered], link_counts[entered])])
-        state = nodes[kept], first_ids[kept], scores[kept], reached[~np.isin(reached, np.append(wanted, nodes))]
-        for values, part in zip(fields.values(), state):
-            values.append(part)
-
-    def listed(parts: list[np.ndarray]) -> pa.ListArray:
-        return pa.ListArray.from_arrays(offsets_of([*map(len, parts)]).astype(np.int32), np.concatenate(parts))
-
-    lists = {name: listed(parts) for name, parts in fields.items()}
-    wanted, askers = lists["wanted"].flatten().to_numpy(), lists["wanted"].value_parent_indices().to_numpy()
-    # Values are coded in the order in which they first appear, so each first appearance is a new highest code.
-    codes = pa.array(wanted).dictionary_encode().indices.to_numpy()
-    firsts = run_starts(np.maximum.accumulate(codes))
-    fetch = lists_by_owner(askers[firsts], wanted[firsts], group.num_rows)
-    return pa.table({name: group[name] for name in ("group", "digest", "vector")} | lists | {"fetch": fetch})
+    node_space, shard_size, most = index.space, index.shard_size, search.neighbours + 1
+    groups = _groups(index, queries, search)
+
+    def walk(group: pa.Table, nodes: pa.Table) -> pa.Table:
+        return _hits(group, space, _Shard.of(nodes, node_space, shard_size), beam, most)
+
+    def in_tiles(rows: DataFrame, first: Column, count: int, step: int) -> GroupedData:
+        tiles = F.sequence(first, first + (count - 1) * step, F.lit(step).cast("long"))
+        return rows.withColumn("tile", F.explode(tiles)).groupBy("tile")
+
+    # A walk starts at the query's own node if it has one, and at the same place in the other shards.
+    start = F.coalesce("node", F.pmod(F.xxhash64("digest", F.lit("start")), F.lit(max(index.size, 1)))) % shard_size
+    known = index.nodes.select("digest", "node")
+    starts = queries.join(known, "digest", "left").select("digest", "vector", start.alias("start"))
+    asking = in_tiles(starts, F.pmod(F.xxhash64("digest"), F.lit(groups)), index.shards, groups)
+    asked = in_tiles(index.nodes.drop("digest"), F.expr(f"node div {shard_size}") * groups, groups, 1)
+
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, most).alias("hits")
+    found = asking.cogroup(asked).applyInArrow(walk, _HITS).groupBy("digest").agg(nearest)
+    scores = F.transform("hits", lambda hit: -hit["distance"])
+    return settle(found.select("digest", F.col("hits.node").alias("nodes"), scores.alias("scores")))
+
+
+def _groups(index: NeighbourIndex, queries: DataFrame, search: Search) -> int:
+    """Each group is sent the index once, so there are only as many as fill the cores and fit their tasks."""
+    count, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    query_bytes = 24 * index.space.dimensions + _BYTES_PER_HIT * (search.neighbours + 1)
+    needed = max(-(-cores // index.shards), -(-count * query_bytes // search.task_bytes))
+    return max(1, min(count, needed))
+
+
+class _Shard(NamedTuple):
+    """The nodes of a shard in ascending order. Their ``links`` are rows here, filled up with the node's own."""
+
+    nodes: np.ndarray
+    ids: np.ndarray
+    links: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+    units: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table, space: Space, shard_size: int) -> "_Shard":
+        order = np.argsort(nodes["node"].to_numpy())
+        lists = nodes["links"].take(order).combine_chunks()
+        counts = lists.value_lengths().to_numpy()
+        links = np.repeat(np.arange(len(order), dtype=np.int32)[:, None], counts.max(initial=0), axis=1)
+        links[np.arange(links.shape[1]) < counts[:, None]] = lists.flatten().to_numpy() % shard_size
+        vectors, lengths = space.measured(nodes["vector"].take(order))
+        units = np.divide(vectors, lengths[:, None], out=np.empty(vectors.shape, np.float32))
+        return cls(nodes["node"].to_numpy()[order], nodes["id"].to_numpy()[order], links, vectors, lengths, units)
+
+    def walk(self, query: np.ndarray, length: float, start: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in a query's last beam, nearest first, and their scores. The first is of consecutive nodes."""
+        size, unit = len(self.nodes), (query / length).astype(np.float32)
+        held, scores, seen = np.empty(0, np.int64), np.empty(0), np.zeros(size, bool)
+        wanted = (start + np.arange(min(beam, size))) % size
+        while len(wanted):
+            seen[wanted] = True
+            new = wanted[_may_enter(self.units.take(wanted, axis=0) @ unit, scores, beam, len(query))]
+            exact = np.einsum("rd,d->r", self.vectors.take(new, axis=0), query) / (self.lengths[new] * length)
+            held, scores = np.concatenate([new, held]), np.concatenate([exact, scores])
+            kept = np.lexsort((held, self.ids[held], -scores))[:beam]
+            held, scores, reached = held[kept], scores[kept], np.zeros(size, bool)
+            reached[self.links.take(new[kept[kept < len(new)]], axis=0)] = True
+            wanted = np.flatnonzero(reached & ~seen)
+        return held, scores
+
+
+def _hits(group: pa.Table, space: Space, shard: _Shard, beam: int, most: int) -> pa.Table:
+    """For each query of a group, the ``most`` nearest nodes that its walk finds in the shard."""
+    shape = group.num_rows, min(most, len(shard.nodes))
+    rows, scores = np.empty(shape, np.int64), np.empty(shape)
+    for place, walker in enumerate(zip(*space.measured(group["vector"]), group["start"].to_numpy())):
+        rows[place], scores[place] = (found[:most] for found in shard.walk(*walker, beam))
+    fields = {"distance": -scores, "id": shard.ids[rows], "node": shard.nodes[rows]}
+    hits = pa.StructArray.from_arrays([values.ravel() for values in fields.values()], list(fields))
+    offsets = offsets_of(np.full(*shape)).astype(np.int32)
+    return pa.table({"digest": group["digest"], "hits": pa.ListArray.from_arrays(offsets, hits)})
 
 
 def _may_enter(rough: np.ndarray, held: np.ndarray, beam: int, dimensions: int) -> np.ndarray:

@@ -46,7 +46,7 @@ def load_whitening(spark: SparkSession, folder: str) -> Whitening:
 def save_index(index: NeighbourIndex, folder: str) -> None:
     """Write an index to a new folder. Its tables are copied by the executors, without a shuffle."""
     space = {"dimensions": index.space.dimensions, "dtype": np.dtype(index.space.dtype)}
-    fields = {"size": index.size, "most_links": index.most_links, **space}
+    fields = {"size": index.size, "most_links": index.most_links, "shards": index.shards, **space}
     _save(index.nodes.sparkSession, folder, "index", fields, members=index.members, nodes=index.nodes)
 
 
@@ -55,7 +55,7 @@ def load_index(spark: SparkSession, folder: str) -> NeighbourIndex:
     fields = _load(spark, folder, "index")
     members, nodes = (spark.read.parquet(f"{folder}/{name}") for name in ("members", "nodes"))
     space = Space(fields["dimensions"], np.dtype(fields["dtype"]).type)
-    return NeighbourIndex(members, nodes, fields["size"], fields["most_links"], space)
+    return NeighbourIndex(members, nodes, fields["size"], fields["most_links"], space, fields.get("shards", 1))
 
 
 def _grid(scale: float, dimensions: int, dtype: str) -> Grid:

@@ -1,13 +1,16 @@
 import logging
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from buysignal.llm import neighbour_search
 from buysignal.llm.neighbour_graph import Descent, build_index
 from buysignal.llm.neighbour_search import Search, nearest_neighbours
 from buysignal.llm.queries import embedding_neighbours
+from buysignal.llm.vector_files import load_index, save_index
 from tests.llm.support import (
     UNUSABLE_VECTORS,
     embeddings,
@@ -16,7 +19,7 @@ from tests.llm.support import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 RESULT = ("query_id", "rank", "neighbour_id", "score")
 
@@ -97,6 +100,47 @@ def test_wider_beams_are_tried_on_the_sample_and_then_serve_every_query(spark, m
     assert_same_rows(rows_of(result, *RESULT), brute_force(vectors, vectors, 2))
 
 
+def test_a_search_broadcasts_no_unpacked_lists_and_plans_no_job_per_hop(spark, crowded, crowded_index, monkeypatch):
+    """Spark takes an unpacked list for as small as one of its elements, and the driver holds what is broadcast."""
+    queries, plans, write = embeddings(spark, [crowded[0]], [0]), [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans[-1].append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    for beam in (crowded_index.size, 64):
+        plans.append([])
+        assert nearest_neighbours(crowded_index, queries, Search(beam=beam, recall=0)).count() == 5
+    one_hop, many_hops = plans
+    unpacked_broadcast = r"BroadcastExchange.*\n(.*- (Project|Filter) .*\n)*.*- Generate "
+    assert not any(re.search(unpacked_broadcast, plan) for plan in one_hop + many_hops)
+    assert len(many_hops) == len(one_hop)
+
+
+def test_a_large_index_is_linked_within_bounded_shards_and_all_are_searched(any_spark, tmp_path):
+    scattered = np.random.default_rng(6).normal(size=(601, 6))
+    vectors = dict(enumerate(np.vstack([scattered, scattered[:40], 2 * scattered[:20]]).tolist()))
+    rows = embeddings(any_spark, list(vectors.values()))
+    descent = Descent(degree=8, rounds=3, shard_bytes=160 * 8 * (6 + 17))
+    save_index(build_index(rows, descent), f"{tmp_path}/index")
+    index = load_index(any_spark, f"{tmp_path}/index")
+    assert (index.size, index.shards, index.shard_size) == (621, 4, 156)
+    for node, links in rows_of(index.nodes, "node", "links"):
+        shard = range(node - node % 156, min(node - node % 156 + 156, 621))
+        assert set(links) <= set(shard) and shard[(shard.index(node) + 1) % len(shard)] in links
+
+    queries = rows.where("vec_id % 5 = 0")
+    exact = brute_force({number: vector for number, vector in vectors.items() if number % 5 == 0}, vectors)
+    assert recall(rows_of(nearest_neighbours(index, queries, Search(beam=16, recall=0)), *RESULT), exact) >= 0.95
+    assert_same_rows(rows_of(nearest_neighbours(index, queries, Search(beam=156, task_bytes=9000)), *RESULT), exact)
+
+
+def test_an_empty_index_gives_a_query_nothing(spark):
+    rows = embeddings(spark, [[1.0]])
+    assert nearest_neighbours(build_index(rows.where("vec_id < 0")), rows).isEmpty()
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(strained_spark):
     usable = {9: [1.0, 0.0], 8: [0.0, 2.0], 7: [0.0, -1.0], 6: [1.0, -0.0], 5: [-3.0, 0.0]}
     given = [*usable.items(), (4, [1e300]), (9, [1.0]), (None, [1.0, 0.0]), (3, [0.0, 0.0]), (2, [])]
